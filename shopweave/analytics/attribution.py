@@ -15,7 +15,7 @@ from shopweave.functions.ids import user_of_client
 from shopweave.functions.measures import days, moment, percent
 from shopweave.model.messages import ENGAGEMENT
 from shopweave.model.people import friend_links
-from shopweave.operators.joins import links_within_groups, mark_matches
+from shopweave.operators.joins import links_within_groups, mark_matches, skew_join
 from shopweave.operators.lineage import materialize, materialize_split
 
 CAMPAIGN = ["campaign_id", "campaign_type"]
@@ -94,7 +94,7 @@ def campaign_scores(
 
     per_buyer = (
         buying.union(others)
-        .join(buyers, [*scope, "user_id"], "left")
+        .transform(skew_join, buyers, [*scope, "user_id"], "left")
         .groupBy(*CAMPAIGN, "buyer_id", "follows_friend")
         .agg(F.count("*").alias("clients"), F.count_if("engaged").alias("engaged"))
     )

@@ -7,7 +7,7 @@ from shopweave.analytics.attribution import CAMPAIGN, with_conversion_rate
 from shopweave.functions.ids import user_of_client
 from shopweave.model.messages import ENGAGEMENT
 from shopweave.model.people import friend_links
-from shopweave.operators.joins import links_within_groups
+from shopweave.operators.joins import links_within_groups, skew_join
 from shopweave.operators.lineage import materialize
 
 
@@ -24,7 +24,7 @@ def social_purchase_cohorts(messages: DataFrame, campaigns: DataFrame, friends:
     purchases = (
         messages.where(F.array_contains(kinds, "purchased"))
         .withColumnRenamed("message_type", "campaign_type")
-        .join(campaigns.selectExpr("id AS campaign_id", "campaign_type"), CAMPAIGN, "left_semi")
+        .transform(skew_join, campaigns.selectExpr("id AS campaign_id", "campaign_type"), CAMPAIGN, "left_semi")
     )
     clients = materialize(
         purchases.groupBy(*CAMPAIGN, "client_id").agg(
@@ -39,7 +39,7 @@ def social_purchase_cohorts(messages: DataFrame, campaigns: DataFrame, friends:
         friend_links(friends), buyers, buyers.withColumnRenamed("user_id", "friend_id"), CAMPAIGN
     )
     social = pairs.groupBy(*CAMPAIGN, "user_id").agg(F.count("*").alias("buying_friends"))
-    scores = clients.join(social, [*CAMPAIGN, "user_id"]).groupBy(*CAMPAIGN).agg(
+    scores = skew_join(clients, social, [*CAMPAIGN, "user_id"]).groupBy(*CAMPAIGN).agg(
         F.count("*").alias("total_messages"),
         (F.count_if("engaged") + F.bool_or("unengaged").cast("int")).alias("clients_with_interaction"),
         F.count_if("engaged").alias("engaged_clients"),

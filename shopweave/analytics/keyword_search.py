@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.functions.text import english_terms
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.ranking import keep_first
 
@@ -37,8 +38,8 @@ def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
     alternatives = materialize(_alternatives(queries))
     alternative = ["query_id", "alternative"]
     needed = alternatives.select(*alternative, F.explode(F.flatten("wanted")).alias("stem"))
-    rarest = keep_first(needed.join(index.groupBy("stem").count(), "stem"), alternative, ["count", "stem"])
-    candidates = rarest.join(index, "stem").join(alternatives, alternative).join(codes, "code_id")
+    rarest = keep_first(skew_join(needed, index.groupBy("stem").count(), "stem"), alternative, ["count", "stem"])
+    candidates = skew_join(index, rarest.join(alternatives, alternative), "stem").join(codes, "code_id")
 
     def occurs(phrase: Column) -> Column:
         return _spaced(F.col("stems")).contains(_spaced(phrase))
@@ -49,7 +50,7 @@ def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
         .groupBy("query_id", "category_code")
         .agg(F.max(F.size(asked_for) / F.size("stems")).alias("score"))
     )
-    return products.join(matches, "category_code").select("query_id", *products.columns, "score")
+    return skew_join(products, matches, "category_code").select("query_id", *products.columns, "score")
 
 
 def _alternatives(queries: DataFrame) -> DataFrame:

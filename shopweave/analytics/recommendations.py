@@ -8,6 +8,8 @@ count events, not friends, and a user's own products are not excluded.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.model.documents import as_products
+from shopweave.operators.joins import skew_join
 from shopweave.operators.merged_lists import top_of_merged_lists
 from shopweave.operators.ranking import top_k
 
@@ -45,9 +47,9 @@ def friend_scores(events: DataFrame, links: DataFrame, user_id: int | None = Non
     """
     links = _of_user(links, user_id)
     if user_id is not None:
-        events = events.join(links.selectExpr("friend_id AS user_id"), "user_id", "left_semi")
+        events = skew_join(events, links.selectExpr("friend_id AS user_id"), "user_id", "left_semi")
     histories = events.groupBy(F.col("user_id").alias("friend_id"), "product_pk").count()
-    return links.join(histories, "friend_id").groupBy("user_id", "product_pk").agg(F.sum("count").alias("score"))
+    return skew_join(links, histories, "friend_id").groupBy("user_id", "product_pk").agg(F.sum("count").alias("score"))
 
 
 def friend_recommendations(events: DataFrame, links: DataFrame, k: int = 10, user_id: int | None = None) -> DataFrame:
@@ -60,9 +62,25 @@ def friend_recommendations(events: DataFrame, links: DataFrame, k: int = 10, use
     return best.selectExpr("owner AS user_id", "product_pk", "weight AS score", "place")
 
 
-def with_brands(recommendations: DataFrame, products: DataFrame) -> DataFrame:
-    """Recommendations as they are shown: (user_id, place, product_pk, brand, score)."""
-    branded = recommendations.join(products.select("product_pk", "brand"), "product_pk")
+def friend_purchase_recommendations(
+    events: DataFrame, cards: DataFrame, links: DataFrame, k: int = 10, user_id: int | None = None
+) -> DataFrame:
+    """The cards that friends bought most often. Here events and cards have a product_card_pk."""
+    best = friend_recommendations(as_products(events).where("event_type = 'purchase'"), links, k, user_id)
+    names = {"product_pk": "product_card_pk", "score": "popularity_score"}
+    return _with_brands(best, as_products(cards)).withColumnsRenamed(names)
+
+
+def friend_interest_recommendations(
+    events: DataFrame, products: DataFrame, links: DataFrame, k: int = 10, user_id: int | None = None
+) -> DataFrame:
+    """The products that friends acted on most often, in any way."""
+    best = friend_recommendations(events, links, k, user_id)
+    return _with_brands(best, products).withColumnRenamed("score", "friend_interest")
+
+
+def _with_brands(recommendations: DataFrame, products: DataFrame) -> DataFrame:
+    branded = skew_join(recommendations, products.select("product_pk", "brand"), "product_pk")
     return branded.select("user_id", "place", "product_pk", "brand", "score")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.text import terms
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.merged_lists import top_of_merged_lists
 from shopweave.operators.ordered import number_within
@@ -37,13 +38,13 @@ def term_postings(documents: DataFrame, key: str = "product_pk", text: str = "ca
 
 def match_all_terms(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """The (query_id, product_pk) pairs in which the product holds every term of the query."""
-    found = postings.join(_query_terms(queries), "term").groupBy(*_HIT, "query_len").count()
+    found = skew_join(postings, _query_terms(queries), "term").groupBy(*_HIT, "query_len").count()
     return found.where("count = query_len").select(*_HIT)
 
 
 def term_share_scores(postings: DataFrame, queries: DataFrame) -> DataFrame:
     """Score the products that hold any keyword by the share of their terms that are keywords."""
-    hits = postings.join(_query_terms(queries), "term")
+    hits = skew_join(postings, _query_terms(queries), "term")
     return hits.groupBy(*_HIT).agg((F.sum("tf") / F.max("doc_len")).alias("score"))
 
 
@@ -55,9 +56,9 @@ def bm25_scores(postings: DataFrame, queries: DataFrame, k1: float = 1.2, b: flo
 
     holders, tf = F.col("count"), F.col("tf")
     rarity = F.log1p((corpus["size"] - holders + 0.5) / (holders + 0.5))
-    weighted = _query_terms(queries).join(postings.groupBy("term").count(), "term")
+    weighted = skew_join(_query_terms(queries), postings.groupBy("term").count(), "term")
     saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("doc_len") / corpus["mean_len"]))
-    parts = postings.join(weighted, "term").select(*_HIT, (rarity * saturation).alias("part"))
+    parts = skew_join(postings, weighted, "term").select(*_HIT, (rarity * saturation).alias("part"))
     return parts.groupBy(*_HIT).agg(F.sum("part").alias("score"))
 
 
@@ -84,8 +85,8 @@ def similar_products(sources: DataFrame, products: DataFrame, k: int = 10) -> Da
     best = top_of_merged_lists(follows, entries, ["product_pk", "doc_len"], [score.desc(), "product_pk"], k + 1)
 
     hits = (
-        asked.join(texts, "category_code")
-        .join(best, "owner")
+        skew_join(asked, texts, "category_code")
+        .transform(skew_join, best, "owner")
         .where("product_pk <> source_pk")
         .select("source_pk", "product_pk", score.alias("score"))
     )

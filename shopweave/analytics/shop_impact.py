@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopweave.analytics.attribution import CAMPAIGN
 from shopweave.functions.measures import days, percent
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.ordered import running_max, running_sum
 from shopweave.operators.stacking import union_all
@@ -39,13 +40,13 @@ def post_message_purchases(
 
     if campaign_id is not None:
         contacts = _first_contacts(sends.where(F.col("campaign_id") == campaign_id), owners)
-        later = contacts.join(last_purchases, "user_id").where("time > sent_at")
+        later = skew_join(last_purchases, contacts, "user_id").where("time > sent_at")
         counts = later.groupBy("campaign_id", "user_id").agg(F.count("*").alias("purchased_products"))
         return counts.orderBy(F.desc("purchased_products"), "user_id")
 
     last_purchases = materialize(last_purchases)
     buyers = last_purchases.select("user_id").distinct()
-    contacts = _first_contacts(sends, owners.join(buyers, "user_id"))
+    contacts = _first_contacts(sends, skew_join(owners, buyers, "user_id"))
     timeline = union_all([contacts.withColumnRenamed("sent_at", "time"), last_purchases])
     is_product = F.isnull("campaign_id")
     counted = running_sum(timeline, ["user_id"], [F.desc("time"), is_product], is_product.cast("int"), "purchased_products")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from graphlib import TopologicalSorter
 from threading import Lock
@@ -35,7 +36,8 @@ def for_each(
 
     with ThreadPoolExecutor(len(waits_for) or 1) as pool:
         for item in TopologicalSorter(waits_for).static_order():
-            running[item] = pool.submit(inheritable_thread_target(spark)(run), item)
+            target = inheritable_thread_target(spark)(run)
+            running[item] = pool.submit(copy_context().run, target, item)
     return {item: running[item].result() for item in waits_for}
 
 

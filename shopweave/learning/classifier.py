@@ -29,10 +29,11 @@ class Classifier:
         As in add-one smoothing, each outcome is also counted once without features. The odds then
         stay finite when the examples show only one outcome, or none.
         """
-        prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-        rows = union_all([examples.select(*features, F.col(label).cast("double").alias("label")), prior])
-        training = _hashed(materialize(rows), features)
-        return cls(features, LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training))
+        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
+        rows = union_all([examples.selectExpr(*features, f"double({label}) AS label"), prior])
+        weighted = materialize(rows.groupBy(*rows.columns).count())
+        regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+        return cls(features, regression.fit(_hashed(weighted, features)))
 
     @classmethod
     def load(cls, saved: Snapshot) -> "Classifier":

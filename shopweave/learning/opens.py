@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopweave.concurrency import for_each
 from shopweave.learning.classifier import Classifier
 from shopweave.model.campaigns import campaign_lookup
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.ordered import running_sum
 from shopweave.sources.schemas import SUBJECT_FEATURES
@@ -36,7 +37,7 @@ def describe_sends(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
         "lower(email_provider) AS email_provider",
         "string(hour(sent_at) DIV 6) AS day_part",
     )
-    return facts.join(subjects, _CAMPAIGN, "left")
+    return skew_join(facts, subjects, _CAMPAIGN, "left")
 
 
 def train(described: DataFrame, store: TableStore) -> Snapshot:
@@ -61,7 +62,7 @@ def train(described: DataFrame, store: TableStore) -> Snapshot:
 
         training = examples
         for name, other_folds in for_each(store.spark, _HISTORIES, count_history).items():
-            training = training.join(other_folds, [*_HISTORIES[name], "fold"])
+            training = skew_join(training, other_folds, [*_HISTORIES[name], "fold"])
         Classifier.fit(training, _FEATURES, "opened").save(draft)
     return store.snapshot()
 
@@ -69,7 +70,7 @@ def train(described: DataFrame, store: TableStore) -> Snapshot:
 def score(described: DataFrame, saved: Snapshot) -> DataFrame:
     """Each described send with ``opened`` and its ``probability`` under a saved model."""
     for name, keys in _HISTORIES.items():
-        described = described.join(saved[name], keys, "left")
+        described = skew_join(described, saved[name], keys, "left")
     scored = Classifier.load(saved).with_probability(described, "probability")
     return scored.select("message_id", "opened", "probability")
 

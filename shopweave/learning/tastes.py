@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopweave.concurrency import for_each
 from shopweave.functions.text import terms
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.ordered import number_rows, number_within
 from shopweave.operators.ranking import keep_first, top_k
@@ -38,7 +39,7 @@ def train(events: DataFrame, store: TableStore) -> Snapshot:
         tables = {
             "products": lambda: number_within(ranked, ["department"], most_seen_first, "department_rank"),
             "departments": lambda: ranked.groupBy("department").agg(F.sum("audience").alias("department_audience")),
-            "tastes": lambda: draft["seen"].join(ranked, "product_id").groupBy("user_id", "department").agg(F.count("*").alias("picks")),
+            "tastes": lambda: skew_join(draft["seen"], ranked, "product_id").groupBy("user_id", "department").agg(F.count("*").alias("picks")),
         }
         for_each(store.spark, tables, lambda name: draft.write(name, tables[name]()))
         draft.notes["prior_weight"] = _likeliest_prior_weight(draft)
@@ -48,7 +49,8 @@ def train(events: DataFrame, store: TableStore) -> Snapshot:
 def recommend(model: Snapshot, k: int = 10) -> DataFrame:
     """Each user's ``k`` likeliest unseen products, as (user_id, place, product_id, score)."""
     products, tastes, histories = model["products"], model["tastes"], _histories(model)
-    from_own_departments = _leading_ranks(tastes, "picks", k, "department_rank").join(products, ["department", "department_rank"])
+    ranks = _leading_ranks(tastes, "picks", k, "department_rank")
+    from_own_departments = skew_join(ranks, products, ["department", "department_rank"])
     pair = ["user_id", "product_id", "department", "audience"]
     candidates = from_own_departments.select(*pair).union(_most_seen(model, k).select(*pair)).distinct()
 
@@ -57,9 +59,9 @@ def recommend(model: Snapshot, k: int = 10) -> DataFrame:
     common_taste = prior_weight / max(model.row_count("seen"), 1)
     scored = (
         candidates.join(model["seen"], ["user_id", "product_id"], "left_anti")
-        .join(model["departments"], "department")
-        .join(tastes, ["user_id", "department"], "left")
-        .join(histories, "user_id")
+        .transform(skew_join, model["departments"], "department")
+        .transform(skew_join, tastes, ["user_id", "department"], "left")
+        .transform(skew_join, histories, "user_id")
         .withColumn("score", F.col("audience") * (own_taste + common_taste) / (F.col("history") + prior_weight))
     )
     return top_k(scored, ["user_id"], [F.desc("score"), "product_id"], k).select("user_id", "place", "product_id", "score")
@@ -73,7 +75,7 @@ def recommend_most_seen(model: Snapshot, k: int = 10) -> DataFrame:
 
 def hit_rates(model: Snapshot, recommendations: dict[str, DataFrame], later_events: DataFrame) -> DataFrame:
     """One row with each method's share of returning users who acted on a product it recommended."""
-    later = later_events.select("user_id", "product_id").distinct().join(_histories(model), "user_id", "left_semi")
+    later = skew_join(later_events.select("user_id", "product_id").distinct(), _histories(model), "user_id", "left_semi")
     offered = stack({name: rows.select("user_id", "product_id") for name, rows in recommendations.items()}, "method")
     users = later.join(offered, ["user_id", "product_id"], "left").groupBy("user_id").agg(
         *(F.max(F.col("method").eqNullSafe(name).cast("int")).alias(name) for name in recommendations)
@@ -91,7 +93,7 @@ def _departments(events: DataFrame) -> DataFrame:
         return keep_first(totals, [key], [F.desc("total"), value]).drop("total")
 
     of_category = commonest(mentions.select("category_id", department, "count").dropna(), "category_id", "department")
-    placed = commonest(mentions, "product_id", "category_id").join(of_category, "category_id", "left")
+    placed = skew_join(commonest(mentions, "product_id", "category_id"), of_category, "category_id", "left")
     return placed.selectExpr("product_id", "nvl(department, concat('#', category_id)) AS department")
 
 
@@ -102,7 +104,7 @@ def _likeliest_prior_weight(model: Snapshot) -> float:
     likelihoods = (
         F.sum(picks * F.log((picks - 1 + share * weight) / (history - 1 + weight))) for weight in _PRIOR_WEIGHTS
     )
-    rows = model["tastes"].join(model["departments"], "department").join(_histories(model), "user_id")
+    rows = skew_join(skew_join(model["tastes"], model["departments"], "department"), _histories(model), "user_id")
     found = dict(zip(_PRIOR_WEIGHTS, rows.agg(*likelihoods).first(), strict=True))
     return max(found, key=lambda weight: found[weight] or 0.0)
 
@@ -112,7 +114,7 @@ def _histories(model: Snapshot) -> DataFrame:
 
 
 def _most_seen(model: Snapshot, k: int) -> DataFrame:
-    return _leading_ranks(_histories(model), "history", k, "rank").join(model["products"], "rank")
+    return skew_join(_leading_ranks(_histories(model), "history", k, "rank"), model["products"], "rank")
 
 
 def _leading_ranks(rows: DataFrame, seen: str, k: int, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.measures import moment, seconds_between
 from shopweave.learning.classifier import Classifier
 from shopweave.model.people import friend_links
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.stacking import union_all
 from shopweave.sources.store import Snapshot, TableStore
@@ -55,7 +56,7 @@ def decisions(sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: da
             shopping,
             weekly(sends, "sent_at", messages="true", treatments="campaign_type = 'bulk'"),
             weekly(sends, "opened_first_time_at", opens="is_opened"),
-            links.join(buyers, "friend_id").groupBy("user_id", "age").agg(F.count("*").alias("buying_friends")),
+            skew_join(links, buyers, "friend_id").groupBy("user_id", "age").agg(F.count("*").alias("buying_friends")),
             links.groupBy("user_id").agg(F.count("*").alias("friends")),
         ]
     )
@@ -64,8 +65,10 @@ def decisions(sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: da
         in_span = (F.col("age") - F.col("weeks_ago")).between(first_age, last_age)
         return F.coalesce(F.sum(F.when(in_span, F.col(name))), F.lit(0))
 
+    # A user has only a few facts per week, so they are brought together before they are repeated.
     decision_weeks = F.lit([0, *range(_OUTCOME_WEEKS, weeks + 1)])
-    return facts.withColumn("weeks_ago", F.explode(decision_weeks)).groupBy("user_id", "weeks_ago").agg(
+    repeated = facts.repartition("user_id").withColumn("weeks_ago", F.explode(decision_weeks))
+    return repeated.groupBy("user_id", "weeks_ago").agg(
         *(F.log1p(total(name, 0, _HISTORY_WEEKS - 1)).alias(name) for name in _ACTIVITY),
         F.expr("log1p(nvl(sum(friends), 0)) AS friends"),
         (total("treatments", -1, -1) > 0).alias("messaged"),

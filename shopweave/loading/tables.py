@@ -14,7 +14,7 @@ from shopweave.concurrency import for_each
 from shopweave.loading.export import find_datasets
 from shopweave.model.constraints import Table, parents_of
 from shopweave.model.relational import TABLES
-from shopweave.operators.joins import mark_matches
+from shopweave.operators.joins import mark_matches, skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.stacking import row_counts, union_all
 from shopweave.sources.formats import CSV
@@ -92,7 +92,7 @@ def _check_own_rules(rows: DataFrame, table: Table) -> DataFrame:
     if not union_all(_repeated(rows, key).select("copies") for key in table.keys).isEmpty():
         for key in table.keys:
             firsts = _repeated(rows, key, F.min("_position").alias("_first")).drop("copies")
-            joined = rows.join(firsts, list(key), "left")
+            joined = skew_join(rows, firsts, key, "left")
             is_later = F.col("_position") > F.col("_first")
             rows = _refuse(joined, is_later, f"repeated {', '.join(key)}").select(*rows.columns)
     return rows.drop("_position")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shopweave.operators.joins import skew_join
 from shopweave.operators.ordered import position_keys
 from shopweave.operators.ranking import keep_first
 from shopweave.sources.schemas import SUBJECT_COLUMNS
@@ -100,4 +101,4 @@ def of_kept_campaigns(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The message rows of kept raw campaigns, with ``campaign_type`` and the running time."""
     on = ["campaign_id", "message_type"]
     runs = campaign_lookup(filter_campaigns(campaigns)).select(*on, "started_at", "finished_at")
-    return messages.join(runs, on).withColumnRenamed("message_type", "campaign_type")
+    return skew_join(messages, runs, on).withColumnRenamed("message_type", "campaign_type")

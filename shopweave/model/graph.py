@@ -20,6 +20,7 @@ from shopweave.model.clean import CleanData
 from shopweave.model.documents import as_products, product_documents
 from shopweave.model.messages import TEMPLATE_KEY, with_behaviors
 from shopweave.model.products import EVENT_DETAILS
+from shopweave.operators.joins import skew_join
 
 LABELS = ("user", "client", "campaign", "message", "product")
 
@@ -61,7 +62,7 @@ def belongs_to_edges(sends: DataFrame, keyed: DataFrame) -> DataFrame:
     """From each message to its campaign, if that was kept, with the message's own times."""
     on = ["campaign_id", "message_type"]
     keys = campaigns.campaign_lookup(keyed, "campaign_pk").select(*on, "campaign_pk")
-    return sends.join(keys, on).select("message_id", "campaign_pk", "created_at", "updated_at")
+    return skew_join(sends, keys, on).select("message_id", "campaign_pk", "created_at", "updated_at")
 
 
 def behavior_edges(sends: DataFrame, keep_silent: bool = False) -> DataFrame:

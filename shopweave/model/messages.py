@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.functions.ids import repaired_id
+from shopweave.operators.joins import skew_join
 from shopweave.operators.ordered import position_keys
 from shopweave.operators.ranking import keep_first
 
@@ -52,7 +53,7 @@ def message_templates(messages: DataFrame) -> DataFrame:
 
 def message_sent(sends: DataFrame, templates: DataFrame) -> DataFrame:
     """The send fact table: what varies from send to send, and the ``id`` of the template."""
-    keyed = sends.drop("id").join(templates.select("id", *TEMPLATE_KEY), TEMPLATE_KEY)
+    keyed = skew_join(sends.drop("id"), templates.select("id", *TEMPLATE_KEY), TEMPLATE_KEY)
     return keyed.select("message_id", "id", "client_id", "email_provider", "platform", "sent_at")
 
 

@@ -7,7 +7,7 @@ is a brand of its own. The document and graph models call a card a product.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.operators.joins import join_null_safe
+from shopweave.operators.joins import join_null_safe, skew_join
 from shopweave.operators.ordered import first_seen_keys, number_rows, position_keys
 from shopweave.operators.ranking import keep_first
 
@@ -50,7 +50,7 @@ def products(listings: DataFrame) -> DataFrame:
 def product_cards(cards: DataFrame, products: DataFrame) -> DataFrame:
     """The card table, which refers to its product by key."""
     keys = products.select("product_pk", *PRODUCT_KEY)
-    return cards.join(keys, PRODUCT_KEY).select("product_card_pk", "product_pk", "brand")
+    return skew_join(cards, keys, PRODUCT_KEY).select("product_card_pk", "product_pk", "brand")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join on a key that may be hot, arranged so that adaptive execution can split it.
+
+    Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
+    downstream relies on the join's partitioning. Neither holds in the common cases of joining a
+    per-key aggregate, or of grouping by the key afterwards. Passing the keys through an identity
+    that the planner cannot see through restores both, and costs nothing if a side is broadcast.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    same_keys = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
+    return left.withColumns(same_keys).join(right.withColumns(same_keys), keys, how).withColumns(same_keys)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left-sided equi-join in which null matches null. The keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -15,7 +28,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def mark_matches(frame: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a flag saying whether a row occurs in ``keys``, whose rows must be distinct."""
-    marked = frame.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")
+    marked = skew_join(frame, keys.withColumn(name, F.lit(True)), keys.columns, "left")
     return marked.select(*frame.columns, F.col(name).isNotNull().alias(name))
 
 
@@ -31,15 +44,15 @@ def links_within_groups(
     """
     user_sizes = users.groupBy("user_id").agg(F.count("*").alias("_user_groups"))
     friend_sizes = friends.groupBy("friend_id").agg(F.count("*").alias("_friend_groups"))
-    sized = links.join(user_sizes, "user_id").join(friend_sizes, "friend_id")
+    sized = links.transform(skew_join, user_sizes, "user_id").transform(skew_join, friend_sizes, "friend_id")
     from_user = (
         sized.where("_user_groups <= _friend_groups")
-        .join(users, "user_id")
-        .join(friends, [*group, "friend_id"])
+        .transform(skew_join, users, "user_id")
+        .transform(skew_join, friends, [*group, "friend_id"])
     )
     from_friend = (
         sized.where("_user_groups > _friend_groups")
-        .join(friends, "friend_id")
-        .join(users, [*group, "user_id"])
+        .transform(skew_join, friends, "friend_id")
+        .transform(skew_join, users, [*group, "user_id"])
     )
     return from_user.unionByName(from_friend).drop("_user_groups", "_friend_groups")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopweave.sources.files import Files, OwnFolder
 from shopweave.sources.formats import PARQUET
-from shopweave.sources.scratch import run_folder, scratch_path
+from shopweave.sources.scratch import scratch_folder, scratch_path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ class IterationState:
     """Saves the successive states of a loop. Saving a state removes the one before it."""
 
     def __init__(self, spark: SparkSession):
-        self._parent = run_folder(spark)
+        self._parent = scratch_folder(spark)
         self._files = Files(spark, self._parent)
         self._folders: deque[OwnFolder] = deque()
 

@@ -15,10 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize, materialize_counting
 from shopweave.operators.ranking import Order, top_k
+from shopweave.operators.stacking import union_all
 
-# These three decide which lists are bundled and which are expanded. They never change the result.
+# These decide which lists are bundled and which are expanded. They never change the result.
 LONG_LIST = 256
 _BUNDLE_SIZE = 8
 _BUNDLE_LENGTH_RATIO = 8
@@ -39,33 +41,46 @@ def top_of_merged_lists(
     summed ``weight``; more weight must never make an item worse.
     """
     entries = materialize(entries)
-    bundles, bundled_owners = materialize_counting(_bundles(follows, entries, long_list))
+    bundles, heavy_owners = materialize_counting(_bundles(follows, entries, long_list))
 
     def added_up(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys, *item).agg(F.sum("weight").alias("weight"))
 
-    if not bundled_owners:
-        return top_k(added_up(follows.join(entries, "list"), "owner"), ["owner"], best_first, k)
+    def best_for_light_owners(their_follows: DataFrame) -> DataFrame:
+        # Each has at most long_list ** 2 entries, so one shuffle by owner serves sum and ranking.
+        gathered = skew_join(their_follows, entries, "list").repartition("owner")
+        return top_k(added_up(gathered, "owner"), ["owner"], best_first, k)
 
-    marked = follows.join(bundles, "owner", "left")
-    plain_totals = added_up(marked.where("bundle IS NULL").join(entries, "list"), "owner")
+    if not heavy_owners:
+        return best_for_light_owners(follows)
 
     members = bundles.select("bundle").distinct().withColumn("list", F.explode("bundle"))
-    bundle_totals = added_up(members.join(entries, "list"), "bundle")
+    bundle_totals = added_up(skew_join(members, entries, "list"), "bundle")
     leaders = top_k(bundle_totals, ["bundle"], best_first, k).select("bundle", *item, F.lit(0).alias("weight"))
-    others = marked.where("NOT array_contains(bundle, list)").join(entries, "list").drop("list")
-    candidates = added_up(others.unionByName(bundles.join(leaders, "bundle")), "owner", "bundle")
-    bundled_totals = candidates.join(
-        bundle_totals.withColumnRenamed("weight", "shared"), ["bundle", *item], "left"
-    ).selectExpr("owner", *item, "weight + coalesce(shared, 0) AS weight")
 
-    return top_k(plain_totals.unionByName(bundled_totals), ["owner"], best_first, k)
+    marked = skew_join(follows, bundles, "owner", "left")
+    others = skew_join(marked.where("NOT array_contains(bundle, list)"), entries, "list").drop("list")
+    candidates = added_up(others.unionByName(skew_join(bundles, leaders, "bundle")), "owner", "bundle")
+    shared = bundle_totals.withColumnRenamed("weight", "shared")
+    totals = skew_join(candidates, shared, ["bundle", *item], "left").selectExpr(
+        "owner", *item, "weight + coalesce(shared, 0) AS weight"
+    )
+    best_for_heavy_owners = top_k(totals, ["owner"], best_first, k)
+    return best_for_light_owners(marked.where("bundle IS NULL")).unionByName(best_for_heavy_owners)
 
 
 def _bundles(follows: DataFrame, entries: DataFrame, long_list: int) -> DataFrame:
-    """For each owner of a long list: the ids of their longest lists of comparable length."""
+    """The heavy owners, each with the ids of their longest lists of comparable length.
+
+    An owner is heavy if they follow a long list, or very many short ones; then the bundle is empty.
+    """
     lengths = entries.groupBy("list").agg(F.count("*").alias("length")).where(F.col("length") > long_list)
-    longest = top_k(follows.join(lengths, "list"), ["owner"], [F.desc("length"), "list"], _BUNDLE_SIZE)
-    chosen = longest.groupBy("owner").agg(F.collect_list(F.struct("list", "length")).alias("lists"))
+    longest = top_k(skew_join(follows, lengths, "list"), ["owner"], [F.desc("length"), "list"], _BUNDLE_SIZE)
+    busy = follows.groupBy("owner").count().where(F.col("count") > long_list).select("owner")
+    chosen = (
+        union_all([longest.selectExpr("owner", "struct(list, length) AS one"), busy])
+        .groupBy("owner")
+        .agg(F.collect_list("one").alias("lists"))
+    )
     comparable = f"filter(lists, one -> one.length * {_BUNDLE_LENGTH_RATIO} >= array_max(lists.length))"
     return chosen.selectExpr("owner", f"sort_array({comparable}.list) AS bundle")

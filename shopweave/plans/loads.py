@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.loading import deletion, documents, export, graph, tables
+from shopweave.loading import deletion, documents, export, graph, increments, tables
 from shopweave.model.clean import CleanData
 from shopweave.model.relational import TABLES
 from shopweave.operators.stacking import row_counts, stack
@@ -58,6 +58,12 @@ def load_property_graph(spark: SparkSession, source: str, location: str | None =
     return load_graph_export(spark, exported.store.location, location)
 
 
+def merge_event_delivery(spark: SparkSession, source: str, location: str) -> DataFrame:
+    """Add a delivery of shop events to stored cards and events, and count both tables."""
+    merged = increments.merge_events(TableStore(spark, location), RawInputs(spark, source).events)
+    return row_counts(merged, "table_name")
+
+
 def delete_rows(spark: SparkSession, model: str, table: str, condition: str) -> DataFrame:
     """Delete the rows of a stored table that meet a SQL condition, and all that depend on them."""
     store = TableStore(spark, model)

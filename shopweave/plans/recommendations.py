@@ -21,17 +21,15 @@ def friend_purchase_recommendations(
     friends whose id is at least the user's.
     """
     data = CleanData.read(spark, source)
-    purchases = as_products(data.events).where("event_type = 'purchase'")
-    best = recommendations.friend_recommendations(purchases, friend_links(data.friends, both_ways), k, user_id)
-    shown = recommendations.with_brands(best, as_products(data.cards))
-    return shown.withColumnsRenamed({"product_pk": "product_card_pk", "score": "popularity_score"})
+    links = friend_links(data.friends, both_ways)
+    return recommendations.friend_purchase_recommendations(data.events, data.cards, links, k, user_id)
 
 
 def friend_interest_recommendations(spark: SparkSession, source: str, user_id: int | None = None, k: int = TOP_K) -> DataFrame:
     """The products that a user's friends interacted with most, in any way."""
     data = CleanData.read(spark, source)
-    best = recommendations.friend_recommendations(as_products(data.events), friend_links(data.friends), k, user_id)
-    return recommendations.with_brands(best, as_products(data.cards)).withColumnRenamed("score", "friend_interest")
+    events, products = as_products(data.events), as_products(data.cards)
+    return recommendations.friend_interest_recommendations(events, products, friend_links(data.friends), k, user_id)
 
 
 def session_views(spark: SparkSession, source: str, user_id: int | None = None, user_session: str | None = None) -> DataFrame:

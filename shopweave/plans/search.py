@@ -14,6 +14,7 @@ from shopweave.model.clean import CleanData
 from shopweave.model.documents import as_products, product_documents
 from shopweave.model.people import friend_links
 from shopweave.model.products import PRODUCT_KEY, usual_codes
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.stacking import stack
 from shopweave.plans.defaults import KEYWORDS, TOP_K
@@ -64,7 +65,7 @@ def search_from_recommendations(spark: SparkSession, source: str, k: int = TOP_K
     best = friend_recommendations(as_products(data.events), friend_links(data.friends), k=1)
     favourites = materialize(best.selectExpr("user_id", "product_pk AS source_pk"))
     similar = search.similar_products(favourites.select("source_pk").distinct(), as_products(data.cards), k)
-    return favourites.join(similar, "source_pk").select("user_id", "place", "source_pk", "product_pk", "score")
+    return skew_join(favourites, similar, "source_pk").select("user_id", "place", "source_pk", "product_pk", "score")
 
 
 def full_text_search(spark: SparkSession, source: str, keywords: str = KEYWORDS) -> dict[str, DataFrame]:
@@ -95,5 +96,5 @@ def _search_results(spark: SparkSession, source: str, keywords: str) -> dict[str
 
 
 def _with_all_terms(data: CleanData, queries: DataFrame) -> DataFrame:
-    cards = as_products(data.cards).drop("category_code").join(usual_codes(data.listings), PRODUCT_KEY)
+    cards = skew_join(as_products(data.cards).drop("category_code"), usual_codes(data.listings), PRODUCT_KEY)
     return search.match_all_terms(search.term_postings(cards), queries).join(cards, "product_pk")

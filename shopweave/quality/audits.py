@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.ids import user_of_client
 from shopweave.model.constraints import Check, ForeignKey, Table
 from shopweave.model.products import PRODUCT_KEY
+from shopweave.operators.joins import skew_join
 from shopweave.operators.stacking import union_all
 
 
@@ -81,7 +82,7 @@ def orphan_rows(frames: Mapping[str, DataFrame], tables: Mapping[str, Table]) ->
     """One row per foreign key and child without a parent, with its key as JSON in ``row_key``."""
     return union_all(
         frames[name]
-        .join(frames[key.parent].select(*key.as_child_columns()), list(key.columns), "left_anti")
+        .transform(skew_join, frames[key.parent].select(*key.as_child_columns()), list(key.columns), "left_anti")
         .select(*map(F.expr, _foreign_key_name(name, key)), _row_key(table.primary_key))
         for name, table in tables.items()
         for key in table.foreign_keys
@@ -116,7 +117,7 @@ def disputed_product_codes(product_documents: DataFrame, usual_codes: DataFrame)
     documents = product_documents.withColumnRenamed("category_code", "document_code")
     products = usual_codes.select(*PRODUCT_KEY, F.col("category_code").alias("relational_code"))
     return (
-        documents.join(products, PRODUCT_KEY)
+        skew_join(documents, products, PRODUCT_KEY)
         .where("NOT document_code <=> relational_code")
         .select("product_pk", *PRODUCT_KEY, "brand", "document_code", "relational_code")
     )

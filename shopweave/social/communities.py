@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.model.people import friend_links
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import IterationState, materialize, materialize_counting
 from shopweave.operators.ranking import keep_first
 from shopweave.social.contraction import between_leaders, final_leaders, follow_leaders, named_groups
@@ -51,8 +52,8 @@ def _merge_partners(links: DataFrame, by_chance: float) -> DataFrame:
     expected = F.col("degree") * by_chance * F.col("other_degree")
     offers = (
         links.where("node <> neighbor")
-        .join(degrees, "node")
-        .join(degrees.toDF("neighbor", "other_degree"), "neighbor")
+        .transform(skew_join, degrees, "node")
+        .transform(skew_join, degrees.toDF("neighbor", "other_degree"), "neighbor")
         .select("node", "neighbor", ((F.col("weight") - expected) / F.sqrt(expected)).alias("surplus"))
     )
     staying = degrees.selectExpr("node", "node AS neighbor", "0D AS surplus")
@@ -62,7 +63,7 @@ def _merge_partners(links: DataFrame, by_chance: float) -> DataFrame:
     # Of two groups that choose each other, the smaller id leads both.
     choices = best.selectExpr("node", "neighbor AS leader")
     answers = choices.toDF("leader", "answer")
-    settled = choices.join(answers, "leader").selectExpr("node", "IF(answer = node, least(node, leader), leader) AS leader")
+    settled = skew_join(choices, answers, "leader").selectExpr("node", "IF(answer = node, least(node, leader), leader) AS leader")
     return follow_leaders(settled, settled)
 
 
@@ -83,9 +84,10 @@ def _move_users(friendships: DataFrame, members: DataFrame, half: int, by_chance
     sizes = users.groupBy(F.col("home").alias("leader")).agg(F.sum("degree").alias("community_degree"))
 
     movers = friendships.where(F.xxhash64("node").bitwiseAND(1) == half)
-    ties = movers.join(members.toDF("neighbor", "leader"), "neighbor").select("node", "leader", "weight")
+    ties = skew_join(movers, members.toDF("neighbor", "leader"), "neighbor").select("node", "leader", "weight")
     options = ties.union(members.withColumn("weight", F.lit(0))).groupBy("node", "leader").agg(F.sum("weight").alias("ties"))
     others = F.expr("community_degree - IF(leader = home, degree, 0)")
     surplus = F.col("ties") - F.col("degree") * by_chance * others
     best_first = [surplus.desc(), F.col("leader") != F.col("home"), "leader"]
-    return keep_first(options.join(sizes, "leader").join(users, "node"), ["node"], best_first).select("node", "leader")
+    described = skew_join(skew_join(options, sizes, "leader"), users, "node")
+    return keep_first(described, ["node"], best_first).select("node", "leader")

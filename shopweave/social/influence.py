@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.model.people import friend_links
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import IterationState, materialize
 
 # The iterations between two saved states share a single shuffle of the friendships.
@@ -20,7 +21,7 @@ def page_rank(friends: DataFrame, iterations: int = 20, damping: float = 0.85) -
     ranks = degrees.withColumn("score", F.lit(even_share))
     for done in range(1, iterations + 1):
         shares = ranks.selectExpr("user_id AS friend_id", "score / friend_count AS share")
-        ranks = links.join(shares, "friend_id").groupBy("user_id").agg(
+        ranks = skew_join(links, shares, "friend_id").groupBy("user_id").agg(
             F.count("*").alias("friend_count"),
             (F.sum("share") * damping + (1 - damping) * even_share).alias("score"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.model.people import friend_links
-from shopweave.operators.joins import links_within_groups
+from shopweave.operators.joins import links_within_groups, skew_join
 from shopweave.operators.lineage import GrowingTable, materialize
 
 
@@ -20,7 +20,7 @@ def distance_to_buyers(buyers: DataFrame, friends: DataFrame) -> DataFrame:
     recent = frontier
     while size:
         around = (
-            frontier.join(links, "user_id")
+            skew_join(links, frontier, "user_id")
             .groupBy(F.col("friend_id").alias("user_id"))
             .agg(F.expr("min(hops) + 1 AS hops"), F.min("nearest_buyer_id").alias("nearest_buyer_id"))
         )
@@ -50,6 +50,6 @@ def purchase_cascades(sends: DataFrame, friends: DataFrame) -> DataFrame:
     ends, size = chains.add(origins.selectExpr(*buyer, "0 AS depth", "user_id AS origin_user_id"))
     first_origin = F.min("origin_user_id").alias("origin_user_id")
     while size:
-        longer = ends.join(steps, buyer).groupBy(*campaign, F.col("friend_id").alias("user_id"))
+        longer = skew_join(steps, ends, buyer).groupBy(*campaign, F.col("friend_id").alias("user_id"))
         ends, size = chains.add(longer.agg(F.expr("max(depth) + 1 AS depth"), first_origin))
     return buyers.join(chains.rows().groupBy(*buyer).agg(F.max("depth").alias("depth"), first_origin), buyer)

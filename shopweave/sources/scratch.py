@@ -1,7 +1,13 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Each process makes one folder of its own there, which is removed when the process ends.
+"""
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -11,6 +17,7 @@ from shopweave.sources.files import Files
 
 _run_folders: dict[str, str] = {}
 _lock = Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +30,33 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
-def run_folder(spark: SparkSession) -> str:
-    """This process's own folder in the shared folder. It is removed when the process ends."""
+def scratch_folder(spark: SparkSession) -> str:
+    """Where scratch tables go now: into the innermost scope, or else this process's own folder."""
+    return _scope_folder.get() or _run_folder(spark)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the scratch folder."""
+    return f"{scratch_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a long-lived process must.
+
+    DataFrames built in the block must not be used after it.
+    """
+    parent = scratch_folder(spark)
+    folder = Files(spark, parent).new_folder(parent, "scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
+
+def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     with _lock:
         if parent not in _run_folders:
@@ -32,8 +64,3 @@ def run_folder(spark: SparkSession) -> str:
             folder.remove_on_exit()
             _run_folders[parent] = folder.path
         return _run_folders[parent]
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this process's folder."""
-    return f"{run_folder(spark)}/{label}-{uuid4().hex}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopweave.sources.schemas import Feed
+from shopweave.sources.scratch import scratch_scope
 from shopweave.sources.store import Draft, TableStore
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -39,7 +40,7 @@ def apply_batches(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with store.update() as draft:
+        with scratch_scope(store.spark), store.update() as draft:
             if batch_id > draft.notes.get("batch_id", -1):
                 apply(draft, batch)
                 draft.notes["batch_id"] = batch_id

@@ -1,10 +1,10 @@
 """Matching shop purchases with the messages that came before them, across two streams.
 
 A stream-stream join would pair each of a user's purchases with each of their messages. Here time is
-cut into periods as long as the matching window. A purchase follows a campaign's message within the
-window exactly if it comes after that campaign's first message of the same period, or soon enough
-after its last message of the period before. Only those two times are kept per user, campaign and
-period, so a purchase meets at most two rows per campaign.
+cut into periods as long as the matching window, and no pair is ever formed. A purchase follows a
+campaign's message within the window exactly if it comes after that campaign's first message of the
+same period, or soon enough after its last message of the period before. The matches of one user,
+campaign and period are therefore stored as those two time limits and a count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,62 +13,77 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopweave.concurrency import for_each
 from shopweave.functions.measures import days
-from shopweave.operators.lineage import IterationState
+from shopweave.operators.joins import skew_join
+from shopweave.operators.lineage import materialize
+from shopweave.operators.ordered import running_sum
 from shopweave.operators.stacking import union_all
 from shopweave.sources.store import Draft, Snapshot, TableStore
 from shopweave.streaming.batches import apply_batches
 from shopweave.streaming.merged_table import MergedTable
 
 _CAMPAIGN = ["campaign_id", "message_type"]
-_CONTACT = ["period", "user_id", *_CAMPAIGN]
-_PURCHASE = ["user_id", "product_id", "event_time"]
+_SLOT = ["period", "user_id"]
 
 
-def _widest_spans(contacts: DataFrame) -> DataFrame:
-    spans = contacts.groupBy(*_CONTACT).agg(F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent"))
-    return spans.sortWithinPartitions("period")
+def _widest_limits(contacts: DataFrame) -> DataFrame:
+    limits = contacts.groupBy(*_SLOT, *_CAMPAIGN).agg(
+        F.max("matched_until").alias("matched_until"), F.min("matched_after").alias("matched_after")
+    )
+    return limits.sortWithinPartitions("period")
+
+
+def _distinct_purchases(purchases: DataFrame) -> DataFrame:
+    return purchases.distinct().sortWithinPartitions("period")
+
+
+def _latest_matches(matches: DataFrame) -> DataFrame:
+    """Limits only widen and counts only grow, so the extremes are the current values."""
+    return matches.groupBy(*_SLOT, *_CAMPAIGN).agg(
+        F.max("matched_until").alias("matched_until"),
+        F.min("matched_after").alias("matched_after"),
+        F.max("purchases").alias("purchases"),
+    )
 
 
-# Both inputs are stored in order of their period, so that a batch skips the periods it cannot meet.
-_CONTACTS = MergedTable("contacts", _widest_spans)
-_PURCHASES = MergedTable("purchases", lambda rows: rows.distinct().sortWithinPartitions("period"))
-MATCHES = MergedTable("matches", lambda rows: rows.distinct())
+# Both inputs are stored in order of their period, so that a batch skips the periods it leaves alone.
+CONTACTS = MergedTable("contacts", _widest_limits)
+PURCHASES = MergedTable("purchases", _distinct_purchases)
+MATCHES = MergedTable("matches", _latest_matches)
 
 
 def match_purchases(
     messages: DataFrame, events: DataFrame, store: TableStore, window_days: int = 30, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``MATCHES`` current: each campaign and purchase that followed one of its messages.
+    """Keep ``MATCHES`` current, whichever side of a match arrives first.
 
-    Either side of a match may arrive first. A store keeps the window that it was started with.
+    A row says how many of a user's ``PURCHASES`` in a period follow a message of the campaign: those
+    up to ``matched_until`` and those after ``matched_after``. A store keeps its first window.
     """
     if store.snapshot().notes.get("window_days", window_days) != window_days:
         raise ValueError(f"{store.location} was started with another window")
 
     def period(time: str) -> Column:
-        return F.floor(F.unix_date(F.col(time).cast("date")) / window_days).alias("period")
+        return F.floor(F.unix_date(F.col(time).cast("date")) / window_days)
 
-    sent = F.col("sent_at")
-    contacts = messages.select(period("sent_at"), "user_id", *_CAMPAIGN, sent.alias("first_sent"), sent.alias("last_sent"))
-    purchases = events.where("event_type = 'purchase'").select(period("event_time"), *_PURCHASE)
-    current_batch = IterationState(store.spark)
+    contacts = messages.withColumns({"own": period("sent_at"), "expiry": F.col("sent_at") + days(window_days)}).selectExpr(
+        "user_id",
+        *_CAMPAIGN,
+        "stack(2, own, NULL, sent_at, own + 1, expiry, NULL) AS (period, matched_until, matched_after)",
+    )
+    purchases = events.where("event_type = 'purchase'").select(
+        period("event_time").alias("period"), "user_id", "product_id", "event_time"
+    )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        batch, _ = current_batch.save(batch)
-        new_contacts = _widest_spans(batch.where("first_sent IS NOT NULL"))
-        new_purchases = batch.where("event_time IS NOT NULL").select(*purchases.columns).distinct()
-        pairs = [(new_contacts, new_purchases)]
-        if MATCHES.name in draft:
-            earliest, latest = batch.selectExpr("min(period) - 1", "max(period) + 1").first()
-            nearby = F.col("period").between(earliest, latest)
-            pairs.append((draft[_CONTACTS.name].where(nearby), new_purchases))
-            pairs.append((new_contacts, draft[_PURCHASES.name].where(nearby)))
-        changes = {
-            _CONTACTS: new_contacts,
-            _PURCHASES: new_purchases,
-            MATCHES: union_all(_matches(*pair, window_days) for pair in pairs),
+        arrived = {
+            CONTACTS: batch.where("campaign_id IS NOT NULL").select(*contacts.columns),
+            PURCHASES: batch.where("event_time IS NOT NULL").select(*purchases.columns),
         }
-        for_each(batch.sparkSession, changes, lambda table: table.upsert(draft, changes[table]))
+        for_each(batch.sparkSession, arrived, lambda table: table.upsert(draft, arrived[table]))
+        touched = materialize(batch.select(*_SLOT).distinct())
+        in_span = F.col("period").between(*touched.selectExpr("min(period)", "max(period)").first())
+        bought = skew_join(draft[PURCHASES.name].where(in_span), touched, _SLOT, "left_semi").distinct()
+        MATCHES.upsert(draft, _count_matches(draft[CONTACTS.name].where(in_span), bought))
         draft.notes["window_days"] = window_days
 
     return apply_batches(union_all([contacts, purchases]), store, apply, every)
@@ -77,14 +92,21 @@ def match_purchases(
 def campaign_totals(version: Snapshot) -> DataFrame:
     """The matched purchases and distinct buyers of each campaign so far."""
     return MATCHES.read(version).groupBy(*_CAMPAIGN).agg(
-        F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers")
+        F.sum("purchases").alias("purchases"), F.count_distinct("user_id").alias("buyers")
     )
 
 
-def _matches(contacts: DataFrame, purchases: DataFrame, window_days: int) -> DataFrame:
-    deciding_sends = contacts.selectExpr(
-        "user_id", *_CAMPAIGN, "stack(2, period, first_sent, period + 1, last_sent) AS (period, sent_at)"
+def _count_matches(contacts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Count along each user's timeline: only the purchases between the two limits do not match."""
+    totals = purchases.groupBy(*_SLOT).agg(F.count("*").alias("total"))
+    limits = _widest_limits(contacts.join(totals, _SLOT, "left_semi"))
+    marks = limits.selectExpr("*", "stack(2, 'until', matched_until, 'after', matched_after) AS (mark, time)")
+    timeline = union_all([marks.where("time IS NOT NULL"), purchases.selectExpr(*_SLOT, "event_time AS time")])
+    counted = running_sum(timeline, _SLOT, ["time", F.isnotnull("mark")], F.isnull("mark").cast("int"), "so_far")
+    at_limits = counted.where("mark IS NOT NULL").groupBy(*limits.columns).agg(
+        F.expr("max(so_far) FILTER (WHERE mark = 'until') AS early"),
+        F.expr("max(so_far) FILTER (WHERE mark = 'after') AS not_late"),
     )
-    time, sent_at = F.col("event_time"), F.col("sent_at")
-    follows = (time > sent_at) & (time <= sent_at + days(window_days))
-    return purchases.join(deciding_sends, ["user_id", "period"]).where(follows).select(*_CAMPAIGN, *_PURCHASE)
+    unmatched = F.expr("greatest(nvl(not_late, total) - nvl(early, 0), 0)")
+    matches = at_limits.join(totals, _SLOT).select(*limits.columns, (F.col("total") - unmatched).alias("purchases"))
+    return matches.where("purchases > 0")
