@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from shopweave.functions.ids import user_of_client
 from shopweave.functions.measures import days, moment, percent
 from shopweave.model.messages import ENGAGEMENT
-from shopweave.model.people import friend_links
-from shopweave.operators.joins import links_within_groups, mark_matches, skew_join
-from shopweave.operators.lineage import materialize, materialize_split
+from shopweave.operators.joins import both_ways, friends_within_groups, mark_matches
+from shopweave.operators.lineage import materialize
 
 CAMPAIGN = ["campaign_id", "campaign_type"]
 
@@ -58,10 +57,13 @@ def friend_purchases(buyers: DataFrame, friends: DataFrame) -> DataFrame:
 
     The campaign type is that of the friend's purchase.
     """
-    buyers = materialize(buyers)
-    followers = buyers.selectExpr("user_id AS friend_id", "campaign_id").distinct()
-    pairs = links_within_groups(friend_links(friends, both_ways=False), buyers, followers, ["campaign_id"])
-    return pairs.selectExpr("friend_id AS friend_user_id", *CAMPAIGN).distinct()
+    members = buyers.groupBy("campaign_id", "user_id").agg(F.collect_list("campaign_type").alias("types"))
+    pairs = friends_within_groups(friends, materialize(members), ["campaign_id"])
+    return pairs.selectExpr(
+        "greatest(one, other).user_id AS friend_user_id",
+        "campaign_id",
+        "explode(least(one, other).types) AS campaign_type",
+    ).distinct()
 
 
 def campaign_scores(
@@ -72,36 +74,38 @@ def campaign_scores(
     ``total_messages`` counts distinct clients. By default a recipient's behaviour counts for all
     campaigns that share the id and reached them; with ``strict_type`` only for its own campaign.
 
-    Sends are first reduced to one row per campaign and client, and every later join is on a key
-    that is unique on one side, so no row is ever multiplied.
+    Sends are reduced to clients, clients to users and users to buyers before friendships come in,
+    so no row is ever multiplied and a large campaign is spread over its clients.
     """
     scope = CAMPAIGN if strict_type else ["campaign_id"]
-    credited = responses.withColumn("type", F.when(window.covers(), F.col("type")))
-    recipients = credited.groupBy(*CAMPAIGN, "client_id").agg(
-        F.bool_or(F.col("type").isin(*ENGAGEMENT)).alias("engaged"),
-        F.bool_or(F.col("type") == "purchased").alias("bought"),
+
+    def within_scope(flag: str, member: str) -> Column:
+        types_of_id = Window.partitionBy("campaign_id", member)
+        return F.col(flag) if strict_type else F.bool_or(flag).over(types_of_id)
+
+    credited = F.when(window.covers(), F.col("type"))
+    per_client = responses.groupBy(*CAMPAIGN, "client_id").agg(
+        F.bool_or(credited.isin(*ENGAGEMENT)).alias("engaged"),
+        F.bool_or(credited == "purchased").alias("bought"),
+    )
+    per_user = (
+        per_client.withColumn("engaged", within_scope("engaged", "client_id"))
+        .groupBy(*CAMPAIGN, user_of_client().alias("user_id"))
+        .agg(F.count("*").alias("clients"), F.count_if("engaged").alias("engaged"), F.bool_or("bought").alias("bought"))
     )
-    if not strict_type:
-        types_of_id = Window.partitionBy("campaign_id", "client_id")
-        recipients = recipients.withColumn("engaged", F.bool_or("engaged").over(types_of_id))
-    recipients = recipients.withColumn("user_id", user_of_client()).drop("client_id")
-    buying, others = materialize_split(recipients, F.col("bought"))
-
-    buyers = buying.select(*scope, "user_id").distinct()
-    pairs = links_within_groups(friend_links(friends, both_ways=False), buyers, _as_friends(buyers), scope)
-    followers = pairs.selectExpr(*scope, "friend_id AS user_id").distinct()
-    buyers = mark_matches(buyers, followers, "follows_friend").withColumn("buyer_id", F.col("user_id"))
-
-    per_buyer = (
-        buying.union(others)
-        .transform(skew_join, buyers, [*scope, "user_id"], "left")
-        .groupBy(*CAMPAIGN, "buyer_id", "follows_friend")
-        .agg(F.count("*").alias("clients"), F.count_if("engaged").alias("engaged"))
+    # All of a campaign's users who did not buy share one row with a null user_id.
+    per_buyer = materialize(
+        per_user.withColumn("user_id", F.when(within_scope("bought", "user_id"), F.col("user_id")))
+        .groupBy(*CAMPAIGN, "user_id")
+        .agg(F.sum("clients").alias("clients"), F.sum("engaged").alias("engaged"))
     )
-    scores = per_buyer.groupBy(*CAMPAIGN).agg(
+
+    pairs = friends_within_groups(friends, per_buyer.select(*scope, "user_id").dropna().distinct(), scope)
+    followers = pairs.selectExpr(*scope, "greatest(one.user_id, other.user_id) AS user_id").distinct()
+    scores = mark_matches(per_buyer, followers, "follows_friend").groupBy(*CAMPAIGN).agg(
         F.sum("clients").alias("total_messages"),
         F.sum("engaged").alias("clients_with_interaction"),
-        F.count("buyer_id").alias("users_purchased"),
+        F.count("user_id").alias("users_purchased"),
         F.count_if("follows_friend").alias("friends_who_also_purchased"),
     )
     return with_conversion_rate(scores)
@@ -119,23 +123,16 @@ def best_campaigns(scores: DataFrame, k: int = 10) -> DataFrame:
 
 def friend_buyer_lift(responses: DataFrame, friends: DataFrame, window: AttributionWindow) -> DataFrame:
     """Per campaign, the conversion of recipients with and without a friend among its buyers."""
-    recipients = (
+    recipients = materialize(
         responses.groupBy(*CAMPAIGN, user_of_client().alias("user_id"))
         .agg(F.bool_or((F.col("type") == "purchased") & window.covers()).alias("bought"))
         .where("user_id IS NOT NULL")
     )
-    buyers, others = materialize_split(recipients, F.col("bought"))
-    recipients = buyers.union(others)
-    links = friend_links(friends, self_pairs=False)
-    pairs = links_within_groups(links, recipients, _as_friends(buyers.drop("bought")), CAMPAIGN)
-    exposed = pairs.select(*CAMPAIGN, "user_id").distinct()
+    pairs = both_ways(friends_within_groups(friends.where("friend1 <> friend2"), recipients, CAMPAIGN))
+    exposed = pairs.where("other.bought").select(*CAMPAIGN, "one.user_id").distinct()
     groups = (
         mark_matches(recipients, exposed, "has_buying_friend")
         .groupBy(*CAMPAIGN, "has_buying_friend")
         .agg(F.count("*").alias("recipients"), F.count_if("bought").alias("buyers"))
     )
     return groups.withColumn("conversion_rate", percent(F.col("buyers"), F.col("recipients")))
-
-
-def _as_friends(members: DataFrame) -> DataFrame:
-    return members.withColumnRenamed("user_id", "friend_id")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shopweave.analytics.attribution import CAMPAIGN, with_conversion_rate
 from shopweave.functions.ids import user_of_client
 from shopweave.model.messages import ENGAGEMENT
-from shopweave.model.people import friend_links
-from shopweave.operators.joins import links_within_groups, skew_join
+from shopweave.operators.joins import both_ways, friends_within_groups, skew_join
 from shopweave.operators.lineage import materialize
 
 
@@ -34,11 +33,9 @@ def social_purchase_cohorts(messages: DataFrame, campaigns: DataFrame, friends:
             F.min("message_id").alias("message_id"),
         )
     )
-    buyers = clients.select(*CAMPAIGN, "user_id").distinct()
-    pairs = links_within_groups(
-        friend_links(friends), buyers, buyers.withColumnRenamed("user_id", "friend_id"), CAMPAIGN
-    )
-    social = pairs.groupBy(*CAMPAIGN, "user_id").agg(F.count("*").alias("buying_friends"))
+    buyers = clients.select(*CAMPAIGN, "user_id").dropna().distinct()
+    pairs = both_ways(friends_within_groups(friends, buyers, CAMPAIGN))
+    social = pairs.groupBy(*CAMPAIGN, "one.user_id").agg(F.count("*").alias("buying_friends"))
     scores = skew_join(clients, social, [*CAMPAIGN, "user_id"]).groupBy(*CAMPAIGN).agg(
         F.count("*").alias("total_messages"),
         (F.count_if("engaged") + F.bool_or("unengaged").cast("int")).alias("clients_with_interaction"),

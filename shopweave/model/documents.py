@@ -66,8 +66,8 @@ def event_documents(events: DataFrame) -> DataFrame:
 
 
 def as_products(frame: DataFrame) -> DataFrame:
-    """Rename the card key to what the document and graph models call it."""
-    return frame.withColumnRenamed("product_card_pk", "product_pk")
+    """Make the card key the ``product_pk``, as it is in the document and graph models."""
+    return frame.drop("product_pk").withColumnRenamed("product_card_pk", "product_pk")
 
 
 def document_collections(data: CleanData) -> dict[str, Callable[[], DataFrame]]:

@@ -32,27 +32,36 @@ def mark_matches(frame: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return marked.select(*frame.columns, F.col(name).isNotNull().alias(name))
 
 
-def links_within_groups(
-    links: DataFrame, users: DataFrame, friends: DataFrame, group: Sequence[str]
-) -> DataFrame:
-    """The links (user_id, friend_id) whose two ends are in the same group, once per such group.
-
-    ``users`` lists the groups of each user_id and ``friends`` those of each friend_id; their other
-    columns are kept. Members of a group are never paired with each other. Instead each link is
-    expanded by the groups of the end that has fewer, and the other end is looked up. A well
-    connected user who is in every group thus costs no more than their friends' memberships.
+def friends_within_groups(friends: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The friendships whose two users are in the same group, once per such group.
+
+    ``members`` has one row per group and user_id. The result has the group columns and the two
+    members as structs, ``one`` and ``other``, of their user_id and further columns, in any order.
+
+    Members of a group are never paired with each other. Instead each friendship is expanded by the
+    groups of the user who has fewer, and the other user is looked up. A well connected user who is
+    in every group thus costs no more than their friends' memberships.
     """
-    user_sizes = users.groupBy("user_id").agg(F.count("*").alias("_user_groups"))
-    friend_sizes = friends.groupBy("friend_id").agg(F.count("*").alias("_friend_groups"))
-    sized = links.transform(skew_join, user_sizes, "user_id").transform(skew_join, friend_sizes, "friend_id")
-    from_user = (
-        sized.where("_user_groups <= _friend_groups")
-        .transform(skew_join, users, "user_id")
-        .transform(skew_join, friends, [*group, "friend_id"])
+    sizes = members.groupBy("user_id").count()
+    fewer_first = (
+        friends.transform(skew_join, sizes.toDF("friend1", "groups1"), "friend1")
+        .transform(skew_join, sizes.toDF("friend2", "groups2"), "friend2")
+        .selectExpr(
+            "IF(groups1 <= groups2, friend1, friend2) AS one_id",
+            "IF(groups1 <= groups2, friend2, friend1) AS other_id",
+        )
     )
-    from_friend = (
-        sized.where("_user_groups > _friend_groups")
-        .transform(skew_join, friends, "friend_id")
-        .transform(skew_join, users, [*group, "user_id"])
+    details = [name for name in members.columns if name not in (*group, "user_id")]
+    ends = members.select(*group, "user_id", F.struct("user_id", *details))
+    return (
+        fewer_first.transform(skew_join, ends.toDF(*group, "one_id", "one"), "one_id")
+        .transform(skew_join, ends.toDF(*group, "other_id", "other"), [*group, "other_id"])
+        .select(*group, "one", "other")
     )
-    return from_user.unionByName(from_friend).drop("_user_groups", "_friend_groups")
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Pairs from ``friends_within_groups`` in both orders. A self-pair stays single."""
+    group = [name for name in pairs.columns if name not in ("one", "other")]
+    orders = "array(struct(one, other), struct(other AS one, one AS other))"
+    return pairs.selectExpr(*group, f"inline(array_distinct({orders}))")

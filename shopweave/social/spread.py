@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.model.people import friend_links
-from shopweave.operators.joins import links_within_groups, skew_join
+from shopweave.operators.joins import both_ways, friends_within_groups, skew_join
 from shopweave.operators.lineage import GrowingTable, materialize
 
 
@@ -40,9 +40,10 @@ def purchase_cascades(sends: DataFrame, friends: DataFrame) -> DataFrame:
     buyers = materialize(
         sends.where("is_purchased AND purchased_at IS NOT NULL").groupBy(*buyer).agg(F.min("purchased_at").alias("bought_at"))
     )
-    others = buyers.selectExpr(*campaign, "user_id AS friend_id", "bought_at AS friend_bought_at")
-    pairs = links_within_groups(friend_links(friends, self_pairs=False), buyers, others, campaign)
-    steps = materialize(pairs.where("bought_at < friend_bought_at").select(*buyer, "friend_id"))
+    pairs = both_ways(friends_within_groups(friends, buyers, campaign))
+    steps = materialize(
+        pairs.where("one.bought_at < other.bought_at").selectExpr(*campaign, "one.user_id", "other.user_id AS friend_id")
+    )
 
     followers = steps.selectExpr(*campaign, "friend_id AS user_id").distinct()
     origins = buyers.join(followers, buyer, "left_anti")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.csv_fields import parse_field, split_fields
 from shopweave.operators.lineage import materialize
-from shopweave.sources.formats import CSV
 from shopweave.sources.schemas import Feed
 from shopweave.sources.store import REASON
 from shopweave.sources.text_files import numbered_lines
@@ -67,4 +66,4 @@ def _fault(feed: Feed, name: str, text: Column) -> Column:
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read any CSV file with a header and let Spark guess the types, for a first look."""
-    return CSV.reader(spark).options(inferSchema=True, multiLine=False, lineSep=None).load(path)
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"')

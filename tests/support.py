@@ -1,7 +1,8 @@
 """Building small inputs and comparing results. All ids and names here are made up for the tests."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -144,6 +145,20 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
     assert len(found) == len(expected)
 
 
+@contextmanager
+def run_ahead(request, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for every selected test that uses the requesting fixture, a few at a time.
+
+    Jobs on small inputs mostly wait for planning, so overlapping them saves most of the time.
+    """
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {item.nodeid: pool.submit(check, **item.callspec.params) for item in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
