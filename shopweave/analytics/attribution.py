@@ -34,14 +34,20 @@ class AttributionWindow:
     def covers(self) -> Column:
         time, sent_at = F.col("happened_first_time"), F.col("sent_at")
         running = time.between(F.col("started_at"), F.coalesce("finished_at", moment(self.as_of)))
-        return time.between(sent_at, sent_at + days(self.days)) & ((F.col("campaign_type") != "bulk") | running)
+        soon_after = time.between(sent_at, sent_at + days(self.days))
+        return soon_after & ((F.col("campaign_type") != "bulk") | running)
 
 
 def campaign_interactions(responses: DataFrame, window: AttributionWindow) -> DataFrame:
     """The distinct behaviours that are credited to each campaign."""
     return (
         responses.where(window.covers())
-        .selectExpr("client_id", *CAMPAIGN, "happened_first_time AS interaction_time", "type AS interaction_type")
+        .selectExpr(
+            "client_id",
+            *CAMPAIGN,
+            "happened_first_time AS interaction_time",
+            "type AS interaction_type",
+        )
         .distinct()
     )
 
@@ -57,7 +63,9 @@ def friend_purchases(buyers: DataFrame, friends: DataFrame) -> DataFrame:
 
     The campaign type is that of the friend's purchase.
     """
-    members = buyers.groupBy("campaign_id", "user_id").agg(F.collect_list("campaign_type").alias("types"))
+    members = buyers.groupBy("campaign_id", "user_id").agg(
+        F.collect_list("campaign_type").alias("types")
+    )
     pairs = friends_within_groups(friends, materialize(members), ["campaign_id"])
     return pairs.selectExpr(
         "greatest(one, other).user_id AS friend_user_id",
@@ -91,7 +99,11 @@ def campaign_scores(
     per_user = (
         per_client.withColumn("engaged", within_scope("engaged", "client_id"))
         .groupBy(*CAMPAIGN, user_of_client().alias("user_id"))
-        .agg(F.count("*").alias("clients"), F.count_if("engaged").alias("engaged"), F.bool_or("bought").alias("bought"))
+        .agg(
+            F.count("*").alias("clients"),
+            F.count_if("engaged").alias("engaged"),
+            F.bool_or("bought").alias("bought"),
+        )
     )
     # All of a campaign's users who did not buy share one row with a null user_id.
     per_buyer = materialize(
@@ -100,9 +112,11 @@ def campaign_scores(
         .agg(F.sum("clients").alias("clients"), F.sum("engaged").alias("engaged"))
     )
 
-    pairs = friends_within_groups(friends, per_buyer.select(*scope, "user_id").dropna().distinct(), scope)
-    followers = pairs.selectExpr(*scope, "greatest(one.user_id, other.user_id) AS user_id").distinct()
-    scores = mark_matches(per_buyer, followers, "follows_friend").groupBy(*CAMPAIGN).agg(
+    buyers = per_buyer.select(*scope, "user_id").dropna().distinct()
+    pairs = friends_within_groups(friends, buyers, scope)
+    followers = pairs.selectExpr(*scope, "greatest(one, other).user_id AS user_id").distinct()
+    marked = mark_matches(per_buyer, followers, "follows_friend")
+    scores = marked.groupBy(*CAMPAIGN).agg(
         F.sum("clients").alias("total_messages"),
         F.sum("engaged").alias("clients_with_interaction"),
         F.count("user_id").alias("users_purchased"),
@@ -113,7 +127,9 @@ def campaign_scores(
 
 def with_conversion_rate(scores: DataFrame) -> DataFrame:
     """Add the buyers per hundred clients."""
-    return scores.withColumn("conversion_rate", percent(F.col("users_purchased"), F.col("total_messages")))
+    return scores.withColumn(
+        "conversion_rate", percent(F.col("users_purchased"), F.col("total_messages"))
+    )
 
 
 def best_campaigns(scores: DataFrame, k: int = 10) -> DataFrame:
@@ -121,14 +137,18 @@ def best_campaigns(scores: DataFrame, k: int = 10) -> DataFrame:
     return scores.orderBy(F.desc("conversion_rate"), *CAMPAIGN).limit(k)
 
 
-def friend_buyer_lift(responses: DataFrame, friends: DataFrame, window: AttributionWindow) -> DataFrame:
+def friend_buyer_lift(
+    responses: DataFrame, friends: DataFrame, window: AttributionWindow
+) -> DataFrame:
     """Per campaign, the conversion of recipients with and without a friend among its buyers."""
     recipients = materialize(
         responses.groupBy(*CAMPAIGN, user_of_client().alias("user_id"))
         .agg(F.bool_or((F.col("type") == "purchased") & window.covers()).alias("bought"))
         .where("user_id IS NOT NULL")
     )
-    pairs = both_ways(friends_within_groups(friends.where("friend1 <> friend2"), recipients, CAMPAIGN))
+    pairs = both_ways(
+        friends_within_groups(friends.where("friend1 <> friend2"), recipients, CAMPAIGN)
+    )
     exposed = pairs.where("other.bought").select(*CAMPAIGN, "one.user_id").distinct()
     groups = (
         mark_matches(recipients, exposed, "has_buying_friend")

@@ -10,7 +10,9 @@ from shopweave.operators.joins import both_ways, friends_within_groups, skew_joi
 from shopweave.operators.lineage import materialize
 
 
-def social_purchase_cohorts(messages: DataFrame, campaigns: DataFrame, friends: DataFrame) -> DataFrame:
+def social_purchase_cohorts(
+    messages: DataFrame, campaigns: DataFrame, friends: DataFrame
+) -> DataFrame:
     """Scores over the purchased messages whose user has a friend who bought in the same campaign.
 
     No time window applies. ``engaged_clients`` counts the clients that opened or clicked such a
@@ -23,7 +25,12 @@ def social_purchase_cohorts(messages: DataFrame, campaigns: DataFrame, friends:
     purchases = (
         messages.where(F.array_contains(kinds, "purchased"))
         .withColumnRenamed("message_type", "campaign_type")
-        .transform(skew_join, campaigns.selectExpr("id AS campaign_id", "campaign_type"), CAMPAIGN, "left_semi")
+        .transform(
+            skew_join,
+            campaigns.selectExpr("id AS campaign_id", "campaign_type"),
+            CAMPAIGN,
+            "left_semi",
+        )
     )
     clients = materialize(
         purchases.groupBy(*CAMPAIGN, "client_id").agg(
@@ -36,11 +43,17 @@ def social_purchase_cohorts(messages: DataFrame, campaigns: DataFrame, friends:
     buyers = clients.select(*CAMPAIGN, "user_id").dropna().distinct()
     pairs = both_ways(friends_within_groups(friends, buyers, CAMPAIGN))
     social = pairs.groupBy(*CAMPAIGN, "one.user_id").agg(F.count("*").alias("buying_friends"))
-    scores = skew_join(clients, social, [*CAMPAIGN, "user_id"]).groupBy(*CAMPAIGN).agg(
-        F.count("*").alias("total_messages"),
-        (F.count_if("engaged") + F.bool_or("unengaged").cast("int")).alias("clients_with_interaction"),
-        F.count_if("engaged").alias("engaged_clients"),
-        F.count_distinct("user_id").alias("users_purchased"),
-        F.min_by("buying_friends", "message_id").alias("friends_who_also_purchased"),
+    scores = (
+        skew_join(clients, social, [*CAMPAIGN, "user_id"])
+        .groupBy(*CAMPAIGN)
+        .agg(
+            F.count("*").alias("total_messages"),
+            (F.count_if("engaged") + F.bool_or("unengaged").cast("int")).alias(
+                "clients_with_interaction"
+            ),
+            F.count_if("engaged").alias("engaged_clients"),
+            F.count_distinct("user_id").alias("users_purchased"),
+            F.min_by("buying_friends", "message_id").alias("friends_who_also_purchased"),
+        )
     )
     return with_conversion_rate(scores)

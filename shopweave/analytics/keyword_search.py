@@ -32,14 +32,22 @@ def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
     and its phrases and exclusions are then checked on those candidates alone.
     """
     codes = products.select("category_code").dropna().distinct()
-    codes = materialize(codes.withColumns({"stems": english_terms("category_code"), "code_id": F.monotonically_increasing_id()}))
+    codes = materialize(
+        codes.withColumns(
+            {"stems": english_terms("category_code"), "code_id": F.monotonically_increasing_id()}
+        )
+    )
     index = codes.select("code_id", F.explode(F.array_distinct("stems")).alias("stem"))
 
     alternatives = materialize(_alternatives(queries))
     alternative = ["query_id", "alternative"]
     needed = alternatives.select(*alternative, F.explode(F.flatten("wanted")).alias("stem"))
-    rarest = keep_first(skew_join(needed, index.groupBy("stem").count(), "stem"), alternative, ["count", "stem"])
-    candidates = skew_join(index, rarest.join(alternatives, alternative), "stem").join(codes, "code_id")
+    rarest = keep_first(
+        skew_join(needed, index.groupBy("stem").count(), "stem"), alternative, ["count", "stem"]
+    )
+    candidates = skew_join(index, rarest.join(alternatives, alternative), "stem").join(
+        codes, "code_id"
+    )
 
     def occurs(phrase: Column) -> Column:
         return _spaced(F.col("stems")).contains(_spaced(phrase))
@@ -50,15 +58,22 @@ def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
         .groupBy("query_id", "category_code")
         .agg(F.max(F.size(asked_for) / F.size("stems")).alias("score"))
     )
-    return skew_join(products, matches, "category_code").select("query_id", *products.columns, "score")
+    return skew_join(products, matches, "category_code").select(
+        "query_id", *products.columns, "score"
+    )
 
 
 def _alternatives(queries: DataFrame) -> DataFrame:
     """Each side of a query's ``or``, with its wanted and unwanted phrases as lists of stems."""
-    sides = queries.select("query_id", F.posexplode(F.split("keywords", _OR_OUTSIDE_QUOTES)).alias("alternative", "text"))
+    sides = queries.select(
+        "query_id",
+        F.posexplode(F.split("keywords", _OR_OUTSIDE_QUOTES)).alias("alternative", "text"),
+    )
     phrases = F.transform(
         F.regexp_extract_all(F.regexp_replace("text", _NOT, "-"), F.lit(_PHRASE), 0),
-        lambda text: F.struct(text.startswith("-").alias("negated"), english_terms(text).alias("stems")),
+        lambda text: F.struct(
+            text.startswith("-").alias("negated"), english_terms(text).alias("stems")
+        ),
     )
     return sides.withColumn("phrases", phrases).selectExpr(
         "query_id",

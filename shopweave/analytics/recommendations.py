@@ -1,8 +1,8 @@
 """Recommendations from a user's own views and from what their friends do.
 
 ``events`` are distinct shop events with a product_pk, and ``links`` are (user_id, friend_id) rows
-from ``friend_links``. Each function answers for all users, or for one if given a ``user_id``. Scores
-count events, not friends, and a user's own products are not excluded.
+from ``friend_links``. Each function answers for all users, or for one if given a ``user_id``.
+Scores count events, not friends, and a user's own products are not excluded.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,9 @@ def user_view_counts(events: DataFrame, user_id: int | None = None) -> DataFrame
     return views.groupBy("user_id", "product_pk").agg(F.count("*").alias("views"))
 
 
-def session_views(events: DataFrame, user_id: int | None = None, user_session: str | None = None) -> DataFrame:
+def session_views(
+    events: DataFrame, user_id: int | None = None, user_session: str | None = None
+) -> DataFrame:
     """The views of each product_id per user and session, with the lowest of its viewed brands.
 
     Here ``events`` carry product_id and brand. One session's products come most viewed first.
@@ -36,7 +38,9 @@ def session_views(events: DataFrame, user_id: int | None = None, user_session: s
     )
     if user_session is None:
         return counts
-    return counts.where(F.col("user_session") == user_session).orderBy(F.desc("views"), "product_id")
+    return counts.where(F.col("user_session") == user_session).orderBy(
+        F.desc("views"), "product_id"
+    )
 
 
 def friend_scores(events: DataFrame, links: DataFrame, user_id: int | None = None) -> DataFrame:
@@ -49,16 +53,28 @@ def friend_scores(events: DataFrame, links: DataFrame, user_id: int | None = Non
     if user_id is not None:
         events = skew_join(events, links.selectExpr("friend_id AS user_id"), "user_id", "left_semi")
     histories = events.groupBy(F.col("user_id").alias("friend_id"), "product_pk").count()
-    return skew_join(links, histories, "friend_id").groupBy("user_id", "product_pk").agg(F.sum("count").alias("score"))
+    return (
+        skew_join(links, histories, "friend_id")
+        .groupBy("user_id", "product_pk")
+        .agg(F.sum("count").alias("score"))
+    )
 
 
-def friend_recommendations(events: DataFrame, links: DataFrame, k: int = 10, user_id: int | None = None) -> DataFrame:
-    """The ``k`` best of each user's ``friend_scores``, with their ``place``; lower keys win ties."""
+def friend_recommendations(
+    events: DataFrame, links: DataFrame, k: int = 10, user_id: int | None = None
+) -> DataFrame:
+    """The ``k`` best of each user's ``friend_scores``, with ``place``; lower keys win ties."""
     if user_id is not None:
-        return top_k(friend_scores(events, links, user_id), ["user_id"], [F.desc("score"), "product_pk"], k)
+        return top_k(
+            friend_scores(events, links, user_id), ["user_id"], [F.desc("score"), "product_pk"], k
+        )
     follows = links.selectExpr("user_id AS owner", "friend_id AS list")
-    histories = events.groupBy(F.col("user_id").alias("list"), "product_pk").agg(F.count("*").alias("weight"))
-    best = top_of_merged_lists(follows, histories, ["product_pk"], [F.desc("weight"), "product_pk"], k)
+    histories = events.groupBy(F.col("user_id").alias("list"), "product_pk").agg(
+        F.count("*").alias("weight")
+    )
+    best = top_of_merged_lists(
+        follows, histories, ["product_pk"], [F.desc("weight"), "product_pk"], k
+    )
     return best.selectExpr("owner AS user_id", "product_pk", "weight AS score", "place")
 
 
@@ -66,13 +82,19 @@ def friend_purchase_recommendations(
     events: DataFrame, cards: DataFrame, links: DataFrame, k: int = 10, user_id: int | None = None
 ) -> DataFrame:
     """The cards that friends bought most often. Here events and cards have a product_card_pk."""
-    best = friend_recommendations(as_products(events).where("event_type = 'purchase'"), links, k, user_id)
+    best = friend_recommendations(
+        as_products(events).where("event_type = 'purchase'"), links, k, user_id
+    )
     names = {"product_pk": "product_card_pk", "score": "popularity_score"}
     return _with_brands(best, as_products(cards)).withColumnsRenamed(names)
 
 
 def friend_interest_recommendations(
-    events: DataFrame, products: DataFrame, links: DataFrame, k: int = 10, user_id: int | None = None
+    events: DataFrame,
+    products: DataFrame,
+    links: DataFrame,
+    k: int = 10,
+    user_id: int | None = None,
 ) -> DataFrame:
     """The products that friends acted on most often, in any way."""
     best = friend_recommendations(events, links, k, user_id)

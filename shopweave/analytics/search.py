@@ -20,17 +20,24 @@ _HIT = ["query_id", "product_pk"]
 
 def single_query(spark: SparkSession, keywords: str) -> DataFrame:
     """One keyword text as a table of queries."""
-    return spark.range(1, numPartitions=1).select(F.col("id").alias("query_id"), F.lit(keywords).alias("keywords"))
+    return spark.range(1, numPartitions=1).select(
+        F.col("id").alias("query_id"), F.lit(keywords).alias("keywords")
+    )
 
 
-def term_postings(documents: DataFrame, key: str = "product_pk", text: str = "category_code") -> DataFrame:
+def term_postings(
+    documents: DataFrame, key: str = "product_pk", text: str = "category_code"
+) -> DataFrame:
     """One row per document and distinct term, with the term's count ``tf`` and ``doc_len``.
 
     Equal terms are neighbours once a document's terms are sorted, so counting needs no shuffle.
     """
     tokenized = documents.select(key, F.sort_array(terms(text)).alias("terms"))
-    run_ends = "array_compact(transform(terms, (term, i) -> IF(term <=> get(terms, i + 1), NULL, i)))"
-    runs = "transform(ends, (i, run) -> struct(terms[i] AS term, i - nvl(get(ends, run - 1), -1) AS tf))"
+    run_ends = (
+        "array_compact(transform(terms, (term, i) -> IF(term <=> get(terms, i + 1), NULL, i)))"
+    )
+    run_length = "i - nvl(get(ends, run - 1), -1)"
+    runs = f"transform(ends, (i, run) -> struct(terms[i] AS term, {run_length} AS tf))"
     return tokenized.selectExpr("*", f"{run_ends} AS ends", "size(terms) AS doc_len").selectExpr(
         key, f"inline({runs})", "doc_len"
     )
@@ -48,18 +55,28 @@ def term_share_scores(postings: DataFrame, queries: DataFrame) -> DataFrame:
     return hits.groupBy(*_HIT).agg((F.sum("tf") / F.max("doc_len")).alias("score"))
 
 
-def bm25_scores(postings: DataFrame, queries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+def bm25_scores(
+    postings: DataFrame, queries: DataFrame, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
     """Score the products that hold any keyword by BM25 (Robertson and Zaragoza, 2009)."""
     # The shares tf / doc_len of a document add up to 1, which counts documents without a shuffle.
     documents = F.round(F.sum(F.col("tf") / F.col("doc_len")))
-    corpus = postings.select(F.struct(documents.alias("size"), F.try_divide(F.sum("tf"), documents).alias("mean_len"))).scalar()
+    mean_len = F.try_divide(F.sum("tf"), documents)
+    corpus = postings.select(F.struct(documents.alias("size"), mean_len.alias("mean_len"))).scalar()
+
+    # Written first, so that Spark knows its size and can spare the postings a shuffle.
+    wanted = skew_join(_query_terms(queries), postings.groupBy("term").count(), "term")
+    wanted = materialize(wanted.withColumn("corpus", corpus))
 
     holders, tf = F.col("count"), F.col("tf")
-    rarity = F.log1p((corpus["size"] - holders + 0.5) / (holders + 0.5))
-    weighted = skew_join(_query_terms(queries), postings.groupBy("term").count(), "term")
-    saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("doc_len") / corpus["mean_len"]))
-    parts = skew_join(postings, weighted, "term").select(*_HIT, (rarity * saturation).alias("part"))
-    return parts.groupBy(*_HIT).agg(F.sum("part").alias("score"))
+    rarity = F.log1p((F.col("corpus.size") - holders + 0.5) / (holders + 0.5))
+    relative_len = F.col("doc_len") / F.col("corpus.mean_len")
+    saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * relative_len))
+    return (
+        skew_join(postings, wanted, "term")
+        .groupBy(*_HIT)
+        .agg(F.sum(rarity * saturation).alias("score"))
+    )
 
 
 def with_places(hits: DataFrame) -> DataFrame:
@@ -75,14 +92,22 @@ def similar_products(sources: DataFrame, products: DataFrame, k: int = 10) -> Da
     because a source is removed from its own list afterwards.
     """
     coded = products.select("product_pk", "category_code").dropna()
-    asked = coded.withColumnRenamed("product_pk", "source_pk").join(sources, "source_pk", "left_semi")
+    asked = coded.withColumnRenamed("product_pk", "source_pk").join(
+        sources, "source_pk", "left_semi"
+    )
     texts = materialize(asked.groupBy("category_code").agg(F.min("source_pk").alias("owner")))
-    follows = texts.select("owner", F.explode(F.array_distinct(terms("category_code"))).alias("list"))
+    follows = texts.select(
+        "owner", F.explode(F.array_distinct(terms("category_code"))).alias("list")
+    )
 
     contenders = top_k(coded, ["category_code"], ["product_pk"], k + 1)
-    entries = term_postings(contenders).selectExpr("term AS list", "product_pk", "doc_len", "tf AS weight")
+    entries = term_postings(contenders).selectExpr(
+        "term AS list", "product_pk", "doc_len", "tf AS weight"
+    )
     score = F.col("weight") / F.col("doc_len")
-    best = top_of_merged_lists(follows, entries, ["product_pk", "doc_len"], [score.desc(), "product_pk"], k + 1)
+    best = top_of_merged_lists(
+        follows, entries, ["product_pk", "doc_len"], [score.desc(), "product_pk"], k + 1
+    )
 
     hits = (
         skew_join(asked, texts, "category_code")
@@ -95,4 +120,6 @@ def similar_products(sources: DataFrame, products: DataFrame, k: int = 10) -> Da
 
 def _query_terms(queries: DataFrame) -> DataFrame:
     wanted = F.array_distinct(terms("keywords"))
-    return queries.withColumn("query_len", F.size(wanted)).select("query_id", "query_len", F.explode(wanted).alias("term"))
+    return queries.withColumn("query_len", F.size(wanted)).select(
+        "query_id", "query_len", F.explode(wanted).alias("term")
+    )

@@ -34,14 +34,15 @@ def post_message_purchases(
     campaigns at once, those two kinds of moment are laid on one timeline per user and counted
     backwards, so a user's campaigns are never paired with their products.
     """
-    last_purchases = (
-        events.where(_IS_PURCHASE).groupBy("user_id", *product).agg(F.max("event_time").alias("time"))
-    ).select("user_id", "time")
+    purchases = events.where(_IS_PURCHASE)
+    last_purchases = purchases.groupBy("user_id", *product).agg(F.max("event_time").alias("time"))
 
     if campaign_id is not None:
         contacts = _first_contacts(sends.where(F.col("campaign_id") == campaign_id), owners)
         later = skew_join(last_purchases, contacts, "user_id").where("time > sent_at")
-        counts = later.groupBy("campaign_id", "user_id").agg(F.count("*").alias("purchased_products"))
+        counts = later.groupBy("campaign_id", "user_id").agg(
+            F.count("*").alias("purchased_products")
+        )
         return counts.orderBy(F.desc("purchased_products"), "user_id")
 
     last_purchases = materialize(last_purchases)
@@ -49,8 +50,13 @@ def post_message_purchases(
     contacts = _first_contacts(sends, skew_join(owners, buyers, "user_id"))
     timeline = union_all([contacts.withColumnRenamed("sent_at", "time"), last_purchases])
     is_product = F.isnull("campaign_id")
-    counted = running_sum(timeline, ["user_id"], [F.desc("time"), is_product], is_product.cast("int"), "purchased_products")
-    return counted.where("campaign_id IS NOT NULL AND purchased_products > 0").drop("time")
+    backwards = [F.desc("time"), is_product, *product]
+    counted = running_sum(
+        timeline, ["user_id"], backwards, is_product.cast("int"), "purchased_products"
+    )
+    return counted.where("campaign_id IS NOT NULL AND purchased_products > 0").drop(
+        "time", *product
+    )
 
 
 def _first_contacts(sends: DataFrame, owners: DataFrame) -> DataFrame:
@@ -60,7 +66,9 @@ def _first_contacts(sends: DataFrame, owners: DataFrame) -> DataFrame:
     return owned.groupBy("campaign_id", "user_id").agg(earliest)
 
 
-def last_message_attribution(sends: DataFrame, events: DataFrame, window_days: int = 30) -> DataFrame:
+def last_message_attribution(
+    sends: DataFrame, events: DataFrame, window_days: int = 30
+) -> DataFrame:
     """Purchases, buyers and revenue per campaign, crediting each purchase to one send.
 
     That is the buyer's latest send strictly before the purchase and within the window, the first
@@ -68,10 +76,16 @@ def last_message_attribution(sends: DataFrame, events: DataFrame, window_days: i
     carries the latest send along each user's timeline instead of pairing sends with purchases.
     """
     touch = F.struct("sent_at", F.bitwise_not("line_no").alias("precedence"), *CAMPAIGN)
-    touches = sends.select("user_id", F.col("sent_at").alias("time"), touch.alias("touch"))
-    purchases = events.where(_IS_PURCHASE).selectExpr("user_id", "event_time AS time", "price")
-    purchases_first = ["time", F.isnotnull("touch")]
-    timeline = running_max(union_all([touches, purchases]), ["user_id"], purchases_first, F.col("touch"), "latest")
+    touches = sends.select(
+        "user_id", F.col("sent_at").alias("time"), "line_no", touch.alias("touch")
+    )
+    purchases = events.where(_IS_PURCHASE).selectExpr(
+        "user_id", "event_time AS time", "line_no", "price"
+    )
+    purchases_first = ["time", F.isnotnull("touch"), "line_no"]
+    timeline = running_max(
+        union_all([touches, purchases]), ["user_id"], purchases_first, F.col("touch"), "latest"
+    )
 
     credit = F.when(F.col("time") <= F.col("latest.sent_at") + days(window_days), F.col("latest"))
     per_buyer = (
@@ -80,13 +94,19 @@ def last_message_attribution(sends: DataFrame, events: DataFrame, window_days: i
         .agg(F.count("*").alias("purchases"), F.expr("sum(coalesce(price, 0)) AS revenue"))
     )
     return per_buyer.groupBy(*CAMPAIGN).agg(
-        F.sum("purchases").alias("purchases"), F.count("*").alias("buyers"), F.sum("revenue").alias("revenue")
+        F.sum("purchases").alias("purchases"),
+        F.count("*").alias("buyers"),
+        F.sum("revenue").alias("revenue"),
     )
 
 
-def first_purchase_conversion(sends: DataFrame, clients: DataFrame, window_days: int = 30) -> DataFrame:
-    """Per campaign, how many of the clients who had never bought did so soon after its first send."""
-    contacts = sends.groupBy(*CAMPAIGN, "client_id").agg(F.min("sent_at").cast("date").alias("contact_day"))
+def first_purchase_conversion(
+    sends: DataFrame, clients: DataFrame, window_days: int = 30
+) -> DataFrame:
+    """Per campaign, how many clients who had never bought did so soon after its first send."""
+    contacts = sends.groupBy(*CAMPAIGN, "client_id").agg(
+        F.min("sent_at").cast("date").alias("contact_day")
+    )
     dated = contacts.join(clients.select("client_id", "first_purchase_date"), "client_id", "left")
     wait = F.datediff("first_purchase_date", "contact_day")
     totals = dated.groupBy(*CAMPAIGN).agg(

@@ -17,9 +17,13 @@ _QUANTILE_ACCURACY = 10_000
 
 def daily_reach_summaries(messages: DataFrame) -> DataFrame:
     """Per campaign and day of sending: the raw rows, and a sketch of their distinct clients."""
-    return messages.groupBy("message_type", "campaign_id", F.col("sent_at").cast("date").alias("day")).agg(
-        F.count("*").alias("message_rows"),
-        F.hll_sketch_agg("client_id", _REACH_PRECISION).alias("clients"),
+    return (
+        messages.groupBy(
+            "message_type", "campaign_id", F.col("sent_at").cast("date").alias("day")
+        ).agg(
+            F.count("*").alias("message_rows"),
+            F.hll_sketch_agg("client_id", _REACH_PRECISION).alias("clients"),
+        )
     )
 
 
@@ -42,7 +46,9 @@ def response_delays(sends: DataFrame) -> DataFrame:
         F.count("*").alias("responses"),
         F.percentile_approx(delay, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("delays"),
     )
-    return summary.selectExpr("channel", "type", "responses", "delays[0] AS p50", "delays[1] AS p90", "delays[2] AS p99")
+    return summary.selectExpr(
+        "channel", "type", "responses", "delays[0] AS p50", "delays[1] AS p90", "delays[2] AS p99"
+    )
 
 
 def popular_products(
@@ -61,8 +67,13 @@ def popular_products(
     summary = (
         events.where(F.col("event_type").isin(*event_types))
         .groupBy("event_type")
-        .agg(F.count("*").alias("type_events"), F.expr(f"approx_top_k(product_id, {listed}, {tracked}) AS top"))
+        .agg(
+            F.count("*").alias("type_events"),
+            F.expr(f"approx_top_k(product_id, {listed}, {tracked}) AS top"),
+        )
+    )
+    leaders = summary.selectExpr(
+        "event_type", "type_events", "inline(top) AS (product_id, estimated_events)"
     )
-    leaders = summary.selectExpr("event_type", "type_events", "inline(top) AS (product_id, estimated_events)")
     popular = leaders.where(F.col("estimated_events") / F.col("type_events") >= share)
     return popular.select("event_type", "product_id", "type_events", "estimated_events")

@@ -26,7 +26,21 @@ from shopweave.plans import (
 from shopweave.session import build_session
 from shopweave.sources.formats import FORMATS
 
-_JOB_MODULES = (ingest, quality, cleaning, documents, graph, loads, campaigns, recommendations, search, stored, social, learning, streams)
+_JOB_MODULES = (
+    ingest,
+    quality,
+    cleaning,
+    documents,
+    graph,
+    loads,
+    campaigns,
+    recommendations,
+    search,
+    stored,
+    social,
+    learning,
+    streams,
+)
 
 _PARAMETER_HELP = {
     "source": "folder of raw inputs",
@@ -57,12 +71,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--output", help="write the whole result to this new folder")
-        command.add_argument("--format", choices=list(FORMATS), default="parquet", help="of --output")
+        command.add_argument(
+            "--format", choices=list(FORMATS), default="parquet", help="of --output"
+        )
         command.add_argument("--show", type=int, default=50, help="rows to print without --output")
     return parser
 
@@ -70,7 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job. A failure ends the process with an error, never with an empty result."""
     arguments = vars(build_parser().parse_args(argv))
-    job, output, file_format, shown = (arguments.pop(key) for key in ("job", "output", "format", "show"))
+    job, output, file_format, shown = (
+        arguments.pop(key) for key in ("job", "output", "format", "show")
+    )
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shopweave").setLevel(logging.INFO)
 
@@ -92,4 +112,6 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, action="store_true", help=explanation)
     else:
         default = "" if parameter.default is None else " (default: %(default)s)"
-        command.add_argument(option, type=kind, default=parameter.default, help=explanation + default)
+        command.add_argument(
+            option, type=kind, default=parameter.default, help=explanation + default
+        )

@@ -37,7 +37,9 @@ class Classifier:
 
     @classmethod
     def load(cls, saved: Snapshot) -> "Classifier":
-        return cls(saved.notes["features"], LogisticRegressionModel.load(saved.artifact("regression")))
+        return cls(
+            saved.notes["features"], LogisticRegressionModel.load(saved.artifact("regression"))
+        )
 
     def save(self, draft: Draft) -> None:
         draft.notes["features"] = list(self.features)
@@ -50,4 +52,6 @@ class Classifier:
 
 
 def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features").transform(rows)
+    return FeatureHasher(
+        numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features"
+    ).transform(rows)

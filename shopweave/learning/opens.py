@@ -17,7 +17,15 @@ _SUBJECT_FLAGS = [f"subject_with_{feature}" for feature in SUBJECT_FEATURES]
 
 # Keys with too many values to be features themselves. Their past open rates stand in for them.
 _HISTORIES = {"user_history": ["user_id"], "campaign_history": _CAMPAIGN}
-_FEATURES = ["message_type", "channel", "email_provider", "day_part", "subject_size", *_SUBJECT_FLAGS, *_HISTORIES]
+_FEATURES = [
+    "message_type",
+    "channel",
+    "email_provider",
+    "day_part",
+    "subject_size",
+    *_SUBJECT_FLAGS,
+    *_HISTORIES,
+]
 
 # A history counts as if it also held this many sends of the average open rate.
 _PRIOR_SENDS = 4
@@ -26,7 +34,9 @@ _FOLDS = 8
 
 def describe_sends(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each send's id, time and outcome, with the facts about it and its raw campaign."""
-    subjects = campaign_lookup(campaigns).selectExpr(*_CAMPAIGN, *_SUBJECT_FLAGS, "string(subject_length DIV 40) AS subject_size")
+    subjects = campaign_lookup(campaigns).selectExpr(
+        *_CAMPAIGN, *_SUBJECT_FLAGS, "string(subject_length DIV 40) AS subject_size"
+    )
     facts = sends.selectExpr(
         "message_id",
         "sent_at",
@@ -55,10 +65,17 @@ def train(described: DataFrame, store: TableStore) -> Snapshot:
         def count_history(name: str) -> DataFrame:
             keys = _HISTORIES[name]
             per_fold = materialize(examples.groupBy(*keys, "fold").agg(*counts))
-            totals = per_fold.groupBy(*keys).agg(_log_odds_shift(F.sum("opens"), F.sum("sends"), base_rate).alias(name))
+            totals = per_fold.groupBy(*keys).agg(
+                _log_odds_shift(F.sum("opens"), F.sum("sends"), base_rate).alias(name)
+            )
             draft.write(name, totals)
-            opens, sends = (F.sum(count).over(Window.partitionBy(*keys)) - F.col(count) for count in ("opens", "sends"))
-            return per_fold.select(*keys, "fold", _log_odds_shift(opens, sends, base_rate).alias(name))
+            opens, sends = (
+                F.sum(count).over(Window.partitionBy(*keys)) - F.col(count)
+                for count in ("opens", "sends")
+            )
+            return per_fold.select(
+                *keys, "fold", _log_odds_shift(opens, sends, base_rate).alias(name)
+            )
 
         training = examples
         for name, other_folds in for_each(store.spark, _HISTORIES, count_history).items():
@@ -81,7 +98,8 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
         F.expr("double(count_if(opened)) AS hits"), F.expr("double(count_if(NOT opened)) AS misses")
     )
     ranked = running_sum(levels, [], ["probability"], F.col("misses"), "misses_so_far")
-    return ranked.selectExpr("try_divide(sum(hits * (misses_so_far - misses / 2)), sum(hits) * sum(misses)) AS area_under_roc")
+    wins = "sum(hits * (misses_so_far - misses / 2))"
+    return ranked.selectExpr(f"try_divide({wins}, sum(hits) * sum(misses)) AS area_under_roc")
 
 
 def _log_odds_shift(opens: Column, sends: Column, base_rate: float) -> Column:

@@ -35,11 +35,19 @@ def train(events: DataFrame, store: TableStore) -> Snapshot:
     with store.replace() as draft:
         draft.write("seen", events.select("user_id", "product_id").distinct())
         audiences = draft["seen"].groupBy("product_id").agg(F.count("*").alias("audience"))
-        ranked = number_rows(audiences.join(_departments(events), "product_id"), most_seen_first, "rank")
+        ranked = number_rows(
+            audiences.join(_departments(events), "product_id"), most_seen_first, "rank"
+        )
         tables = {
-            "products": lambda: number_within(ranked, ["department"], most_seen_first, "department_rank"),
-            "departments": lambda: ranked.groupBy("department").agg(F.sum("audience").alias("department_audience")),
-            "tastes": lambda: skew_join(draft["seen"], ranked, "product_id").groupBy("user_id", "department").agg(F.count("*").alias("picks")),
+            "products": lambda: number_within(
+                ranked, ["department"], most_seen_first, "department_rank"
+            ),
+            "departments": lambda: ranked.groupBy("department").agg(
+                F.sum("audience").alias("department_audience")
+            ),
+            "tastes": lambda: skew_join(draft["seen"], ranked, "product_id")
+            .groupBy("user_id", "department")
+            .agg(F.count("*").alias("picks")),
         }
         for_each(store.spark, tables, lambda name: draft.write(name, tables[name]()))
         draft.notes["prior_weight"] = _likeliest_prior_weight(draft)
@@ -52,7 +60,9 @@ def recommend(model: Snapshot, k: int = 10) -> DataFrame:
     ranks = _leading_ranks(tastes, "picks", k, "department_rank")
     from_own_departments = skew_join(ranks, products, ["department", "department_rank"])
     pair = ["user_id", "product_id", "department", "audience"]
-    candidates = from_own_departments.select(*pair).union(_most_seen(model, k).select(*pair)).distinct()
+    candidates = (
+        from_own_departments.select(*pair).union(_most_seen(model, k).select(*pair)).distinct()
+    )
 
     prior_weight = model.notes["prior_weight"]
     own_taste = F.expr("nvl(picks, 0) / department_audience")
@@ -62,9 +72,14 @@ def recommend(model: Snapshot, k: int = 10) -> DataFrame:
         .transform(skew_join, model["departments"], "department")
         .transform(skew_join, tastes, ["user_id", "department"], "left")
         .transform(skew_join, histories, "user_id")
-        .withColumn("score", F.col("audience") * (own_taste + common_taste) / (F.col("history") + prior_weight))
+        .withColumn(
+            "score",
+            F.col("audience") * (own_taste + common_taste) / (F.col("history") + prior_weight),
+        )
+    )
+    return top_k(scored, ["user_id"], [F.desc("score"), "product_id"], k).select(
+        "user_id", "place", "product_id", "score"
     )
-    return top_k(scored, ["user_id"], [F.desc("score"), "product_id"], k).select("user_id", "place", "product_id", "score")
 
 
 def recommend_most_seen(model: Snapshot, k: int = 10) -> DataFrame:
@@ -73,14 +88,34 @@ def recommend_most_seen(model: Snapshot, k: int = 10) -> DataFrame:
     return top_k(unseen, ["user_id"], ["rank"], k).select("user_id", "place", "product_id")
 
 
-def hit_rates(model: Snapshot, recommendations: dict[str, DataFrame], later_events: DataFrame) -> DataFrame:
+def hit_rates(
+    model: Snapshot, recommendations: dict[str, DataFrame], later_events: DataFrame
+) -> DataFrame:
     """One row with each method's share of returning users who acted on a product it recommended."""
-    later = skew_join(later_events.select("user_id", "product_id").distinct(), _histories(model), "user_id", "left_semi")
-    offered = stack({name: rows.select("user_id", "product_id") for name, rows in recommendations.items()}, "method")
-    users = later.join(offered, ["user_id", "product_id"], "left").groupBy("user_id").agg(
-        *(F.max(F.col("method").eqNullSafe(name).cast("int")).alias(name) for name in recommendations)
+    later = skew_join(
+        later_events.select("user_id", "product_id").distinct(),
+        _histories(model),
+        "user_id",
+        "left_semi",
+    )
+    offered = stack(
+        {name: rows.select("user_id", "product_id") for name, rows in recommendations.items()},
+        "method",
+    )
+    users = (
+        later.join(offered, ["user_id", "product_id"], "left")
+        .groupBy("user_id")
+        .agg(
+            *(
+                F.max(F.col("method").eqNullSafe(name).cast("int")).alias(name)
+                for name in recommendations
+            )
+        )
+    )
+    return users.agg(
+        F.count("*").alias("returning_users"),
+        *(F.avg(name).alias(name) for name in recommendations),
     )
-    return users.agg(F.count("*").alias("returning_users"), *(F.avg(name).alias(name) for name in recommendations))
 
 
 def _departments(events: DataFrame) -> DataFrame:
@@ -92,9 +127,15 @@ def _departments(events: DataFrame) -> DataFrame:
         totals = rows.groupBy(key, value).agg(F.sum("count").alias("total"))
         return keep_first(totals, [key], [F.desc("total"), value]).drop("total")
 
-    of_category = commonest(mentions.select("category_id", department, "count").dropna(), "category_id", "department")
-    placed = skew_join(commonest(mentions, "product_id", "category_id"), of_category, "category_id", "left")
-    return placed.selectExpr("product_id", "nvl(department, concat('#', category_id)) AS department")
+    of_category = commonest(
+        mentions.select("category_id", department, "count").dropna(), "category_id", "department"
+    )
+    placed = skew_join(
+        commonest(mentions, "product_id", "category_id"), of_category, "category_id", "left"
+    )
+    return placed.selectExpr(
+        "product_id", "nvl(department, concat('#', category_id)) AS department"
+    )
 
 
 def _likeliest_prior_weight(model: Snapshot) -> float:
@@ -102,9 +143,12 @@ def _likeliest_prior_weight(model: Snapshot) -> float:
     picks, history = F.col("picks"), F.col("history")
     share = F.col("department_audience") / max(model.row_count("seen"), 1)
     likelihoods = (
-        F.sum(picks * F.log((picks - 1 + share * weight) / (history - 1 + weight))) for weight in _PRIOR_WEIGHTS
+        F.sum(picks * F.log((picks - 1 + share * weight) / (history - 1 + weight)))
+        for weight in _PRIOR_WEIGHTS
+    )
+    rows = skew_join(
+        skew_join(model["tastes"], model["departments"], "department"), _histories(model), "user_id"
     )
-    rows = skew_join(skew_join(model["tastes"], model["departments"], "department"), _histories(model), "user_id")
     found = dict(zip(_PRIOR_WEIGHTS, rows.agg(*likelihoods).first(), strict=True))
     return max(found, key=lambda weight: found[weight] or 0.0)
 
@@ -114,12 +158,16 @@ def _histories(model: Snapshot) -> DataFrame:
 
 
 def _most_seen(model: Snapshot, k: int) -> DataFrame:
-    return skew_join(_leading_ranks(_histories(model), "history", k, "rank"), model["products"], "rank")
+    return skew_join(
+        _leading_ranks(_histories(model), "history", k, "rank"), model["products"], "rank"
+    )
 
 
 def _leading_ranks(rows: DataFrame, seen: str, k: int, name: str) -> DataFrame:
     """Repeat each row for the ranks 1 to ``seen + k``, of which at least ``k`` must be unseen."""
     last = F.col(seen) + k
-    pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_PIECE))))
+    pieces = rows.withColumn(
+        "_first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_PIECE)))
+    )
     ranks = F.sequence("_first", F.least(F.col("_first") + (_RANKS_PER_PIECE - 1), last))
     return pieces.repartition("user_id", "_first").withColumn(name, F.explode(ranks)).drop("_first")

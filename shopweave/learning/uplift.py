@@ -31,7 +31,9 @@ _ACTIVITY = ["views", "carts", "purchases", "messages", "opens", "buying_friends
 _TRAITS = [*_ACTIVITY, "friends"]
 
 
-def decisions(sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: datetime | str, weeks: int = 12) -> DataFrame:
+def decisions(
+    sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: datetime | str, weeks: int = 12
+) -> DataFrame:
     """One row per user and decision, with the user's traits, ``messaged`` and ``bought``.
 
     ``weeks_ago`` is 0 for the decision at ``as_of``, whose outcome is still open. The others are
@@ -46,9 +48,17 @@ def decisions(sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: da
         )
 
     shopping = materialize(
-        weekly(events, "event_time", views="event_type = 'view'", carts="event_type = 'cart'", purchases="event_type = 'purchase'")
+        weekly(
+            events,
+            "event_time",
+            views="event_type = 'view'",
+            carts="event_type = 'cart'",
+            purchases="event_type = 'purchase'",
+        )
+    )
+    sends = materialize(
+        sends.select("user_id", "campaign_type", "sent_at", "is_opened", "opened_first_time_at")
     )
-    sends = materialize(sends.select("user_id", "campaign_type", "sent_at", "is_opened", "opened_first_time_at"))
     links = friend_links(friends, self_pairs=False)
     buyers = shopping.where("purchases > 0").selectExpr("user_id AS friend_id", "age")
     facts = union_all(
@@ -56,7 +66,9 @@ def decisions(sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: da
             shopping,
             weekly(sends, "sent_at", messages="true", treatments="campaign_type = 'bulk'"),
             weekly(sends, "opened_first_time_at", opens="is_opened"),
-            skew_join(links, buyers, "friend_id").groupBy("user_id", "age").agg(F.count("*").alias("buying_friends")),
+            skew_join(links, buyers, "friend_id")
+            .groupBy("user_id", "age")
+            .agg(F.count("*").alias("buying_friends")),
             links.groupBy("user_id").agg(F.count("*").alias("friends")),
         ]
     )
@@ -89,20 +101,29 @@ def estimate(decisions: DataFrame, saved: Snapshot) -> DataFrame:
     classifier = Classifier.load(saved)
     rows = decisions.withColumnRenamed("messaged", "_actual")
     for name, messaged in (("chance_if_messaged", True), ("chance_if_not", False)):
-        rows = classifier.with_probability(_with_interactions(rows.withColumn("messaged", F.lit(messaged))), name)
+        rows = classifier.with_probability(
+            _with_interactions(rows.withColumn("messaged", F.lit(messaged))), name
+        )
     return rows.withColumn("messaged", F.col("_actual")).selectExpr(
-        *decisions.columns, "chance_if_messaged", "chance_if_not", "chance_if_messaged - chance_if_not AS uplift"
+        *decisions.columns,
+        "chance_if_messaged",
+        "chance_if_not",
+        "chance_if_messaged - chance_if_not AS uplift",
     )
 
 
 def observed_uplift(estimates: DataFrame, min_uplift: float) -> DataFrame:
     """On held-out decisions: the predicted and the observed uplift above and below a threshold."""
+    with_message = F.expr("avg(int(bought)) FILTER (WHERE messaged)")
+    without_message = F.expr("avg(int(bought)) FILTER (WHERE NOT messaged)")
     return estimates.groupBy((F.col("uplift") >= min_uplift).alias("worth_messaging")).agg(
         F.count("*").alias("decisions"),
         F.avg("uplift").alias("predicted_uplift"),
-        F.expr("avg(IF(messaged, int(bought), NULL)) - avg(IF(messaged, NULL, int(bought))) AS observed_uplift"),
+        (with_message - without_message).alias("observed_uplift"),
     )
 
 
 def _with_interactions(decisions: DataFrame) -> DataFrame:
-    return decisions.withColumns({f"messaged_{name}": F.expr(f"IF(messaged, {name}, 0)") for name in _TRAITS})
+    return decisions.withColumns(
+        {f"messaged_{name}": F.expr(f"IF(messaged, {name}, 0)") for name in _TRAITS}
+    )

@@ -42,7 +42,9 @@ def cascade_delete(
                 return
             rows = draft[name]
             marked = _mark_chosen(rows, causes)
-            keys, count = materialize_counting(marked.where("_chosen").select(*_key_columns(name, tables)))
+            keys, count = materialize_counting(
+                marked.where("_chosen").select(*_key_columns(name, tables))
+            )
             if count:
                 deleted[name] = keys
                 draft.write(name, marked.where("NOT _chosen").select(*rows.columns))
@@ -64,5 +66,12 @@ def _mark_chosen(rows: DataFrame, causes: list[Choice]) -> DataFrame:
 
 def _key_columns(name: str, tables: Mapping[str, Table]) -> list[str]:
     """A table's primary key and the other columns by which children refer to it."""
-    referring = (key for table in tables.values() for key in table.foreign_keys if key.parent == name)
-    return sorted({*tables[name].primary_key, *(column for key in referring for column in key.columns.values())})
+    referring = (
+        key for table in tables.values() for key in table.foreign_keys if key.parent == name
+    )
+    return sorted(
+        {
+            *tables[name].primary_key,
+            *(column for key in referring for column in key.columns.values()),
+        }
+    )

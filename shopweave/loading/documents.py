@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.json_values import as_integer, as_string, json_type, parse_object
 from shopweave.loading.export import find_datasets
 from shopweave.model.shapes import SHAPES, UNIQUE_KEYS
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.ordered import number_rows
 from shopweave.operators.stacking import stack
@@ -41,7 +42,8 @@ def read_document_files(spark: SparkSession, folder: str, json_array: bool = Fal
     def elements(paths: list[str]) -> DataFrame:
         documents = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
         placed = spark.read.text(paths, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file"), F.posexplode(documents).alias("place", "doc_text")
+            F.col("_metadata.file_path").alias("file"),
+            F.posexplode(documents).alias("place", "doc_text"),
         )
         return number_rows(placed, ["file", "place"], "line_no").select("line_no", "doc_text")
 
@@ -70,7 +72,9 @@ def import_documents(documents: DataFrame, location: str | None = None) -> Snaps
         """CASE WHEN NOT readable THEN 'malformed' WHEN key IS NULL THEN 'bad_key'
                 WHEN line_no > first_line_no THEN 'duplicate' ELSE 'loaded' END"""
     )
-    judged = keyed.join(materialize(repeated), identity, "left").withColumn("outcome", outcome)
+    judged = skew_join(keyed, materialize(repeated), identity, "left").withColumn(
+        "outcome", outcome
+    )
 
     def collection(name: str) -> DataFrame:
         loaded = judged.where(f"collection_name = '{name}' AND outcome = 'loaded'")

@@ -15,9 +15,18 @@ from shopweave.sources.formats import CSV, JSON
 from shopweave.sources.store import Snapshot, TableStore
 
 
-def publish_model(data: CleanData, location: str | None, only: Iterable[str] | None = None) -> Snapshot:
+def publish_model(
+    data: CleanData, location: str | None, only: Iterable[str] | None = None
+) -> Snapshot:
     """Replace the relational model at ``location`` with typed Parquet tables, checking no rule."""
-    return TableStore(data.raw.spark, location).publish(relational_tables(data), only)
+    builders = relational_tables(data)
+
+    def laid_out(name: str) -> DataFrame:
+        rows, order = builders[name](), TABLES[name].sorted_by
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    store = TableStore(data.raw.spark, location)
+    return store.publish({name: partial(laid_out, name) for name in builders}, only)
 
 
 def write_relational(data: CleanData, location: str | None) -> Snapshot:
@@ -25,13 +34,18 @@ def write_relational(data: CleanData, location: str | None) -> Snapshot:
     return TableStore(data.raw.spark, location, CSV).publish(relational_tables(data))
 
 
-def write_documents(data: CleanData, location: str | None, only: Iterable[str] | None = None) -> Snapshot:
+def write_documents(
+    data: CleanData, location: str | None, only: Iterable[str] | None = None
+) -> Snapshot:
     """Export the collections as JSON Lines with ISO times. Null fields are left out."""
     return TableStore(data.raw.spark, location, JSON).publish(document_collections(data), only)
 
 
 def write_graph(
-    data: CleanData, location: str | None, only: Iterable[str] | None = None, keep_silent: bool = False
+    data: CleanData,
+    location: str | None,
+    only: Iterable[str] | None = None,
+    keep_silent: bool = False,
 ) -> Snapshot:
     """Export the nodes and edges as CSV with bulk-import headers."""
     datasets = graph_datasets(data, keep_silent)

@@ -31,20 +31,31 @@ def load_graph(spark: SparkSession, export_folder: str, location: str | None = N
     datasets = find_datasets(spark, export_folder)
     headers = for_each(spark, datasets, lambda name: CSV.reader(spark).load(datasets[name]).columns)
     headings = {name: parse_header(columns) for name, columns in headers.items()}
-    nodes = {name: _node_table(name, found) for name, found in headings.items() if _with_role(found, "ID")}
-    edges = {name: _edge_table(name, found, nodes) for name, found in headings.items() if name not in nodes}
+    nodes = {
+        name: _node_table(name, found)
+        for name, found in headings.items()
+        if _with_role(found, "ID")
+    }
+    edges = {
+        name: _edge_table(name, found, nodes)
+        for name, found in headings.items()
+        if name not in nodes
+    }
     tables = nodes | edges
 
     def offered(name: str) -> DataFrame:
         columns = tables[name].columns
-        rows = read_csv(spark, datasets[name], dict(zip(headers[name], columns.values(), strict=True)))
+        rows = read_csv(
+            spark, datasets[name], dict(zip(headers[name], columns.values(), strict=True))
+        )
         return rows.toDF(*columns, UNREADABLE)
 
     store = TableStore(spark, location)
     with store.replace() as draft:
         load_tables(draft, tables, {name: offered(name) for name in tables})
         draft.notes["edge_ends"] = {
-            name: [[*key.columns, key.parent] for key in table.foreign_keys] for name, table in edges.items()
+            name: [[*key.columns, key.parent] for key in table.foreign_keys]
+            for name, table in edges.items()
         }
     return store.snapshot()
 
@@ -102,6 +113,7 @@ def _edge_table(edge_type: str, headings: Sequence[Heading], nodes: dict[str, Ta
         optional=tuple(heading.name for heading in _with_role(headings, None)),
         checks=tuple(OneOf(heading.name, (edge_type,)) for heading in _with_role(headings, "TYPE")),
         foreign_keys=tuple(keys),
+        sorted_by=(ends[0].name,),
     )
 
 

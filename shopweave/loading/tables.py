@@ -24,12 +24,16 @@ from shopweave.sources.store import REASON, Draft, Snapshot, TableStore, quarant
 UNREADABLE = "unreadable_text"
 
 
-def load_relational(spark: SparkSession, export_folder: str, location: str | None = None) -> Snapshot:
+def load_relational(
+    spark: SparkSession, export_folder: str, location: str | None = None
+) -> Snapshot:
     """Replace the stored relational model with the valid rows of a CSV export."""
     datasets = find_datasets(spark, export_folder)
     if missing := [name for name in TABLES if name not in datasets]:
         raise FileNotFoundError(f"{export_folder} lacks {', '.join(missing)}")
-    offered = {name: read_csv(spark, datasets[name], table.columns) for name, table in TABLES.items()}
+    offered = {
+        name: read_csv(spark, datasets[name], table.columns) for name, table in TABLES.items()
+    }
     store = TableStore(spark, location)
     with store.replace() as draft:
         load_tables(draft, TABLES, offered)
@@ -45,7 +49,9 @@ def read_csv(spark: SparkSession, paths: Sequence[str], columns: Mapping[str, st
     return reader.schema(ddl({**columns, UNREADABLE: "string"})).load(list(paths))
 
 
-def load_tables(draft: Draft, tables: Mapping[str, Table], offered: Mapping[str, DataFrame]) -> None:
+def load_tables(
+    draft: Draft, tables: Mapping[str, Table], offered: Mapping[str, DataFrame]
+) -> None:
     """Write each table and its quarantine from rows given by ``read_csv``."""
     spark = draft.store.spark
     checked = for_each(spark, tables, lambda name: _check_own_rules(offered[name], tables[name]))
@@ -53,9 +59,13 @@ def load_tables(draft: Draft, tables: Mapping[str, Table], offered: Mapping[str,
     def write(name: str) -> None:
         rows = checked[name]
         for key in tables[name].foreign_keys:
-            rows = mark_matches(rows, draft[key.parent].select(*key.as_child_columns()), "_has_parent")
-            rows = _refuse(rows, ~F.col("_has_parent"), f"no parent in {key.parent}").drop("_has_parent")
-        draft.write_checked(name, rows, list(tables[name].columns))
+            rows = mark_matches(
+                rows, draft[key.parent].select(*key.as_child_columns()), "_has_parent"
+            )
+            rows = _refuse(rows, ~F.col("_has_parent"), f"no parent in {key.parent}").drop(
+                "_has_parent"
+            )
+        draft.write_checked(name, rows, list(tables[name].columns), tables[name].sorted_by)
 
     for_each(spark, tables, write, after=parents_of(tables))
 
@@ -79,7 +89,10 @@ def _check_own_rules(rows: DataFrame, table: Table) -> DataFrame:
     faults = [
         F.when(F.isnotnull(UNREADABLE), "unreadable"),
         *(F.when(F.isnull(name), f"missing {name}") for name in table.required),
-        *(F.when(check.broken(), f"{check.column} fails the {check.kind} check") for check in table.checks),
+        *(
+            F.when(check.broken(), f"{check.column} fails the {check.kind} check")
+            for check in table.checks
+        ),
     ]
     rows = rows.withColumn(REASON, F.coalesce(*faults))
     if not table.keys:
@@ -87,7 +100,9 @@ def _check_own_rules(rows: DataFrame, table: Table) -> DataFrame:
 
     # The files are parsed once. The key checks then read only their own columns, and in the usual
     # case that no key repeats, the rows themselves are not shuffled for them.
-    position = F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row"))
+    position = F.struct(
+        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row")
+    )
     rows = materialize(rows.withColumn("_position", position))
     if not union_all(_repeated(rows, key).select("copies") for key in table.keys).isEmpty():
         for key in table.keys:

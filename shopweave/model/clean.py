@@ -25,7 +25,9 @@ class CleanData:
 
     @computed_once
     def sends(self) -> DataFrame:
-        return self._keep(messages.sends(self.raw.messages.drop("id", "category", "stream", "date")))
+        return self._keep(
+            messages.sends(self.raw.messages.drop("id", "category", "stream", "date"))
+        )
 
     @computed_once
     def templates(self) -> DataFrame:

@@ -45,7 +45,7 @@ Check = OneOf | MaxLength | Uuid
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Refers to a unique key of ``parent``. ``columns`` maps the child's columns to the parent's."""
+    """Refers to a unique key of ``parent``. ``columns`` maps child columns to parent columns."""
 
     parent: str
     columns: Mapping[str, str]
@@ -57,7 +57,11 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """Every column is required unless it is listed as ``optional``."""
+    """Every column is required unless it is listed as ``optional``.
+
+    Stored files are ``sorted_by`` the columns that queries filter on. That takes the place of an
+    index: a scan skips the row groups and pages whose value ranges rule them out.
+    """
 
     columns: Columns
     primary_key: tuple[str, ...] = ()
@@ -65,6 +69,7 @@ class Table:
     unique: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def required(self) -> list[str]:

@@ -32,16 +32,22 @@ def message_documents(sends: DataFrame) -> DataFrame:
 
     def sortable(kind: str) -> str:
         first, last = behavior_times(sends, kind)
-        entry = f"struct('{kind}' AS type, {first} AS happened_first_time, {last} AS happened_last_time)"
-        return f"IF(is_{kind}, struct({first} IS NULL AS undated, {first} AS time, {entry} AS entry), NULL)"
+        times = f"{first} AS happened_first_time, {last} AS happened_last_time"
+        sort_key = f"{first} IS NULL AS undated, {first} AS time"
+        entry = f"struct('{kind}' AS type, {times}) AS entry"
+        return f"IF(is_{kind}, struct({sort_key}, {entry}), NULL)"
 
     entries = F.array(*(F.expr(sortable(kind)) for kind in behavior_types(sends)))
-    return sends.select(*_MESSAGE_FIELDS, F.sort_array(F.array_compact(entries))["entry"].alias("behaviors"))
+    return sends.select(
+        *_MESSAGE_FIELDS, F.sort_array(F.array_compact(entries))["entry"].alias("behaviors")
+    )
 
 
 def campaign_documents(kept: DataFrame) -> DataFrame:
     """Each kept campaign, with the sub-documents that apply to its type and channel."""
-    details = (F.when(F.expr(part.applies), F.struct(*part.columns)).alias(part.field) for part in DETAILS)
+    details = (
+        F.when(F.expr(part.applies), F.struct(*part.columns)).alias(part.field) for part in DETAILS
+    )
     return kept.select(*BASE_COLUMNS, *details)
 
 
@@ -57,7 +63,9 @@ def user_documents(users: DataFrame, clients: DataFrame) -> DataFrame:
 
 def product_documents(cards: DataFrame) -> DataFrame:
     """Each card as a product of its own, keyed ``product_pk``."""
-    return as_products(cards).select("product_pk", "product_id", "brand", "category_id", "category_code")
+    return as_products(cards).select(
+        "product_pk", "product_id", "brand", "category_id", "category_code"
+    )
 
 
 def event_documents(events: DataFrame) -> DataFrame:

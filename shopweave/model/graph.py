@@ -62,7 +62,9 @@ def belongs_to_edges(sends: DataFrame, keyed: DataFrame) -> DataFrame:
     """From each message to its campaign, if that was kept, with the message's own times."""
     on = ["campaign_id", "message_type"]
     keys = campaigns.campaign_lookup(keyed, "campaign_pk").select(*on, "campaign_pk")
-    return skew_join(sends, keys, on).select("message_id", "campaign_pk", "created_at", "updated_at")
+    return skew_join(sends, keys, on).select(
+        "message_id", "campaign_pk", "created_at", "updated_at"
+    )
 
 
 def behavior_edges(sends: DataFrame, keep_silent: bool = False) -> DataFrame:
@@ -79,10 +81,14 @@ def interaction_edges(events: DataFrame) -> DataFrame:
 
 def campaign_detail_edges(keyed: DataFrame, part: campaigns.Details) -> DataFrame:
     """From a campaign to itself, carrying one kind of its details."""
-    return part.rows(keyed).selectExpr("campaign_pk AS start_pk", "campaign_pk AS end_pk", *part.columns)
+    return part.rows(keyed).selectExpr(
+        "campaign_pk AS start_pk", "campaign_pk AS end_pk", *part.columns
+    )
 
 
-def graph_datasets(data: CleanData, keep_silent: bool = False) -> dict[str, Callable[[], DataFrame]]:
+def graph_datasets(
+    data: CleanData, keep_silent: bool = False
+) -> dict[str, Callable[[], DataFrame]]:
     """A builder for each label and edge type."""
 
     def detail_edges(part: campaigns.Details) -> DataFrame:
@@ -111,7 +117,9 @@ def with_import_headers(name: str, frame: DataFrame) -> DataFrame:
         headings = [f"{start}:START_ID({start_label})", f"{end}:END_ID({end_label})", ":TYPE"]
         return frame.select(start, end, F.lit(name), *properties).toDF(*headings, *properties)
     key, *properties = frame.columns
-    return frame.select(key, F.lit(name), *properties).toDF(f"{key}:ID({name})", ":LABEL", *properties)
+    return frame.select(key, F.lit(name), *properties).toDF(
+        f"{key}:ID({name})", ":LABEL", *properties
+    )
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,11 @@ def sends_with_copies(messages: DataFrame) -> DataFrame:
     """The sends, each with ``copies``: the number of raw rows that its message has."""
     others = [name for name in messages.columns if name != "message_id"]
     firsts = (F.expr(f"min_by(`{name}`, line_no) AS `{name}`") for name in others)
-    return repair_message_ids(messages).groupBy("message_id").agg(F.count("*").alias("copies"), *firsts)
+    return (
+        repair_message_ids(messages)
+        .groupBy("message_id")
+        .agg(F.count("*").alias("copies"), *firsts)
+    )
 
 
 def message_templates(messages: DataFrame) -> DataFrame:
@@ -68,7 +72,10 @@ def behavior_times(messages: DataFrame, kind: str) -> tuple[str, str]:
     def first_existing(*names: str) -> str:
         return next((name for name in names if name in messages.columns), _NO_TIME)
 
-    return first_existing(f"{kind}_first_time_at", f"{kind}_at"), first_existing(f"{kind}_last_time_at")
+    return (
+        first_existing(f"{kind}_first_time_at", f"{kind}_at"),
+        first_existing(f"{kind}_last_time_at"),
+    )
 
 
 def with_behaviors(
@@ -85,10 +92,14 @@ def with_behaviors(
         silent = " AND ".join(f"(is_{kind} IS NOT TRUE)" for kind in types)
         entries.append((silent, "NULL", _NO_TIME, _NO_TIME))
     cells = ", ".join(cell for entry in entries for cell in entry)
-    unpivot = f"stack({len(entries)}, {cells}) AS (_shown, type, happened_first_time, happened_last_time)"
+    unpivot = (
+        f"stack({len(entries)}, {cells}) AS (_shown, type, happened_first_time, happened_last_time)"
+    )
     return messages.selectExpr("*", unpivot).where("_shown").drop("_shown")
 
 
 def message_behaviors(sends: DataFrame) -> DataFrame:
     """One row per send and behaviour. A flag without a time gives a row with a null time."""
-    return with_behaviors(sends).select("message_id", "type", "happened_first_time", "happened_last_time")
+    return with_behaviors(sends).select(
+        "message_id", "type", "happened_first_time", "happened_last_time"
+    )

@@ -8,7 +8,9 @@ from shopweave.operators.stacking import union_all
 
 def first_row_per_client(rows: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each client's first row, nulls included."""
-    return rows.groupBy("client_id").agg(*(F.min_by(name, "line_no").alias(name) for name in columns))
+    return rows.groupBy("client_id").agg(
+        *(F.min_by(name, "line_no").alias(name) for name in columns)
+    )
 
 
 def messaged_clients(messages: DataFrame) -> DataFrame:
@@ -24,7 +26,9 @@ def merge_first_purchases(clients: DataFrame, first_purchases: DataFrame) -> Dat
     A client's first row in the file counts, not its earliest date, and a known client keeps its
     owner. Merging the same file again changes nothing.
     """
-    delivered = first_row_per_client(first_purchases, "user_id", "user_device_id", "first_purchase_date")
+    delivered = first_row_per_client(
+        first_purchases, "user_id", "user_device_id", "first_purchase_date"
+    )
     merged = clients.alias("known").join(delivered.alias("new"), "client_id", "full")
     return merged.selectExpr(
         "client_id",
@@ -42,7 +46,9 @@ def clients(messages: DataFrame, first_purchases: DataFrame) -> DataFrame:
     return merge_first_purchases(messaged_clients(messages), first_purchases)
 
 
-def users(messages: DataFrame, events: DataFrame, first_purchases: DataFrame, friends: DataFrame) -> DataFrame:
+def users(
+    messages: DataFrame, events: DataFrame, first_purchases: DataFrame, friends: DataFrame
+) -> DataFrame:
     """Every user id of the four inputs. Of a client's first purchases only the first row counts."""
     mentions = [
         messages.select("user_id"),

@@ -37,7 +37,9 @@ def keyed_cards(listings: DataFrame) -> DataFrame:
 
 def usual_codes(listings: DataFrame) -> DataFrame:
     """Each product's most frequent category code, the lowest on a tie; null if it has none."""
-    totals = listings.groupBy(*PRODUCT_KEY, "category_code").agg(F.sum("mentions").alias("mentions"))
+    totals = listings.groupBy(*PRODUCT_KEY, "category_code").agg(
+        F.sum("mentions").alias("mentions")
+    )
     best_first = [F.isnull("category_code"), F.desc("mentions"), "category_code"]
     return keep_first(totals, PRODUCT_KEY, best_first).drop("mentions")
 

@@ -67,6 +67,7 @@ TABLES = {
             ForeignKey("product_cards", {"product_card_pk": "product_card_pk"}),
             ForeignKey("users", {"user_id": "user_id"}),
         ),
+        sorted_by=("event_type", "user_id"),
     ),
     "campaigns": Table(
         {
@@ -152,6 +153,7 @@ TABLES = {
         primary_key=("message_id", "type"),
         optional=("happened_last_time",),
         foreign_keys=(ForeignKey("message_sent", {"message_id": "message_id"}),),
+        sorted_by=("type",),
     ),
 }
 

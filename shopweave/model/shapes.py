@@ -26,6 +26,18 @@ class Shape:
     required: tuple[str, ...] = ()
     listed: bool = False
 
+    @property
+    def nested(self) -> dict[str, "Shape"]:
+        return {name: kind for name, kind in self.fields.items() if isinstance(kind, Shape)}
+
+    @property
+    def kinds(self) -> dict[str, str]:
+        """The kind of each field, which is 'object' or 'list' for a nested one."""
+        containers = {
+            name: "list" if inner.listed else "object" for name, inner in self.nested.items()
+        }
+        return {**self.fields, **containers}
+
     @property
     def sql_type(self) -> str:
         types = (

@@ -1,4 +1,4 @@
-"""Joins that plain ``DataFrame.join`` does not express directly."""
+"""Inner and left-sided joins that a plain ``DataFrame.join`` on column names cannot express."""
 
 from collections.abc import Sequence
 
@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join on a key that may be hot, arranged so that adaptive execution can split it.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Neither holds in the common cases of joining a
-    per-key aggregate, or of grouping by the key afterwards. Passing the keys through an identity
+    per-key aggregate, or of grouping by the key afterwards. Comparing the keys through an identity
     that the planner cannot see through restores both, and costs nothing if a side is broadcast.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    same_keys = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
-    return left.withColumns(same_keys).join(right.withColumns(same_keys), keys, how).withColumns(same_keys)
+    keys = [on] if isinstance(on, str) else on
+    return _join_by(left, right, keys, "greatest({0}, {0}) = greatest({1}, {1})", how)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left-sided equi-join in which null matches null. The keys appear once."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null matches null. It can be split just as ``skew_join`` can."""
+    return _join_by(left, right, keys, "{0} <=> {1}", how)
 
 
 def mark_matches(frame: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -32,7 +33,9 @@ def mark_matches(frame: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return marked.select(*frame.columns, F.col(name).isNotNull().alias(name))
 
 
-def friends_within_groups(friends: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
+def friends_within_groups(
+    friends: DataFrame, members: DataFrame, group: Sequence[str]
+) -> DataFrame:
     """The friendships whose two users are in the same group, once per such group.
 
     ``members`` has one row per group and user_id. The result has the group columns and the two
@@ -65,3 +68,14 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     group = [name for name in pairs.columns if name not in ("one", "other")]
     orders = "array(struct(one, other), struct(other AS one, one AS other))"
     return pairs.selectExpr(*group, f"inline(array_distinct({orders}))")
+
+
+def _join_by(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], comparison: str, how: str
+) -> DataFrame:
+    """Join on a SQL comparison of each pair of equally named keys, and keep the left ones."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(comparison.format(f"`{key}`", f"`{renamed[key]}`") for key in keys)
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(
+        *renamed.values()
+    )

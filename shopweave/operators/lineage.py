@@ -4,8 +4,6 @@ A written table survives the loss of any executor, is read with column pruning,
 from which Spark decides whether it is small enough to broadcast.
 """
 
-from collections import deque
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _written(frame, scratch_path(frame.sparkSession, "frame"))
 
 
-def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counting(
+    frame: DataFrame, condition: Column | None = None
+) -> tuple[DataFrame, int]:
     """Materialize a frame and, in the same pass, count its rows or those meeting a condition."""
     return _written_counting(frame, condition, scratch_path(frame.sparkSession, "frame"))
 
@@ -37,42 +37,26 @@ class IterationState:
     def __init__(self, spark: SparkSession):
         self._parent = scratch_folder(spark)
         self._files = Files(spark, self._parent)
-        self._folders: deque[OwnFolder] = deque()
+        self._latest: OwnFolder | None = None
 
     def save(self, frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
         """Materialize the next state, counting its rows or those meeting a condition."""
-        self._folders.append(self._files.new_folder(self._parent, "state"))
-        saved = _written_counting(frame, condition, self._folders[-1].path)
-        if len(self._folders) > 1:
-            self._folders.popleft().remove()
+        folder = self._files.new_folder(self._parent, "state")
+        saved = _written_counting(frame, condition, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
         return saved
 
 
-class GrowingTable:
-    """Collects the rows that the steps of a loop produce, to be read in one scan at the end."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = scratch_path(spark, "steps")
-        self._parts: list[DataFrame] = []
-
-    def add(self, frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-        """Materialize one step's rows, counting them or those meeting a condition."""
-        part, count = _written_counting(frame, condition, f"{self._folder}/{len(self._parts)}")
-        self._parts.append(part)
-        return part, count
-
-    def rows(self) -> DataFrame:
-        reader = PARQUET.reader(self._spark).option("recursiveFileLookup", True)
-        return reader.schema(self._parts[0].schema).load(self._folder)
-
-
 def _written(frame: DataFrame, path: str) -> DataFrame:
     PARQUET.writer(frame).save(path)
     return PARQUET.read(frame.sparkSession, [path], frame.schema)
 
 
-def _written_counting(frame: DataFrame, condition: Column | None, path: str) -> tuple[DataFrame, int]:
+def _written_counting(
+    frame: DataFrame, condition: Column | None, path: str
+) -> tuple[DataFrame, int]:
     counted = Observation()
     rows = F.count("*") if condition is None else F.count_if(condition)
     return _written(frame.observe(counted, rows.alias("rows")), path), counted.get["rows"]

@@ -56,11 +56,17 @@ def top_of_merged_lists(
 
     members = bundles.select("bundle").distinct().withColumn("list", F.explode("bundle"))
     bundle_totals = added_up(skew_join(members, entries, "list"), "bundle")
-    leaders = top_k(bundle_totals, ["bundle"], best_first, k).select("bundle", *item, F.lit(0).alias("weight"))
+    leaders = top_k(bundle_totals, ["bundle"], best_first, k).select(
+        "bundle", *item, F.lit(0).alias("weight")
+    )
 
     marked = skew_join(follows, bundles, "owner", "left")
-    others = skew_join(marked.where("NOT array_contains(bundle, list)"), entries, "list").drop("list")
-    candidates = added_up(others.unionByName(skew_join(bundles, leaders, "bundle")), "owner", "bundle")
+    others = skew_join(marked.where("NOT array_contains(bundle, list)"), entries, "list").drop(
+        "list"
+    )
+    candidates = added_up(
+        others.unionByName(skew_join(bundles, leaders, "bundle")), "owner", "bundle"
+    )
     shared = bundle_totals.withColumnRenamed("weight", "shared")
     totals = skew_join(candidates, shared, ["bundle", *item], "left").selectExpr(
         "owner", *item, "weight + coalesce(shared, 0) AS weight"
@@ -74,13 +80,19 @@ def _bundles(follows: DataFrame, entries: DataFrame, long_list: int) -> DataFram
 
     An owner is heavy if they follow a long list, or very many short ones; then the bundle is empty.
     """
-    lengths = entries.groupBy("list").agg(F.count("*").alias("length")).where(F.col("length") > long_list)
-    longest = top_k(skew_join(follows, lengths, "list"), ["owner"], [F.desc("length"), "list"], _BUNDLE_SIZE)
+    lengths = (
+        entries.groupBy("list").agg(F.count("*").alias("length")).where(F.col("length") > long_list)
+    )
+    longest = top_k(
+        skew_join(follows, lengths, "list"), ["owner"], [F.desc("length"), "list"], _BUNDLE_SIZE
+    )
     busy = follows.groupBy("owner").count().where(F.col("count") > long_list).select("owner")
     chosen = (
         union_all([longest.selectExpr("owner", "struct(list, length) AS one"), busy])
         .groupBy("owner")
         .agg(F.collect_list("one").alias("lists"))
     )
-    comparable = f"filter(lists, one -> one.length * {_BUNDLE_LENGTH_RATIO} >= array_max(lists.length))"
+    comparable = (
+        f"filter(lists, one -> one.length * {_BUNDLE_LENGTH_RATIO} >= array_max(lists.length))"
+    )
     return chosen.selectExpr("owner", f"sort_array({comparable}.list) AS bundle")

@@ -2,7 +2,8 @@
 
 The rows are range-sorted into blocks of similar size, which spreads a hot key over many blocks,
 and are written once so that their places are fixed. Each block is then handled on its own and
-corrected with a summary that has a row or two per block.
+corrected with a summary that has a row or two per block. Rows that tie in the order share a
+block, so an order should end in a column that tells rows apart.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.operators.joins import join_null_safe
-from shopweave.operators.lineage import materialize
+from shopweave.operators.lineage import materialize_counting
 from shopweave.operators.ranking import Order, keep_first
 
 # monotonically_increasing_id() keeps a row's place in its partition in the lower 33 bits.
@@ -19,10 +20,11 @@ _INDEX_MASK = (1 << 33) - 1
 
 
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add a first column that numbers the rows without gaps. ``order`` should have no ties."""
-    blocks = _sorted_blocks(frame, order)
+    """Add a first column that numbers the rows without gaps."""
+    blocks, several = _sorted_blocks(frame, order)
     first_number = F.lit(start)
-    if _has_several(blocks):
+    if several:
+        # One count per shuffle partition comes back, and goes out again as a single literal.
         sizes = dict(blocks.groupBy("_block").count().collect())
         firsts = [start]
         for block in range(max(sizes, default=0)):
@@ -41,7 +43,9 @@ def first_seen_keys(frame: DataFrame, keys: Sequence[str], name: str, start: int
     return position_keys(keep_first(frame, keys), name, start)
 
 
-def running_sum(frame: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+def running_sum(
+    frame: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
     """Add the sum of ``value`` over each key's rows up to and including the current one."""
 
     def added(carried: Column, own: Column) -> Column:
@@ -50,7 +54,9 @@ def running_sum(frame: DataFrame, keys: Sequence[str], order: Order, value: Colu
     return _running(frame, keys, order, F.sum, added, value, name)
 
 
-def running_max(frame: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+def running_max(
+    frame: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
     """Add the greatest ``value`` among each key's rows up to and including the current one."""
     return _running(frame, keys, order, F.max, F.greatest, value, name)
 
@@ -69,18 +75,20 @@ def _running(
     value: Column,
     name: str,
 ) -> DataFrame:
-    blocks = _sorted_blocks(frame, [*keys, *order])
+    blocks, several = _sorted_blocks(frame, [*keys, *order])
     piece = ["_block", *keys]
     so_far = Window.partitionBy(*piece).orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
     rows = blocks.withColumn(name, fold(value).over(so_far))
-    if _has_several(blocks):
+    if several:
         # Only a block's first and last key can continue in another block, so both broadcast
         # tables hold at most two rows per block.
         key = F.struct(*keys)
         ends = blocks.groupBy("_block").agg(F.array(F.min(key), F.max(key)).alias("_ends"))
         ends = ends.select("_block", F.inline(F.array_distinct("_ends")))
         totals = join_null_safe(blocks, F.broadcast(ends), piece, "left_semi").groupBy(*piece)
-        before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        before = (
+            Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        )
         carried = totals.agg(fold(value).alias("_total")).select(
             *piece, fold("_total").over(before).alias("_carried")
         )
@@ -89,13 +97,13 @@ def _running(
     return rows.select(*frame.columns, name)
 
 
-def _sorted_blocks(frame: DataFrame, order: Order) -> DataFrame:
+def _sorted_blocks(frame: DataFrame, order: Order) -> tuple[DataFrame, bool]:
+    """The sorted rows with their block and index in it, and whether there is more than block 0."""
     places = {
         "_block": F.spark_partition_id(),
         "_index": F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK),
     }
-    return materialize(frame.orderBy(*order).withColumns(places))
-
-
-def _has_several(blocks: DataFrame) -> bool:
-    return len(blocks.inputFiles()) > 1
+    blocks, later_rows = materialize_counting(
+        frame.orderBy(*order).withColumns(places), F.col("_block") > 0
+    )
+    return blocks, later_rows > 0

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:
+def top_k(
+    frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "place"
+) -> DataFrame:
     """The first ``k`` rows per key in the given order, numbered from 1. Null keys are equal.
 
     Spark plans a filtered ``row_number`` as a group limit that runs before the shuffle too. Each

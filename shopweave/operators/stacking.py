@@ -12,7 +12,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     if len(frames) == 1:
         return frames[0]
     middle = len(frames) // 2
-    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
+    return union_all(frames[:middle]).unionByName(
+        union_all(frames[middle:]), allowMissingColumns=True
+    )
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

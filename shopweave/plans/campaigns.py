@@ -17,62 +17,88 @@ from shopweave.sources.store import TableStore
 
 
 def campaign_effectiveness(
-    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF, k: int = TOP_K
+    spark: SparkSession,
+    source: str,
+    window_days: int = WINDOW_DAYS,
+    as_of: str = AS_OF,
+    k: int = TOP_K,
 ) -> DataFrame:
     """The campaigns that convert best, with reach, engagement, buyers and buying friends.
 
     Activity carries over between campaigns that share an id; ``campaign_scorecard`` keeps it apart.
     """
     data = CleanData.read(spark, source)
-    scores = attribution.campaign_scores(_responses(data), data.friends, AttributionWindow(as_of, window_days))
+    scores = attribution.campaign_scores(
+        _responses(data), data.friends, AttributionWindow(as_of, window_days)
+    )
     return attribution.best_campaigns(scores, k)
 
 
-def campaign_scorecard(spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF) -> DataFrame:
+def campaign_scorecard(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+) -> DataFrame:
     """Reach, engagement, buyers and conversion of every campaign, judged by its own sends only."""
     data = CleanData.read(spark, source)
     window = AttributionWindow(as_of, window_days)
     return attribution.campaign_scores(_responses(data), data.friends, window, strict_type=True)
 
 
-def campaign_interactions(spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF) -> DataFrame:
+def campaign_interactions(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+) -> DataFrame:
     """The behaviours that fall within the window after a send and the campaign's running time."""
     responses = with_behaviors(CleanData.read(spark, source).campaign_sends)
     return attribution.campaign_interactions(responses, AttributionWindow(as_of, window_days))
 
 
-def purchasing_users(spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF) -> DataFrame:
+def purchasing_users(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+) -> DataFrame:
     """The users who bought under each campaign, across their devices."""
     return _buyers(CleanData.read(spark, source), AttributionWindow(as_of, window_days))
 
 
-def friend_purchases(spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF) -> DataFrame:
+def friend_purchases(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+) -> DataFrame:
     """The buyers whose lower-numbered friend also bought under the same campaign id."""
     data = CleanData.read(spark, source)
-    return attribution.friend_purchases(_buyers(data, AttributionWindow(as_of, window_days)), data.friends)
+    return attribution.friend_purchases(
+        _buyers(data, AttributionWindow(as_of, window_days)), data.friends
+    )
 
 
-def friend_buyer_lift(spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF) -> DataFrame:
+def friend_buyer_lift(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+) -> DataFrame:
     """Per campaign, whether recipients with a buying friend convert better than the others."""
     data = CleanData.read(spark, source)
     responses = with_behaviors(data.campaign_sends, ["purchased"], keep_silent=True)
-    return attribution.friend_buyer_lift(responses, data.friends, AttributionWindow(as_of, window_days))
+    return attribution.friend_buyer_lift(
+        responses, data.friends, AttributionWindow(as_of, window_days)
+    )
 
 
 def social_purchase_cohorts(spark: SparkSession, source: str, k: int = TOP_K) -> DataFrame:
     """The best campaigns, judged only by the buyers who have a friend that bought too."""
     data = CleanData.read(spark, source)
     campaigns = documents.campaign_documents(filter_campaigns(data.raw.campaigns))
-    scores = cohorts.social_purchase_cohorts(documents.message_documents(data.sends), campaigns, data.friends)
+    scores = cohorts.social_purchase_cohorts(
+        documents.message_documents(data.sends), campaigns, data.friends
+    )
     return attribution.best_campaigns(scores, k)
 
 
 def product_purchase_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of purchases of each product in the shop."""
-    return shop_impact.product_purchase_counts(documents.as_products(CleanData.read(spark, source).events))
+    return shop_impact.product_purchase_counts(
+        documents.as_products(CleanData.read(spark, source).events)
+    )
 
 
-def post_message_purchases(spark: SparkSession, source: str, campaign_id: int | None = None) -> DataFrame:
+def post_message_purchases(
+    spark: SparkSession, source: str, campaign_id: int | None = None
+) -> DataFrame:
     """Per campaign id and recipient, the distinct products bought after being messaged."""
     return _post_message(CleanData.read(spark, source), campaign_id)
 
@@ -87,30 +113,45 @@ def analyze_campaigns(
         "effectiveness": lambda: attribution.best_campaigns(
             attribution.campaign_scores(_responses(data), data.friends, window), TOP_K
         ),
-        "product_purchases": lambda: shop_impact.product_purchase_counts(documents.as_products(data.events)),
+        "product_purchases": lambda: shop_impact.product_purchase_counts(
+            documents.as_products(data.events)
+        ),
         "post_message": lambda: _post_message(data, campaign_id),
     }
     return for_each(spark, sections, lambda name: sections[name]())
 
 
-def campaign_analysis_report(spark: SparkSession, source: str, campaign_id: int = CAMPAIGN_ID, as_of: str = AS_OF) -> DataFrame:
+def campaign_analysis_report(
+    spark: SparkSession, source: str, campaign_id: int = CAMPAIGN_ID, as_of: str = AS_OF
+) -> DataFrame:
     """The best campaigns, purchases per product, and what one campaign's recipients then bought."""
     results = analyze_campaigns(spark, source, campaign_id, as_of)
     columns = {
-        "effectiveness": ["campaign_id AS item_id", "campaign_type", "users_purchased AS total", "conversion_rate"],
+        "effectiveness": [
+            "campaign_id AS item_id",
+            "campaign_type",
+            "users_purchased AS total",
+            "conversion_rate",
+        ],
         "product_purchases": ["product_pk AS item_id", "total"],
         "post_message": ["user_id AS item_id", "purchased_products AS total"],
     }
     return stack({name: results[name].selectExpr(*columns[name]) for name in results}, "section")
 
 
-def last_message_attribution(spark: SparkSession, source: str, window_days: int = WINDOW_DAYS) -> DataFrame:
+def last_message_attribution(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """Purchases and revenue per campaign, crediting each purchase to the buyer's latest message."""
     data = CleanData.read(spark, source)
-    return shop_impact.last_message_attribution(data.campaign_sends, data.distinct_events, window_days)
+    return shop_impact.last_message_attribution(
+        data.campaign_sends, data.distinct_events, window_days
+    )
 
 
-def first_purchase_conversion(spark: SparkSession, source: str, window_days: int = WINDOW_DAYS) -> DataFrame:
+def first_purchase_conversion(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """How well each campaign wins clients who had never bought before."""
     data = CleanData.read(spark, source)
     dates = people.first_row_per_client(data.raw.first_purchases, "first_purchase_date")
@@ -128,10 +169,14 @@ def delivery_health(spark: SparkSession, source: str) -> DataFrame:
     return mailing.delivery_health(CleanData.read(spark, source).sends)
 
 
-def approx_campaign_reach(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+def approx_campaign_reach(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
     """Store daily reach summaries, and estimate the clients per campaign, per type and overall."""
     with TableStore(spark, location).update() as draft:
-        draft.write("daily_reach", sketches.daily_reach_summaries(RawInputs(spark, source).messages))
+        draft.write(
+            "daily_reach", sketches.daily_reach_summaries(RawInputs(spark, source).messages)
+        )
     return sketches.campaign_reach(draft["daily_reach"])
 
 
@@ -151,4 +196,6 @@ def _buyers(data: CleanData, window: AttributionWindow) -> DataFrame:
 
 def _post_message(data: CleanData, campaign_id: int | None) -> DataFrame:
     owners = people.messaged_clients(data.raw.messages)
-    return shop_impact.post_message_purchases(data.campaign_sends, owners, data.distinct_events, CARD_KEY, campaign_id)
+    return shop_impact.post_message_purchases(
+        data.campaign_sends, owners, data.distinct_events, CARD_KEY, campaign_id
+    )

@@ -35,7 +35,9 @@ def filter_campaigns(spark: SparkSession, source: str) -> DataFrame:
     return CleanData.read(spark, source).campaigns
 
 
-def split_campaign_tables(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+def split_campaign_tables(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
     """Store the campaign table and its three detail tables, and return them stacked."""
     names = ["campaigns", *(part.table for part in campaigns.DETAILS)]
     stored = publish_model(CleanData.read(spark, source), location, only=names)
@@ -106,5 +108,7 @@ def stage_row_counts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, source: str, location: str | None, name: str, shared: bool = False) -> DataFrame:
+def _table(
+    spark: SparkSession, source: str, location: str | None, name: str, shared: bool = False
+) -> DataFrame:
     return publish_model(CleanData.read(spark, source, shared), location, only=[name])[name]

@@ -46,7 +46,9 @@ def belongs_to_edges(spark: SparkSession, source: str, location: str | None = No
     return union_all(_exported(spark, source, location, ["BELONGS_TO"]))
 
 
-def behavior_edges(spark: SparkSession, source: str, location: str | None = None, keep_silent: bool = False) -> DataFrame:
+def behavior_edges(
+    spark: SparkSession, source: str, location: str | None = None, keep_silent: bool = False
+) -> DataFrame:
     """Export the edges from clients to the messages they reacted to, or to all their messages."""
     return union_all(_exported(spark, source, location, ["DO_BEHAVIOR"], keep_silent))
 
@@ -61,7 +63,9 @@ def ownership_edges(spark: SparkSession, source: str, location: str | None = Non
     return union_all(_exported(spark, source, location, ["OWNS"]))
 
 
-def campaign_detail_edges(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+def campaign_detail_edges(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
     """Export the self-loops that carry the bulk, subject and trigger details of campaigns."""
     return union_all(_exported(spark, source, location, [part.edge_type for part in DETAILS]))
 
@@ -73,7 +77,11 @@ def friendship_edges(spark: SparkSession, source: str, location: str | None = No
 
 
 def _exported(
-    spark: SparkSession, source: str, location: str | None, names: Sequence[str], keep_silent: bool = False
+    spark: SparkSession,
+    source: str,
+    location: str | None,
+    names: Sequence[str],
+    keep_silent: bool = False,
 ) -> list[DataFrame]:
     written = write_graph(CleanData.read(spark, source), location, names, keep_silent)
     return [without_import_headers(written[name]) for name in names]

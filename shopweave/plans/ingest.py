@@ -29,7 +29,9 @@ def read_events_csv(spark: SparkSession, source: str, location: str | None = Non
     return _ingest(spark, source, location, "events")["events"]
 
 
-def read_first_purchases_csv(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+def read_first_purchases_csv(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
     """Type the export of the clients' first purchase dates."""
     return _ingest(spark, source, location, "first_purchases")["first_purchases"]
 
@@ -42,7 +44,9 @@ def read_friends_csv(spark: SparkSession, source: str, location: str | None = No
 def refused_csv_lines(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Type all five feeds and list the refused lines with their reasons, for the sender to fix."""
     typed = _ingest(spark, source, location, *FEEDS)
-    refused = {feed: typed[quarantine_of(feed)].select("line_no", REASON, "line_text") for feed in FEEDS}
+    refused = {
+        feed: typed[quarantine_of(feed)].select("line_no", REASON, "line_text") for feed in FEEDS
+    }
     return stack(refused, "feed")
 
 
@@ -53,7 +57,9 @@ def _ingest(spark: SparkSession, source: str, location: str | None, *feeds: str)
 
         def write(name: str) -> None:
             feed = FEEDS[name]
-            draft.write_checked(name, typed_rows(raw.csv_fields(feed), feed), ["line_no", *feed.checked])
+            draft.write_checked(
+                name, typed_rows(raw.csv_fields(feed), feed), ["line_no", *feed.checked]
+            )
 
         for_each(spark, feeds, write)
     return store.snapshot()

@@ -19,7 +19,11 @@ EVALUATION = "evaluation"
 
 
 def learned_product_recommendations(
-    spark: SparkSession, source: str, location: str | None = None, holdout_from: str = HOLDOUT_FROM, k: int = TOP_K
+    spark: SparkSession,
+    source: str,
+    location: str | None = None,
+    holdout_from: str = HOLDOUT_FROM,
+    k: int = TOP_K,
 ) -> DataFrame:
     """Recommend unseen products to every user from their own events, with or without friends.
 
@@ -34,7 +38,9 @@ def learned_product_recommendations(
     return recommended
 
 
-def message_open_model(spark: SparkSession, source: str, location: str | None = None, holdout_from: str = HOLDOUT_FROM) -> DataFrame:
+def message_open_model(
+    spark: SparkSession, source: str, location: str | None = None, holdout_from: str = HOLDOUT_FROM
+) -> DataFrame:
     """Learn from past sends how likely a message is to be opened, and score the later sends.
 
     The evaluation is the area under the ROC curve on those later sends.
@@ -49,7 +55,11 @@ def message_open_model(spark: SparkSession, source: str, location: str | None =
 
 
 def campaign_uplift_model(
-    spark: SparkSession, source: str, location: str | None = None, as_of: str = AS_OF, min_uplift: float = 0.01
+    spark: SparkSession,
+    source: str,
+    location: str | None = None,
+    as_of: str = AS_OF,
+    min_uplift: float = 0.01,
 ) -> DataFrame:
     """Estimate how much a bulk message would raise each user's chance of buying.
 
@@ -57,12 +67,18 @@ def campaign_uplift_model(
     evaluation compares its predicted and observed uplift.
     """
     data = CleanData.read(spark, source)
-    decisions = materialize(uplift.decisions(data.campaign_sends, data.distinct_events, data.friends, as_of))
+    decisions = materialize(
+        uplift.decisions(data.campaign_sends, data.distinct_events, data.friends, as_of)
+    )
     model = uplift.train(decisions.where("weeks_ago > 3"), TableStore(spark, location))
     estimates = uplift.estimate(decisions, model)
     _report(model.store, uplift.observed_uplift(estimates.where("weeks_ago = 2"), min_uplift))
     return estimates.where("weeks_ago = 0").select(
-        "user_id", "chance_if_messaged", "chance_if_not", "uplift", (F.col("uplift") >= min_uplift).alias("worth_messaging")
+        "user_id",
+        "chance_if_messaged",
+        "chance_if_not",
+        "uplift",
+        (F.col("uplift") >= min_uplift).alias("worth_messaging"),
     )
 
 

@@ -12,19 +12,27 @@ from shopweave.sources.scratch import scratch_path
 from shopweave.sources.store import Snapshot, TableStore
 
 
-def clean_and_export_all(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+def clean_and_export_all(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
     """Clean the five inputs into relational, document and graph exports, and count their rows."""
     folder = location or scratch_path(spark, "export")
     exports = export.export_all(CleanData.read(spark, source, shared=True), folder)
-    return stack({model: row_counts(datasets, "dataset") for model, datasets in exports.items()}, "model")
+    return stack(
+        {model: row_counts(datasets, "dataset") for model, datasets in exports.items()}, "model"
+    )
 
 
 def publish_model(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Clean the five inputs straight into the 13 stored tables, enforcing no rule."""
-    return row_counts(export.publish_model(CleanData.read(spark, source, shared=True), location), "table_name")
+    return row_counts(
+        export.publish_model(CleanData.read(spark, source, shared=True), location), "table_name"
+    )
 
 
-def load_relational_export(spark: SparkSession, export_folder: str, location: str | None = None) -> DataFrame:
+def load_relational_export(
+    spark: SparkSession, export_folder: str, location: str | None = None
+) -> DataFrame:
     """Load a relational CSV export under its constraints, and count loaded and rejected rows."""
     return tables.load_report(tables.load_relational(spark, export_folder, location), list(TABLES))
 
@@ -36,12 +44,16 @@ def load_document_export(
     return documents.load_documents(spark, export_folder, location, json_array)[documents.OUTCOMES]
 
 
-def load_graph_export(spark: SparkSession, export_folder: str, location: str | None = None) -> DataFrame:
+def load_graph_export(
+    spark: SparkSession, export_folder: str, location: str | None = None
+) -> DataFrame:
     """Import node and edge files into a stored graph, and report how each edge type links it."""
     return graph.link_report(graph.load_graph(spark, export_folder, location))
 
 
-def load_relational_model(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+def load_relational_model(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
     """Clean the inputs, export the 13 tables as CSV and load them under their constraints."""
     exported = export.write_relational(CleanData.read(spark, source, shared=True), None)
     return load_relational_export(spark, exported.store.location, location)
@@ -49,7 +61,9 @@ def load_relational_model(spark: SparkSession, source: str, location: str | None
 
 def load_document_store(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Import the delivered JSON documents, refusing unreadable ones and repeated keys."""
-    return documents.import_documents(RawInputs(spark, source).json_docs, location)[documents.OUTCOMES]
+    return documents.import_documents(
+        RawInputs(spark, source).json_docs, location
+    )[documents.OUTCOMES]
 
 
 def load_property_graph(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:

@@ -7,7 +7,13 @@ from shopweave.model import campaigns, messages, people, products
 from shopweave.model.clean import CleanData
 from shopweave.model.constraints import MaxLength, OneOf, Uuid
 from shopweave.model.documents import product_documents
-from shopweave.model.relational import CAMPAIGN_TYPES, CHANNEL_LENGTH, TABLES, TYPE_LENGTH, relational_tables
+from shopweave.model.relational import (
+    CAMPAIGN_TYPES,
+    CHANNEL_LENGTH,
+    TABLES,
+    TYPE_LENGTH,
+    relational_tables,
+)
 from shopweave.operators.stacking import stack, union_all
 from shopweave.quality import audits, documents, profiling
 from shopweave.sources.raw import RawInputs
@@ -54,9 +60,13 @@ def audit_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     repeated = {
         "message": audits.audit_unique(messages.repair_message_ids(raw.messages), ["message_id"]),
         "event": audits.audit_unique(raw.events, products.EVENT_KEY),
-        "event_nulls_distinct": audits.audit_unique(raw.events, products.EVENT_KEY, nulls_distinct=True),
+        "event_nulls_distinct": audits.audit_unique(
+            raw.events, products.EVENT_KEY, nulls_distinct=True
+        ),
         "client": audits.audit_unique(raw.first_purchases, ["client_id"]),
-        "friendship": audits.audit_unique(people.ordered_pairs(raw.friends), ["friend1", "friend2"]),
+        "friendship": audits.audit_unique(
+            people.ordered_pairs(raw.friends), ["friend1", "friend2"]
+        ),
         "campaign": audits.audit_unique(raw.campaigns, ["id", "campaign_type"]),
         "campaign_id": audits.audit_unique(raw.campaigns, ["id"]),
     }
@@ -64,9 +74,12 @@ def audit_unique_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_required_values(spark: SparkSession, source: str) -> DataFrame:
-    """Count the nulls in required columns of the cleaned data; ``missing_value_rows`` lists them."""
+    """Count the nulls that cleaning leaves in required columns; see ``missing_value_rows``."""
     datasets = _audited_datasets(CleanData.read(spark, source))
-    counts = {name: audits.audit_required(rows, _REQUIRED_AT_RISK[name]) for name, (rows, _) in datasets.items()}
+    counts = {
+        name: audits.audit_required(rows, _REQUIRED_AT_RISK[name])
+        for name, (rows, _) in datasets.items()
+    }
     return stack(counts, "dataset")
 
 
@@ -74,7 +87,8 @@ def missing_value_rows(spark: SparkSession, source: str) -> DataFrame:
     """List each null in a required column of the cleaned data, with its row's natural key."""
     datasets = _audited_datasets(CleanData.read(spark, source))
     lacking = {
-        name: audits.rows_lacking_values(rows, key, _REQUIRED_AT_RISK[name]) for name, (rows, key) in datasets.items()
+        name: audits.rows_lacking_values(rows, key, _REQUIRED_AT_RISK[name])
+        for name, (rows, key) in datasets.items()
     }
     return stack(lacking, "dataset")
 
@@ -119,7 +133,9 @@ def audit_documents(spark: SparkSession, source: str) -> DataFrame:
 def audit_shared_devices(spark: SparkSession, source: str) -> DataFrame:
     """Find the devices that the delivered documents list under more than one user."""
     users = RawInputs(spark, source).json_docs.where("collection_name = 'users'")
-    return documents.audit_nested_unique(users, "user_id", "devices", ["client_id", "user_device_id"])
+    return documents.audit_nested_unique(
+        users, "user_id", "devices", ["client_id", "user_device_id"]
+    )
 
 
 def audit_client_owners(spark: SparkSession, source: str) -> DataFrame:
@@ -131,7 +147,9 @@ def audit_client_owners(spark: SparkSession, source: str) -> DataFrame:
 def reconcile_product_codes(spark: SparkSession, source: str) -> DataFrame:
     """Find the products whose code differs between two models, so that their searches disagree."""
     data = CleanData.read(spark, source, shared=True)
-    return audits.disputed_product_codes(product_documents(data.cards), products.usual_codes(data.listings))
+    return audits.disputed_product_codes(
+        product_documents(data.cards), products.usual_codes(data.listings)
+    )
 
 
 def _audited_datasets(data: CleanData) -> dict[str, tuple[DataFrame, list[str]]]:

@@ -13,7 +13,11 @@ from shopweave.sources.raw import RawInputs
 
 
 def friend_purchase_recommendations(
-    spark: SparkSession, source: str, user_id: int | None = None, k: int = TOP_K, both_ways: bool = False
+    spark: SparkSession,
+    source: str,
+    user_id: int | None = None,
+    k: int = TOP_K,
+    both_ways: bool = False,
 ) -> DataFrame:
     """The product cards that a user's friends bought most often.
 
@@ -22,33 +26,61 @@ def friend_purchase_recommendations(
     """
     data = CleanData.read(spark, source)
     links = friend_links(data.friends, both_ways)
-    return recommendations.friend_purchase_recommendations(data.events, data.cards, links, k, user_id)
+    return recommendations.friend_purchase_recommendations(
+        data.events, data.cards, links, k, user_id
+    )
 
 
-def friend_interest_recommendations(spark: SparkSession, source: str, user_id: int | None = None, k: int = TOP_K) -> DataFrame:
+def friend_interest_recommendations(
+    spark: SparkSession, source: str, user_id: int | None = None, k: int = TOP_K
+) -> DataFrame:
     """The products that a user's friends interacted with most, in any way."""
     data = CleanData.read(spark, source)
     events, products = as_products(data.events), as_products(data.cards)
-    return recommendations.friend_interest_recommendations(events, products, friend_links(data.friends), k, user_id)
+    return recommendations.friend_interest_recommendations(
+        events, products, friend_links(data.friends), k, user_id
+    )
+
+
+def friend_interest_scores(
+    spark: SparkSession, source: str, user_id: int | None = None
+) -> DataFrame:
+    """Every product that a user's friends interacted with and its score, without a limit."""
+    data = CleanData.read(spark, source)
+    return recommendations.friend_scores(
+        as_products(data.events), friend_links(data.friends), user_id
+    )
 
 
-def session_views(spark: SparkSession, source: str, user_id: int | None = None, user_session: str | None = None) -> DataFrame:
+def session_views(
+    spark: SparkSession, source: str, user_id: int | None = None, user_session: str | None = None
+) -> DataFrame:
     """The views of each product within each session, for in-session recommendations."""
-    return recommendations.session_views(CleanData.read(spark, source).distinct_events, user_id, user_session)
+    return recommendations.session_views(
+        CleanData.read(spark, source).distinct_events, user_id, user_session
+    )
 
 
 def user_view_counts(spark: SparkSession, source: str, user_id: int | None = None) -> DataFrame:
     """Each user's views of each product."""
-    return recommendations.user_view_counts(as_products(CleanData.read(spark, source).events), user_id)
+    return recommendations.user_view_counts(
+        as_products(CleanData.read(spark, source).events), user_id
+    )
 
 
-def generate_recommendations(spark: SparkSession, source: str, user_id: int = USER_ID) -> dict[str, DataFrame]:
+def generate_recommendations(
+    spark: SparkSession, source: str, user_id: int = USER_ID
+) -> dict[str, DataFrame]:
     """The three results of ``user_recommendation_report``, each with its own columns."""
     results = _user_results(spark, source, user_id)
-    return results | {"friend_interest": results["friend_interest"].orderBy(F.desc("score"), "product_pk")}
+    return results | {
+        "friend_interest": results["friend_interest"].orderBy(F.desc("score"), "product_pk")
+    }
 
 
-def user_recommendation_report(spark: SparkSession, source: str, user_id: int = USER_ID) -> DataFrame:
+def user_recommendation_report(
+    spark: SparkSession, source: str, user_id: int = USER_ID
+) -> DataFrame:
     """One user's stored friends, their own views, and all that their friends are interested in."""
     results = _user_results(spark, source, user_id)
     columns = {
@@ -67,9 +99,15 @@ def approx_popular_products(spark: SparkSession, source: str) -> DataFrame:
 def _user_results(spark: SparkSession, source: str, user_id: int) -> dict[str, DataFrame]:
     data = CleanData.read(spark, source)
     events = as_products(data.events)
-    own_friendships = data.friends.where((F.col("friend1") == user_id) | (F.col("friend2") == user_id))
+    own_friendships = data.friends.where(
+        (F.col("friend1") == user_id) | (F.col("friend2") == user_id)
+    )
     return {
-        "friends": recommendations.friends_of(friend_links(own_friendships, both_ways=False), user_id),
+        "friends": recommendations.friends_of(
+            friend_links(own_friendships, both_ways=False), user_id
+        ),
         "views": recommendations.user_view_counts(events, user_id),
-        "friend_interest": recommendations.friend_scores(events, friend_links(own_friendships), user_id),
+        "friend_interest": recommendations.friend_scores(
+            events, friend_links(own_friendships), user_id
+        ),
     }

@@ -24,7 +24,9 @@ from shopweave.sources.store import TableStore
 def term_postings(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store the text index over the category codes, replacing the earlier one."""
     with TableStore(spark, location).update() as draft:
-        draft.write("postings", search.term_postings(as_products(CleanData.read(spark, source).cards)))
+        draft.write(
+            "postings", search.term_postings(as_products(CleanData.read(spark, source).cards))
+        )
     return draft["postings"]
 
 
@@ -40,7 +42,9 @@ def search_term_share(spark: SparkSession, source: str) -> DataFrame:
     """For every saved search, the products ranked by the share of their code that matches."""
     data = CleanData.read(spark, source)
     products = product_documents(data.cards)
-    hits = search.with_places(search.term_share_scores(search.term_postings(products), data.raw.search_queries))
+    hits = search.with_places(
+        search.term_share_scores(search.term_postings(products), data.raw.search_queries)
+    )
     return hits.join(products, "product_pk").select("query_id", *products.columns, "score", "place")
 
 
@@ -52,7 +56,9 @@ def search_bm25(spark: SparkSession, source: str) -> DataFrame:
     return hits.join(products, "product_pk").select("query_id", "product_pk", "brand", "score")
 
 
-def search_stemmed_keywords(spark: SparkSession, source: str, keywords: str | None = None) -> DataFrame:
+def search_stemmed_keywords(
+    spark: SparkSession, source: str, keywords: str | None = None
+) -> DataFrame:
     """Search with stemming, stop words, phrases and and/or/not; the saved searches by default."""
     data = CleanData.read(spark, source)
     queries = data.raw.search_queries if keywords is None else search.single_query(spark, keywords)
@@ -64,11 +70,17 @@ def search_from_recommendations(spark: SparkSession, source: str, k: int = TOP_K
     data = CleanData.read(spark, source)
     best = friend_recommendations(as_products(data.events), friend_links(data.friends), k=1)
     favourites = materialize(best.selectExpr("user_id", "product_pk AS source_pk"))
-    similar = search.similar_products(favourites.select("source_pk").distinct(), as_products(data.cards), k)
-    return skew_join(favourites, similar, "source_pk").select("user_id", "place", "source_pk", "product_pk", "score")
+    similar = search.similar_products(
+        favourites.select("source_pk").distinct(), as_products(data.cards), k
+    )
+    return skew_join(favourites, similar, "source_pk").select(
+        "user_id", "place", "source_pk", "product_pk", "score"
+    )
 
 
-def full_text_search(spark: SparkSession, source: str, keywords: str = KEYWORDS) -> dict[str, DataFrame]:
+def full_text_search(
+    spark: SparkSession, source: str, keywords: str = KEYWORDS
+) -> dict[str, DataFrame]:
     """The three results of ``category_search_report`` on their own, the ranked ones best first."""
     results = _search_results(spark, source, keywords)
     return {
@@ -96,5 +108,7 @@ def _search_results(spark: SparkSession, source: str, keywords: str) -> dict[str
 
 
 def _with_all_terms(data: CleanData, queries: DataFrame) -> DataFrame:
-    cards = skew_join(as_products(data.cards).drop("category_code"), usual_codes(data.listings), PRODUCT_KEY)
+    cards = skew_join(
+        as_products(data.cards).drop("category_code"), usual_codes(data.listings), PRODUCT_KEY
+    )
     return search.match_all_terms(search.term_postings(cards), queries).join(cards, "product_pk")

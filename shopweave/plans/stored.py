@@ -30,35 +30,53 @@ def relational_campaign_effectiveness(
     templates = (
         tables["messages"]
         .join(campaign_lookup(campaigns, "campaign_pk"), ["campaign_id", "message_type"])
-        .selectExpr("id", "campaign_id", "message_type AS campaign_type", "started_at", "finished_at")
+        .selectExpr(
+            "id", "campaign_id", "message_type AS campaign_type", "started_at", "finished_at"
+        )
     )
     behaviors = tables["message_behaviors"].where(F.col("type").isin(*RESPONSES))
-    responses = skew_join(tables["message_sent"].join(behaviors, "message_id", "left"), templates, "id")
+    responses = skew_join(
+        tables["message_sent"].join(behaviors, "message_id", "left"), templates, "id"
+    )
     window = attribution.AttributionWindow(as_of, window_days)
-    return attribution.best_campaigns(attribution.campaign_scores(responses, tables["friends"], window, strict_type), k)
+    return attribution.best_campaigns(
+        attribution.campaign_scores(responses, tables["friends"], window, strict_type), k
+    )
 
 
 def relational_friend_purchases(
-    spark: SparkSession, model: str, user_id: int | None = None, k: int = TOP_K, both_ways: bool = False
+    spark: SparkSession,
+    model: str,
+    user_id: int | None = None,
+    k: int = TOP_K,
+    both_ways: bool = False,
 ) -> DataFrame:
     """From the relational tables, the product cards that a user's friends bought most often."""
     tables = _open(spark, model)
     links = friend_links(tables["friends"], both_ways)
-    return recommendations.friend_purchase_recommendations(tables["events"], tables["product_cards"], links, k, user_id)
+    return recommendations.friend_purchase_recommendations(
+        tables["events"], tables["product_cards"], links, k, user_id
+    )
 
 
 def relational_search(spark: SparkSession, model: str, keywords: str = KEYWORDS) -> DataFrame:
     """From the relational tables, the product cards whose code holds all the keywords."""
     tables = _open(spark, model)
-    hits = search.match_all_terms(search.term_postings(tables["products"]), search.single_query(spark, keywords))
-    cards = skew_join(tables["product_cards"], hits.join(tables["products"], "product_pk"), "product_pk")
+    hits = search.match_all_terms(
+        search.term_postings(tables["products"]), search.single_query(spark, keywords)
+    )
+    cards = skew_join(
+        tables["product_cards"], hits.join(tables["products"], "product_pk"), "product_pk"
+    )
     return cards.select("product_card_pk", "product_id", "brand", "category_code")
 
 
 def document_purchase_cohorts(spark: SparkSession, model: str, k: int = TOP_K) -> DataFrame:
     """From the documents, the best campaigns among buyers who have a buying friend."""
     collections = _open(spark, model)
-    scores = cohorts.social_purchase_cohorts(collections["messages"], collections["campaigns"], canonical_friends(collections["friends"]))
+    scores = cohorts.social_purchase_cohorts(
+        collections["messages"], collections["campaigns"], canonical_friends(collections["friends"])
+    )
     return attribution.best_campaigns(scores, k)
 
 
@@ -74,23 +92,35 @@ def document_session_views(
 def document_search(spark: SparkSession, model: str, keywords: str = KEYWORDS) -> DataFrame:
     """From the documents, whole products ranked by the share of their code that matches."""
     products = _open(spark, model)["products"]
-    hits = search.term_share_scores(search.term_postings(products), search.single_query(spark, keywords))
+    hits = search.term_share_scores(
+        search.term_postings(products), search.single_query(spark, keywords)
+    )
     return _best_first(products.join(hits.drop("query_id"), "product_pk"))
 
 
-def graph_post_message_purchases(spark: SparkSession, model: str, campaign_id: int = CAMPAIGN_ID) -> DataFrame:
+def graph_post_message_purchases(
+    spark: SparkSession, model: str, campaign_id: int = CAMPAIGN_ID
+) -> DataFrame:
     """From the graph, the distinct products that a campaign's recipients bought afterwards."""
     graph = _open(spark, model)
-    messages = skew_join(graph["BELONGS_TO"], graph["campaign"], "campaign_pk").select("message_id", "campaign_id")
+    messages = skew_join(graph["BELONGS_TO"], graph["campaign"], "campaign_pk").select(
+        "message_id", "campaign_id"
+    )
     sends = graph["SENT_TO"].join(messages, "message_id")
-    return shop_impact.post_message_purchases(sends, graph["OWNS"], graph["INTERACTED_WITH"], campaign_id=campaign_id)
+    return shop_impact.post_message_purchases(
+        sends, graph["OWNS"], graph["INTERACTED_WITH"], campaign_id=campaign_id
+    )
 
 
-def graph_friend_interests(spark: SparkSession, model: str, user_id: int | None = None, k: int = TOP_K) -> DataFrame:
+def graph_friend_interests(
+    spark: SparkSession, model: str, user_id: int | None = None, k: int = TOP_K
+) -> DataFrame:
     """From the graph, the products that a user's friends interacted with most."""
     graph = _open(spark, model)
     links = friend_links(graph["FRIENDSHIP"])
-    return recommendations.friend_interest_recommendations(graph["INTERACTED_WITH"], graph["product"], links, k, user_id)
+    return recommendations.friend_interest_recommendations(
+        graph["INTERACTED_WITH"], graph["product"], links, k, user_id
+    )
 
 
 def graph_search(spark: SparkSession, model: str, keywords: str = KEYWORDS) -> DataFrame:

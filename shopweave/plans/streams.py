@@ -15,14 +15,18 @@ from shopweave.streaming import matching, summaries, upserts
 from shopweave.streaming.batches import read_arrivals
 
 
-def follow_events(spark: SparkSession, inbox: str, location: str, every: str | None = None) -> DataFrame:
+def follow_events(
+    spark: SparkSession, inbox: str, location: str, every: str | None = None
+) -> DataFrame:
     """Ingest shop events into a table without repeats."""
     store = TableStore(spark, location)
     upserts.ingest_events(read_arrivals(spark, inbox, EVENTS), store, every).awaitTermination()
     return upserts.EVENTS.read(store.snapshot())
 
 
-def follow_message_states(spark: SparkSession, inbox: str, location: str, every: str | None = None) -> DataFrame:
+def follow_message_states(
+    spark: SparkSession, inbox: str, location: str, every: str | None = None
+) -> DataFrame:
     """Keep the latest state of every message as it is exported again."""
     store = TableStore(spark, location)
     upserts.upsert_messages(read_arrivals(spark, inbox, MESSAGES), store, every).awaitTermination()
@@ -38,7 +42,7 @@ def follow_engagement(
     as_of: str = AS_OF,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep daily counts of the clients who open, click and buy under the campaigns in ``source``."""
+    """Keep daily counts of the clients who open, click and buy. ``source`` holds the campaigns."""
     store = TableStore(spark, location)
     messages, campaigns = read_arrivals(spark, inbox, MESSAGES), RawInputs(spark, source).campaigns
     window = AttributionWindow(as_of, window_days)
@@ -46,10 +50,14 @@ def follow_engagement(
     return summaries.DAILY_ENGAGEMENT.read(store.snapshot())
 
 
-def follow_sessions(spark: SparkSession, inbox: str, location: str, every: str | None = None) -> DataFrame:
+def follow_sessions(
+    spark: SparkSession, inbox: str, location: str, every: str | None = None
+) -> DataFrame:
     """Keep a live summary of each shopping session."""
     store = TableStore(spark, location)
-    summaries.summarize_sessions(read_arrivals(spark, inbox, EVENTS), store, every).awaitTermination()
+    summaries.summarize_sessions(
+        read_arrivals(spark, inbox, EVENTS), store, every
+    ).awaitTermination()
     return summaries.SESSIONS.read(store.snapshot())
 
 
@@ -63,6 +71,8 @@ def follow_purchases_after_messages(
 ) -> DataFrame:
     """Count, per campaign, the shop purchases that follow one of its messages within the window."""
     store = TableStore(spark, location)
-    messages, events = read_arrivals(spark, message_inbox, MESSAGES), read_arrivals(spark, event_inbox, EVENTS)
+    messages, events = (
+        read_arrivals(spark, message_inbox, MESSAGES), read_arrivals(spark, event_inbox, EVENTS)
+    )
     matching.match_purchases(messages, events, store, window_days, every).awaitTermination()
     return matching.campaign_totals(store.snapshot())

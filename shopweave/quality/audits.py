@@ -28,8 +28,10 @@ def audit_unique(rows: DataFrame, keys: Sequence[str], nulls_distinct: bool = Fa
 
 def audit_required(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The number of rows and of nulls for each required column, from one pass."""
-    counts = (f"struct('{name}' AS column_name, count(*) AS checked_rows, count_if(`{name}` IS NULL) AS null_rows)" for name in columns)
-    return rows.selectExpr(f"array({', '.join(counts)}) AS counts").select(F.inline("counts"))
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in columns)
+    counts = rows.agg(F.count("*").alias("checked_rows"), *nulls)
+    by_column = counts.unpivot("checked_rows", list(columns), "column_name", "null_rows")
+    return by_column.select("column_name", "checked_rows", "null_rows")
 
 
 def rows_lacking_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -42,7 +44,11 @@ def rows_lacking_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[
 def audit_values(rows: DataFrame, rules: Mapping[str, Check]) -> DataFrame:
     """One row per named rule and raw row that breaks it, with the offending value."""
     findings = (
-        F.struct(F.lit(rule).alias("rule"), "line_no", F.when(check.broken(), F.col(check.column)).alias("bad_value"))
+        F.struct(
+            F.lit(rule).alias("rule"),
+            "line_no",
+            F.when(check.broken(), F.col(check.column)).alias("bad_value"),
+        )
         for rule, check in rules.items()
     )
     return rows.select(F.inline(F.array(*findings))).where("bad_value IS NOT NULL")
@@ -82,7 +88,12 @@ def orphan_rows(frames: Mapping[str, DataFrame], tables: Mapping[str, Table]) ->
     """One row per foreign key and child without a parent, with its key as JSON in ``row_key``."""
     return union_all(
         frames[name]
-        .transform(skew_join, frames[key.parent].select(*key.as_child_columns()), list(key.columns), "left_anti")
+        .transform(
+            skew_join,
+            frames[key.parent].select(*key.as_child_columns()),
+            list(key.columns),
+            "left_anti",
+        )
         .select(*map(F.expr, _foreign_key_name(name, key)), _row_key(table.primary_key))
         for name, table in tables.items()
         for key in table.foreign_keys
@@ -107,7 +118,9 @@ def disputed_clients(messages: DataFrame, first_purchases: DataFrame) -> DataFra
     )
     owner = F.coalesce(F.min_by("user_id", "message_line"), F.min_by("user_id", "purchase_line"))
     clients = per_user.groupBy("client_id").agg(
-        owner.alias("owner_user_id"), user_of_client().alias("digit_user_id"), F.count("*").alias("claimed_users")
+        owner.alias("owner_user_id"),
+        user_of_client().alias("digit_user_id"),
+        F.count("*").alias("claimed_users"),
     )
     return clients.where("NOT digit_user_id <=> owner_user_id OR claimed_users > 1")
 
@@ -125,7 +138,11 @@ def disputed_product_codes(product_documents: DataFrame, usual_codes: DataFrame)
 
 def _foreign_key_name(child: str, key: ForeignKey) -> list[str]:
     first_column = next(iter(key.columns))
-    return [f"'{child}' AS child_table", f"'{first_column}' AS child_column", f"'{key.parent}' AS parent_table"]
+    return [
+        f"'{child}' AS child_table",
+        f"'{first_column}' AS child_column",
+        f"'{key.parent}' AS parent_table",
+    ]
 
 
 def _row_key(columns: Sequence[str]) -> Column:

@@ -1,7 +1,7 @@
 """Audits of JSON documents that are still text, as (line_no, collection_name, doc_text)."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,98 +30,92 @@ def audit_documents(documents: DataFrame, shapes: Mapping[str, Shape] = SHAPES)
     into one row per object that it holds, and every object is checked by the same rule. Nothing is
     shuffled, and nothing inside an extra or mistyped value is looked at.
     """
-    declared = dict(entry for name, shape in shapes.items() for entry in _nested_shapes(name, shape))
-    kinds = _lookup({name: _kinds(shape) for name, shape in declared.items()}, "map<string, string>")
-    required = _lookup({name: shape.required for name, shape in declared.items()}, "array<string>")
-    shape, path, fields = F.col("shape"), F.col("path"), F.col("fields")
-
-    known = F.col("collection_name").isin(*shapes)
-    root = _object(F.col("collection_name"), F.lit(None).cast("string"), F.when(known, parse_object(F.col("doc_text"))))
-    objects = documents.select("line_no", "collection_name", F.inline(F.array(root)))
-    for _ in range(max(name.count(".") for name in declared)):
-        itself = F.array(_object(shape, path, fields, opened=True))
-        children = F.when(~F.col("opened"), _children(shape, path, fields, kinds[shape]))
-        objects = objects.select("line_no", "collection_name", F.inline(F.coalesce(F.concat(itself, children), itself)))
-
-    def judged(field: Column) -> Column:
-        kind = kinds[shape][field["key"]]
-        problem = F.when(kind.isNull(), "extra").when(~_is_of_kind(field["value"], kind), "type")
-        return _finding(F.concat_ws(".", path, field["key"]), problem)
-
-    absent = F.array_except(required[shape], F.map_keys(fields))
-    findings = (
-        F.when(fields.isNull() & path.isNull(), F.array(_finding(F.lit("$"), F.lit("malformed"))))
-        .when(fields.isNull(), F.array(_finding(path, F.lit("type"))))
-        .otherwise(
-            F.concat(
-                F.transform(absent, lambda name: _finding(F.concat_ws(".", path, name), F.lit("missing"))),
-                F.transform(F.map_entries(fields), judged),
-            )
-        )
+    line = ["line_no", "collection_name"]
+    nothing = F.lit(None)
+    by_collection = (
+        F.when(F.col("collection_name") == name, _objects(name, shape, nothing, F.col("root")))
+        for name, shape in shapes.items()
+    )
+    of_no_collection = F.array(_object(nothing, nothing, nothing))
+    return (
+        documents.withColumn("root", parse_object(F.col("doc_text")))
+        .select(*line, F.inline(F.coalesce(*by_collection, of_no_collection)))
+        .select(*line, F.inline(_findings(_by_dotted_name(shapes))))
+        .where("problem IS NOT NULL")
     )
-    return objects.select("line_no", "collection_name", F.inline_outer(findings)).where("problem IS NOT NULL")
 
 
-def audit_nested_unique(documents: DataFrame, owner: str, field: str, keys: Sequence[str]) -> DataFrame:
+def audit_nested_unique(
+    documents: DataFrame, owner: str, field: str, keys: Sequence[str]
+) -> DataFrame:
     """The integer keys in a nested list that occur under more than one integer ``owner``.
 
     Documents and entries in which these values are not integers are skipped, whatever else is
     wrong with the others. Repeats under the same owner are no violation.
     """
-    parsed = documents.select(F.explode_outer(F.array(parse_object(F.col("doc_text")))).alias("fields"))
-    entries = parsed.select(
-        as_integer(F.col("fields")[owner]).alias(owner),
-        F.explode_outer(F.transform(as_list(F.col("fields")[field]), as_object)).alias("entry"),
+    root = F.col("root")
+    entries = documents.withColumn("root", parse_object(F.col("doc_text"))).select(
+        as_integer(root[owner]).alias(owner),
+        F.explode(F.transform(as_list(root[field]), as_object)).alias("entry"),
     )
     claims = entries.select(owner, *(as_integer(F.col("entry")[key]).alias(key) for key in keys))
-    owners = claims.dropna().distinct().groupBy(*keys).agg(
-        F.count("*").alias("owners"),
+    owners = claims.dropna(subset=list(keys)).groupBy(*keys).agg(
+        F.count_distinct(owner).alias("owners"),
         F.min(owner).alias(f"lowest_{owner}"),
         F.max(owner).alias(f"highest_{owner}"),
     )
     return owners.where("owners > 1")
 
 
-def _nested_shapes(name: str, shape: Shape) -> Iterator[tuple[str, Shape]]:
-    """A shape and all shapes within it, under dotted names such as ``users.devices``."""
-    yield name, shape
-    for field, inner in shape.fields.items():
-        if isinstance(inner, Shape):
-            yield from _nested_shapes(f"{name}.{field}", inner)
-
+def _object(shape: Column, path: Column, fields: Column) -> Column:
+    """An object to check. ``fields`` is null where an object was due and something else stands."""
+    return F.struct(shape.alias("shape"), path.alias("path"), fields.alias("fields"))
 
-def _kinds(shape: Shape) -> dict[str, str]:
-    return {
-        name: kind if isinstance(kind, str) else "list" if kind.listed else "object"
-        for name, kind in shape.fields.items()
-    }
 
+def _objects(name: str, shape: Shape, path: Column, fields: Column) -> Column:
+    """An object, followed by all the objects that its shape declares within it."""
+    within = (
+        _objects_of_field(
+            f"{name}.{field}", inner, F.concat_ws(".", path, F.lit(field)), fields[field]
+        )
+        for field, inner in shape.nested.items()
+    )
+    return F.flatten(F.array_compact(F.array(F.array(_object(F.lit(name), path, fields)), *within)))
 
-def _lookup(values: Mapping[str, object], value_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")
 
+def _objects_of_field(name: str, shape: Shape, path: Column, value: Column) -> Column:
+    """The objects in a sub-document or list; null if it is absent or of another type."""
+    if not shape.listed:
+        return F.when(as_object(value).isNotNull(), _objects(name, shape, path, as_object(value)))
 
-def _object(shape: Column, path: Column, fields: Column, opened: bool = False) -> Column:
-    """An object to check. ``fields`` is null where an object was due and something else stands."""
-    return F.struct(shape.alias("shape"), path.alias("path"), fields.alias("fields"), F.lit(opened).alias("opened"))
+    def of_element(element: Column, place: Column) -> Column:
+        return _objects(
+            name, shape, F.concat(path, F.lit("["), place, F.lit("]")), as_object(element)
+        )
 
+    return F.flatten(F.transform(as_list(value), of_element))
 
-def _children(shape: Column, path: Column, fields: Column, kinds: Column) -> Column:
-    """An object's well-typed sub-documents and the elements of its well-typed lists."""
 
-    def within(field: Column) -> Column:
-        name, value = field["key"], field["value"]
-        inner_shape, inner_path = F.concat_ws(".", shape, name), F.concat_ws(".", path, name)
+def _findings(shapes: Mapping[str, Shape]) -> Column:
+    """A (path, problem) entry for each field of an object row. A sound field has no problem."""
+    path, fields = F.col("path"), F.col("fields")
+    kinds = _lookup({name: shape.kinds for name, shape in shapes.items()}, "map<string, string>")
+    required = _lookup({name: shape.required for name, shape in shapes.items()}, "array<string>")
 
-        def element(item: Column, place: Column) -> Column:
-            return _object(inner_shape, F.concat(inner_path, F.lit("["), place, F.lit("]")), as_object(item))
+    def finding(name: Column, problem: Column) -> Column:
+        return F.struct(F.concat_ws(".", path, name).alias("path"), problem.alias("problem"))
 
-        return F.when(kinds[name] == "list", F.transform(as_list(value), element)).when(
-            (kinds[name] == "object") & as_object(value).isNotNull(),
-            F.array(_object(inner_shape, inner_path, as_object(value))),
-        )
+    def judged(field: Column) -> Column:
+        kind = kinds[F.col("shape")][field["key"]]
+        problem = F.when(kind.isNull(), "extra").when(~_is_of_kind(field["value"], kind), "type")
+        return finding(field["key"], problem)
 
-    return F.flatten(F.array_compact(F.transform(F.map_entries(fields), within)))
+    absent = F.array_except(required[F.col("shape")], F.map_keys(fields))
+    missing = F.transform(absent, lambda name: finding(name, F.lit("missing")))
+    no_object = "struct(nvl(path, '$') AS path, IF(path IS NULL, 'malformed', 'type') AS problem)"
+    return F.coalesce(
+        F.concat(missing, F.transform(F.map_entries(fields), judged)), F.array(F.expr(no_object))
+    )
 
 
 def _is_of_kind(value: Column, kind: Column) -> Column:
@@ -129,5 +123,15 @@ def _is_of_kind(value: Column, kind: Column) -> Column:
     return accepted & ((kind != "int") | value.try_cast("int").isNotNull())
 
 
-def _finding(path: Column, problem: Column) -> Column:
-    return F.struct(path.alias("path"), problem.alias("problem"))
+def _by_dotted_name(shapes: Mapping[str, Shape]) -> dict[str, Shape]:
+    """The shapes and all shapes within them, under names such as ``users.devices``."""
+    found = dict(shapes)
+    for name, shape in shapes.items():
+        found |= _by_dotted_name(
+            {f"{name}.{field}": inner for field, inner in shape.nested.items()}
+        )
+    return found
+
+
+def _lookup(values: Mapping[str, object], value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")

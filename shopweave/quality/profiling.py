@@ -14,16 +14,24 @@ from shopweave.sources.schemas import FEEDS
 SEND_ATTRIBUTES = ("email_provider", "stream", "platform")
 
 
-def value_counts(rows: DataFrame, column: str, where: str = "true", keep_null: bool = False) -> DataFrame:
+def value_counts(
+    rows: DataFrame, column: str, where: str = "true", keep_null: bool = False
+) -> DataFrame:
     """How often each value occurs among the rows meeting a condition, as (label, total)."""
     values = rows.where(where).select(F.col(column).alias("label"))
-    return (values if keep_null else values.dropna()).groupBy("label").agg(F.count("*").alias("total"))
+    return (
+        (values if keep_null else values.dropna()).groupBy("label").agg(F.count("*").alias("total"))
+    )
 
 
 def populated_counts(rows: DataFrame, checks: Mapping[str, Column | str]) -> DataFrame:
     """How many rows meet each named condition, as (check_name, total), from one pass."""
-    conditions = {name: F.expr(check) if isinstance(check, str) else check for name, check in checks.items()}
-    totals = rows.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    conditions = {
+        name: F.expr(check) if isinstance(check, str) else check for name, check in checks.items()
+    }
+    totals = rows.agg(
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+    )
     return totals.unpivot([], list(checks), "check_name", "total")
 
 
@@ -45,7 +53,9 @@ def multi_behavior_messages(messages: DataFrame) -> DataFrame:
 
 def inconsistent_attributes(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each key and attribute with more than one non-null value, and the range of those values."""
-    values = rows.unpivot(key, list(columns), "attribute", "value").dropna(subset="value").distinct()
+    values = (
+        rows.unpivot(key, list(columns), "attribute", "value").dropna(subset="value").distinct()
+    )
     ranges = values.groupBy(key, "attribute").agg(
         F.count("*").alias("distinct_values"),
         F.min("value").alias("lowest_value"),
@@ -61,7 +71,9 @@ def raw_profile(campaigns: DataFrame, messages: DataFrame) -> DataFrame:
         "campaign_type": value_counts(campaigns, "campaign_type"),
         "channel_with_topic": value_counts(campaigns, "channel", "topic IS NOT NULL"),
         "campaign_type_with_topic": value_counts(campaigns, "campaign_type", "topic IS NOT NULL"),
-        "channel_with_subject": value_counts(campaigns, "channel", "subject_length IS NOT NULL", keep_null=True),
+        "channel_with_subject": value_counts(
+            campaigns, "channel", "subject_length IS NOT NULL", keep_null=True
+        ),
     }
     misplaced_details = {
         "finished_at_not_bulk": "finished_at IS NOT NULL AND campaign_type <> 'bulk'",
@@ -70,12 +82,19 @@ def raw_profile(campaigns: DataFrame, messages: DataFrame) -> DataFrame:
         "position_not_trigger": "position IS NOT NULL AND campaign_type <> 'trigger'",
         "subject_length_multichannel": "subject_length IS NOT NULL AND channel = 'multichannel'",
     }
-    message_checks = {"category_filled": "category IS NOT NULL", "multi_behavior": behavior_count(messages) > 1}
+    message_checks = {
+        "category_filled": "category IS NOT NULL",
+        "multi_behavior": behavior_count(messages) > 1,
+    }
     mixed = inconsistent_attributes(messages, "client_id", SEND_ATTRIBUTES)
     totals = (
         populated_counts(campaigns, misplaced_details)
         .union(populated_counts(messages, message_checks))
-        .union(populated_counts(mixed, {f"mixed_{name}": f"attribute = '{name}'" for name in SEND_ATTRIBUTES}))
+        .union(
+            populated_counts(
+                mixed, {f"mixed_{name}": f"attribute = '{name}'" for name in SEND_ATTRIBUTES}
+            )
+        )
     )
     return stack(frequencies, "check_name").unionByName(totals.withColumn("label", F.lit("all")))
 
@@ -91,7 +110,9 @@ def column_kinds(fields_by_feed: Mapping[str, DataFrame]) -> DataFrame:
         names = F.lit(list(FEEDS[feed].columns))
         fields = F.when(F.col("fields") != names, F.col("fields"))
         placed = fields_by_feed[feed].select(F.posexplode_outer(fields).alias("place", "text"))
-        return placed.where("place IS NOT NULL").select(names[F.col("place")].alias("column_name"), "text")
+        return placed.where("place IS NOT NULL").select(
+            names[F.col("place")].alias("column_name"), "text"
+        )
 
     totals = (
         stack({feed: cells(feed) for feed in fields_by_feed}, "feed")
@@ -99,5 +120,7 @@ def column_kinds(fields_by_feed: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("total"))
     )
     is_empty = F.col("kind") == "empty"
-    likeliest_first = Window.partitionBy("feed", "column_name").orderBy(is_empty, F.desc("total"), "kind")
+    likeliest_first = Window.partitionBy("feed", "column_name").orderBy(
+        is_empty, F.desc("total"), "kind"
+    )
     return totals.withColumn("inferred", (F.row_number().over(likeliest_first) == 1) & ~is_empty)

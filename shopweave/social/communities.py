@@ -13,7 +13,12 @@ from shopweave.model.people import friend_links
 from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import IterationState, materialize, materialize_counting
 from shopweave.operators.ranking import keep_first
-from shopweave.social.contraction import between_leaders, final_leaders, follow_leaders, named_groups
+from shopweave.social.contraction import (
+    between_leaders,
+    final_leaders,
+    follow_leaders,
+    named_groups,
+)
 
 
 def communities(friends: DataFrame, resolution: float = 1.0, min_gain: float = 0.05) -> DataFrame:
@@ -22,7 +27,9 @@ def communities(friends: DataFrame, resolution: float = 1.0, min_gain: float = 0
     A ``resolution`` above 1 gives smaller communities. Merging ends with the first step that
     raises modularity by less than ``min_gain``; a step that lowers it is undone.
     """
-    friendships = friend_links(friends, self_pairs=False).selectExpr("user_id AS node", "friend_id AS neighbor", "1L AS weight")
+    friendships = friend_links(friends, self_pairs=False).selectExpr(
+        "user_id AS node", "friend_id AS neighbor", "1L AS weight"
+    )
     friendships, total = materialize_counting(friendships)
     steps = [friendships.selectExpr("node", "node AS leader").distinct()]
     if not total:
@@ -34,7 +41,11 @@ def communities(friends: DataFrame, resolution: float = 1.0, min_gain: float = 0
     links, quality, gain = friendships, float("-inf"), float("inf")
     while gain >= min_gain and gain > 0:
         leaders = materialize(_merge_partners(links, by_chance))
-        merged = between_leaders(links, leaders).groupBy("node", "neighbor").agg(F.sum("weight").alias("weight"))
+        merged = (
+            between_leaders(links, leaders)
+            .groupBy("node", "neighbor")
+            .agg(F.sum("weight").alias("weight"))
+        )
         links, _ = state.save(merged)
         reached = _modularity(links, total, by_chance)
         quality, gain = reached, reached - quality
@@ -54,16 +65,24 @@ def _merge_partners(links: DataFrame, by_chance: float) -> DataFrame:
         links.where("node <> neighbor")
         .transform(skew_join, degrees, "node")
         .transform(skew_join, degrees.toDF("neighbor", "other_degree"), "neighbor")
-        .select("node", "neighbor", ((F.col("weight") - expected) / F.sqrt(expected)).alias("surplus"))
+        .select(
+            "node", "neighbor", ((F.col("weight") - expected) / F.sqrt(expected)).alias("surplus")
+        )
     )
     staying = degrees.selectExpr("node", "node AS neighbor", "0D AS surplus")
     same_from_both_ends = F.xxhash64(F.least("node", "neighbor"), F.greatest("node", "neighbor"))
-    best = keep_first(offers.where("surplus > 0").union(staying), ["node"], [F.desc("surplus"), same_from_both_ends])
+    best = keep_first(
+        offers.where("surplus > 0").union(staying),
+        ["node"],
+        [F.desc("surplus"), same_from_both_ends],
+    )
 
     # Of two groups that choose each other, the smaller id leads both.
     choices = best.selectExpr("node", "neighbor AS leader")
     answers = choices.toDF("leader", "answer")
-    settled = skew_join(choices, answers, "leader").selectExpr("node", "IF(answer = node, least(node, leader), leader) AS leader")
+    settled = skew_join(choices, answers, "leader").selectExpr(
+        "node", "IF(answer = node, least(node, leader), leader) AS leader"
+    )
     return follow_leaders(settled, settled)
 
 
@@ -77,15 +96,25 @@ def _modularity(links: DataFrame, total: int, by_chance: float) -> float:
     return (inside - float(squares) * by_chance) / total
 
 
-def _move_users(friendships: DataFrame, members: DataFrame, half: int, by_chance: float) -> DataFrame:
+def _move_users(
+    friendships: DataFrame, members: DataFrame, half: int, by_chance: float
+) -> DataFrame:
     """Let half of the users pick their best community; all at once, friends would swap places."""
     degrees = friendships.groupBy("node").agg(F.count("*").alias("degree"))
     users = members.join(degrees, "node").selectExpr("node", "leader AS home", "degree")
-    sizes = users.groupBy(F.col("home").alias("leader")).agg(F.sum("degree").alias("community_degree"))
+    sizes = users.groupBy(F.col("home").alias("leader")).agg(
+        F.sum("degree").alias("community_degree")
+    )
 
     movers = friendships.where(F.xxhash64("node").bitwiseAND(1) == half)
-    ties = skew_join(movers, members.toDF("neighbor", "leader"), "neighbor").select("node", "leader", "weight")
-    options = ties.union(members.withColumn("weight", F.lit(0))).groupBy("node", "leader").agg(F.sum("weight").alias("ties"))
+    ties = skew_join(movers, members.toDF("neighbor", "leader"), "neighbor").select(
+        "node", "leader", "weight"
+    )
+    options = (
+        ties.union(members.withColumn("weight", F.lit(0)))
+        .groupBy("node", "leader")
+        .agg(F.sum("weight").alias("ties"))
+    )
     others = F.expr("community_degree - IF(leader = home, degree, 0)")
     surplus = F.col("ties") - F.col("degree") * by_chance * others
     best_first = [surplus.desc(), F.col("leader") != F.col("home"), "leader"]

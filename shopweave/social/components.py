@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from shopweave.model.people import friend_links
 from shopweave.operators.lineage import IterationState, materialize
-from shopweave.social.contraction import between_leaders, final_leaders, follow_leaders, named_groups
+from shopweave.social.contraction import (
+    between_leaders,
+    final_leaders,
+    follow_leaders,
+    named_groups,
+)
 
 
 def connected_components(friends: DataFrame) -> DataFrame:
@@ -23,5 +28,7 @@ def connected_components(friends: DataFrame) -> DataFrame:
         lowest = F.min_by("candidate", F.xxhash64(F.lit(len(steps)), "candidate"))
         choices = around.groupBy("node").agg(lowest.alias("leader"))
         steps.append(materialize(follow_leaders(choices, choices)))
-        links, remaining = state.save(between_leaders(links, steps[-1]).where("node <> neighbor").distinct())
+        links, remaining = state.save(
+            between_leaders(links, steps[-1]).where("node <> neighbor").distinct()
+        )
     return named_groups(final_leaders(steps), "component")

@@ -15,12 +15,16 @@ from shopweave.operators.joins import skew_join
 def follow_leaders(leaders: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each leader by its own leader in ``onward``, where it has one."""
     next_leaders = onward.selectExpr("node AS leader", "leader AS next")
-    return skew_join(leaders, next_leaders, "leader", "left").selectExpr("node", "nvl(next, leader) AS leader")
+    return skew_join(leaders, next_leaders, "leader", "left").selectExpr(
+        "node", "nvl(next, leader) AS leader"
+    )
 
 
 def between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links with both ends replaced by their leaders. Other columns are kept."""
-    ends = skew_join(skew_join(links, leaders, "node"), leaders.toDF("neighbor", "other"), "neighbor")
+    ends = skew_join(
+        skew_join(links, leaders, "node"), leaders.toDF("neighbor", "other"), "neighbor"
+    )
     return ends.drop("node", "neighbor").withColumnsRenamed({"leader": "node", "other": "neighbor"})
 
 
@@ -34,5 +38,9 @@ def final_leaders(steps: Sequence[DataFrame]) -> DataFrame:
 
 def named_groups(leaders: DataFrame, kind: str) -> DataFrame:
     """Each user_id with ``<kind>_id``, the smallest user id of their group, and ``<kind>_size``."""
-    groups = leaders.groupBy("leader").agg(F.min("node").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
-    return skew_join(leaders, groups, "leader").selectExpr("node AS user_id", f"{kind}_id", f"{kind}_size")
+    groups = leaders.groupBy("leader").agg(
+        F.min("node").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
+    )
+    return skew_join(leaders, groups, "leader").selectExpr(
+        "node AS user_id", f"{kind}_id", f"{kind}_size"
+    )

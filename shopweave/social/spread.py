@@ -1,32 +1,44 @@
-"""How buying spreads along friendships. Both searches move a frontier until it is empty."""
+"""How buying spreads along friendships. No path is cut off at any length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.model.people import friend_links
 from shopweave.operators.joins import both_ways, friends_within_groups, skew_join
-from shopweave.operators.lineage import GrowingTable, materialize
+from shopweave.operators.lineage import materialize, materialize_counting
+from shopweave.operators.stacking import union_all
+from shopweave.social.paths import best_paths
 
 
 def distance_to_buyers(buyers: DataFrame, friends: DataFrame) -> DataFrame:
     """Each buyer and friend with ``hops`` to the nearest buyer and the smallest such buyer's id.
 
-    Both are null where no buyer can be reached. This is a breadth-first search from all buyers at
-    once. Friendship is mutual, so a frontier only needs to be checked against the last two.
+    Both are null where no buyer can be reached. A breadth-first search from all buyers at once
+    covers the bulk of a social graph in the few steps during which its frontier grows. The fringe
+    that remains is small but holds the long chains, and is left to ``best_paths``.
     """
-    links = materialize(friend_links(friends))
-    reached = GrowingTable(friends.sparkSession)
-    frontier, size = reached.add(buyers.selectExpr("user_id", "0 AS hops", "user_id AS nearest_buyer_id").distinct())
-    recent = frontier
-    while size:
+    links = materialize(friend_links(friends).toDF("user_id", "via"))
+    frontier, size = materialize_counting(
+        buyers.selectExpr("user_id", "0 AS length", "user_id AS origin").distinct()
+    )
+    passed: list[DataFrame] = []
+    earlier_size = 0
+    while size > earlier_size:
+        passed.append(frontier)
         around = (
-            skew_join(links, frontier, "user_id")
-            .groupBy(F.col("friend_id").alias("user_id"))
-            .agg(F.expr("min(hops) + 1 AS hops"), F.min("nearest_buyer_id").alias("nearest_buyer_id"))
+            skew_join(links, frontier.withColumnRenamed("user_id", "via"), "via")
+            .groupBy("user_id")
+            .agg(F.expr("min(length) + 1 AS length"), F.min("origin").alias("origin"))
         )
-        following, size = reached.add(around.join(recent, "user_id", "left_anti"))
-        frontier, recent = following, following.union(frontier)
-    return links.select("user_id").distinct().join(reached.rows(), "user_id", "full")
+        # Friendship is mutual, so a friend who was reached before is in the last two frontiers.
+        unseen = around.join(union_all(passed[-2:]), "user_id", "left_anti")
+        earlier_size = size
+        frontier, size = materialize_counting(unseen)
+
+    fringe = skew_join(links, union_all([*passed, frontier]), "user_id", "left_anti")
+    paths = union_all([*passed, best_paths(frontier, fringe.where("user_id <> via"), [], F.min)])
+    everyone = links.select("user_id").distinct().join(paths, "user_id", "full")
+    return everyone.selectExpr("user_id", "length AS hops", "origin AS nearest_buyer_id")
 
 
 def purchase_cascades(sends: DataFrame, friends: DataFrame) -> DataFrame:
@@ -37,20 +49,20 @@ def purchase_cascades(sends: DataFrame, friends: DataFrame) -> DataFrame:
     """
     campaign = ["campaign_id", "message_type"]
     buyer = [*campaign, "user_id"]
-    buyers = materialize(
-        sends.where("is_purchased AND purchased_at IS NOT NULL").groupBy(*buyer).agg(F.min("purchased_at").alias("bought_at"))
-    )
-    pairs = both_ways(friends_within_groups(friends, buyers, campaign))
+    purchases = sends.where("is_purchased AND purchased_at IS NOT NULL")
+    buyers = materialize(purchases.groupBy(*buyer).agg(F.min("purchased_at").alias("bought_at")))
     steps = materialize(
-        pairs.where("one.bought_at < other.bought_at").selectExpr(*campaign, "one.user_id", "other.user_id AS friend_id")
+        both_ways(friends_within_groups(friends, buyers, campaign))
+        .where("one.bought_at > other.bought_at")
+        .selectExpr(*campaign, "one.user_id", "other.user_id AS via")
     )
+    origins = buyers.join(steps.select(*buyer).distinct(), buyer, "left_anti")
+    starts = origins.selectExpr(*buyer, "0 AS length", "user_id AS origin")
+
+    def longest_from_smallest(chain: Column) -> Column:
+        return F.struct(
+            F.max(chain["length"]).alias("length"), F.min(chain["origin"]).alias("origin")
+        )
 
-    followers = steps.selectExpr(*campaign, "friend_id AS user_id").distinct()
-    origins = buyers.join(followers, buyer, "left_anti")
-    chains = GrowingTable(sends.sparkSession)
-    ends, size = chains.add(origins.selectExpr(*buyer, "0 AS depth", "user_id AS origin_user_id"))
-    first_origin = F.min("origin_user_id").alias("origin_user_id")
-    while size:
-        longer = skew_join(steps, ends, buyer).groupBy(*campaign, F.col("friend_id").alias("user_id"))
-        ends, size = chains.add(longer.agg(F.expr("max(depth) + 1 AS depth"), first_origin))
-    return buyers.join(chains.rows().groupBy(*buyer).agg(F.max("depth").alias("depth"), first_origin), buyer)
+    chains = buyers.join(best_paths(starts, steps, campaign, longest_from_smallest), buyer)
+    return chains.withColumnsRenamed({"length": "depth", "origin": "origin_user_id"})

@@ -13,7 +13,9 @@ from shopweave.sources.text_files import numbered_lines
 def fields_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add ``fields`` to lines in the feed's column order; null if their number is wrong."""
     split = lines.select("line_no", "line_text", split_fields(F.col("line_text")).alias("fields"))
-    return split.withColumn("fields", F.when(F.size("fields") == len(feed.columns), F.col("fields")))
+    return split.withColumn(
+        "fields", F.when(F.size("fields") == len(feed.columns), F.col("fields"))
+    )
 
 
 def fields_of_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -29,13 +31,21 @@ def fields_of_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     if faulty:
         raise ValueError(f"the header of {faulty[0]} lacks {', '.join(faulty[1])}")
 
-    places = F.transform(F.lit(list(feed.columns)), lambda name: F.array_position("header", name) - 1)
-    layouts = headers.select("file", places.cast("array<int>").alias("places"), F.size("header").alias("width"))
+    places = F.transform(
+        F.lit(list(feed.columns)), lambda name: F.array_position("header", name) - 1
+    )
+    layouts = headers.select(
+        "file", places.cast("array<int>").alias("places"), F.size("header").alias("width")
+    )
     fields = F.transform("places", lambda place: F.get("given", place))
     return (
         lines.where("NOT opens_file")
         .join(layouts, "file")
-        .select("line_no", "line_text", F.when(F.size("given") == F.col("width"), fields).alias("fields"))
+        .select(
+            "line_no",
+            "line_text",
+            F.when(F.size("given") == F.col("width"), fields).alias("fields"),
+        )
     )
 
 

@@ -24,25 +24,30 @@ class FileFormat:
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format(self.name).options(**self.read_options)
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    def read(
+        self, spark: SparkSession, paths: Sequence[str], schema: StructType | str
+    ) -> DataFrame:
         """Read files with a known schema. No paths give no rows."""
         if paths:
             return self.reader(spark).schema(schema).load(list(paths))
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return spark.range(1).limit(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
+        return (
+            spark.range(1).limit(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
+        )
 
     def write_split(
-        self, frame: DataFrame, condition: Column, folder: str
+        self, frame: DataFrame, condition: Column, folder: str, order: Sequence[str] = ()
     ) -> tuple[list[str], list[str]]:
         """Write the rows that meet a condition apart from the others, in a single pass.
 
-        Returns the paths that hold each of the two parts; an empty part has none.
+        Each file is sorted by ``order``. Returns the paths of both parts; an empty part has none.
         """
         parted = frame.withColumn("part", F.when(condition, "chosen").otherwise("other"))
-        self.writer(parted).partitionBy("part").save(folder)
+        self.writer(parted.sortWithinPartitions("part", *order)).partitionBy("part").save(folder)
         written = Files(frame.sparkSession, folder).children(folder)
         chosen, other = (
-            [f"{folder}/{part}"] if part in written else [] for part in ("part=chosen", "part=other")
+            [f"{folder}/{part}"] if part in written else []
+            for part in ("part=chosen", "part=other")
         )
         return chosen, other
 

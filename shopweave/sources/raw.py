@@ -74,7 +74,9 @@ class RawInputs:
         if self.holds(feed.table_file):
             return self._table(feed.table_file, feed.schema)
         if not self.holds(feed.csv_file):
-            raise FileNotFoundError(f"{self.folder} holds neither {feed.table_file} nor {feed.csv_file}")
+            raise FileNotFoundError(
+                f"{self.folder} holds neither {feed.table_file} nor {feed.csv_file}"
+            )
         rows = csv_feeds.typed_rows(self.csv_fields(feed), feed)
         accepted, refused = materialize_split(rows, F.isnull(REASON))
         self.refused[feed.name] = refused.select("line_no", REASON, "line_text")

@@ -11,7 +11,7 @@ clean-up before its restart, and nothing is ever overwritten::
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
@@ -117,7 +117,9 @@ class Draft(Snapshot):
         self._record(name, frame.schema, kept | {segment: counted.get["rows"]})
         return segment
 
-    def write_checked(self, name: str, frame: DataFrame, columns: list[str]) -> None:
+    def write_checked(
+        self, name: str, frame: DataFrame, columns: list[str], order: Sequence[str] = ()
+    ) -> None:
         """Write rows without a ``reason`` as the table and the rest as its quarantine.
 
         The table gets ``columns``; the quarantine keeps all of them. The rows are read once.
@@ -126,7 +128,7 @@ class Draft(Snapshot):
         counted = Observation()
         rows = frame.observe(counted, F.count("*").alias("all"), F.count(REASON).alias("refused"))
         folder = self.store.path(f"{self._folder}/{name}")
-        good, bad = self.store.file_format.write_split(rows, accepted, folder)
+        good, bad = self.store.file_format.write_split(rows, accepted, folder, order)
         counts = counted.get
         for table, schema, paths, size in (
             (name, frame.select(columns).schema, good, counts["all"] - counts["refused"]),
@@ -189,7 +191,9 @@ class TableStore:
             self._commit(draft)
 
     def publish(
-        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], only: Iterable[str] | None = None
+        self,
+        tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+        only: Iterable[str] | None = None,
     ) -> Snapshot:
         """Replace all tables with the given ones, which are built and written side by side.
 

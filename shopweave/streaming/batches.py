@@ -14,23 +14,30 @@ from shopweave.sources.schemas import Feed
 from shopweave.sources.scratch import scratch_scope
 from shopweave.sources.store import Draft, TableStore
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State that is never evicted has to live on disk, not on the executors' heap.
 _ON_DISK_STATE = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, feed: Feed, batch_bytes: int = 64 << 30) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, inbox: str, feed: Feed, batch_bytes: int = 64 << 30
+) -> DataFrame:
     """The typed Parquet files of a feed as a stream, about ``batch_bytes`` of them at a time."""
-    reader = spark.readStream.schema(feed.schema).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    reader = spark.readStream.schema(feed.schema).options(
+        maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True
+    )
     return reader.parquet(inbox)
 
 
 def apply_batches(
-    stream: DataFrame, store: TableStore, apply: Callable[[Draft, DataFrame], None], every: str | None = None
+    stream: DataFrame,
+    store: TableStore,
+    apply: Callable[[Draft, DataFrame], None],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` with each batch and commits what it writes.
 

@@ -45,19 +45,23 @@ def _latest_matches(matches: DataFrame) -> DataFrame:
     )
 
 
-# Both inputs are stored in order of their period, so that a batch skips the periods it leaves alone.
+# Both inputs are stored in order of period, so that a batch skips the periods it leaves alone.
 CONTACTS = MergedTable("contacts", _widest_limits)
 PURCHASES = MergedTable("purchases", _distinct_purchases)
 MATCHES = MergedTable("matches", _latest_matches)
 
 
 def match_purchases(
-    messages: DataFrame, events: DataFrame, store: TableStore, window_days: int = 30, every: str | None = None
+    messages: DataFrame,
+    events: DataFrame,
+    store: TableStore,
+    window_days: int = 30,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``MATCHES`` current, whichever side of a match arrives first.
 
-    A row says how many of a user's ``PURCHASES`` in a period follow a message of the campaign: those
-    up to ``matched_until`` and those after ``matched_after``. A store keeps its first window.
+    A row says how many of a user's ``PURCHASES`` in a period follow a message of the campaign:
+    those up to ``matched_until`` and those after ``matched_after``. A store keeps its first window.
     """
     if store.snapshot().notes.get("window_days", window_days) != window_days:
         raise ValueError(f"{store.location} was started with another window")
@@ -65,10 +69,15 @@ def match_purchases(
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / window_days)
 
-    contacts = messages.withColumns({"own": period("sent_at"), "expiry": F.col("sent_at") + days(window_days)}).selectExpr(
-        "user_id",
-        *_CAMPAIGN,
-        "stack(2, own, NULL, sent_at, own + 1, expiry, NULL) AS (period, matched_until, matched_after)",
+    contacts = (
+        messages.withColumns(
+            {"own": period("sent_at"), "expiry": F.col("sent_at") + days(window_days)}
+        ).selectExpr(
+            "user_id",
+            *_CAMPAIGN,
+            "stack(2, own, NULL, sent_at, own + 1, expiry, NULL)"
+            " AS (period, matched_until, matched_after)",
+        )
     )
     purchases = events.where("event_type = 'purchase'").select(
         period("event_time").alias("period"), "user_id", "product_id", "event_time"
@@ -82,7 +91,9 @@ def match_purchases(
         for_each(batch.sparkSession, arrived, lambda table: table.upsert(draft, arrived[table]))
         touched = materialize(batch.select(*_SLOT).distinct())
         in_span = F.col("period").between(*touched.selectExpr("min(period)", "max(period)").first())
-        bought = skew_join(draft[PURCHASES.name].where(in_span), touched, _SLOT, "left_semi").distinct()
+        bought = skew_join(
+            draft[PURCHASES.name].where(in_span), touched, _SLOT, "left_semi"
+        ).distinct()
         MATCHES.upsert(draft, _count_matches(draft[CONTACTS.name].where(in_span), bought))
         draft.notes["window_days"] = window_days
 
@@ -100,13 +111,20 @@ def _count_matches(contacts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Count along each user's timeline: only the purchases between the two limits do not match."""
     totals = purchases.groupBy(*_SLOT).agg(F.count("*").alias("total"))
     limits = _widest_limits(contacts.join(totals, _SLOT, "left_semi"))
-    marks = limits.selectExpr("*", "stack(2, 'until', matched_until, 'after', matched_after) AS (mark, time)")
-    timeline = union_all([marks.where("time IS NOT NULL"), purchases.selectExpr(*_SLOT, "event_time AS time")])
-    counted = running_sum(timeline, _SLOT, ["time", F.isnotnull("mark")], F.isnull("mark").cast("int"), "so_far")
+    marks = limits.selectExpr(
+        "*", "stack(2, 'until', matched_until, 'after', matched_after) AS (mark, time)"
+    )
+    timeline = union_all(
+        [marks.where("time IS NOT NULL"), purchases.selectExpr(*_SLOT, "event_time AS time")]
+    )
+    purchases_first = ["time", F.isnotnull("mark"), "product_id"]
+    counted = running_sum(timeline, _SLOT, purchases_first, F.isnull("mark").cast("int"), "so_far")
     at_limits = counted.where("mark IS NOT NULL").groupBy(*limits.columns).agg(
         F.expr("max(so_far) FILTER (WHERE mark = 'until') AS early"),
         F.expr("max(so_far) FILTER (WHERE mark = 'after') AS not_late"),
     )
     unmatched = F.expr("greatest(nvl(not_late, total) - nvl(early, 0), 0)")
-    matches = at_limits.join(totals, _SLOT).select(*limits.columns, (F.col("total") - unmatched).alias("purchases"))
+    matches = at_limits.join(totals, _SLOT).select(
+        *limits.columns, (F.col("total") - unmatched).alias("purchases")
+    )
     return matches.where("purchases > 0")

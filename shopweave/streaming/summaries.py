@@ -19,7 +19,11 @@ from shopweave.streaming.merged_table import MergedTable
 
 _CAMPAIGN_DAY = [*CAMPAIGN, "activity_date", "interaction_type"]
 _SESSION = ["user_id", "user_session"]
-_PRODUCT_COUNTS = {"products_viewed": "view", "products_carted": "cart", "products_purchased": "purchase"}
+_PRODUCT_COUNTS = {
+    "products_viewed": "view",
+    "products_carted": "cart",
+    "products_purchased": "purchase",
+}
 
 
 def _add_engagement(changes: DataFrame) -> DataFrame:
@@ -39,21 +43,34 @@ SESSIONS = MergedTable("sessions", _add_sessions)
 
 
 def count_engagement(
-    messages: DataFrame, campaigns: DataFrame, window: AttributionWindow, store: TableStore, every: str | None = None
+    messages: DataFrame,
+    campaigns: DataFrame,
+    window: AttributionWindow,
+    store: TableStore,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``DAILY_ENGAGEMENT`` current: the clients who open, click and buy per campaign and day.
 
     ``campaigns`` is the static raw table. Every export of a message counts, so late ones revise
     past days.
     """
-    credited = with_behaviors(of_kept_campaigns(messages, campaigns), RESPONSES).where(window.covers())
-    activity = credited.selectExpr(*CAMPAIGN, "date(happened_first_time) AS activity_date", "type AS interaction_type", "client_id")
+    credited = with_behaviors(of_kept_campaigns(messages, campaigns), RESPONSES).where(
+        window.covers()
+    )
+    activity = credited.selectExpr(
+        *CAMPAIGN,
+        "date(happened_first_time) AS activity_date",
+        "type AS interaction_type",
+        "client_id",
+    )
     clients = _sightings(activity, activity.columns)
     changes = clients.where("is_new").selectExpr(*_CAMPAIGN_DAY, "1L AS active_clients")
     return apply_batches(changes, store, DAILY_ENGAGEMENT.upsert, every)
 
 
-def summarize_sessions(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def summarize_sessions(
+    events: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep ``SESSIONS`` current: each session's span and its products viewed, carted and bought."""
     products = _sightings(
         events.where("user_session IS NOT NULL"),
@@ -61,7 +78,10 @@ def summarize_sessions(events: DataFrame, store: TableStore, every: str | None =
         F.min("event_time").alias("first_event_at"),
         F.max("event_time").alias("last_event_at"),
     )
-    counts = (f"bigint(is_new AND event_type = '{kind}') AS {name}" for name, kind in _PRODUCT_COUNTS.items())
+    counts = (
+        f"bigint(is_new AND event_type = '{kind}') AS {name}"
+        for name, kind in _PRODUCT_COUNTS.items()
+    )
     changes = products.selectExpr(*_SESSION, "first_event_at", "last_event_at", *counts)
     return apply_batches(changes, store, SESSIONS.upsert, every)
 
@@ -73,4 +93,8 @@ def _sightings(stream: DataFrame, member: Sequence[str], *measures: Column) -> D
     batch have the same current timestamp, also when the batch is replayed.
     """
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*member).agg(is_new, *measures)
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*member)
+        .agg(is_new, *measures)
+    )

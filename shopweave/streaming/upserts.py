@@ -26,6 +26,8 @@ def ingest_events(events: DataFrame, store: TableStore, every: str | None = None
     return apply_batches(events, store, EVENTS.upsert, every)
 
 
-def upsert_messages(messages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def upsert_messages(
+    messages: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep ``MESSAGE_STATES`` current. An older state that arrives late never replaces a newer."""
     return apply_batches(repair_message_ids(messages), store, MESSAGE_STATES.upsert, every)

@@ -45,18 +45,36 @@ CODES = [
     "дом.лампа",
     "3d printer,\npaper",
 ]
-KEYWORDS = [None, "", "?!", "electronics.smartphone", "SMARTPHONE smartphone", "décor", "лампа 3d", "toys zeppelin"]
+KEYWORDS = [
+    None,
+    "",
+    "?!",
+    "electronics.smartphone",
+    "SMARTPHONE smartphone",
+    "décor",
+    "лампа 3d",
+    "toys zeppelin",
+]
 
 _FIELD_TEXTS = {
     "string": (["plain", '"with, comma"', '"say ""hi"""', " padded ", "back\\"], ["", '""']),
-    "bigint": (["7", "-7", "12.0", "007", '"1284067311035330971.0"'], ["", "9223372036854775808", "12.5", " 7", "+7", "1e3"]),
+    "bigint": (
+        ["7", "-7", "12.0", "007", '"1284067311035330971.0"'],
+        ["", "9223372036854775808", "12.5", " 7", "+7", "1e3"],
+    ),
     "int": (["7", "2147483647.0"], ["", "2147483648", "12.00", "٣"]),
     "smallint": (["1", "-32768"], ["", "32768", "-"]),
     "double": (["1.25", "-3", "0"], ["", "1.", ".5", "NaN", "1e2", '"37,25"']),
     "date": (["2024-02-29"], ["", "2023-02-29", "2024-2-9", "2024-02-29 00:00:00"]),
     "timestamp_ntz": (
         ["2024-03-10 02:30:00", "2024-01-31 08:15:00.000001"],
-        ["", "2024-01-31 24:00:00", "2024-01-31T08:15:00", "2024-01-31 08:15:00.1234567", "2024-01-31 08:15:00.5 UTC"],
+        [
+            "",
+            "2024-01-31 24:00:00",
+            "2024-01-31T08:15:00",
+            "2024-01-31 08:15:00.1234567",
+            "2024-01-31 08:15:00.5 UTC",
+        ],
     ),
     "boolean": (["True", "fALSE"], ["", "t", "T", "true", "yes", "1"]),
 }
@@ -81,7 +99,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         return hot([None, *TEXTS])
 
     campaign_keys = [(57, "trigger")] + [
-        (number, kind) for number in (57, 1, 2, 3, 4) for kind in ("bulk", "trigger", "transactional")
+        (number, kind)
+        for number in (57, 1, 2, 3, 4)
+        for kind in ("bulk", "trigger", "transactional")
     ]
     campaign_keys = list(dict.fromkeys([*campaign_keys, (1, "Bulk"), (2, ""), (3, "y" * 53)]))
 
@@ -99,24 +119,49 @@ def tables(seed: int) -> dict[str, list[dict]]:
             subject_length=pick([40, 90, None]),
             is_test=pick([None, None, None, False, False, False, False, key != campaign_keys[0]]),
             position=1 if key == campaign_keys[0] else pick([1, 2, 3, None]),
-            **{f"subject_with_{feature}": pick([True, False] * 5 + [None]) for feature in SUBJECT_FEATURES},
+            **{
+                f"subject_with_{feature}": pick([True, False] * 5 + [None])
+                for feature in SUBJECT_FEATURES
+            },
         )
 
     def a_client() -> dict:
         user, device = hot(users), pick([1, 2, 3])
-        client = pick([client_of(user, device)] * 8 + [user, -client_of(user), client_of(pick(users)), 1_000_000_001_23])
+        client = pick(
+            [client_of(user, device)] * 8
+            + [user, -client_of(user), client_of(pick(users)), 1_000_000_001_23]
+        )
         return {"client_id": client, "user_id": user, "user_device_id": device}
 
     def a_message(number: int) -> dict:
         digits = f"{hot(list(range(900))) + 0xABCDEF:032x}"
         misgrouped = f"{digits[:19]}-{digits[19:]}"
-        spelling = pick([misgrouped] * 6 + [uuid(int(digits, 16))] * 3 + [pick([misgrouped.upper(), f"re:{misgrouped}", f"{misgrouped}\n", label() or ""])])
+        spelling = pick(
+            [misgrouped] * 6
+            + [uuid(int(digits, 16))] * 3
+            + [pick([misgrouped.upper(), f"re:{misgrouped}", f"{misgrouped}\n", label() or ""])]
+        )
         sent = time()
-        row = message(number, message_id=spelling, sent_at=sent, created_at=time() + timedelta(microseconds=number), updated_at=time())
-        row |= a_client() | dict(zip(["campaign_id", "message_type"], hot([*campaign_keys, (9, "bulk")]), strict=True))
+        row = message(
+            number,
+            message_id=spelling,
+            sent_at=sent,
+            created_at=time() + timedelta(microseconds=number),
+            updated_at=time(),
+        )
+        row |= (
+            a_client()
+            | dict(
+                zip(
+                    ["campaign_id", "message_type"], hot([*campaign_keys, (9, "bulk")]), strict=True
+                )
+            )
+        )
         row |= {name: label() for name in ("category", "platform", "email_provider", "stream")}
         row["channel"] = pick(["email"] * 5 + ["sms", "sms", "Email", "", "é" * 48, "x" * 49])
-        waits = [timedelta(days=count) for count in (-1, 0, 0, 1, 10, 10, 30)] + [timedelta(days=30, microseconds=1)]
+        waits = [timedelta(days=count) for count in (-1, 0, 0, 1, 10, 10, 30)] + [
+            timedelta(days=30, microseconds=1)
+        ]
         for name in FEEDS["messages"].columns:
             if name.startswith("is_"):
                 common = name in ("is_opened", "is_clicked", "is_purchased")
@@ -129,13 +174,17 @@ def tables(seed: int) -> dict[str, list[dict]]:
         return event(
             hot(users),
             hot(list(range(-2, 12))),
-            kind=pick(["view", "view", "view", "cart", "purchase", "purchase", "Purchase", "view ", ""]),
+            kind=pick(
+                ["view", "view", "view", "cart", "purchase", "purchase", "Purchase", "view ", ""]
+            ),
             event_time=time() + timedelta(seconds=pick([0, 0, 1])),
             category_id=pick([2**63 - 1, 2**63 - 2, 2**63 - 2, 5]),
             category_code=pick(CODES),
             brand=pick([None, None, None, "acme", "acme", "acme", label()]),
             price=pick([None, 0.0, 0.1, 19.99, 1e-7, 1e10]),
-            user_session=hot([uuid(1), uuid(0xAB).upper(), uuid(2), f"{uuid(2)}\n", None, "", "kiosk-7"]),
+            user_session=hot(
+                [uuid(1), uuid(0xAB).upper(), uuid(2), f"{uuid(2)}\n", None, "", "kiosk-7"]
+            ),
         )
 
     def a_csv_line(feed: str) -> dict:
@@ -148,7 +197,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
             if (feed, kind) == ("events", "timestamp_ntz"):
                 good, doubtful = ["2024-03-10 02:30:00 UTC"], good + doubtful
             fields.append(pick(doubtful if chance.random() < 1 / len(columns) else good))
-        return {"feed": feed, "line_text": ",".join(pick([fields] * 12 + [fields[1:], [*fields, ""], [], list(columns)]))}
+        return {
+            "feed": feed,
+            "line_text": ",".join(
+                pick([fields] * 12 + [fields[1:], [*fields, ""], [], list(columns)])
+            ),
+        }
 
     chain = list(range(900, 906))
     return {
@@ -156,7 +210,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "messages": [a_message(number) for number in range(700)],
         "events": [an_event() for _ in range(600)],
         "first_purchases": [
-            a_client() | {"first_purchase_date": pick([None, time().date(), time().date()])} | pick([{}, {}, {"user_id": 700 + place}])
+            a_client()
+            | {"first_purchase_date": pick([None, time().date(), time().date()])}
+            | pick([{}, {}, {"user_id": 700 + place}])
             for place in range(70)
         ],
         "friends": friendships(
@@ -165,7 +221,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
             (123, 123),
             (800, 800),
         ),
-        "csv_lines": [{"feed": name, "line_text": ",".join(feed.columns)} for name, feed in FEEDS.items()]
+        "csv_lines": [
+            {"feed": name, "line_text": ",".join(feed.columns)} for name, feed in FEEDS.items()
+        ]
         + [a_csv_line(pick(list(FEEDS))) for _ in range(900)],
-        "search_queries": [{"query_id": place, "keywords": text} for place, text in enumerate(KEYWORDS)],
+        "search_queries": [
+            {"query_id": place, "keywords": text} for place, text in enumerate(KEYWORDS)
+        ],
     }

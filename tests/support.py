@@ -25,11 +25,17 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_TABLES = {name: (f"raw_{name}", {"line_no": "bigint", **feed.columns}) for name, feed in FEEDS.items()} | {
-    "csv_lines": ("csv_lines", {"line_no": "bigint", "feed": "string", "line_text": "string"}),
-    "json_docs": ("json_docs", {"line_no": "bigint", "collection_name": "string", "doc_text": "string"}),
-    "search_queries": ("search_queries", {"query_id": "bigint", "keywords": "string"}),
-}
+_TABLES = (
+    {name: (f"raw_{name}", {"line_no": "bigint", **feed.columns}) for name, feed in FEEDS.items()}
+    | {
+        "csv_lines": ("csv_lines", {"line_no": "bigint", "feed": "string", "line_text": "string"}),
+        "json_docs": (
+            "json_docs",
+            {"line_no": "bigint", "collection_name": "string", "doc_text": "string"},
+        ),
+        "search_queries": ("search_queries", {"query_id": "bigint", "keywords": "string"}),
+    }
+)
 
 
 def at(text: str) -> datetime:
@@ -71,7 +77,9 @@ def campaign(campaign_id: int = 1, campaign_type: str = "transactional", **value
     return {"id": campaign_id, "campaign_type": campaign_type, "channel": "email"} | values
 
 
-def event(user_id: int = 1, product_id: int = 1, time: str = "01-05", kind: str = "view", **values) -> dict:
+def event(
+    user_id: int = 1, product_id: int = 1, time: str = "01-05", kind: str = "view", **values
+) -> dict:
     return {
         "event_time": at(time),
         "event_type": kind,
@@ -117,7 +125,9 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(values) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        return tuple((cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row)
+        return tuple(
+            (cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row
+        )
 
     return sorted(values, key=key)
 

@@ -23,4 +23,6 @@ def test_the_template_of_a_test_campaign_is_an_orphan_but_its_sends_are_not(spar
         campaigns=[campaign(1), campaign(2, is_test=True)],
         messages=[message(1), message(2, campaign_id=2)],
     )
-    assert rows(quality.orphan_rows(spark, source)) == [("messages", "campaign_id", "campaigns", '{"id":2}')]
+    assert rows(quality.orphan_rows(spark, source)) == [
+        ("messages", "campaign_id", "campaigns", '{"id":2}')
+    ]

@@ -55,19 +55,28 @@ def test_the_scorecard_keeps_types_apart(spark, source):
 
 
 def test_window_and_length_are_parameters(spark, source):
-    assert rows(campaigns.campaign_effectiveness(spark, source, window_days=2, k=1)) == [(1, "bulk", 4, 1, 1, 0, 25.0)]
+    assert rows(campaigns.campaign_effectiveness(spark, source, window_days=2, k=1)) == [
+        (1, "bulk", 4, 1, 1, 0, 25.0)
+    ]
 
 
 def test_an_unfinished_campaign_runs_until_the_as_of_time(spark, inputs):
     unfinished = inputs(
         campaigns=[campaign(1, "bulk", started_at=at("01-01"))],
-        messages=[message(1, A, **BULK, purchased=at("01-05")), message(2, B, **BULK, purchased=at("01-06"))],
+        messages=[
+            message(1, A, **BULK, purchased=at("01-05")),
+            message(2, B, **BULK, purchased=at("01-06")),
+        ],
     )
-    assert rows(campaigns.purchasing_users(spark, unfinished, as_of="2024-01-05")) == [(A, 1, "bulk")]
+    assert rows(campaigns.purchasing_users(spark, unfinished, as_of="2024-01-05")) == [
+        (A, 1, "bulk")
+    ]
 
 
 def test_cohorts_ignore_the_window_and_count_the_unengaged_once(spark, source):
-    assert rows(campaigns.social_purchase_cohorts(spark, source)) == [(1, "bulk", 3, 3, 2, 3, 1, 100.0)]
+    assert rows(campaigns.social_purchase_cohorts(spark, source)) == [
+        (1, "bulk", 3, 3, 2, 3, 1, 100.0)
+    ]
 
 
 def test_a_purchase_must_come_strictly_after_the_send(spark, source, spread_out):
@@ -75,7 +84,10 @@ def test_a_purchase_must_come_strictly_after_the_send(spark, source, spread_out)
 
 
 def test_a_tie_between_sends_goes_to_the_first_exported(spark, source, spread_out):
-    assert rows(campaigns.last_message_attribution(spark, source)) == [(1, "bulk", 2, 1, 1.5), (None, None, 2, 2, 3.0)]
+    assert rows(campaigns.last_message_attribution(spark, source)) == [
+        (1, "bulk", 2, 1, 1.5),
+        (None, None, 2, 2, 3.0),
+    ]
 
 
 def test_the_bundle_gives_its_results_separately(spark, source):

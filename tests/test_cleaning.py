@@ -62,18 +62,32 @@ def test_a_card_keeps_its_first_code_and_a_product_its_most_frequent(spark, inpu
 
 
 def test_a_purchase_in_the_same_second_as_a_view_is_a_repeat(spark, inputs):
-    events = [event(time="01-09"), event(time="01-09", kind="purchase"), event(time="01-01", brand="")]
+    events = [
+        event(time="01-09"),
+        event(time="01-09", kind="purchase"),
+        event(time="01-01", brand=""),
+    ]
     facts = CleanData.read(spark, inputs(events=events)).event_facts
-    assert rows(facts, "event_id", "product_card_pk", "event_type") == [(1, 1, "view"), (2, 2, "view")]
+    assert rows(facts, "event_id", "product_card_pk", "event_type") == [
+        (1, 1, "view"),
+        (2, 2, "view"),
+    ]
 
 
 def test_first_purchases_merge_by_first_row_and_only_once(spark, inputs):
     def bought(user_id, day):
-        return {"client_id": client_of(user_id), "first_purchase_date": day, "user_id": 9, "user_device_id": 9}
+        return {
+            "client_id": client_of(user_id),
+            "first_purchase_date": day,
+            "user_id": 9,
+            "user_device_id": 9,
+        }
 
     march, january = date(2024, 3, 1), date(2024, 1, 1)
     purchases = [bought(1, march), bought(1, january), bought(3, None), bought(3, january)]
-    data = CleanData.read(spark, inputs(messages=[message(1, 1), message(2, 2)], first_purchases=purchases))
+    data = CleanData.read(
+        spark, inputs(messages=[message(1, 1), message(2, 2)], first_purchases=purchases)
+    )
     expected = [
         (client_of(1), 1, 1, march, "both"),
         (client_of(2), 2, 1, None, "messages"),
@@ -85,12 +99,22 @@ def test_first_purchases_merge_by_first_row_and_only_once(spark, inputs):
 
 def test_written_documents_nest_children_and_omit_nulls(spark, inputs):
     source = inputs(
-        messages=[message(1, purchased=at("01-03"), blocked=None, opened=at("01-04"), clicked=at("01-04")), message(2)],
+        messages=[
+            message(
+                1, purchased=at("01-03"), blocked=None, opened=at("01-04"), clicked=at("01-04")
+            ),
+            message(2),
+        ],
         campaigns=[campaign(1, "trigger", position=2), campaign(2, channel="sms")],
         friends=friendships((2, 1)),
     )
-    export = write_documents(CleanData.read(spark, source), None, only=["users", "messages", "campaigns"])
-    found = {name: [json.loads(line) for line in sorted(written_lines(export.paths(name)))] for name in export}
+    export = write_documents(
+        CleanData.read(spark, source), None, only=["users", "messages", "campaigns"]
+    )
+    found = {
+        name: [json.loads(line) for line in sorted(written_lines(export.paths(name)))]
+        for name in export
+    }
 
     assert found["users"] == [
         {"user_id": 1, "devices": [{"client_id": client_of(1), "user_device_id": 1}]},
@@ -101,7 +125,12 @@ def test_written_documents_nest_children_and_omit_nulls(spark, inputs):
         campaign(2, channel="sms"),
     ]
     active, silent = found["messages"]
-    assert [entry["type"] for entry in active["behaviors"]] == ["purchased", "clicked", "opened", "blocked"]
+    assert [entry["type"] for entry in active["behaviors"]] == [
+        "purchased",
+        "clicked",
+        "opened",
+        "blocked",
+    ]
     assert (silent["behaviors"], silent["sent_at"]) == ([], "2024-01-02T00:00:00.000000")
 
 

@@ -25,16 +25,22 @@ def write_feed(folder: Path, name: str, records: list[dict]) -> None:
 
     columns = list(FEEDS[name].columns)[::-1]
     with (folder / FEEDS[name].csv_file).open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([columns, *([text(row[column]) for column in columns] for row in records)])
+        csv.writer(file).writerows(
+            [columns, *([text(row[column]) for column in columns] for row in records)]
+        )
 
 
 @pytest.mark.parametrize("name", FEEDS)
 def test_a_csv_file_gives_the_rows_of_the_typed_table_in_order(spark, data_dir, tmp_path, name):
-    records = pq.read_table(data_dir / "sf0.001" / FEEDS[name].table_file).sort_by("line_no").to_pylist()
+    records = (
+        pq.read_table(data_dir / "sf0.001" / FEEDS[name].table_file).sort_by("line_no").to_pylist()
+    )
     write_feed(tmp_path, name, records)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         found = rows(getattr(RawInputs(spark, tmp_path), name))
-    assert found == [tuple((row | {"line_no": line}).values()) for line, row in enumerate(records, 2)]
+    assert found == [
+        tuple((row | {"line_no": line}).values()) for line, row in enumerate(records, 2)
+    ]
 
 
 def test_each_file_binds_its_own_header_and_bad_lines_are_quarantined(spark, tmp_path, spread_out):
@@ -64,7 +70,12 @@ def test_a_missing_feed_is_an_error(spark, tmp_path):
 
 
 def test_refused_lines_of_all_feeds(spark, inputs):
-    lines = [("friends", "1,2"), ("friends", ""), ("first_purchases", "1,2024-02-30,1,1"), ("unknown", "?")]
+    lines = [
+        ("friends", "1,2"),
+        ("friends", ""),
+        ("first_purchases", "1,2024-02-30,1,1"),
+        ("unknown", "?"),
+    ]
     source = inputs(csv_lines=[{"feed": feed, "line_text": text} for feed, text in lines])
     assert rows(ingest.refused_csv_lines(spark, source), "feed", "reason", "line_text") == [
         ("first_purchases", "unreadable first_purchase_date", "1,2024-02-30,1,1"),

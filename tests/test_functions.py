@@ -36,12 +36,23 @@ def test_id_repair_changes_nothing_but_the_grouping(spark):
 
 
 def test_a_uuid_is_the_whole_text(spark):
-    expected = {GROUPED: True, GROUPED.upper(): True, f"{GROUPED}\n": False, MISGROUPED: False, None: None}
+    expected = {
+        GROUPED: True,
+        GROUPED.upper(): True,
+        f"{GROUPED}\n": False,
+        MISGROUPED: False,
+        None: None,
+    }
     assert_maps(spark, is_uuid("value"), expected)
 
 
 def test_user_digits_of_long_and_short_client_ids(spark):
-    expected = {1_000_000_005_000_000_012: 500_000_001, 123_456_789_07: 7, 123_456_789: None, -123_456_789: 9}
+    expected = {
+        1_000_000_005_000_000_012: 500_000_001,
+        123_456_789_07: 7,
+        123_456_789: None,
+        -123_456_789: 9,
+    }
     assert_maps(spark, user_of_client("value"), expected, "bigint")
 
 
@@ -57,7 +68,9 @@ def test_split_fields_inverts_a_csv_writer(spark, records, quote_all):
 
 
 def test_split_fields_of_a_very_long_quoted_field(spark):
-    assert_maps(spark, split_fields(F.col("value")), {'"' + 'a"",' * 50_000 + '",b': ['a",' * 50_000, "b"]})
+    assert_maps(
+        spark, split_fields(F.col("value")), {'"' + 'a"",' * 50_000 + '",b': ['a",' * 50_000, "b"]}
+    )
 
 
 def test_field_kinds(spark):
@@ -77,8 +90,24 @@ def test_field_kinds(spark):
 
 
 def test_only_one_whole_json_object_parses(spark):
-    expected = dict.fromkeys(["{}", ' {"a": [1]}\n'], True) | dict.fromkeys(
-        ["", "null", "[{}]", '"{}"', "{", "{} {}", "{},{}", "{},1]", "{}]", "{'a': 1}", '{"a": NaN}'], False
+    expected = (
+        dict.fromkeys(["{}", ' {"a": [1]}\n'], True)
+        | dict.fromkeys(
+            [
+                "",
+                "null",
+                "[{}]",
+                '"{}"',
+                "{",
+                "{} {}",
+                "{},{}",
+                "{},1]",
+                "{}]",
+                "{'a': 1}",
+                '{"a": NaN}',
+            ],
+            False,
+        )
     )
     assert_maps(spark, parse_object(F.col("value")).isNotNull(), expected)
 
@@ -92,23 +121,32 @@ def test_json_integers_are_unquoted_literals_within_64_bits(spark):
 
 
 def test_terms_are_lower_case_runs_of_letters_and_digits(spark):
-    expected = {"HOME.DÉCOR_vase 3D": ["home", "décor", "vase", "3d"], "文具.ノート": ["文具", "ノート"], "?!": [], None: None}
+    expected = {
+        "HOME.DÉCOR_vase 3D": ["home", "décor", "vase", "3d"],
+        "文具.ノート": ["文具", "ノート"],
+        "?!": [],
+        None: None,
+    }
     assert_maps(spark, terms("value"), expected)
 
 
 def test_english_terms_drop_stop_words(spark):
-    assert_maps(spark, english_terms("value"), {"Walking with the dogs in cafés": ["walk", "dog", "cafés"]})
+    assert_maps(
+        spark, english_terms("value"), {"Walking with the dogs in cafés": ["walk", "dog", "cafés"]}
+    )
 
 
 def test_stems_of_the_examples_in_porters_paper(spark):
     examples = """
         caresses:caress ponies:poni caress:caress cats:cat feed:feed agreed:agre plastered:plaster
-        bled:bled motoring:motor sing:sing conflated:conflat troubled:troubl sized:size hopping:hop
-        tanned:tan falling:fall hissing:hiss fizzed:fizz failing:fail filing:file happy:happi sky:sky
-        relational:relat conditional:condit rational:ration digitizer:digit operator:oper
-        hopefulness:hope sensibility:sensibl triplicate:triplic formative:form electrical:electr
-        goodness:good revival:reviv allowance:allow replacement:replac adoption:adopt opinion:opinion
-        probate:probat rate:rate cease:ceas controlling:control roll:roll generalizations:gener
-        oscillators:oscil toys:toi as:as a4s:a4s
+        bled:bled motoring:motor sing:sing conflated:conflat troubled:troubl sized:size
+        hopping:hop tanned:tan falling:fall hissing:hiss fizzed:fizz failing:fail filing:file
+        happy:happi sky:sky relational:relat conditional:condit rational:ration digitizer:digit
+        operator:oper hopefulness:hope sensibility:sensibl triplicate:triplic formative:form
+        electrical:electr goodness:good revival:reviv allowance:allow replacement:replac
+        adoption:adopt opinion:opinion probate:probat rate:rate cease:ceas controlling:control
+        roll:roll generalizations:gener oscillators:oscil toys:toi as:as a4s:a4s
     """
-    assert_maps(spark, english_stem(F.col("value")), dict(pair.split(":") for pair in examples.split()))
+    assert_maps(
+        spark, english_stem(F.col("value")), dict(pair.split(":") for pair in examples.split())
+    )

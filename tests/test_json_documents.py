@@ -20,11 +20,25 @@ ODD_DOCUMENTS = [
     ("users", "{}"),
     ("users", '{"User_id": 1, "": 2, "a.b": {"c": 3}}'),
     ("users", '{"user_id": 2147483648, "devices": {"client_id": "x"}}'),
-    ("users", '{"user_id": 1.0, "devices": [null, 1, [], {}, {"client_id": 1e3, "user_device_id": 1}]}'),
-    ("users", '{"user_id": 2, "devices": [{"client_id": 5, "user_device_id": 1}, {"client_id": 6, "user_device_id": 1}]}'),
+    (
+        "users",
+        '{"user_id": 1.0, "devices": [null, 1, [], {}, {"client_id": 1e3, "user_device_id": 1}]}',
+    ),
+    (
+        "users",
+        '{"user_id": 2, "devices": [{"client_id": 5, "user_device_id": 1},'
+        ' {"client_id": 6, "user_device_id": 1}]}',
+    ),
     ("users", '{"user_id": 2, "devices": [{"client_id": 6, "user_device_id": 1}]}'),
-    ("users", '{"\\u0075ser_id": 3, "devices": [7, {"user_device_id": 1, "client_id": 5, "x": 0}]}'),
-    ("campaigns", '{"id": 1, "campaign_type": "é", "channel": null, "bulk_details": [], "trigger_details": {"position": true}}'),
+    (
+        "users",
+        '{"\\u0075ser_id": 3, "devices": [7, {"user_device_id": 1, "client_id": 5, "x": 0}]}',
+    ),
+    (
+        "campaigns",
+        '{"id": 1, "campaign_type": "é", "channel": null, "bulk_details": [],'
+        ' "trigger_details": {"position": true}}',
+    ),
     ("campaigns", '{"id": 1, "campaign_type": "\\u00e9", "subject_details": null}'),
     ("products", '{"product_id": 1, "category_id": 2}'),
     ("products", '{"product_id": 1, "category_id": 2, "brand": null}'),
@@ -89,7 +103,9 @@ def test_shape_audit(spark, source, documents):
     expected = [
         (line, name, *finding)
         for line, name, value in parsed(documents)
-        for finding in ([("$", "malformed")] if value is None else violations(value, SHAPES[name], ""))
+        for finding in (
+            [("$", "malformed")] if value is None else violations(value, SHAPES[name], "")
+        )
     ]
     assert rows(quality.audit_documents(spark, source)) == sorted(expected)
 
@@ -99,10 +115,18 @@ def test_shared_device_audit(spark, source, documents):
     for _, name, value in parsed(documents):
         if name == "users" and value and is_of("long", value.get("user_id")):
             for device in value["devices"] if isinstance(value.get("devices"), list) else []:
-                key = (device.get("client_id"), device.get("user_device_id")) if isinstance(device, dict) else [None]
+                key = (
+                    (device.get("client_id"), device.get("user_device_id"))
+                    if isinstance(device, dict)
+                    else [None]
+                )
                 if all(is_of("long", part) for part in key):
                     owners[key].add(value["user_id"])
-    expected = [(*key, len(users), min(users), max(users)) for key, users in owners.items() if len(users) > 1]
+    expected = [
+        (*key, len(users), min(users), max(users))
+        for key, users in owners.items()
+        if len(users) > 1
+    ]
     assert (5, 1, 2, 2, 3) in expected
     assert rows(quality.audit_shared_devices(spark, source)) == sorted(expected)
 
@@ -125,7 +149,9 @@ def test_import_outcomes_and_stored_collections(spark, source, documents, tmp_pa
 
     assert rows(loads.load_document_store(spark, source, str(tmp_path))) == expected
     stored = TableStore(spark, tmp_path).snapshot()
-    assert rows(stored["quarantine"].drop("doc_text")) == [row for row in expected if row[2] != "loaded"]
+    assert rows(stored["quarantine"].drop("doc_text")) == [
+        row for row in expected if row[2] != "loaded"
+    ]
     assert stored["events"].count() == len(seen["events"])
     for name in SHAPES.keys() - {"events"}:
         keys = rows(stored[name], *UNIQUE_KEYS[name])
@@ -135,7 +161,13 @@ def test_import_outcomes_and_stored_collections(spark, source, documents, tmp_pa
 @pytest.mark.parametrize("json_array", [False, True])
 def test_import_from_files(spark, tmp_path, json_array):
     device = {"client_id": 2**63 - 1, "user_device_id": 1, "first_purchase_date": "2024-02-29"}
-    users = [{"user_id": 1, "devices": [device]}, {"user_id": 1}, {"user_id": 2.0}, 7, {"devices": 0, "user_id": 3}]
+    users = [
+        {"user_id": 1, "devices": [device]},
+        {"user_id": 1},
+        {"user_id": 2.0},
+        7,
+        {"devices": 0, "user_id": 3},
+    ]
     text = json.dumps(users, indent=2) if json_array else "\n".join(map(json.dumps, users)) + "\n\n"
     (tmp_path / "users.json").write_text(text)
 

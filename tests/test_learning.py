@@ -12,7 +12,16 @@ from shopweave.plans import learning
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.store import TableStore
 from tests import awkward
-from tests.support import assert_same_rows, at, campaign, database, event, friendships, message, rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    campaign,
+    database,
+    event,
+    friendships,
+    message,
+    rows,
+)
 
 
 def evaluation(spark, location):
@@ -22,9 +31,13 @@ def evaluation(spark, location):
 def test_recommendations_beat_the_most_seen_products_on_later_events(spark, data_dir, tmp_path):
     source = str(data_dir / "sf0.01")
     offered, past, later, audience = (defaultdict(set) for _ in range(4))
-    for user, _, product, _ in rows(learning.learned_product_recommendations(spark, source, str(tmp_path))):
+    for user, _, product, _ in rows(
+        learning.learned_product_recommendations(spark, source, str(tmp_path))
+    ):
         offered[user].add(product)
-    for user, product, time in database(source).sql("SELECT user_id, product_id, event_time FROM raw_events").fetchall():
+    for user, product, time in (
+        database(source).sql("SELECT user_id, product_id, event_time FROM raw_events").fetchall()
+    ):
         if time < at("02-01"):
             past[user].add(product)
             audience[product].add(user)
@@ -32,13 +45,20 @@ def test_recommendations_beat_the_most_seen_products_on_later_events(spark, data
             later[user].add(product)
 
     assert offered.keys() == past.keys()
-    assert all(len(products & audience.keys() - past[user]) == 10 for user, products in offered.items())
+    assert all(
+        len(products & audience.keys() - past[user]) == 10 for user, products in offered.items()
+    )
     popular = sorted(audience, key=lambda product: (-len(audience[product]), product))
     returning = past.keys() & later.keys()
     hit_rate = mean(bool(offered[user] & later[user]) for user in returning)
-    baseline = mean(not later[user].isdisjoint([p for p in popular if p not in past[user]][:10]) for user in returning)
+    baseline = mean(
+        not later[user].isdisjoint([p for p in popular if p not in past[user]][:10])
+        for user in returning
+    )
     assert hit_rate > baseline + 0.05
-    assert tuple(*evaluation(spark, tmp_path)) == pytest.approx((len(returning), hit_rate, baseline))
+    assert (
+        tuple(*evaluation(spark, tmp_path)) == pytest.approx((len(returning), hit_rate, baseline))
+    )
 
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, inputs):
@@ -46,7 +66,10 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, inputs):
     codes = ["home.lamp", "Home", "kids.toys", "sport", None, "..."]
 
     def pick(user):
-        product = min(chance.randrange(10), chance.randrange(10)) * 6 + chance.choice([user, user, *range(6)]) % 6
+        product = (
+            min(chance.randrange(10), chance.randrange(10)) * 6
+            + chance.choice([user, user, *range(6)]) % 6
+        )
         return event(user, product, category_id=product % 6, category_code=codes[product % 6])
 
     events = [pick(user) for user in [*range(30)] * 5 + [99] * 900]
@@ -62,7 +85,11 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, inputs):
         for product in department.keys() - own:
             peers = [other for _, other in seen if department[other] == department[product]]
             picks = sum(department[other] == department[product] for other in own)
-            scores[product] = peers.count(product) * (picks / len(peers) + weight / len(seen)) / (len(own) + weight)
+            scores[product] = (
+                peers.count(product)
+                * (picks / len(peers) + weight / len(seen))
+                / (len(own) + weight)
+            )
         best = sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:5]
         expected += [(user, place, *item) for place, item in enumerate(best, 1)]
     assert_same_rows(rows(tastes.recommend(model, k=5)), expected)
@@ -76,8 +103,14 @@ def test_later_events_are_never_recommended_from(spark, inputs):
 
 def test_the_open_model_ranks_and_is_calibrated_on_later_sends(spark, data_dir, tmp_path):
     scored = rows(learning.message_open_model(spark, str(data_dir / "sf0.01"), str(tmp_path)))
-    hits, misses = ([chance for _, opened, chance in scored if opened == side] for side in (True, False))
-    area = sum((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses) / len(hits) / len(misses)
+    hits, misses = (
+        [chance for _, opened, chance in scored if opened == side] for side in (True, False)
+    )
+    area = (
+        sum((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses)
+        / len(hits)
+        / len(misses)
+    )
     assert area > 0.65
     assert mean(hits + misses) == pytest.approx(len(hits) / len(scored), abs=0.05)
     assert evaluation(spark, tmp_path)[0].area_under_roc == pytest.approx(area)
@@ -86,7 +119,12 @@ def test_the_open_model_ranks_and_is_calibrated_on_later_sends(spark, data_dir,
 def test_the_open_model_never_sees_what_became_of_a_scored_send(spark, inputs):
     tables = awkward.tables(seed=3)
     later = {"sent_at": at("02-05"), "user_id": 123}
-    outcome = {"opened": at("02-06"), "clicked": at("02-06"), "platform": "phone", "updated_at": at("02-09")}
+    outcome = {
+        "opened": at("02-06"),
+        "clicked": at("02-06"),
+        "platform": "phone",
+        "updated_at": at("02-09"),
+    }
     twins = [message(1, **later), message(2, **later, **outcome)]
     stranger = message(3, user_id=-1, sent_at=at("02-05"), campaign_id=-1, channel="pigeon")
     source = inputs(messages=[*twins, stranger, *tables["messages"]], campaigns=tables["campaigns"])
@@ -123,7 +161,9 @@ def test_uplift_finds_the_users_whom_messages_persuade(spark, inputs, tmp_path):
         friends=friendships(*((user, user + 1) for user in persuadable[::2])),
     )
 
-    estimates = learning.campaign_uplift_model(spark, source, str(tmp_path), min_uplift=0.25).collect()
+    estimates = learning.campaign_uplift_model(
+        spark, source, str(tmp_path), min_uplift=0.25
+    ).collect()
     assert len(estimates) == 400
     assert {row.user_id for row in estimates if row.worth_messaging} == set(persuadable)
     observed = {row.worth_messaging: row.observed_uplift for row in evaluation(spark, tmp_path)}

@@ -20,10 +20,14 @@ FAMILY = {
         checks=(MaxLength("name", 3),),
     ),
     "children": Table(
-        {"id": "int", "parent": "int"}, primary_key=("id",), foreign_keys=(ForeignKey("parents", {"parent": "id"}),)
+        {"id": "int", "parent": "int"},
+        primary_key=("id",),
+        foreign_keys=(ForeignKey("parents", {"parent": "id"}),),
     ),
     "toys": Table(
-        {"id": "int", "child": "int"}, primary_key=("id",), foreign_keys=(ForeignKey("children", {"child": "id"}),)
+        {"id": "int", "child": "int"},
+        primary_key=("id",),
+        foreign_keys=(ForeignKey("children", {"child": "id"}),),
     ),
 }
 
@@ -41,7 +45,9 @@ def test_each_rule_quarantines_with_its_reason_and_refusals_reach_children(spark
         children="id,parent\n1,1\n2,6\n3,9\n",
         toys="id,child\n1,1\n2,2\n",
     )
-    offered = {name: read_csv(spark, [f"{tmp_path}/{name}.csv"], FAMILY[name].columns) for name in FAMILY}
+    offered = {
+        name: read_csv(spark, [f"{tmp_path}/{name}.csv"], FAMILY[name].columns) for name in FAMILY
+    }
     with TableStore(spark).replace() as loaded:
         load_tables(loaded, FAMILY, offered)
 
@@ -74,8 +80,14 @@ def test_any_graph_loads_by_its_headers(spark, tmp_path):
     )
     graph = load_graph(spark, folder)
     assert rows(graph["VISITED"], "by", "to", "price") == [(1, "01", 2.5), (1, "01", None)]
-    assert rows(graph["user_quarantine"], "reason") == [("label fails the allowed check",), ("repeated user_id",)]
-    assert rows(graph["VISITED_quarantine"], "reason") == [("no parent in shop",), ("no parent in user",)]
+    assert rows(graph["user_quarantine"], "reason") == [
+        ("label fails the allowed check",),
+        ("repeated user_id",),
+    ]
+    assert rows(graph["VISITED_quarantine"], "reason") == [
+        ("no parent in shop",),
+        ("no parent in user",),
+    ]
     assert rows(link_report(graph)) == [
         ("KNOWS", "user", "user", 0, 0, 0, 2, 2),
         ("VISITED", "user", "shop", 2, 1, 1, 1, 1),

@@ -65,7 +65,9 @@ def test_first_seen_keys_treat_null_as_a_value(table, records):
 
 
 def test_number_within_continues_a_key_across_partitions(table, records):
-    expected = [(*record, n) for group in by_key(records) for n, record in enumerate(group[::-1], 1)]
+    expected = [
+        (*record, n) for group in by_key(records) for n, record in enumerate(group[::-1], 1)
+    ]
     assert rows(number_within(table, ["key"], [F.desc("line_no")], "n")) == in_order(expected)
 
 
@@ -78,7 +80,8 @@ def test_running_totals_skip_nulls(table, records, running, combine):
     expected = [
         (*record, total)
         for group in by_key(records)
-        for record, total in zip(group, accumulate((value for *_, value in group), step), strict=True)
+        for record,
+        total in zip(group, accumulate((value for *_, value in group), step), strict=True)
     ]
     assert rows(running(table, ["key"], ["line_no"], F.col("value"), "total")) == in_order(expected)
 
@@ -91,7 +94,11 @@ def test_running_sum_without_keys(table, records):
 def test_null_safe_join(spark):
     left = frame(spark, "key string, a int", [(None, 1), ("", 2), ("x", 3)])
     right = frame(spark, "key string, b int", [(None, 10), ("", 20)])
-    assert rows(join_null_safe(left, right, ["key"], "left"), "a", "b") == [(1, 10), (2, 20), (3, None)]
+    assert rows(join_null_safe(left, right, ["key"], "left"), "a", "b") == [
+        (1, 10),
+        (2, 20),
+        (3, None),
+    ]
 
 
 def test_skew_join_is_split_between_an_aggregate_and_a_grouping_by_the_key(spark):
@@ -111,8 +118,12 @@ def test_skew_join_is_split_between_an_aggregate_and_a_grouping_by_the_key(spark
 
 def test_friends_within_groups(spark, spread_out):
     chance = random.Random(2)
-    friends = {tuple(sorted((chance.choice([0, *range(20)]), chance.randrange(25)))) for _ in range(90)} | {(0, 0)}
-    members = {(chance.randrange(6), chance.randrange(20)) for _ in range(40)} | {(g, 0) for g in range(6)}
+    friends = {
+        tuple(sorted((chance.choice([0, *range(20)]), chance.randrange(25)))) for _ in range(90)
+    } | {(0, 0)}
+    members = {(chance.randrange(6), chance.randrange(20)) for _ in range(40)} | {
+        (g, 0) for g in range(6)
+    }
     pairs = friends_within_groups(
         frame(spark, "friend1 bigint, friend2 bigint", list(friends)),
         frame(spark, "team int, user_id bigint", list(members)),
@@ -136,16 +147,23 @@ def test_merged_lists_do_not_depend_on_what_is_bundled(spark, long_list):
         for number, length in enumerate(lengths)
         for item in chance.sample(range(130), length)
     ]
-    follows = [(owner, number) for owner in range(40) for number in chance.sample(range(31), owner // 2 + 1)]
+    follows = [
+        (owner, number)
+        for owner in range(40)
+        for number in chance.sample(range(31), owner // 2 + 1)
+    ]
     follows += [(99, number) for number in range(17, 29)]
 
     totals = defaultdict(Counter)
     for owner, followed in follows:
-        totals[owner].update({item: weight for number, item, weight in entries if number == followed})
+        totals[owner].update(
+            {item: weight for number, item, weight in entries if number == followed}
+        )
     expected = [
         (owner, item, weight, place)
         for owner, items in totals.items()
-        for place, (item, weight) in enumerate(sorted(items.items(), key=lambda x: (-x[1], x[0]))[:3], 1)
+        for place,
+        (item, weight) in enumerate(sorted(items.items(), key=lambda x: (-x[1], x[0]))[:3], 1)
     ]
     best = top_of_merged_lists(
         frame(spark, "owner int, list int", follows),
@@ -159,4 +177,7 @@ def test_merged_lists_do_not_depend_on_what_is_bundled(spark, long_list):
 
 
 def test_row_counts_include_empty_frames(spark):
-    assert rows(row_counts({"none": spark.range(0), "some": spark.range(3)}, "name")) == [("none", 0), ("some", 3)]
+    assert rows(row_counts({"none": spark.range(0), "some": spark.range(3)}, "name")) == [
+        ("none", 0),
+        ("some", 3),
+    ]

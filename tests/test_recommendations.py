@@ -23,7 +23,10 @@ def test_one_user_gets_their_part_of_the_full_result(spark, awkward_dir, job):
 def test_a_friend_with_a_smaller_id_counts_only_both_ways(spark, inputs):
     source = inputs(events=[event(1, kind="purchase", brand="acme")], friends=friendships((2, 1)))
     assert rows(recommendations.friend_purchase_recommendations(spark, source, 2)) == []
-    assert rows(recommendations.friend_purchase_recommendations(spark, source, 2, both_ways=True)) == [(2, 1, 1, "acme", 1)]
+    assert rows(
+        recommendations.friend_purchase_recommendations(spark, source, 2, both_ways=True)
+    ) == [(2, 1, 1, "acme", 1)]
+    assert rows(recommendations.friend_interest_scores(spark, source)) == [(2, 1, 1)]
     results = recommendations.generate_recommendations(spark, source, 2)
     assert {name: rows(result) for name, result in results.items()} == {
         "friends": [],
@@ -33,7 +36,12 @@ def test_a_friend_with_a_smaller_id_counts_only_both_ways(spark, inputs):
 
 
 def test_one_session_comes_most_viewed_first(spark, inputs):
-    events = [event(1, 5), event(1, 6, brand="b"), event(1, 6, brand="a"), event(1, 7, user_session="other")]
+    events = [
+        event(1, 5),
+        event(1, 6, brand="b"),
+        event(1, 6, brand="a"),
+        event(1, 7, user_session="other"),
+    ]
     views = recommendations.session_views(spark, inputs(events=events), 1, uuid(1))
     assert views.select("product_id", "brand", "views").collect() == [(6, "a", 2), (5, None, 1)]
 

@@ -50,34 +50,57 @@ def test_stems_stop_words_phrases_and_operators(spark, inputs):
     queries = [{"query_id": number, "keywords": text} for number, text in enumerate(EXPECTED_HITS)]
     source = inputs(events=catalogue(CODES), search_queries=queries)
     hits = rows(search.search_stemmed_keywords(spark, source), "query_id", "product_pk", "score")
-    found = {text: [key for query, key, _ in hits if query == number] for number, text in enumerate(EXPECTED_HITS)}
+    found = {
+        text: [key for query, key, _ in hits if query == number]
+        for number, text in enumerate(EXPECTED_HITS)
+    }
     assert found == EXPECTED_HITS
     assert hits[0] == (0, 1, 2 / 3)
 
 
 def test_the_three_searches_of_one_keyword_text(spark, inputs):
-    source = inputs(events=catalogue(["electronics.audio", "Electronics.Smartphone", "kids.toys", "..."]))
+    source = inputs(
+        events=catalogue(["electronics.audio", "Electronics.Smartphone", "kids.toys", "..."])
+    )
     results = search.full_text_search(spark, source, "smartphone ELECTRONICS smartphone")
     assert rows(results["all_terms"], "product_pk") == [(2,)]
     assert results["term_share"].select("product_pk", "score").collect() == [(2, 1.0), (1, 0.5)]
     common, rare = math.log(1 + 1.5 / 2.5), math.log(1 + 2.5 / 1.5)
-    assert [hit.score for hit in results["bm25"].collect()] == pytest.approx([common + rare, common])
+    assert [hit.score for hit in results["bm25"].collect()] == pytest.approx(
+        [common + rare, common]
+    )
 
 
 def test_postings_cover_the_whole_of_a_long_text(spark):
     text = "a.b." * 20_000 + "last"
     postings = term_postings(frame(spark, "product_pk bigint, category_code string", [(1, text)]))
-    assert rows(postings) == [(1, "a", 20_000, 40_001), (1, "b", 20_000, 40_001), (1, "last", 1, 40_001)]
+    assert rows(postings) == [
+        (1, "a", 20_000, 40_001),
+        (1, "b", 20_000, 40_001),
+        (1, "last", 1, 40_001),
+    ]
 
 
 def test_similar_products_when_distinct_codes_share_two_hot_terms(spark):
-    codes = {key: ["shop", "sale", f"aisle{key // 3}", f"item{key}"][key % 2 :] for key in range(700)}
-    products = frame(spark, "product_pk bigint, category_code string", [(key, ".".join(code)) for key, code in codes.items()])
+    codes = {
+        key: ["shop", "sale", f"aisle{key // 3}", f"item{key}"][key % 2 :] for key in range(700)
+    }
+    products = frame(
+        spark,
+        "product_pk bigint, category_code string",
+        [(key, ".".join(code)) for key, code in codes.items()],
+    )
 
     def best(source):
-        shares = {key: len({*code} & {*codes[source]}) / len(code) for key, code in codes.items() if key != source}
+        shares = {
+            key: len({*code} & {*codes[source]}) / len(code)
+            for key, code in codes.items()
+            if key != source
+        }
         return sorted(shares.items(), key=lambda hit: (-hit[1], hit[0]))[:4]
 
-    expected = [(source, *hit, place) for source in codes for place, hit in enumerate(best(source), 1)]
+    expected = [
+        (source, *hit, place) for source in codes for place, hit in enumerate(best(source), 1)
+    ]
     found = similar_products(products.selectExpr("product_pk AS source_pk"), products, k=4)
     assert rows(found) == sorted(expected)

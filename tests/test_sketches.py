@@ -20,7 +20,9 @@ def test_reach_is_close_at_every_level(spark, source):
            FROM raw_messages GROUP BY ROLLUP (message_type, campaign_id)"""
     )
     expected = {row[:2]: row[2:] for row in exact.fetchall()}
-    for level, kind, campaign_id, message_rows, reach in rows(campaigns.approx_campaign_reach(spark, source)):
+    for level, kind, campaign_id, message_rows, reach in rows(
+        campaigns.approx_campaign_reach(spark, source)
+    ):
         true_rows, true_reach = expected.pop((kind, campaign_id))
         assert level == ["campaign", "type", "all"][(kind, campaign_id).count(None)]
         assert message_rows == true_rows
@@ -55,7 +57,9 @@ def test_no_popular_product_is_missed_and_no_rare_one_listed(spark, source):
            FROM raw_events WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY 1, 2"""
     )
     expected = {row[:2]: row[2:] for row in exact.fetchall()}
-    for kind, product, type_events, estimate in rows(recommendations.approx_popular_products(spark, source)):
+    for kind, product, type_events, estimate in rows(
+        recommendations.approx_popular_products(spark, source)
+    ):
         count, total = expected.pop((kind, product))
         assert type_events == total
         assert count >= 0.004 * total

@@ -2,20 +2,29 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from shopweave.plans import social
 from shopweave.plans.sql import statement
-from tests.support import at, database, friendships, message, rows
+from shopweave.social import paths
+from tests.support import assert_matches_sql, at, database, friendships, message, rows
 
 
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark, inputs):
     chain = random.Random(4).sample(range(1, 501), 500)
     spokes = range(1001, 1200)
-    source = inputs(friends=friendships(*pairwise(chain), *((1500, spoke) for spoke in spokes), (-7, -7)))
-    expected = [(-7, -7, 1), *((user, 1, 500) for user in chain), *((user, 1001, 200) for user in [*spokes, 1500])]
+    source = inputs(
+        friends=friendships(*pairwise(chain), *((1500, spoke) for spoke in spokes), (-7, -7))
+    )
+    expected = [
+        (-7, -7, 1),
+        *((user, 1, 500) for user in chain),
+        *((user, 1001, 200) for user in [*spokes, 1500]),
+    ]
     assert rows(social.friend_components(spark, source)) == sorted(expected)
 
 
@@ -25,7 +34,12 @@ def test_distances_along_a_chain_with_buyers_at_both_ends(spark, inputs):
         messages=[message(user, user, purchased=None) for user in (8, 0, 30)],
     )
     chain = [(user, min(user, 8 - user), 0 if user <= 4 else 8) for user in range(9)]
-    assert rows(social.buyer_friend_distance(spark, source)) == [*chain, (20, None, None), (21, None, None), (30, 0, 30)]
+    assert rows(social.buyer_friend_distance(spark, source)) == [
+        *chain,
+        (20, None, None),
+        (21, None, None),
+        (30, 0, 30),
+    ]
 
 
 def test_a_cascade_takes_its_longest_chain_and_its_smallest_origin(spark, inputs):
@@ -38,9 +52,34 @@ def test_a_cascade_takes_its_longest_chain_and_its_smallest_origin(spark, inputs
     assert found == [(1, 0, 1), (5, 3, 1), (6, 0, 6), (7, 2, 9), (8, 1, 9), (9, 0, 9)]
 
 
+@pytest.mark.parametrize("job", [social.buyer_friend_distance, social.purchase_cascades])
+def test_long_chains_between_tangles_take_few_passes(spark, inputs, monkeypatch, job):
+    chance = random.Random(5)
+    chain = chance.sample(range(100, 700), 600)
+    tangles = [
+        (chance.choice(part), chance.choice(part)) for part in [chain[:6], chain[300:306]] * 9
+    ]
+    ring = [*pairwise([chain[450], *range(1000, 1041), chain[450]])]
+    buyers = chain if job is social.purchase_cascades else [chain[0], chain[200]]
+    start = at("01-01")
+    source = inputs(
+        friends=friendships(*pairwise(chain), *tangles, *ring, (1, 2), (2, 3), (3, 1)),
+        messages=[
+            message(user, user, purchased=start + timedelta(hours=n))
+            for n, user in enumerate(buyers)
+        ],
+    )
+    passes = Mock(wraps=paths._extended)
+    monkeypatch.setattr(paths, "_extended", passes)
+    assert_matches_sql(job(spark, source), statement(job.__name__), source)
+    assert passes.call_count < 25
+
+
 def test_one_page_rank_iteration_on_a_star(spark, inputs):
     source = inputs(friends=friendships((1, 2), (3, 1), (1, 3), (4, 4)))
-    users, friends, scores = zip(*rows(social.friend_influence_rank(spark, source, iterations=1)), strict=True)
+    users, friends, scores = zip(
+        *rows(social.friend_influence_rank(spark, source, iterations=1)), strict=True
+    )
     assert (users, friends) == ((1, 2, 3), (2, 1, 1))
     assert scores == pytest.approx([0.05 + 0.85 * 2 / 3, 0.05 + 0.85 / 6, 0.05 + 0.85 / 6])
 
@@ -59,14 +98,24 @@ def test_communities_are_modular_and_independent_of_partitioning(spark, data_dir
     source = str(data_dir / "sf0.001")
     found = rows(social.friend_communities(spark, source))
     community = {user: group for user, group, _ in found}
-    pairs = [(one, other) for one, other in database(source).sql(statement("canonical_friends")).fetchall() if one != other]
+    pairs = [
+        (one, other)
+        for one, other in database(source).sql(statement("canonical_friends")).fetchall()
+        if one != other
+    ]
     degrees = Counter(community[user] for pair in pairs for user in pair)
     inside = sum(community[one] == community[other] for one, other in pairs)
 
-    assert inside / len(pairs) - sum((degree / 2 / len(pairs)) ** 2 for degree in degrees.values()) > 0.6
+    assert (
+        inside / len(pairs) - sum((degree / 2 / len(pairs)) ** 2 for degree in degrees.values())
+        > 0.6
+    )
     assert community.keys() == {user for pair in pairs for user in pair}
     sizes = Counter(community.values())
-    assert all(group <= user and community[group] == group and sizes[group] == size for user, group, size in found)
+    assert all(
+        group <= user and community[group] == group and sizes[group] == size
+        for user, group, size in found
+    )
     request.getfixturevalue("spread_out")
     assert rows(social.friend_communities(spark, source)) == found
 

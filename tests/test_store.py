@@ -30,9 +30,18 @@ def test_every_value_survives_a_round_trip(spark, tmp_path, name):
         (text, 2**63 - 1 - n, times[n % 4], date(1582, 10, 10), doubles[n % 5], text)
         for n, text in enumerate([None, *TEXTS])
     ]
-    table = frame(spark, "first string, id bigint, time timestamp_ntz, day date, price double, last string", records)
-    stored = TableStore(spark, tmp_path, FORMATS[name]).publish({"values": table, "none": table.limit(0)})
-    assert in_order(tuple(row.values()) for row in stored["values"].toArrow().to_pylist()) == in_order(records)
+    table = frame(
+        spark,
+        "first string, id bigint, time timestamp_ntz, day date, price double, last string",
+        records,
+    )
+    stored = TableStore(spark, tmp_path, FORMATS[name]).publish(
+        {"values": table, "none": table.limit(0)}
+    )
+    assert (
+        in_order(tuple(row.values()) for row in stored["values"].toArrow().to_pylist())
+        == in_order(records)
+    )
     assert rows(stored["none"]) == []
     assert stored["none"].dtypes == table.dtypes
 
@@ -43,7 +52,11 @@ def test_a_failed_load_is_never_seen_and_needs_no_clean_up(spark, tmp_path):
     failing = spark.range(2).where(F.assert_true(F.col("id") == 0).isNull())
     with pytest.raises(PySparkException):
         store.publish({"a": spark.range(2), "b": failing})
-    assert {name: table.count() for name, table in store.snapshot().items()} == {"a": 1, "b": 1, "old": 1}
+    assert {name: table.count() for name, table in store.snapshot().items()} == {
+        "a": 1,
+        "b": 1,
+        "old": 1,
+    }
 
     second = store.publish({"a": spark.range(2), "b": spark.range(2)})
     assert {name: table.count() for name, table in store.snapshot().items()} == {"a": 2, "b": 2}
@@ -88,7 +101,9 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_leave_with_their_scope(s
     lasting = files_of(materialize(spark.range(3)))
     with scratch_scope(spark):
         passing = for_each(spark, [1], lambda _: files_of(materialize(spark.range(3))))[1]
-    assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in lasting + passing)
+    assert all(
+        path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in lasting + passing
+    )
     assert all(path.exists() for path in lasting)
     assert not any(path.exists() for path in passing)
 

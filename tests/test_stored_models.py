@@ -10,18 +10,25 @@ from tests.support import assert_matches_sql, rows, run_ahead
 
 def section(name: str, columns: str) -> str:
     return f"""SELECT {columns} FROM ({statement("category_search_report")})
-               JOIN (SELECT product_pk, category_id FROM ({statement("product_documents")})) USING (product_pk)
+               JOIN (SELECT product_pk, category_id FROM ({statement("product_documents")}))
+               USING (product_pk)
                WHERE section = '{name}'"""
 
 
 ANSWERS = {
     "relational_campaign_effectiveness": statement("campaign_effectiveness"),
     "relational_friend_purchases": statement("friend_purchase_recommendations"),
-    "relational_search": section("all_terms", "product_pk AS product_card_pk, product_id, brand, category_code"),
+    "relational_search": section(
+        "all_terms", "product_pk AS product_card_pk, product_id, brand, category_code"
+    ),
     "document_purchase_cohorts": statement("social_purchase_cohorts"),
     "document_session_views": statement("session_views"),
-    "document_search": section("term_share", "product_pk, product_id, brand, category_id, category_code, score"),
-    "graph_post_message_purchases": f"FROM ({statement('post_message_purchases')}) WHERE campaign_id = 57",
+    "document_search": section(
+        "term_share", "product_pk, product_id, brand, category_id, category_code, score"
+    ),
+    "graph_post_message_purchases": (
+        f"SELECT * FROM ({statement('post_message_purchases')}) WHERE campaign_id = 57"
+    ),
     "graph_friend_interests": statement("friend_interest_recommendations"),
     "graph_search": section("bm25", "product_pk, brand, score"),
 }
@@ -57,12 +64,27 @@ def test_a_stored_model_answers_as_the_raw_inputs_do(name, stored_comparisons, r
 
 def test_options_reach_the_job_and_the_result_is_written(spark, models, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["graph-friend-interests", f"{models}/graph", "--user-id", "123", "--k", "2", "--output", output], spark)
+    cli.main(
+        [
+            "graph-friend-interests",
+            f"{models}/graph",
+            "--user-id",
+            "123",
+            "--k",
+            "2",
+            "--output",
+            output,
+        ],
+        spark,
+    )
     assert rows(spark.read.parquet(output), "user_id", "place") == [(123, 1), (123, 2)]
 
 
 def test_tables_can_be_queried_by_name(spark, models, capsys):
-    cli.main(["run-sql", f"{models}/relational", "SELECT max(friend2) FROM friends WHERE friend1 = 904"], spark)
+    cli.main(
+        ["run-sql", f"{models}/relational", "SELECT max(friend2) FROM friends WHERE friend1 = 904"],
+        spark,
+    )
     assert "|905" in capsys.readouterr().out
 
 

@@ -35,10 +35,14 @@ def location(tmp_path):
     return str(tmp_path / "stored")
 
 
-def test_the_lowest_line_of_an_event_wins_whenever_it_arrives(spark, deliver, location, awkward_dir):
+def test_the_lowest_line_of_an_event_wins_whenever_it_arrives(
+    spark, deliver, location, awkward_dir
+):
     for half in (0, 1):
         stored = streams.follow_events(spark, deliver("events", half), location)
-    assert_matches_sql(stored, f"SELECT * EXCLUDE (product_pk) FROM ({statement('shop_events')})", awkward_dir)
+    assert_matches_sql(
+        stored, f"SELECT * EXCLUDE (product_pk) FROM ({statement('shop_events')})", awkward_dir
+    )
 
 
 def test_an_older_message_state_never_replaces_a_newer(spark, deliver, location, awkward_dir):
@@ -52,15 +56,18 @@ def test_an_older_message_state_never_replaces_a_newer(spark, deliver, location,
 def test_engagement_counts_a_client_once_across_batches(spark, deliver, location, awkward_dir):
     for half in (0, 1):
         stored = streams.follow_engagement(spark, deliver("messages", half), awkward_dir, location)
-    daily = f"""SELECT campaign_id, campaign_type, interaction_time::DATE AS activity_date, interaction_type,
-                       count(DISTINCT client_id) AS active_clients
-                FROM ({statement("credited_behaviors")})
-                WHERE interaction_type IN ('opened', 'clicked', 'purchased') GROUP BY ALL"""
+    daily = f"""
+        SELECT campaign_id, campaign_type, interaction_time::DATE AS activity_date,
+               interaction_type, count(DISTINCT client_id) AS active_clients
+        FROM ({statement("credited_behaviors")})
+        WHERE interaction_type IN ('opened', 'clicked', 'purchased') GROUP BY ALL"""
     assert_matches_sql(stored, daily, awkward_dir)
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_sessions_survive_a_crash_around_the_commit(spark, deliver, location, awkward_dir, monkeypatch, committed):
+def test_sessions_survive_a_crash_around_the_commit(
+    spark, deliver, location, awkward_dir, monkeypatch, committed
+):
     commit = TableStore._commit
 
     def crash(store, draft):
@@ -68,15 +75,19 @@ def test_sessions_survive_a_crash_around_the_commit(spark, deliver, location, aw
             commit(store, draft)
         raise OSError("made-up crash")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="made-up crash"
+    ):
         patch.setattr(TableStore, "_commit", crash)
         streams.follow_sessions(spark, deliver("events", 0), location)
     stored = streams.follow_sessions(spark, deliver("events", 1), location)
-    sessions = """SELECT user_id, user_session, min(event_time) AS first_event_at, max(event_time) AS last_event_at,
-                         count(DISTINCT product_id) FILTER (event_type = 'view') AS products_viewed,
-                         count(DISTINCT product_id) FILTER (event_type = 'cart') AS products_carted,
-                         count(DISTINCT product_id) FILTER (event_type = 'purchase') AS products_purchased
-                  FROM raw_events WHERE user_session IS NOT NULL GROUP BY ALL"""
+    sessions = """
+        SELECT user_id, user_session,
+               min(event_time) AS first_event_at, max(event_time) AS last_event_at,
+               count(DISTINCT product_id) FILTER (event_type = 'view') AS products_viewed,
+               count(DISTINCT product_id) FILTER (event_type = 'cart') AS products_carted,
+               count(DISTINCT product_id) FILTER (event_type = 'purchase') AS products_purchased
+        FROM raw_events WHERE user_session IS NOT NULL GROUP BY ALL"""
     assert_matches_sql(stored, sessions, awkward_dir)
 
 
@@ -84,16 +95,26 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, location):
     chance = random.Random(9)
 
     def time():
-        return at("01-01") + timedelta(days=chance.randrange(25), microseconds=chance.choice([0, 0, 1]))
+        return (
+            at("01-01")
+            + timedelta(days=chance.randrange(25), microseconds=chance.choice([0, 0, 1]))
+        )
 
     users = [0, 0, 0, *range(6)]
-    messages = [message(n, chance.choice(users), campaign_id=n % 12, sent_at=time()) for n in range(90)]
+    messages = [
+        message(n, chance.choice(users), campaign_id=n % 12, sent_at=time()) for n in range(90)
+    ]
     events = [
-        event(chance.choice(users), n % 2, kind=chance.choice(["view", "purchase"]), event_time=time()) for n in range(400)
+        event(
+            chance.choice(users), n % 2, kind=chance.choice(["view", "purchase"]), event_time=time()
+        )
+        for n in range(400)
     ]
     inboxes = [str(tmp_path / "messages"), str(tmp_path / "events")]
     for half in (0, 1):
-        write_table(tmp_path / "messages" / f"{half}.parquet", "messages", messages[half * 40 :][:50])
+        write_table(
+            tmp_path / "messages" / f"{half}.parquet", "messages", messages[half * 40 :][:50]
+        )
         write_table(tmp_path / "events" / f"{half}.parquet", "events", events[half * 150 :][:250])
         totals = streams.follow_purchases_after_messages(spark, *inboxes, location, window_days=5)
 
@@ -101,16 +122,26 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, location):
     for sent in messages:
         for bought in events:
             wait = bought["event_time"] - sent["sent_at"]
-            if (bought["user_id"], bought["event_type"]) == (sent["user_id"], "purchase") and timedelta(0) < wait <= timedelta(days=5):
-                matched[sent["campaign_id"]].add((bought["user_id"], bought["product_id"], bought["event_time"]))
-    expected = [(key, "transactional", len(found), len({user for user, *_ in found})) for key, found in matched.items()]
+            if (bought["user_id"], bought["event_type"]) == (
+                sent["user_id"],
+                "purchase",
+            ) and timedelta(0) < wait <= timedelta(days=5):
+                matched[sent["campaign_id"]].add(
+                    (bought["user_id"], bought["product_id"], bought["event_time"])
+                )
+    expected = [
+        (key, "transactional", len(found), len({user for user, *_ in found}))
+        for key, found in matched.items()
+    ]
     assert rows(totals) == sorted(expected)
     with pytest.raises(ValueError, match="another window"):
         streams.follow_purchases_after_messages(spark, *inboxes, location, window_days=6)
 
 
 def test_a_merged_table_folds_its_segments_without_changing_its_rows(spark):
-    table = MergedTable("totals", lambda changes: changes.groupBy("id").agg(F.sum("total").alias("total")))
+    table = MergedTable(
+        "totals", lambda changes: changes.groupBy("id").agg(F.sum("total").alias("total"))
+    )
     store = TableStore(spark)
     for batch in range(6):
         with store.update() as draft:
