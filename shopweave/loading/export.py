@@ -9,7 +9,7 @@ from shopweave.concurrency import for_each
 from shopweave.model.clean import CleanData
 from shopweave.model.documents import document_collections
 from shopweave.model.graph import graph_datasets, with_import_headers
-from shopweave.model.relational import relational_tables
+from shopweave.model.relational import TABLES, relational_tables
 from shopweave.sources.files import Files
 from shopweave.sources.formats import CSV, JSON
 from shopweave.sources.store import Snapshot, TableStore

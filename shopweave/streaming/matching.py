@@ -115,7 +115,7 @@ def _count_matches(contacts: DataFrame, purchases: DataFrame) -> DataFrame:
         "*", "stack(2, 'until', matched_until, 'after', matched_after) AS (mark, time)"
     )
     timeline = union_all(
-        [marks.where("time IS NOT NULL"), purchases.selectExpr(*_SLOT, "event_time AS time")]
+        [marks.where("time IS NOT NULL"), purchases.withColumnRenamed("event_time", "time")]
     )
     purchases_first = ["time", F.isnotnull("mark"), "product_id"]
     counted = running_sum(timeline, _SLOT, purchases_first, F.isnull("mark").cast("int"), "so_far")
