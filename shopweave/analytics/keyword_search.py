@@ -31,23 +31,17 @@ def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
     distinct code is stemmed once. An alternative is joined to the codes that hold its rarest stem,
     and its phrases and exclusions are then checked on those candidates alone.
     """
-    codes = products.select("category_code").dropna().distinct()
-    codes = materialize(
-        codes.withColumns(
-            {"stems": english_terms("category_code"), "code_id": F.monotonically_increasing_id()}
-        )
-    )
+    distinct = products.select("category_code").dropna().distinct()
+    stemmed = distinct.withColumn("stems", english_terms("category_code"))
+    codes = materialize(stemmed.withColumn("code_id", F.monotonically_increasing_id()))
     index = codes.select("code_id", F.explode(F.array_distinct("stems")).alias("stem"))
 
     alternatives = materialize(_alternatives(queries))
     alternative = ["query_id", "alternative"]
     needed = alternatives.select(*alternative, F.explode(F.flatten("wanted")).alias("stem"))
-    rarest = keep_first(
-        skew_join(needed, index.groupBy("stem").count(), "stem"), alternative, ["count", "stem"]
-    )
-    candidates = skew_join(index, rarest.join(alternatives, alternative), "stem").join(
-        codes, "code_id"
-    )
+    counted = skew_join(needed, index.groupBy("stem").count(), "stem")
+    rarest = keep_first(counted, alternative, ["count", "stem"]).join(alternatives, alternative)
+    candidates = skew_join(index, rarest, "stem").join(codes, "code_id")
 
     def occurs(phrase: Column) -> Column:
         return _spaced(F.col("stems")).contains(_spaced(phrase))

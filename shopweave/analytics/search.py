@@ -38,9 +38,21 @@ def term_postings(
     )
     run_length = "i - nvl(get(ends, run - 1), -1)"
     runs = f"transform(ends, (i, run) -> struct(terms[i] AS term, {run_length} AS tf))"
-    return tokenized.selectExpr("*", f"{run_ends} AS ends", "size(terms) AS doc_len").selectExpr(
-        key, f"inline({runs})", "doc_len"
-    )
+    measured = tokenized.selectExpr("*", f"{run_ends} AS ends", "size(terms) AS doc_len")
+    return measured.selectExpr(key, f"inline({runs})", "doc_len")
+
+
+def corpus_statistics(postings: DataFrame) -> DataFrame:
+    """One row with the ``size`` of the corpus, in documents with a term, and their ``mean_len``."""
+    # The shares tf / doc_len of a document add up to 1, which counts documents without a shuffle.
+    size = "round(sum(tf / doc_len))"
+    return postings.selectExpr(f"bigint({size}) AS size", f"sum(tf) / {size} AS mean_len")
+
+
+def postings_of(postings: DataFrame, keywords: str) -> DataFrame:
+    """Only the postings of one keyword text. The filter is pushed into the scan of an index."""
+    (wanted,) = single_query(postings.sparkSession, keywords).select(terms("keywords")).first()
+    return postings.where(F.col("term").isin(wanted))
 
 
 def match_all_terms(postings: DataFrame, queries: DataFrame) -> DataFrame:
@@ -56,17 +68,20 @@ def term_share_scores(postings: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def bm25_scores(
-    postings: DataFrame, queries: DataFrame, k1: float = 1.2, b: float = 0.75
+    postings: DataFrame,
+    queries: DataFrame,
+    corpus: DataFrame | None = None,
+    k1: float = 1.2,
+    b: float = 0.75,
 ) -> DataFrame:
-    """Score the products that hold any keyword by BM25 (Robertson and Zaragoza, 2009)."""
-    # The shares tf / doc_len of a document add up to 1, which counts documents without a shuffle.
-    documents = F.round(F.sum(F.col("tf") / F.col("doc_len")))
-    mean_len = F.try_divide(F.sum("tf"), documents)
-    corpus = postings.select(F.struct(documents.alias("size"), mean_len.alias("mean_len"))).scalar()
+    """Score the products that hold any keyword by BM25 (Robertson and Zaragoza, 2009).
 
-    # Written first, so that Spark knows its size and can spare the postings a shuffle.
+    Given stored ``corpus_statistics``, the postings need only cover the terms of the queries.
+    """
+    corpus = corpus_statistics(postings) if corpus is None else corpus
     wanted = skew_join(_query_terms(queries), postings.groupBy("term").count(), "term")
-    wanted = materialize(wanted.withColumn("corpus", corpus))
+    # Written first, so that Spark knows its size and can spare the postings a shuffle.
+    wanted = materialize(wanted.withColumn("corpus", corpus.selectExpr("struct(*)").scalar()))
 
     holders, tf = F.col("count"), F.col("tf")
     rarity = F.log1p((F.col("corpus.size") - holders + 0.5) / (holders + 0.5))

@@ -58,29 +58,25 @@ def train(described: DataFrame, store: TableStore) -> Snapshot:
     """
     examples = described.withColumn("fold", F.pmod(F.xxhash64("message_id"), _FOLDS))
     (base_rate,) = described.selectExpr("(count_if(opened) + 1) / (count(*) + 2)").first()
-    counts = [F.count("*").alias("sends"), F.count_if("opened").alias("opens")]
 
-    with store.replace() as draft:
+    def per_fold(name: str) -> DataFrame:
+        groups = examples.groupBy(*_HISTORIES[name], "fold")
+        return materialize(
+            groups.agg(F.expr("count(*) AS sends"), F.expr("count_if(opened) AS opens"))
+        )
 
-        def count_history(name: str) -> DataFrame:
+    with store.replace() as draft:
+        for name, counts in for_each(store.spark, _HISTORIES, per_fold).items():
             keys = _HISTORIES[name]
-            per_fold = materialize(examples.groupBy(*keys, "fold").agg(*counts))
-            totals = per_fold.groupBy(*keys).agg(
-                _log_odds_shift(F.sum("opens"), F.sum("sends"), base_rate).alias(name)
-            )
-            draft.write(name, totals)
-            opens, sends = (
-                F.sum(count).over(Window.partitionBy(*keys)) - F.col(count)
-                for count in ("opens", "sends")
-            )
-            return per_fold.select(
-                *keys, "fold", _log_odds_shift(opens, sends, base_rate).alias(name)
-            )
+            of_all_folds = _log_odds_shift(F.sum("opens"), F.sum("sends"), base_rate)
+            draft.write(name, counts.groupBy(*keys).agg(of_all_folds.alias(name)))
 
-        training = examples
-        for name, other_folds in for_each(store.spark, _HISTORIES, count_history).items():
-            training = skew_join(training, other_folds, [*_HISTORIES[name], "fold"])
-        Classifier.fit(training, _FEATURES, "opened").save(draft)
+            of_others = _log_odds_shift(
+                _elsewhere("opens", keys), _elsewhere("sends", keys), base_rate
+            )
+            histories = counts.select(*keys, "fold", of_others.alias(name))
+            examples = skew_join(examples, histories, [*keys, "fold"])
+        Classifier.fit(examples, _FEATURES, "opened").save(draft)
     return store.snapshot()
 
 
@@ -102,6 +98,11 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
     return ranked.selectExpr(f"try_divide({wins}, sum(hits) * sum(misses)) AS area_under_roc")
 
 
+def _elsewhere(count: str, keys: list[str]) -> Column:
+    """A key's count in the folds other than the current one."""
+    return F.sum(count).over(Window.partitionBy(*keys)) - F.col(count)
+
+
 def _log_odds_shift(opens: Column, sends: Column, base_rate: float) -> Column:
     """How far a history moves the log odds of an open from the average; 0 for an empty one."""
     for_opening = F.log1p(opens / (_PRIOR_SENDS * base_rate))

@@ -35,21 +35,17 @@ def train(events: DataFrame, store: TableStore) -> Snapshot:
     with store.replace() as draft:
         draft.write("seen", events.select("user_id", "product_id").distinct())
         audiences = draft["seen"].groupBy("product_id").agg(F.count("*").alias("audience"))
-        ranked = number_rows(
-            audiences.join(_departments(events), "product_id"), most_seen_first, "rank"
-        )
+        products = audiences.join(_departments(events), "product_id")
+        ranked = number_rows(products, most_seen_first, "rank")
+        picks = skew_join(draft["seen"], ranked, "product_id")
         tables = {
-            "products": lambda: number_within(
-                ranked, ["department"], most_seen_first, "department_rank"
-            ),
-            "departments": lambda: ranked.groupBy("department").agg(
+            "products": number_within(ranked, ["department"], most_seen_first, "department_rank"),
+            "departments": ranked.groupBy("department").agg(
                 F.sum("audience").alias("department_audience")
             ),
-            "tastes": lambda: skew_join(draft["seen"], ranked, "product_id")
-            .groupBy("user_id", "department")
-            .agg(F.count("*").alias("picks")),
+            "tastes": picks.groupBy("user_id", "department").agg(F.count("*").alias("picks")),
         }
-        for_each(store.spark, tables, lambda name: draft.write(name, tables[name]()))
+        for_each(store.spark, tables, lambda name: draft.write(name, tables[name]))
         draft.notes["prior_weight"] = _likeliest_prior_weight(draft)
     return store.snapshot()
 
@@ -92,26 +88,12 @@ def hit_rates(
     model: Snapshot, recommendations: dict[str, DataFrame], later_events: DataFrame
 ) -> DataFrame:
     """One row with each method's share of returning users who acted on a product it recommended."""
-    later = skew_join(
-        later_events.select("user_id", "product_id").distinct(),
-        _histories(model),
-        "user_id",
-        "left_semi",
-    )
-    offered = stack(
-        {name: rows.select("user_id", "product_id") for name, rows in recommendations.items()},
-        "method",
-    )
-    users = (
-        later.join(offered, ["user_id", "product_id"], "left")
-        .groupBy("user_id")
-        .agg(
-            *(
-                F.max(F.col("method").eqNullSafe(name).cast("int")).alias(name)
-                for name in recommendations
-            )
-        )
-    )
+    pair = ["user_id", "product_id"]
+    later = later_events.select(*pair).distinct()
+    of_known_users = skew_join(later, _histories(model), "user_id", "left_semi")
+    offered = stack({name: rows.select(*pair) for name, rows in recommendations.items()}, "method")
+    hits = (F.expr(f"max(int(method <=> '{name}')) AS {name}") for name in recommendations)
+    users = of_known_users.join(offered, pair, "left").groupBy("user_id").agg(*hits)
     return users.agg(
         F.count("*").alias("returning_users"),
         *(F.avg(name).alias(name) for name in recommendations),
@@ -119,7 +101,10 @@ def hit_rates(
 
 
 def _departments(events: DataFrame) -> DataFrame:
-    """Each product's department: that of its main category, since many events lack a code."""
+    """Each product's department: that of its main category, since many events lack a code.
+
+    A category that never has a code is a department of its own.
+    """
     department = F.get(terms("category_code"), 0).alias("department")
     mentions = materialize(events.groupBy("product_id", "category_id", "category_code").count())
 
@@ -127,12 +112,10 @@ def _departments(events: DataFrame) -> DataFrame:
         totals = rows.groupBy(key, value).agg(F.sum("count").alias("total"))
         return keep_first(totals, [key], [F.desc("total"), value]).drop("total")
 
-    of_category = commonest(
-        mentions.select("category_id", department, "count").dropna(), "category_id", "department"
-    )
-    placed = skew_join(
-        commonest(mentions, "product_id", "category_id"), of_category, "category_id", "left"
-    )
+    coded = mentions.select("category_id", department, "count").dropna()
+    of_category = commonest(coded, "category_id", "department")
+    main_categories = commonest(mentions, "product_id", "category_id")
+    placed = skew_join(main_categories, of_category, "category_id", "left")
     return placed.selectExpr(
         "product_id", "nvl(department, concat('#', category_id)) AS department"
     )
@@ -146,9 +129,8 @@ def _likeliest_prior_weight(model: Snapshot) -> float:
         F.sum(picks * F.log((picks - 1 + share * weight) / (history - 1 + weight)))
         for weight in _PRIOR_WEIGHTS
     )
-    rows = skew_join(
-        skew_join(model["tastes"], model["departments"], "department"), _histories(model), "user_id"
-    )
+    tastes = skew_join(model["tastes"], model["departments"], "department")
+    rows = skew_join(tastes, _histories(model), "user_id")
     found = dict(zip(_PRIOR_WEIGHTS, rows.agg(*likelihoods).first(), strict=True))
     return max(found, key=lambda weight: found[weight] or 0.0)
 

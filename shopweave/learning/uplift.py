@@ -12,7 +12,7 @@ who was messaged, so confirm it with a holdout group before relying on it.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.measures import moment, seconds_between
@@ -32,59 +32,36 @@ _TRAITS = [*_ACTIVITY, "friends"]
 
 
 def decisions(
-    sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: datetime | str, weeks: int = 12
+    sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: datetime | str
 ) -> DataFrame:
     """One row per user and decision, with the user's traits, ``messaged`` and ``bought``.
 
-    ``weeks_ago`` is 0 for the decision at ``as_of``, whose outcome is still open. The others are
-    those of the last ``weeks`` weeks whose outcome is complete.
+    ``weeks_ago`` is 0 for the decision at ``as_of``, and goes back to the user's first activity.
+    The outcomes of the last two decisions are still open.
     """
 
-    def weekly(rows: DataFrame, time: str, **conditions: str) -> DataFrame:
-        age = F.floor(seconds_between(F.col(time), moment(as_of)) / _WEEK_SECONDS).cast("int")
-        recent = rows.where((F.col(time) < moment(as_of)) & (age < weeks + _HISTORY_WEEKS))
-        return recent.groupBy("user_id", age.alias("age")).agg(
-            *(F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items())
-        )
-
-    shopping = materialize(
-        weekly(
-            events,
-            "event_time",
-            views="event_type = 'view'",
-            carts="event_type = 'cart'",
-            purchases="event_type = 'purchase'",
-        )
-    )
-    sends = materialize(
-        sends.select("user_id", "campaign_type", "sent_at", "is_opened", "opened_first_time_at")
-    )
-    links = friend_links(friends, self_pairs=False)
-    buyers = shopping.where("purchases > 0").selectExpr("user_id AS friend_id", "age")
-    facts = union_all(
-        [
-            shopping,
-            weekly(sends, "sent_at", messages="true", treatments="campaign_type = 'bulk'"),
-            weekly(sends, "opened_first_time_at", opens="is_opened"),
-            skew_join(links, buyers, "friend_id")
-            .groupBy("user_id", "age")
-            .agg(F.count("*").alias("buying_friends")),
-            links.groupBy("user_id").agg(F.count("*").alias("friends")),
-        ]
-    )
-
     def total(name: str, first_age: int, last_age: int) -> Column:
         in_span = (F.col("age") - F.col("weeks_ago")).between(first_age, last_age)
         return F.coalesce(F.sum(F.when(in_span, F.col(name))), F.lit(0))
 
-    # A user has only a few facts per week, so they are brought together before they are repeated.
-    decision_weeks = F.lit([0, *range(_OUTCOME_WEEKS, weeks + 1)])
-    repeated = facts.repartition("user_id").withColumn("weeks_ago", F.explode(decision_weeks))
-    return repeated.groupBy("user_id", "weeks_ago").agg(
-        *(F.log1p(total(name, 0, _HISTORY_WEEKS - 1)).alias(name) for name in _ACTIVITY),
-        F.expr("log1p(nvl(sum(friends), 0)) AS friends"),
-        (total("treatments", -1, -1) > 0).alias("messaged"),
-        (total("purchases", -_OUTCOME_WEEKS, -1) > 0).alias("bought"),
+    # A week's facts go to the decisions that look at that week. The oldest and the undated ones go
+    # to all decisions, so that quiet weeks get a row too. A user has only a few facts per week.
+    age, oldest = F.col("age"), F.col("oldest")
+    nearby = F.sequence(
+        F.greatest(age - _HISTORY_WEEKS + 1, F.lit(0)), F.least(age + _OUTCOME_WEEKS, oldest)
+    )
+    weeks = F.when(age < oldest, nearby).otherwise(F.sequence(F.lit(0), oldest))
+    return (
+        _weekly_facts(sends, events, friends, as_of)
+        .withColumn("oldest", F.coalesce(F.max(age).over(Window.partitionBy("user_id")), F.lit(0)))
+        .withColumn("weeks_ago", F.explode(weeks))
+        .groupBy("user_id", "weeks_ago")
+        .agg(
+            *(F.log1p(total(name, 0, _HISTORY_WEEKS - 1)).alias(name) for name in _ACTIVITY),
+            F.expr("log1p(nvl(sum(friends), 0)) AS friends"),
+            (total("treatments", -1, -1) > 0).alias("messaged"),
+            (total("purchases", -_OUTCOME_WEEKS, -1) > 0).alias("bought"),
+        )
     )
 
 
@@ -123,6 +100,36 @@ def observed_uplift(estimates: DataFrame, min_uplift: float) -> DataFrame:
     )
 
 
+def _weekly_facts(
+    sends: DataFrame, events: DataFrame, friends: DataFrame, as_of: datetime | str
+) -> DataFrame:
+    """Counts per user and ``age`` in whole weeks before ``as_of``. Friend counts have no age."""
+
+    def weekly(rows: DataFrame, time: str, **conditions: str) -> DataFrame:
+        age = F.floor(seconds_between(F.col(time), moment(as_of)) / _WEEK_SECONDS).cast("int")
+        counts = (F.count_if(F.expr(test)).alias(name) for name, test in conditions.items())
+        past = rows.where(F.col(time) < moment(as_of))
+        return past.groupBy("user_id", age.alias("age")).agg(*counts)
+
+    actions = {f"{kind}s": f"event_type = '{kind}'" for kind in ("view", "cart", "purchase")}
+    shopping = materialize(weekly(events, "event_time", **actions))
+    sends = materialize(
+        sends.select("user_id", "campaign_type", "sent_at", "is_opened", "opened_first_time_at")
+    )
+    links = friend_links(friends, self_pairs=False)
+    buyers = shopping.where("purchases > 0").selectExpr("user_id AS friend_id", "age")
+    buying_friends = skew_join(links, buyers, "friend_id")
+    return union_all(
+        [
+            shopping,
+            weekly(sends, "sent_at", messages="true", treatments="campaign_type = 'bulk'"),
+            weekly(sends, "opened_first_time_at", opens="is_opened"),
+            buying_friends.groupBy("user_id", "age").agg(F.count("*").alias("buying_friends")),
+            links.groupBy("user_id").agg(F.count("*").alias("friends")),
+        ]
+    )
+
+
 def _with_interactions(decisions: DataFrame) -> DataFrame:
     return decisions.withColumns(
         {f"messaged_{name}": F.expr(f"IF(messaged, {name}, 0)") for name in _TRAITS}

@@ -1,5 +1,6 @@
 """Writing the three models as files for other systems, and finding those files again."""
 
+import logging
 from collections.abc import Iterable
 from functools import partial
 
@@ -10,10 +11,14 @@ from shopweave.model.clean import CleanData
 from shopweave.model.documents import document_collections
 from shopweave.model.graph import graph_datasets, with_import_headers
 from shopweave.model.relational import TABLES, relational_tables
+from shopweave.operators.stacking import row_counts
 from shopweave.sources.files import Files
 from shopweave.sources.formats import CSV, JSON
+from shopweave.sources.schemas import FEEDS
 from shopweave.sources.store import Snapshot, TableStore
 
+log = logging.getLogger(__name__)
+
 
 def publish_model(
     data: CleanData, location: str | None, only: Iterable[str] | None = None
@@ -60,11 +65,15 @@ def write_graph(
 def export_all(data: CleanData, folder: str) -> dict[str, Snapshot]:
     """Export all three models side by side, each into the subfolder of its name.
 
-    Lines that were refused while reading CSV inputs are kept in the subfolder ``refused``.
+    Lines that were refused while reading CSV inputs are kept in the subfolder ``refused``. The
+    row count of every input and dataset is logged.
     """
     spark = data.raw.spark
     writers = {"relational": write_relational, "document": write_documents, "graph": write_graph}
     exports = for_each(spark, writers, lambda model: writers[model](data, f"{folder}/{model}"))
+    if log.isEnabledFor(logging.INFO):
+        read = row_counts({feed: getattr(data.raw, feed) for feed in FEEDS}, "feed")
+        log.info("raw rows taken in: %s", dict(sorted(read.collect())))
     if data.raw.refused:
         TableStore(spark, f"{folder}/refused").publish(data.raw.refused)
     return exports

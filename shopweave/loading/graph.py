@@ -1,7 +1,7 @@
 """Bulk import of node and edge files into a stored property graph.
 
-Nothing here knows the shop's graph: the headers say which datasets are nodes, which are edges and
-which labels an edge connects. Nodes are stored by label and edges by type.
+The headers alone say which datasets are nodes, which are edges and which labels an edge connects.
+Nodes are stored by label and edges by type.
 """
 
 from collections.abc import Sequence
@@ -29,6 +29,8 @@ def load_graph(spark: SparkSession, export_folder: str, location: str | None = N
     Each dataset must be named after its label or edge type.
     """
     datasets = find_datasets(spark, export_folder)
+    if not datasets:
+        raise FileNotFoundError(f"{export_folder} holds no nodes or edges")
     headers = for_each(spark, datasets, lambda name: CSV.reader(spark).load(datasets[name]).columns)
     headings = {name: parse_header(columns) for name, columns in headers.items()}
     nodes = {

@@ -59,12 +59,9 @@ def load_tables(
     def write(name: str) -> None:
         rows = checked[name]
         for key in tables[name].foreign_keys:
-            rows = mark_matches(
-                rows, draft[key.parent].select(*key.as_child_columns()), "_has_parent"
-            )
-            rows = _refuse(rows, ~F.col("_has_parent"), f"no parent in {key.parent}").drop(
-                "_has_parent"
-            )
+            parents = draft[key.parent].select(*key.as_child_columns())
+            marked = mark_matches(rows, parents, "_found")
+            rows = _refuse(marked, ~F.col("_found"), f"no parent in {key.parent}").drop("_found")
         draft.write_checked(name, rows, list(tables[name].columns), tables[name].sorted_by)
 
     for_each(spark, tables, write, after=parents_of(tables))

@@ -22,7 +22,14 @@ from shopweave.model.messages import TEMPLATE_KEY, with_behaviors
 from shopweave.model.products import EVENT_DETAILS
 from shopweave.operators.joins import skew_join
 
-LABELS = ("user", "client", "campaign", "message", "product")
+# The key of the nodes of each label.
+NODE_KEYS = {
+    "user": "user_id",
+    "client": "client_id",
+    "campaign": "campaign_pk",
+    "message": "message_id",
+    "product": "product_pk",
+}
 
 # The labels at which each type of edge starts and ends.
 EDGE_ENDS = {
@@ -34,7 +41,7 @@ EDGE_ENDS = {
     "INTERACTED_WITH": ("user", "product"),
 } | {part.edge_type: ("campaign", "campaign") for part in campaigns.DETAILS}
 
-# The properties that the nodes of a label are expected to have.
+# The properties that the nodes of a label are expected to have. Audits report their absence.
 REQUIRED_PROPERTIES = {
     "campaign": ("campaign_id", "campaign_type", "channel"),
     "message": ("campaign_id", "message_type", "channel"),
@@ -45,6 +52,7 @@ _HEADING = re.compile(r"(?P<name>[^:]*)(?::(?P<role>[A-Z_]+)(?:\((?P<label>[^()]
 
 
 def campaign_nodes(keyed: DataFrame) -> DataFrame:
+    """The kept campaigns, with their natural id as the property ``campaign_id``."""
     return campaigns.campaign_base(keyed).withColumnRenamed("id", "campaign_id")
 
 

@@ -56,17 +56,12 @@ def top_of_merged_lists(
 
     members = bundles.select("bundle").distinct().withColumn("list", F.explode("bundle"))
     bundle_totals = added_up(skew_join(members, entries, "list"), "bundle")
-    leaders = top_k(bundle_totals, ["bundle"], best_first, k).select(
-        "bundle", *item, F.lit(0).alias("weight")
-    )
+    leaders = top_k(bundle_totals, ["bundle"], best_first, k).select("bundle", *item)
+    from_bundle = skew_join(bundles, leaders, "bundle").withColumn("weight", F.lit(0))
 
     marked = skew_join(follows, bundles, "owner", "left")
-    others = skew_join(marked.where("NOT array_contains(bundle, list)"), entries, "list").drop(
-        "list"
-    )
-    candidates = added_up(
-        others.unionByName(skew_join(bundles, leaders, "bundle")), "owner", "bundle"
-    )
+    from_others = skew_join(marked.where("NOT array_contains(bundle, list)"), entries, "list")
+    candidates = added_up(union_all([from_bundle, from_others]), "owner", "bundle")
     shared = bundle_totals.withColumnRenamed("weight", "shared")
     totals = skew_join(candidates, shared, ["bundle", *item], "left").selectExpr(
         "owner", *item, "weight + coalesce(shared, 0) AS weight"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopweave.loading.export import write_graph
 from shopweave.model.campaigns import DETAILS
 from shopweave.model.clean import CleanData
-from shopweave.model.graph import LABELS, without_import_headers
+from shopweave.model.graph import NODE_KEYS, without_import_headers
 from shopweave.model.people import friend_links
 from shopweave.operators.stacking import union_all
 
@@ -20,7 +20,7 @@ def graph_nodes(spark: SparkSession, source: str, location: str | None = None) -
         key = nodes.columns[0]
         return nodes.withColumn("node_id", F.col(key).cast("string")).drop(key)
 
-    return union_all(map(with_text_id, _exported(spark, source, location, LABELS))).select(
+    return union_all(map(with_text_id, _exported(spark, source, location, list(NODE_KEYS)))).select(
         "label",
         "node_id",
         "first_purchase_date",

@@ -1,12 +1,13 @@
 """Profiling the raw inputs and auditing them against the rules of the models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopweave.concurrency import for_each
-from shopweave.model import campaigns, messages, people, products
+from shopweave.model import campaigns, graph, messages, people, products
 from shopweave.model.clean import CleanData
 from shopweave.model.constraints import MaxLength, OneOf, Uuid
-from shopweave.model.documents import product_documents
+from shopweave.model.documents import document_collections, product_documents
 from shopweave.model.relational import (
     CAMPAIGN_TYPES,
     CHANNEL_LENGTH,
@@ -14,6 +15,8 @@ from shopweave.model.relational import (
     TYPE_LENGTH,
     relational_tables,
 )
+from shopweave.model.shapes import SHAPES, UNIQUE_KEYS
+from shopweave.operators.lineage import materialize
 from shopweave.operators.stacking import stack, union_all
 from shopweave.quality import audits, documents, profiling
 from shopweave.sources.raw import RawInputs
@@ -57,12 +60,11 @@ def inconsistent_client_attributes(spark: SparkSession, source: str) -> DataFram
 def audit_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the raw rows that repeat a primary key or unique index of the models."""
     raw = RawInputs(spark, source)
+    events = materialize(audits.audit_unique(raw.events, products.EVENT_KEY))
     repeated = {
         "message": audits.audit_unique(messages.repair_message_ids(raw.messages), ["message_id"]),
-        "event": audits.audit_unique(raw.events, products.EVENT_KEY),
-        "event_nulls_distinct": audits.audit_unique(
-            raw.events, products.EVENT_KEY, nulls_distinct=True
-        ),
+        "event": events,
+        "event_nulls_distinct": events.dropna(subset=products.EVENT_KEY),
         "client": audits.audit_unique(raw.first_purchases, ["client_id"]),
         "friendship": audits.audit_unique(
             people.ordered_pairs(raw.friends), ["friend1", "friend2"]
@@ -103,6 +105,31 @@ def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
     return audits.orphan_rows(_relational_frames(spark, source), TABLES)
 
 
+def audit_model_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Check every key, required value and format that the three models declare, after cleaning."""
+    data = CleanData.read(spark, source, shared=True)
+    builders = {
+        "relational": relational_tables(data),
+        "document": document_collections(data),
+        "graph": graph.graph_datasets(data),
+    }
+    rules = {}
+    for name, table in TABLES.items():
+        rules["relational", name] = (table.keys, table.required, table.checks)
+    for name, shape in SHAPES.items():
+        rules["document", name] = ([UNIQUE_KEYS[name]], shape.required)
+    for label, key in graph.NODE_KEYS.items():
+        rules["graph", label] = ([[key]], [key, *graph.REQUIRED_PROPERTIES.get(label, ())])
+
+    def audit(dataset: tuple[str, str]) -> DataFrame:
+        model, name = dataset
+        rows = builders[model][name]()
+        counts = audits.audit_rules(rows, *rules[dataset], nulls_distinct=model == "relational")
+        return counts.select(F.lit(model).alias("model"), F.lit(name).alias("dataset"), "*")
+
+    return union_all(for_each(spark, rules, audit).values())
+
+
 def audit_values_and_formats(spark: SparkSession, source: str) -> DataFrame:
     """List raw values that break the allowed campaign types, UUID formats or length limits."""
     raw = RawInputs(spark, source)

@@ -22,11 +22,11 @@ from shopweave.sources.store import TableStore
 
 
 def term_postings(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
-    """Store the text index over the category codes, replacing the earlier one."""
+    """Store the text index over the category codes for ``index_search``, replacing the last one."""
+    postings = search.term_postings(as_products(CleanData.read(spark, source).cards))
     with TableStore(spark, location).update() as draft:
-        draft.write(
-            "postings", search.term_postings(as_products(CleanData.read(spark, source).cards))
-        )
+        draft.write("postings", postings.sortWithinPartitions("term"))
+        draft.write("corpus", search.corpus_statistics(draft["postings"]))
     return draft["postings"]
 
 

@@ -130,6 +130,14 @@ def graph_search(spark: SparkSession, model: str, keywords: str = KEYWORDS) -> D
     return _best_first(hits.join(products, "product_pk").select("product_pk", "brand", "score"))
 
 
+def index_search(spark: SparkSession, model: str, keywords: str = KEYWORDS) -> DataFrame:
+    """From the text index, product keys ranked by BM25, reading only the keywords' postings."""
+    index = _open(spark, model)
+    postings = search.postings_of(index["postings"], keywords)
+    hits = search.bm25_scores(postings, search.single_query(spark, keywords), index["corpus"])
+    return _best_first(hits.drop("query_id"))
+
+
 def run_sql(spark: SparkSession, model: str, query: str) -> DataFrame:
     """Run Spark SQL in which the tables of a stored model go by their names."""
     _open(spark, model).register_views()

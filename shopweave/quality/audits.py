@@ -10,15 +10,15 @@ from shopweave.model.constraints import Check, ForeignKey, Table
 from shopweave.model.products import PRODUCT_KEY
 from shopweave.operators.joins import skew_join
 from shopweave.operators.stacking import union_all
+from shopweave.quality.profiling import populated_counts
 
 
-def audit_unique(rows: DataFrame, keys: Sequence[str], nulls_distinct: bool = False) -> DataFrame:
+def audit_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several raw rows hold, with their first and last line and their copies.
 
-    With ``nulls_distinct`` a key that has a null never clashes, as under a SQL unique rule.
+    Nulls are equal. Drop the keys with a null to get the clashes under a SQL unique rule.
     """
-    candidates = rows.dropna(subset=list(keys)) if nulls_distinct else rows
-    groups = candidates.groupBy(*keys).agg(
+    groups = rows.groupBy(*keys).agg(
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
         F.count("*").alias("copies"),
@@ -54,6 +54,29 @@ def audit_values(rows: DataFrame, rules: Mapping[str, Check]) -> DataFrame:
     return rows.select(F.inline(F.array(*findings))).where("bad_value IS NOT NULL")
 
 
+def audit_rules(
+    rows: DataFrame,
+    keys: Sequence[Sequence[str]],
+    required: Sequence[str],
+    checks: Sequence[Check] = (),
+    nulls_distinct: bool = False,
+) -> DataFrame:
+    """The number of ``violations`` of each ``rule`` of one dataset, 0 where a rule holds.
+
+    A unique key is violated by every row of a key value but one. With ``nulls_distinct`` a key that
+    has a null never clashes, as in SQL.
+    """
+    broken = {f"required {name}": F.isnull(name) for name in required}
+    broken |= {f"{check.kind} {check.column}": check.broken() for check in checks}
+    counts = [populated_counts(rows, broken).toDF("rule", "violations")]
+    for key in keys:
+        candidates = rows.dropna(subset=list(key)) if nulls_distinct else rows
+        copies = candidates.groupBy(*key).count()
+        rule = F.lit(f"unique {', '.join(key)}").alias("rule")
+        counts.append(copies.select(rule, F.expr("nvl(sum(count - 1), 0) AS violations")))
+    return union_all(counts)
+
+
 def audit_foreign_keys(frames: Mapping[str, DataFrame], tables: Mapping[str, Table]) -> DataFrame:
     """Per foreign key: the child's rows, its orphans, and the parent rows without a child.
 
@@ -71,7 +94,7 @@ def audit_foreign_keys(frames: Mapping[str, DataFrame], tables: Mapping[str, Tab
                 counts.drop(*key.columns)
                 .toDF("children", "parents")
                 .union(even_if_empty)
-                .selectExpr(*_foreign_key_name(name, key), "*")
+                .select(*_foreign_key_name(name, key), "*")
             )
     return (
         union_all(parts)
@@ -86,18 +109,13 @@ def audit_foreign_keys(frames: Mapping[str, DataFrame], tables: Mapping[str, Tab
 
 def orphan_rows(frames: Mapping[str, DataFrame], tables: Mapping[str, Table]) -> DataFrame:
     """One row per foreign key and child without a parent, with its key as JSON in ``row_key``."""
-    return union_all(
-        frames[name]
-        .transform(
-            skew_join,
-            frames[key.parent].select(*key.as_child_columns()),
-            list(key.columns),
-            "left_anti",
-        )
-        .select(*map(F.expr, _foreign_key_name(name, key)), _row_key(table.primary_key))
-        for name, table in tables.items()
-        for key in table.foreign_keys
-    )
+    parts = []
+    for name, table in tables.items():
+        for key in table.foreign_keys:
+            parents = frames[key.parent].select(*key.as_child_columns())
+            orphans = skew_join(frames[name], parents, list(key.columns), "left_anti")
+            parts.append(orphans.select(*_foreign_key_name(name, key), _row_key(table.primary_key)))
+    return union_all(parts)
 
 
 def disputed_clients(messages: DataFrame, first_purchases: DataFrame) -> DataFrame:
@@ -136,13 +154,13 @@ def disputed_product_codes(product_documents: DataFrame, usual_codes: DataFrame)
     )
 
 
-def _foreign_key_name(child: str, key: ForeignKey) -> list[str]:
-    first_column = next(iter(key.columns))
-    return [
-        f"'{child}' AS child_table",
-        f"'{first_column}' AS child_column",
-        f"'{key.parent}' AS parent_table",
-    ]
+def _foreign_key_name(child: str, key: ForeignKey) -> list[Column]:
+    names = {
+        "child_table": child,
+        "child_column": next(iter(key.columns)),
+        "parent_table": key.parent,
+    }
+    return [F.lit(value).alias(name) for name, value in names.items()]
 
 
 def _row_key(columns: Sequence[str]) -> Column:

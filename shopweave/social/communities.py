@@ -25,21 +25,21 @@ def communities(friends: DataFrame, resolution: float = 1.0, min_gain: float = 0
     """Each user who has a friend, with the id and size of their community.
 
     A ``resolution`` above 1 gives smaller communities. Merging ends with the first step that
-    raises modularity by less than ``min_gain``; a step that lowers it is undone.
+    raises modularity by at most the share ``min_gain``; a step that lowers it is undone.
     """
     friendships = friend_links(friends, self_pairs=False).selectExpr(
         "user_id AS node", "friend_id AS neighbor", "1L AS weight"
     )
     friendships, total = materialize_counting(friendships)
-    steps = [friendships.selectExpr("node", "node AS leader").distinct()]
     if not total:
-        return named_groups(steps[0], "community")
+        return named_groups(friendships.selectExpr("node", "node AS leader"), "community")
 
     # Two groups would share this many links by chance, per unit of the product of their degrees.
     by_chance = resolution / total
     state = IterationState(friends.sparkSession)
-    links, quality, gain = friendships, float("-inf"), float("inf")
-    while gain >= min_gain and gain > 0:
+    steps = []
+    links, quality = friendships, _modularity(friendships, total, by_chance)
+    while True:
         leaders = materialize(_merge_partners(links, by_chance))
         merged = (
             between_leaders(links, leaders)
@@ -48,11 +48,13 @@ def communities(friends: DataFrame, resolution: float = 1.0, min_gain: float = 0
         )
         links, _ = state.save(merged)
         reached = _modularity(links, total, by_chance)
-        quality, gain = reached, reached - quality
-        if gain > 0:
+        if reached > quality or not steps:
             steps.append(leaders)
+        if reached - quality <= min_gain * abs(reached):
+            break
+        quality = reached
 
-    members = materialize(final_leaders(steps[1:]))
+    members = materialize(final_leaders(steps))
     for half in (0, 1):
         members = materialize(_move_users(friendships, members, half, by_chance))
     return named_groups(members, "community")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.csv_fields import parse_field, split_fields
+from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.sources.schemas import Feed
 from shopweave.sources.store import REASON
@@ -31,22 +32,18 @@ def fields_of_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     if faulty:
         raise ValueError(f"the header of {faulty[0]} lacks {', '.join(faulty[1])}")
 
-    places = F.transform(
-        F.lit(list(feed.columns)), lambda name: F.array_position("header", name) - 1
-    )
+    def place_of(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
     layouts = headers.select(
-        "file", places.cast("array<int>").alias("places"), F.size("header").alias("width")
-    )
-    fields = F.transform("places", lambda place: F.get("given", place))
-    return (
-        lines.where("NOT opens_file")
-        .join(layouts, "file")
-        .select(
-            "line_no",
-            "line_text",
-            F.when(F.size("given") == F.col("width"), fields).alias("fields"),
-        )
+        "file",
+        F.transform(F.lit(list(feed.columns)), place_of).alias("places"),
+        F.size("header").alias("width"),
     )
+    in_feed_order = F.transform("places", lambda place: F.get("given", place))
+    fields = F.when(F.size("given") == F.col("width"), in_feed_order)
+    records = skew_join(lines.where("NOT opens_file"), layouts, "file")
+    return records.select("line_no", "line_text", fields.alias("fields"))
 
 
 def typed_rows(split: DataFrame, feed: Feed) -> DataFrame:

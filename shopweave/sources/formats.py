@@ -31,9 +31,7 @@ class FileFormat:
         if paths:
             return self.reader(spark).schema(schema).load(list(paths))
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return (
-            spark.range(1).limit(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
-        )
+        return spark.range(0).select(F.lit(None).cast(columns).alias("row")).select("row.*")
 
     def write_split(
         self, frame: DataFrame, condition: Column, folder: str, order: Sequence[str] = ()
@@ -61,16 +59,16 @@ _CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
 
 CSV = FileFormat(
     "csv",
-    write_options=_CSV_DIALECT
-    | {
+    write_options={
+        **_CSV_DIALECT,
         "timestampNTZFormat": ISO_MICROSECONDS,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         # Values may hold line breaks, so a reader cannot split a file. Files are kept small.
         "maxRecordsPerFile": 2_000_000,
     },
-    read_options=_CSV_DIALECT
-    | {
+    read_options={
+        **_CSV_DIALECT,
         "multiLine": True,
         # A bare empty field is null and a quoted one is empty text. Spark tells them apart only
         # if its null marker is something else, here a run of Unicode noncharacters.

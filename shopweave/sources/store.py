@@ -10,6 +10,7 @@ clean-up before its restart, and nothing is ever overwritten::
 
 import json
 import logging
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 REASON = "reason"
 
+_VERSION_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]{8}")
+
 
 def quarantine_of(name: str) -> str:
     """The name of the table that holds the rows refused for ``name``."""
@@ -75,7 +78,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def artifact(self, name: str) -> str:
         """The path of something that was saved with ``Draft.new_artifact``."""
-        return self.store.path(self.notes[name])
+        return self.store.path(self.notes["artifacts"][name])
 
     def read_segments(self, name: str, segments: list[str]) -> DataFrame:
         table = self._table(name)
@@ -106,16 +109,15 @@ class Draft(Snapshot):
         replaced = list(self.tables[name].segments) if name in self else []
         self.append(name, frame, replacing=replaced)
 
-    def append(self, name: str, frame: DataFrame, replacing: list[str] | None = None) -> str:
-        """Add rows as a new segment, which may stand in for older ones, and return its name."""
+    def append(self, name: str, frame: DataFrame, replacing: Sequence[str] = ()) -> None:
+        """Add rows as a new segment of a table, which may stand in for older ones."""
         segment = f"{self._folder}/{name}"
         counted = Observation()
         rows = frame.observe(counted, F.count("*").alias("rows"))
         self.store.file_format.writer(rows).save(self.store.path(segment))
         earlier = self.tables[name].segments if name in self else {}
-        kept = {old: size for old, size in earlier.items() if size and old not in (replacing or [])}
+        kept = {old: size for old, size in earlier.items() if size and old not in replacing}
         self._record(name, frame.schema, kept | {segment: counted.get["rows"]})
-        return segment
 
     def write_checked(
         self, name: str, frame: DataFrame, columns: list[str], order: Sequence[str] = ()
@@ -139,7 +141,7 @@ class Draft(Snapshot):
 
     def new_artifact(self, name: str) -> str:
         """A path in this version for something that is no table, such as a fitted model."""
-        self.notes[name] = f"{self._folder}/{name}"
+        self.notes["artifacts"] = self.notes.get("artifacts", {}) | {name: f"{self._folder}/{name}"}
         return self.artifact(name)
 
     def _record(self, name: str, schema: StructType, segments: dict[str, int]) -> None:
@@ -209,17 +211,23 @@ class TableStore:
         return Snapshot(self, draft.version, draft.tables, draft.notes)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier or abandoned versions that the newest version does not read.
+        """The table folders of earlier or abandoned versions that the newest one does not read.
 
         The library leaves them in place, since a reader may still hold an older snapshot.
         """
         current = self.snapshot()
-        used = {path.split("/")[0] for table in current.tables.values() for path in table.segments}
-        folders = self._files.children(self.location) if current.version else []
+        used = {
+            *current.notes.get("artifacts", {}).values(),
+            *(segment for table in current.tables.values() for segment in table.segments),
+        }
+        used |= {segment.rpartition("/")[0] for segment in used}
+        versions = self._files.children(self.location) if current.version else []
         return [
-            self.path(name)
-            for name in folders
-            if name not in used and "v00000000" < name < f"v{current.version + 1:08d}"
+            self.path(f"{version}/{name}")
+            for version in versions
+            if (found := _VERSION_FOLDER.fullmatch(version)) and int(found[1]) <= current.version
+            for name in self._files.children(self.path(version))
+            if f"{version}/{name}" not in used
         ]
 
     def _commit(self, draft: Draft) -> None:

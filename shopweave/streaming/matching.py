@@ -69,15 +69,11 @@ def match_purchases(
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / window_days)
 
-    contacts = (
-        messages.withColumns(
-            {"own": period("sent_at"), "expiry": F.col("sent_at") + days(window_days)}
-        ).selectExpr(
-            "user_id",
-            *_CAMPAIGN,
-            "stack(2, own, NULL, sent_at, own + 1, expiry, NULL)"
-            " AS (period, matched_until, matched_after)",
-        )
+    # A message sets one limit in its own period and one in the next.
+    expiry = F.col("sent_at") + days(window_days)
+    limits = "stack(2, own, NULL, sent_at, own + 1, expiry, NULL)"
+    contacts = messages.withColumns({"own": period("sent_at"), "expiry": expiry}).selectExpr(
+        "user_id", *_CAMPAIGN, f"{limits} AS (period, matched_until, matched_after)"
     )
     purchases = events.where("event_type = 'purchase'").select(
         period("event_time").alias("period"), "user_id", "product_id", "event_time"
@@ -91,10 +87,9 @@ def match_purchases(
         for_each(batch.sparkSession, arrived, lambda table: table.upsert(draft, arrived[table]))
         touched = materialize(batch.select(*_SLOT).distinct())
         in_span = F.col("period").between(*touched.selectExpr("min(period)", "max(period)").first())
-        bought = skew_join(
-            draft[PURCHASES.name].where(in_span), touched, _SLOT, "left_semi"
-        ).distinct()
-        MATCHES.upsert(draft, _count_matches(draft[CONTACTS.name].where(in_span), bought))
+        bought = skew_join(draft[PURCHASES.name].where(in_span), touched, _SLOT, "left_semi")
+        matches = _count_matches(draft[CONTACTS.name].where(in_span), bought.distinct())
+        MATCHES.upsert(draft, matches)
         draft.notes["window_days"] = window_days
 
     return apply_batches(union_all([contacts, purchases]), store, apply, every)

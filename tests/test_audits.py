@@ -26,3 +26,22 @@ def test_the_template_of_a_test_campaign_is_an_orphan_but_its_sends_are_not(spar
     assert rows(quality.orphan_rows(spark, source)) == [
         ("messages", "campaign_id", "campaigns", '{"id":2}')
     ]
+
+
+def test_each_model_reports_the_rules_that_it_declares(spark, inputs):
+    source = inputs(
+        campaigns=[campaign(1, "promo", channel="sms"), *[campaign(2, channel="sms")] * 3],
+        messages=[message(1, message_id="cut-short"), message(2), message(2)],
+        events=[event(price=None)],
+    )
+    report = rows(quality.audit_model_rules(spark, source))
+    assert sum(rule.startswith("unique") for _, _, rule, _ in report) == 13 + 5 + 6 + 5
+    assert [row for row in report if row[-1]] == [
+        ("document", "campaigns", "unique id, campaign_type", 2),
+        ("document", "events", "required price", 1),
+        ("graph", "product", "required brand", 1),
+        ("relational", "campaigns", "allowed campaign_type", 1),
+        ("relational", "campaigns", "unique id, campaign_type", 2),
+        ("relational", "events", "required price", 1),
+        ("relational", "message_sent", "uuid message_id", 1),
+    ]

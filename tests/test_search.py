@@ -5,8 +5,9 @@ import math
 import pytest
 
 from shopweave.analytics.search import similar_products, term_postings
-from shopweave.plans import search
-from tests.support import event, frame, rows
+from shopweave.plans import search, stored
+from shopweave.plans.sql import statement
+from tests.support import assert_matches_sql, event, frame, plan_of, rows
 
 CODES = [
     "garden.tools.shears",
@@ -71,6 +72,15 @@ def test_the_three_searches_of_one_keyword_text(spark, inputs):
     )
 
 
+def test_the_stored_index_scores_like_the_direct_search(spark, awkward_dir, tmp_path):
+    search.term_postings(spark, awkward_dir, str(tmp_path))
+    expected = f"SELECT product_pk, score FROM ({statement('category_search_report')})"
+    hits = stored.index_search(spark, str(tmp_path))
+    assert_matches_sql(hits, f"{expected} WHERE section = 'bm25'", awkward_dir)
+    assert "PushedFilters: [In(term, [electronics,smartphone])" in plan_of(hits)
+    assert rows(stored.index_search(spark, str(tmp_path), "?!")) == []
+
+
 def test_postings_cover_the_whole_of_a_long_text(spark):
     text = "a.b." * 20_000 + "last"
     postings = term_postings(frame(spark, "product_pk bigint, category_code string", [(1, text)]))

@@ -62,8 +62,20 @@ def test_a_failed_load_is_never_seen_and_needs_no_clean_up(spark, tmp_path):
     assert {name: table.count() for name, table in store.snapshot().items()} == {"a": 2, "b": 2}
     assert first["a"].count() == 1
     superseded = store.superseded_folders()
-    assert len(superseded) == 2
-    assert not second.paths("a")[0].startswith(tuple(superseded))
+    assert [Path(folder).name for folder in superseded] == ["a", "b", "old", "a", "b"]
+    assert not {*second.paths("a"), *second.paths("b")} & set(superseded)
+
+
+def test_folders_still_in_use_are_not_superseded(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    with store.replace() as first:
+        first.write("replaced", spark.range(1))
+        first.write_checked(
+            "checked", spark.range(2).selectExpr("id", "IF(id = 0, NULL, 'odd') AS reason"), ["id"]
+        )
+        Path(first.new_artifact("model")).mkdir()
+    store.publish({"replaced": spark.range(2)}, only=["replaced"])
+    assert store.superseded_folders() == first.paths("replaced")
 
 
 def test_an_update_keeps_other_tables_and_commits_only_changes(spark, tmp_path):
