@@ -63,6 +63,7 @@ def friend_purchases(buyers: DataFrame, friends: DataFrame) -> DataFrame:
 
     The campaign type is that of the friend's purchase.
     """
+    # A list holds no more than the campaign types that share one id.
     members = buyers.groupBy("campaign_id", "user_id").agg(
         F.collect_list("campaign_type").alias("types")
     )

@@ -41,6 +41,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
+def is_one_record(text: Column) -> Column:
+    """Whether a text's quotes all enclose whole fields, and its line breaks are all within them."""
+    return F.concat(text, F.lit(",")).rlike(rf'\A(?:(?:{_QUOTED}|[^",\n]*+),)++\z')
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)

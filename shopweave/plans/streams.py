@@ -7,6 +7,7 @@ With an interval such as ``"1 minute"`` it keeps running until it is stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.analytics.attribution import AttributionWindow
+from shopweave.operators.stacking import row_counts
 from shopweave.plans.defaults import AS_OF, WINDOW_DAYS
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.schemas import EVENTS, MESSAGES
@@ -14,6 +15,16 @@ from shopweave.sources.store import TableStore
 from shopweave.streaming import matching, summaries, upserts
 from shopweave.streaming.batches import read_arrivals
 
+_FOLLOWED_TABLES = (
+    upserts.EVENTS,
+    upserts.MESSAGE_STATES,
+    summaries.DAILY_ENGAGEMENT,
+    summaries.SESSIONS,
+    matching.CONTACTS,
+    matching.PURCHASES,
+    matching.MATCHES,
+)
+
 
 def follow_events(
     spark: SparkSession, inbox: str, location: str, every: str | None = None
@@ -76,3 +87,14 @@ def follow_purchases_after_messages(
     )
     matching.match_purchases(messages, events, store, window_days, every).awaitTermination()
     return matching.campaign_totals(store.snapshot())
+
+
+def compact_followed_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Between two runs of a job above, rewrite its tables so that they read without a shuffle."""
+    with TableStore(spark, location).update() as draft:
+        present = [table for table in _FOLLOWED_TABLES if table.name in draft]
+        if not present:
+            raise FileNotFoundError(f"{location} holds no table of a streaming job")
+        for table in present:
+            table.compact(draft)
+    return row_counts(draft, "table_name")

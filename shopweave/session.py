@@ -1,5 +1,7 @@
 """The Spark session that the command line uses. The library also runs in any other session."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -8,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when a later grouping then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -17,3 +21,8 @@ def build_session(name: str = "shopweave", settings: dict[str, str] | None = Non
     """Start or join a session. Master, memory and partition counts are left to the cluster."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.functions.csv_fields import parse_field, split_fields
+from shopweave.functions.csv_fields import is_one_record, parse_field, split_fields
 from shopweave.operators.joins import skew_join
-from shopweave.operators.lineage import materialize
+from shopweave.operators.lineage import materialize, materialize_counting
+from shopweave.operators.ordered import number_within
 from shopweave.sources.schemas import Feed
 from shopweave.sources.store import REASON
 from shopweave.sources.text_files import numbered_lines
 
+# A quote that stays open for this many lines is taken for a stray one.
+_RECORD_LINES = 1000
+
 
 def fields_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add ``fields`` to lines in the feed's column order; null if their number is wrong."""
@@ -20,12 +24,13 @@ def fields_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def fields_of_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Like ``fields_of_lines``, for a CSV file or a folder of them with one record per line.
+    """Like ``fields_of_lines``, for the records of a CSV file or of a folder of them.
 
     Each file's own header says where the columns are, and may name further ones. A header that
     lacks a column which cleaning needs is an error.
     """
-    lines = numbered_lines(spark, [path]).withColumn("given", split_fields(F.col("line_text")))
+    lines = _with_records_joined(numbered_lines(spark, [path]))
+    lines = lines.withColumn("given", split_fields(F.col("line_text")))
     headers = materialize(lines.where("opens_file").select("file", F.col("given").alias("header")))
     lacking = F.array_except(F.lit(feed.checked), "header")
     faulty = headers.where(F.size(lacking) > 0).select("file", lacking).first()
@@ -66,11 +71,42 @@ def typed_rows(split: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _fault(feed: Feed, name: str, text: Column) -> Column:
-    when_empty = f"missing {name}" if name in feed.required else None
-    return F.when(F.isnull(name), F.when(text != "", f"unreadable {name}").otherwise(when_empty))
-
-
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read any CSV file with a header and let Spark guess the types, for a first look."""
     return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+
+
+def _with_records_joined(lines: DataFrame) -> DataFrame:
+    """Put a record back together where a quoted field holds line breaks.
+
+    Such a record runs from one line with an odd number of quotes to the next. Only those lines are
+    shuffled. If they do not make one well-formed record, the quotes were stray ones, and the lines
+    stay apart to be judged one by one.
+    """
+    odd = lines.where("""regexp_count(line_text, '"') % 2 = 1""").select("file", "line_no")
+    odd, count = materialize_counting(odd)
+    if not count:
+        return lines
+    spans = (
+        number_within(odd, ["file"], ["line_no"], "place")
+        .groupBy("file", F.expr("(place + 1) DIV 2"))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .where(F.col("last") - F.col("first") < _RECORD_LINES)
+    )
+    each_line = "explode(sequence(first, last)) AS line_no"
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = materialize(
+        lines.join(spans.selectExpr("first", "last", each_line), "line_no")
+        .groupBy("file", "first", "last")
+        .agg(
+            F.max("opens_file").alias("opens_file"), F.array_join(in_order, "\n").alias("line_text")
+        )
+        .where(is_one_record(F.col("line_text")))
+    )
+    single = lines.join(records.selectExpr(each_line), "line_no", "left_anti")
+    return single.unionByName(records.withColumnRenamed("first", "line_no").drop("last"))
+
+
+def _fault(feed: Feed, name: str, text: Column) -> Column:
+    when_empty = f"missing {name}" if name in feed.required else None
+    return F.when(F.isnull(name), F.when(text != "", f"unreadable {name}").otherwise(when_empty))

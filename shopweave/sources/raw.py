@@ -1,5 +1,7 @@
 """The input folder of a job."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from shopweave.sources.formats import PARQUET
 from shopweave.sources.schemas import Feed
 from shopweave.sources.store import REASON
 
+log = logging.getLogger(__name__)
+
 
 class RawInputs:
     """The raw exports in a folder, each read on first use with its declared schema.
@@ -80,6 +84,8 @@ class RawInputs:
         rows = csv_feeds.typed_rows(self.csv_fields(feed), feed)
         accepted, refused = materialize_split(rows, F.isnull(REASON))
         self.refused[feed.name] = refused.select("line_no", REASON, "line_text")
+        if count := refused.count():
+            log.warning("%d lines of %s were refused and are left out", count, feed.csv_file)
         return accepted.select("line_no", *feed.columns)
 
     def _table(self, name: str, schema: str) -> DataFrame:

@@ -3,7 +3,6 @@
 Each process makes one folder of its own there, which is removed when the process ends.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from shopweave.session import is_local
 from shopweave.sources.files import Files
 
 _run_folders: dict[str, str] = {}
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 

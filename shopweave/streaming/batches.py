@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopweave.session import is_local
 from shopweave.sources.schemas import Feed
 from shopweave.sources.scratch import scratch_scope
 from shopweave.sources.store import Draft, TableStore
@@ -57,13 +58,17 @@ def apply_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _ON_DISK_STATE):
+    with _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=store.path("_progress"))
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in state settings that the session leaves open. A query copies them as it starts."""
+    settings = dict(_ON_DISK_STATE)
+    if is_local(spark):
+        # State partitions are never coalesced, and 200 stores are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

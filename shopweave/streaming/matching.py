@@ -26,7 +26,8 @@ _SLOT = ["period", "user_id"]
 
 
 def _widest_limits(contacts: DataFrame) -> DataFrame:
-    limits = contacts.groupBy(*_SLOT, *_CAMPAIGN).agg(
+    keys = contacts.drop("matched_until", "matched_after").columns
+    limits = contacts.groupBy(*keys).agg(
         F.max("matched_until").alias("matched_until"), F.min("matched_after").alias("matched_after")
     )
     return limits.sortWithinPartitions("period")
@@ -85,11 +86,13 @@ def match_purchases(
             PURCHASES: batch.where("event_time IS NOT NULL").select(*purchases.columns),
         }
         for_each(batch.sparkSession, arrived, lambda table: table.upsert(draft, arrived[table]))
-        touched = materialize(batch.select(*_SLOT).distinct())
-        in_span = F.col("period").between(*touched.selectExpr("min(period)", "max(period)").first())
+
+        # Count again for the users and periods that the batch touched.
+        in_span = F.col("period").between(*batch.selectExpr("min(period)", "max(period)").first())
+        touched = batch.select(*_SLOT).distinct()
         bought = skew_join(draft[PURCHASES.name].where(in_span), touched, _SLOT, "left_semi")
-        matches = _count_matches(draft[CONTACTS.name].where(in_span), bought.distinct())
-        MATCHES.upsert(draft, matches)
+        contacted = draft[CONTACTS.name].where(in_span)
+        MATCHES.upsert(draft, _count_matches(contacted, materialize(bought.distinct())))
         draft.notes["window_days"] = window_days
 
     return apply_batches(union_all([contacts, purchases]), store, apply, every)
@@ -105,7 +108,7 @@ def campaign_totals(version: Snapshot) -> DataFrame:
 def _count_matches(contacts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Count along each user's timeline: only the purchases between the two limits do not match."""
     totals = purchases.groupBy(*_SLOT).agg(F.count("*").alias("total"))
-    limits = _widest_limits(contacts.join(totals, _SLOT, "left_semi"))
+    limits = _widest_limits(contacts.join(totals, _SLOT))
     marks = limits.selectExpr(
         "*", "stack(2, 'until', matched_until, 'after', matched_after) AS (mark, time)"
     )
@@ -119,7 +122,4 @@ def _count_matches(contacts: DataFrame, purchases: DataFrame) -> DataFrame:
         F.expr("max(so_far) FILTER (WHERE mark = 'after') AS not_late"),
     )
     unmatched = F.expr("greatest(nvl(not_late, total) - nvl(early, 0), 0)")
-    matches = at_limits.join(totals, _SLOT).select(
-        *limits.columns, (F.col("total") - unmatched).alias("purchases")
-    )
-    return matches.where("purchases > 0")
+    return at_limits.withColumn("purchases", F.col("total") - unmatched).where("purchases > 0")

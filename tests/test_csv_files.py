@@ -58,6 +58,23 @@ def test_each_file_binds_its_own_header_and_bad_lines_are_quarantined(spark, tmp
     ]
 
 
+def test_quoted_line_breaks_join_lines_but_stray_quotes_do_not(spark, tmp_path, caplog):
+    def line(code: str, brand: str) -> str:
+        return f"2024-01-01 00:00:00 UTC,view,1,2,{code},{brand},,3,\n"
+
+    header = ",".join(FEEDS["events"].columns) + "\n"
+    lines = [line('"a\n\n""b"""', '"c,\nd"'), line('5" disk', "f"), line("g", "h"), '"cut short\n']
+    (tmp_path / "events.csv").write_text(header + "".join(lines))
+    raw = RawInputs(spark, tmp_path)
+    assert rows(raw.events, "line_no", "category_code", "brand") == [
+        (2, 'a\n\n"b"', "c,\nd"),
+        (6, '5" disk', "f"),
+        (7, "g", "h"),
+    ]
+    assert rows(raw.refused["events"]) == [(8, "wrong field count", '"cut short')]
+    assert "1 lines of events.csv were refused" in caplog.text
+
+
 def test_a_header_without_a_needed_column_is_an_error(spark, tmp_path):
     (tmp_path / "friends.csv").write_text("friend1,pal\n1,2\n")
     with pytest.raises(ValueError, match="lacks friend2"):

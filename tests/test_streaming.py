@@ -43,6 +43,7 @@ def test_the_lowest_line_of_an_event_wins_whenever_it_arrives(
     assert_matches_sql(
         stored, f"SELECT * EXCLUDE (product_pk) FROM ({statement('shop_events')})", awkward_dir
     )
+    assert rows(streams.compact_followed_tables(spark, location)) == [("events", stored.count())]
 
 
 def test_an_older_message_state_never_replaces_a_newer(spark, deliver, location, awkward_dir):
