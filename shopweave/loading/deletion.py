@@ -47,7 +47,8 @@ def cascade_delete(
             )
             if count:
                 deleted[name] = keys
-                draft.write(name, marked.where("NOT _chosen").select(*rows.columns))
+                kept = marked.where("NOT _chosen").select(*rows.columns)
+                draft.write(name, tables[name].in_file_order(kept))
 
         for_each(store.spark, tables, delete_from, after=parents_of(tables))
     return store.snapshot()
@@ -66,12 +67,9 @@ def _mark_chosen(rows: DataFrame, causes: list[Choice]) -> DataFrame:
 
 def _key_columns(name: str, tables: Mapping[str, Table]) -> list[str]:
     """A table's primary key and the other columns by which children refer to it."""
-    referring = (
-        key for table in tables.values() for key in table.foreign_keys if key.parent == name
-    )
-    return sorted(
-        {
-            *tables[name].primary_key,
-            *(column for key in referring for column in key.columns.values()),
-        }
-    )
+    columns = set(tables[name].primary_key)
+    for table in tables.values():
+        for key in table.foreign_keys:
+            if key.parent == name:
+                columns.update(key.columns.values())
+    return sorted(columns)

@@ -1,7 +1,7 @@
 """Importing JSON documents into six nested tables.
 
-Only a collection's unique key is enforced. Any other mistyped field is stored as null, and
-``shopweave.quality.documents`` reports it.
+Only a collection's unique key is enforced. Any other field that cannot be read as its declared type
+is stored as null, and ``shopweave.quality.documents`` reports it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +62,7 @@ def import_documents(documents: DataFrame, location: str | None = None) -> Snaps
     """
     keyed = materialize(_with_keys(documents))
     identity = ["collection_name", "key"]
-    repeated = (
+    repeated = materialize(
         keyed.where("key IS NOT NULL")
         .groupBy(*identity)
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
@@ -72,9 +72,7 @@ def import_documents(documents: DataFrame, location: str | None = None) -> Snaps
         """CASE WHEN NOT readable THEN 'malformed' WHEN key IS NULL THEN 'bad_key'
                 WHEN line_no > first_line_no THEN 'duplicate' ELSE 'loaded' END"""
     )
-    judged = skew_join(keyed, materialize(repeated), identity, "left").withColumn(
-        "outcome", outcome
-    )
+    judged = skew_join(keyed, repeated, identity, "left").withColumn("outcome", outcome)
 
     def collection(name: str) -> DataFrame:
         loaded = judged.where(f"collection_name = '{name}' AND outcome = 'loaded'")

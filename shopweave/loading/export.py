@@ -27,8 +27,7 @@ def publish_model(
     builders = relational_tables(data)
 
     def laid_out(name: str) -> DataFrame:
-        rows, order = builders[name](), TABLES[name].sorted_by
-        return rows.sortWithinPartitions(*order) if order else rows
+        return TABLES[name].in_file_order(builders[name]())
 
     store = TableStore(data.raw.spark, location)
     return store.publish({name: partial(laid_out, name) for name in builders}, only)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.functions.ids import is_uuid
@@ -79,6 +79,9 @@ class Table:
     def keys(self) -> list[tuple[str, ...]]:
         return [key for key in (self.primary_key, self.unique) if key]
 
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+
 
 def parents_of(tables: Mapping[str, Table]) -> dict[str, set[str]]:
     """The tables that each table refers to."""

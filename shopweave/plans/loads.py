@@ -18,16 +18,14 @@ def clean_and_export_all(
     """Clean the five inputs into relational, document and graph exports, and count their rows."""
     folder = location or scratch_path(spark, "export")
     exports = export.export_all(CleanData.read(spark, source, shared=True), folder)
-    return stack(
-        {model: row_counts(datasets, "dataset") for model, datasets in exports.items()}, "model"
-    )
+    counts = {model: row_counts(datasets, "dataset") for model, datasets in exports.items()}
+    return stack(counts, "model")
 
 
 def publish_model(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Clean the five inputs straight into the 13 stored tables, enforcing no rule."""
-    return row_counts(
-        export.publish_model(CleanData.read(spark, source, shared=True), location), "table_name"
-    )
+    published = export.publish_model(CleanData.read(spark, source, shared=True), location)
+    return row_counts(published, "table_name")
 
 
 def load_relational_export(
@@ -61,9 +59,8 @@ def load_relational_model(
 
 def load_document_store(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Import the delivered JSON documents, refusing unreadable ones and repeated keys."""
-    return documents.import_documents(
-        RawInputs(spark, source).json_docs, location
-    )[documents.OUTCOMES]
+    stored = documents.import_documents(RawInputs(spark, source).json_docs, location)
+    return stored[documents.OUTCOMES]
 
 
 def load_property_graph(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
