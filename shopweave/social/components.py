@@ -31,4 +31,4 @@ def connected_components(friends: DataFrame) -> DataFrame:
         links, remaining = state.save(
             between_leaders(links, steps[-1]).where("node <> neighbor").distinct()
         )
-    return named_groups(final_leaders(steps), "component")
+    return named_groups(materialize(final_leaders(steps)), "component")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.joins import skew_join
+from shopweave.operators.lineage import materialize
 
 
 def follow_leaders(leaders: DataFrame, onward: DataFrame) -> DataFrame:
@@ -41,6 +42,7 @@ def named_groups(leaders: DataFrame, kind: str) -> DataFrame:
     groups = leaders.groupBy("leader").agg(
         F.min("node").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
     )
-    return skew_join(leaders, groups, "leader").selectExpr(
-        "node AS user_id", f"{kind}_id", f"{kind}_size"
-    )
+    # One group may hold nearly every user. Once the groups are written, Spark knows their size and
+    # can decide on a broadcast before it shuffles the users by group.
+    named = skew_join(leaders, materialize(groups), "leader")
+    return named.selectExpr("node AS user_id", f"{kind}_id", f"{kind}_size")
