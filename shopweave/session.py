@@ -1,6 +1,8 @@
 """The Spark session that the command line uses. The library also runs in any other session."""
 
 import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,16 @@ def build_session(name: str = "shopweave", settings: dict[str, str] | None = Non
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process on this machine."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

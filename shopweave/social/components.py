@@ -14,14 +14,20 @@ from shopweave.social.contraction import (
 
 
 def connected_components(friends: DataFrame) -> DataFrame:
-    """Each user of the canonical friendships with the id and size of their component.
+    """Each user of the canonical friendships with the id and size of their component."""
+    links = friend_links(friends).toDF("node", "neighbor")
+    return named_groups(component_leaders(links), "component")
+
+
+def component_leaders(links: DataFrame) -> DataFrame:
+    """Each node with a leader that its whole component shares. ``links`` go in both directions.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins
     the lowest-hashing node around it, and only the links between the merged nodes go on. The graph
     shrinks by a constant factor each time, so even a long chain takes few steps.
     """
-    state = IterationState(friends.sparkSession)
-    links, remaining = state.save(friend_links(friends).toDF("node", "neighbor"))
+    state = IterationState(links.sparkSession)
+    links, remaining = state.save(links)
     steps: list[DataFrame] = []
     while remaining or not steps:
         around = links.selectExpr("node", "explode(array(node, neighbor)) AS candidate")
@@ -31,4 +37,4 @@ def connected_components(friends: DataFrame) -> DataFrame:
         links, remaining = state.save(
             between_leaders(links, steps[-1]).where("node <> neighbor").distinct()
         )
-    return named_groups(materialize(final_leaders(steps)), "component")
+    return materialize(final_leaders(steps))

@@ -40,6 +40,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def process_path(spark: SparkSession, label: str) -> str:
+    """An unused path that outlives every scope and lasts until the process ends."""
+    return f"{_run_folder(spark)}/{label}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a long-lived process must.

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from shopweave.session import build_session
+from shopweave.session import build_session, settings
 from tests import awkward
-from tests.support import settings, write_inputs
+from tests.support import write_inputs
 
 # The inputs are tiny, so the JVM's start-up costs matter more than its peak speed.
 QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

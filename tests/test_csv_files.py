@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopweave.plans import ingest
+from shopweave.session import settings
 from shopweave.sources.csv_feeds import read_inferred
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.schemas import FEEDS
 from shopweave.sources.store import TableStore
-from tests.support import rows, settings
+from tests.support import rows
 
 
 def write_feed(folder: Path, name: str, records: list[dict]) -> None:

@@ -18,7 +18,8 @@ from shopweave.operators.ordered import (
 )
 from shopweave.operators.ranking import keep_first
 from shopweave.operators.stacking import row_counts
-from tests.support import frame, in_order, plan_of, rows, settings
+from shopweave.session import settings
+from tests.support import frame, in_order, plan_of, rows
 
 
 @pytest.fixture(scope="module")
