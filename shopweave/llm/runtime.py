@@ -10,7 +10,7 @@ from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.session import settings

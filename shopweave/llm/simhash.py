@@ -6,7 +6,6 @@ every such choice of blocks, which loses no link, and each bucket is compared bi
 passes on only a spanning forest of its links, never the pairs.
 """
 
-from functools import partial
 from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
