@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"{_WITHIN_QUOTES}"'
 _DATE = r"\d{4}-\d\d-\d\d"
 _SECOND = _DATE + r" \d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d{1,6})?"
@@ -41,9 +42,18 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def is_one_record(text: Column) -> Column:
-    """Whether a text's quotes all enclose whole fields, and its line breaks are all within them."""
-    return F.concat(text, F.lit(",")).rlike(rf'\A(?:(?:{_QUOTED}|[^",\n]*+),)++\z')
+def ends_within_quotes(line: Column) -> Column:
+    """Whether a line's last field opens a quote and leaves it open.
+
+    Only a quote at the start of a field opens it. Anywhere else in a bare field it is plain text.
+    """
+    unclosed = rf'"{_WITHIN_QUOTES}\z'
+    return line.rlike(rf"\A(?:(?:{_QUOTED}|(?!{unclosed})[^,]*+),)*+{unclosed}")
+
+
+def can_continue_quotes(line: Column) -> Column:
+    """Whether a line could go on with a quoted field: any closing quote also ends the field."""
+    return line.rlike(rf'\A{_WITHIN_QUOTES}(?:\z|"(?:,|\r?\z))')
 
 
 def _unquoted(field: Column) -> Column:

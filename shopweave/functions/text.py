@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from shopweave.functions.binding import bind
 
 # Porter's algorithm ("An algorithm for suffix stripping", 1980) as patterns. While a word is being
-# stemmed, Y is a y that acts as a consonant and + marks where -ed or -ing was removed.
+# stemmed, Y is a y that acts as a consonant and + marks where -ed or -ing was removed. Patterns
+# that look along a word start at its beginning, so the time is linear in its length.
 _V, _C = "[aeiouy]", "[^aeiouy]"
-_ONE_SYLLABLE = f"{_V}{_C}"
-_TWO_SYLLABLES = f"{_V}{_C}.*{_V}{_C}"
-_SHORT_WORD = f"^{_C}+{_V}[^aeiouywxY]"
+_A_VOWEL = f"^{_C}*+{_V}"
+_ONE_SYLLABLE = f"^{_C}*+{_V}++{_C}"
+_TWO_SYLLABLES = f"^{_C}*+{_V}++{_C}++{_V}++{_C}"
+_SHORT_WORD = f"^{_C}++{_V}[^aeiouywxY]"
 
 _INFLECTIONS = (
     (f"(^|{_V})y", "$1Y"),
     ("(?<=ss|i)es$|(?<!s)s$", ""),
-    (f"({_V}.*)(?:(?<!e)ed|ing)$", "$1+"),
+    (f"({_A_VOWEL}.*)(?:(?<!e)ed|ing)$", "$1+"),
     (f"({_ONE_SYLLABLE}.*ee)d$", "$1"),
     (rf"(at|bl|iz|{_SHORT_WORD})\+$", "$1e"),
     (r"([^aeiouylsz])\1\+$", "$1"),
     (r"\+$", ""),
-    (f"({_V}.*)[yY]$", "$1i"),
+    (f"({_A_VOWEL}.*)[yY]$", "$1i"),
 )
 _DOUBLE_SUFFIXES = {
     "ational": "ate",
@@ -61,8 +63,8 @@ _FINAL_SUFFIXES = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
 )
 _ENDINGS = (
-    (f"^(?!{_SHORT_WORD}e$)(.*{_ONE_SYLLABLE}.*)e$", "$1"),
-    (f"({_ONE_SYLLABLE}.*{_V}{_C}*l)l$", "$1"),
+    (f"^(?!{_SHORT_WORD}e$)({_ONE_SYLLABLE}.*)e$", "$1"),
+    (f"(?={_TWO_SYLLABLES})(.*l)l$", "$1"),
     ("Y", "y"),
 )
 
@@ -80,12 +82,12 @@ def english_terms(text: Column | str) -> Column:
 
 
 def english_stem(word: Column) -> Column:
-    """The Porter stem of a lower-case word. A term that cannot be an English word is unchanged."""
+    """The Porter stem of a lower-case word. Terms with other signs than a-z are unchanged."""
     stem = _rewrite(word, _INFLECTIONS)
     stem = bind(stem, partial(_replace_suffix, _DOUBLE_SUFFIXES, _ONE_SYLLABLE))
     stem = bind(stem, partial(_replace_suffix, _DERIVING_SUFFIXES, _ONE_SYLLABLE))
     stem = bind(stem, partial(_replace_suffix, _FINAL_SUFFIXES, _TWO_SYLLABLES))
-    return F.when(word.rlike("^[a-z]{3,45}$"), _rewrite(stem, _ENDINGS)).otherwise(word)
+    return F.when(word.rlike("^[a-z]{3,}+$"), _rewrite(stem, _ENDINGS)).otherwise(word)
 
 
 def _rewrite(word: Column, rules: tuple[tuple[str, str], ...]) -> Column:

@@ -3,16 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.functions.csv_fields import is_one_record, parse_field, split_fields
+from shopweave.functions.csv_fields import (
+    can_continue_quotes,
+    ends_within_quotes,
+    parse_field,
+    split_fields,
+)
 from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize, materialize_counting
-from shopweave.operators.ordered import number_within
+from shopweave.operators.ordered import running_max, running_sum
 from shopweave.sources.schemas import Feed
 from shopweave.sources.store import REASON
-from shopweave.sources.text_files import numbered_lines
-
-# A quote that stays open for this many lines is taken for a stray one.
-_RECORD_LINES = 1000
+from shopweave.sources.text_files import join_spans, numbered_lines
 
 
 def fields_of_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -30,6 +32,8 @@ def fields_of_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     lacks a column which cleaning needs is an error.
     """
     lines = _with_records_joined(numbered_lines(spark, [path]))
+    # A carriage return is part of the line end only at the end of a record.
+    lines = lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
     lines = lines.withColumn("given", split_fields(F.col("line_text")))
     headers = materialize(lines.where("opens_file").select("file", F.col("given").alias("header")))
     lacking = F.array_except(F.lit(feed.checked), "header")
@@ -77,34 +81,41 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_records_joined(lines: DataFrame) -> DataFrame:
-    """Put a record back together where a quoted field holds line breaks.
+    """Put a record back together where a quoted field holds line breaks, however many.
 
-    Such a record runs from one line with an odd number of quotes to the next. Only those lines are
-    shuffled. If they do not make one well-formed record, the quotes were stray ones, and the lines
-    stay apart to be judged one by one.
+    Whether a line ends within quotes depends on whether it starts within them. Both answers are
+    worked out for each line with a quote, and the true one is carried along the file. A quote that
+    never closes, or does so in the middle of a field, was a stray one: its lines stay apart, to be
+    judged one by one.
     """
-    odd = lines.where("""regexp_count(line_text, '"') % 2 = 1""").select("file", "line_no")
-    odd, count = materialize_counting(odd)
-    if not count:
+    text = F.col("line_text")
+    opens, continues = ends_within_quotes(text), can_continue_quotes(text)
+    stays_open = F.when(continues, ends_within_quotes(F.concat(F.lit('"'), text))).otherwise(opens)
+    quoting = lines.where(text.contains('"')).select(
+        "file",
+        "line_no",
+        opens.alias("opens"),
+        stays_open.alias("stays_open"),
+        (~continues).cast("int").alias("restarts"),
+    )
+    quoting, opening = materialize_counting(quoting, F.col("opens"))
+    if not opening:
         return lines
-    spans = (
-        number_within(odd, ["file"], ["line_no"], "place")
-        .groupBy("file", F.expr("(place + 1) DIV 2"))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .where(F.col("last") - F.col("first") < _RECORD_LINES)
+
+    # A line that matters either sets the state, whatever it was, or flips it.
+    along_file = (["file"], ["line_no"])
+    changes = quoting.where("opens OR NOT stays_open")
+    flipped = running_sum(changes, *along_file, F.expr("int(opens <> stays_open)"), "flips")
+    setting = F.expr("IF(opens = stays_open, struct(line_no, int(opens) + flips AS parity), NULL)")
+    states = running_max(flipped, *along_file, setting, "setting").withColumn(
+        "closed", F.expr("int((nvl(setting.parity, 0) + flips) % 2 = 0)")
     )
-    each_line = "explode(sequence(first, last)) AS line_no"
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    records = materialize(
-        lines.join(spans.selectExpr("first", "last", each_line), "line_no")
-        .groupBy("file", "first", "last")
-        .agg(
-            F.max("opens_file").alias("opens_file"), F.array_join(in_order, "\n").alias("line_text")
-        )
-        .where(is_one_record(F.col("line_text")))
+    spans = (
+        running_sum(states, *along_file, F.expr("restarts + closed"), "breaks")
+        .groupBy("file", F.expr("breaks - closed"))
+        .agg(F.expr("min(line_no) AS first"), F.expr("max(line_no * closed) AS last"))
     )
-    single = lines.join(records.selectExpr(each_line), "line_no", "left_anti")
-    return single.unionByName(records.withColumnRenamed("first", "line_no").drop("last"))
+    return join_spans(lines, spans.where("last > first"))
 
 
 def _fault(feed: Feed, name: str, text: Column) -> Column:

@@ -1,15 +1,15 @@
-"""Text files as numbered lines."""
+"""Text files as numbered lines, and records that span several of them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.operators.lineage import materialize
+from shopweave.operators.lineage import materialize, materialize_counting
 from shopweave.operators.ordered import running_sum
 
 
-def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def numbered_lines(spark: SparkSession, paths: Sequence[str], separator: str = "\n") -> DataFrame:
     """The lines of text files as (line_no, file, opens_file, line_text).
 
     Lines are numbered from 1 through all files in order of their paths. The files are read in
@@ -18,7 +18,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     split = ["file", "split_start"]
     lines = materialize(
-        spark.read.text(list(paths)).select(
+        spark.read.text(list(paths), lineSep=separator).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
@@ -33,3 +33,22 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "split_start = 0 AND serial = first AS opens_file",
         "line_text",
     )
+
+
+def join_spans(lines: DataFrame, spans: DataFrame, separator: str = "\n") -> DataFrame:
+    """Make one line of the lines ``first`` to ``last`` of each span, numbered ``first``."""
+    spans, count = materialize_counting(spans.select("first", "last"))
+    if not count:
+        return lines
+    members = spans.selectExpr("first", "explode(sequence(first, last)) AS line_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        lines.join(members, "line_no")
+        .groupBy("file", "first")
+        .agg(
+            F.max("opens_file").alias("opens_file"),
+            F.array_join(in_order, separator).alias("line_text"),
+        )
+    )
+    single = lines.join(members, "line_no", "left_anti")
+    return single.unionByName(joined.withColumnRenamed("first", "line_no"))

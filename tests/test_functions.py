@@ -150,3 +150,9 @@ def test_stems_of_the_examples_in_porters_paper(spark):
     assert_maps(
         spark, english_stem(F.col("value")), dict(pair.split(":") for pair in examples.split())
     )
+
+
+def test_words_of_any_length_are_stemmed(spark):
+    starts = ["a" * 38, "a" * 92, "ab" * 50_000, "b" * 100_000]
+    stems = {f"{start}lighting": f"{start}light" for start in starts}
+    assert_maps(spark, english_stem(F.col("value")), stems)
