@@ -49,6 +49,36 @@ class IterationState:
         return saved
 
 
+class SettlingState:
+    """The state of a loop in which rows settle. A settled row is written only once.
+
+    Saving a state removes the unsettled rows of the one before it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        parent = scratch_folder(spark)
+        self._folder = Files(spark, parent).new_folder(parent, "settling")
+        self._saves = 0
+        self._settled: list[str] = []
+        self._unsettled: list[str] = []
+
+    def save(self, frame: DataFrame, settled: Column, *measures: Column) -> tuple[DataFrame, dict]:
+        """The unsettled rows of the next state, and named aggregates over all of its rows."""
+        observed, earlier = Observation(), self._unsettled
+        self._saves += 1
+        done, self._unsettled = PARQUET.write_split(
+            frame.observe(observed, *measures), settled, f"{self._folder.path}/{self._saves}"
+        )
+        self._settled += done
+        for path in earlier:
+            self._folder.remove(path.removeprefix(f"{self._folder.path}/"))
+        return PARQUET.read(frame.sparkSession, self._unsettled, frame.schema), observed.get
+
+    def with_settled(self, rows: DataFrame) -> DataFrame:
+        """The given rows of the last state, and the same columns of all that settled before."""
+        return rows.union(PARQUET.read(rows.sparkSession, self._settled, rows.schema))
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
     PARQUET.writer(frame).save(path)
     return PARQUET.read(frame.sparkSession, [path], frame.schema)

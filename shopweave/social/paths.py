@@ -5,6 +5,9 @@ The state lists each user's *ways*. A way through a friend, ``via``, says that t
 from ``origin``. Each pass extends the whole paths along the ways, as in Bellman-Ford. It also lets
 a way skip a friend who has only one way onward, so a chain is halved by every pass while the number
 of ways never grows.
+
+A way is used up once its friend's path is final. A user whose path is final, and through whom no
+way leads any more, leaves the state. A pass therefore handles only what is still unsettled.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,52 +16,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.joins import skew_join
-from shopweave.operators.lineage import IterationState
+from shopweave.operators.lineage import SettlingState
 from shopweave.operators.stacking import union_all
 
 
-def best_paths(
-    starts: DataFrame, steps: DataFrame, group: Sequence[str], best: Callable[[Column], Column]
-) -> DataFrame:
-    """The ``length`` and ``origin`` of the best path to each user_id that has one, per group.
+def shortest_paths(starts: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each user_id that has a path, its least ``length`` and the least ``origin`` of that.
 
     ``starts`` has these columns for the users at which paths begin. ``steps`` says from which
-    friend, ``via``, each user_id can be reached. ``best`` aggregates (length, origin) structs.
+    friend, ``via``, each user_id can be reached.
     """
-    state = IterationState(starts.sparkSession)
-    ways, improved = state.save(
-        union_all([starts, steps.withColumn("length", F.lit(1))]), F.isnull("via")
+    return _best_paths(starts, steps, [], F.min, shortest=True)
+
+
+def longest_paths(starts: DataFrame, steps: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and user_id, the greatest ``length`` and least ``origin`` among all of its paths.
+
+    The inputs are as for ``shortest_paths``, but the steps must not form a cycle.
+    """
+
+    def longest_from_least(path: Column) -> Column:
+        return F.struct(F.max(path.length).alias("length"), F.min(path.origin).alias("origin"))
+
+    return _best_paths(starts, steps, group, longest_from_least, shortest=False)
+
+
+def _best_paths(
+    starts: DataFrame,
+    steps: DataFrame,
+    group: Sequence[str],
+    best: Callable[[Column], Column],
+    shortest: bool,
+) -> DataFrame:
+    user, state = [*group, "user_id"], SettlingState(starts.sparkSession)
+    ways, measured = state.save(
+        union_all([starts, steps.withColumn("length", F.lit(1).cast("bigint"))]),
+        F.lit(False),
+        F.expr("count(via) AS steps"),
+        F.expr("min(IF(via IS NULL, length, NULL)) AS shortest_new"),
     )
-    path = F.struct("length", "origin")
-    while improved:
-        found = union_all(
-            [ways.where("via IS NULL").withColumn("earlier", path), _extended(ways, group)]
+    # A way with more steps than exist goes in circles, and can never lead to a best path.
+    is_simple = F.isnull("via") | (F.col("length") <= measured["steps"])
+    while measured["shortest_new"] is not None:
+        # Every later path extends one that is new now, so it is longer than the shortest of them.
+        final_up_to = measured["shortest_new"] if shortest else None
+        chosen = _extended(ways, user, final_up_to).where(is_simple).groupBy(*user, "via")
+        chosen = chosen.agg(
+            best(F.struct("length", "origin")).alias("path"),
+            best(F.col("earlier")).alias("earlier"),
+            F.bool_or("settled").alias("settled"),
         )
-        chosen = found.groupBy(*group, "user_id", "via").agg(
-            best(path).alias("path"), best(F.col("earlier")).alias("earlier")
+        ways, measured = state.save(
+            chosen.selectExpr(*user, "via", "path.*", "NOT path <=> earlier AS is_new", "settled"),
+            F.col("settled"),
+            F.expr("min(IF(is_new AND via IS NULL, length, NULL)) AS shortest_new"),
         )
-        ways, improved = state.save(
-            chosen.selectExpr(*group, "user_id", "via", "path.*", "NOT path <=> earlier AS is_new"),
-            F.expr("is_new AND via IS NULL"),
-        )
-    return ways.where("via IS NULL").select(*group, "user_id", "length", "origin")
+    paths = state.with_settled(ways.where("via IS NULL").select(*user, "length", "origin"))
+    return paths.withColumn("length", F.col("length").cast("int"))
+
 
+def _extended(ways: DataFrame, user: Sequence[str], final_up_to: int | None) -> DataFrame:
+    """Each whole path, each other way after its shortcut, and the whole path that it offers."""
+    open_ways, is_final = ways.where("via IS NOT NULL"), "count(via) = 0"
+    followed = open_ways.selectExpr(*user[:-1], "via AS user_id", "true AS followed")
+    if final_up_to is not None:
+        short_enough = f"via IS NULL AND length <= {final_up_to}"
+        open_ways = skew_join(open_ways, ways.where(short_enough).select(*user), user, "left_anti")
+        is_final += f" OR count_if({short_enough}) > 0"
 
-def _extended(ways: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each way through a friend, shortcut if possible, and the whole path that it offers."""
     open_way = "IF(via IS NULL, NULL, struct(via, length, origin))"
-    friends = ways.groupBy(*group, "user_id").agg(
-        F.expr("max(IF(via IS NULL, struct(via, length, origin), NULL)) AS whole"),
-        F.expr(f"IF(count(via) <= 2, array(min({open_way}), max({open_way})), NULL) AS few"),
+    few = f"IF(count(via) <= 2, array(min({open_way}), max({open_way})), NULL)"
+    users = union_all([ways, followed]).groupBy(*user).agg(
+        F.expr("max(IF(origin IS NULL, NULL, struct(via, length, origin))) AS whole"),
+        F.expr(f"IF({is_final}, array(), {few}) AS few"),
+        F.expr(f"({is_final}) AND count(followed) = 0 AS leaves"),
     )
-    through = skew_join(
-        ways.where("via IS NOT NULL"), friends.withColumnRenamed("user_id", "via"), [*group, "via"]
+    standing = users.where("whole IS NOT NULL").selectExpr(
+        *user, "whole.*", "struct(whole.length, whole.origin) AS earlier", "leaves AS settled"
     )
+
+    through = skew_join(open_ways, users.withColumnRenamed("user_id", "via"), [*user[:-1], "via"])
     onward = "filter(array_distinct(few), way -> way.via <> user_id)"
-    no_further = "array(struct(via, 0 AS length, origin))"
+    no_further = "array(struct(via, 0L AS length, origin))"
     next_ways = (
         f"array_append(IF(few IS NULL OR size({onward}) > 1, {no_further}, {onward}), whole)"
     )
-    return through.selectExpr("*", f"explode(array_compact({next_ways})) AS next").selectExpr(
-        *group, "user_id", "next.via", "length + next.length AS length", "next.origin"
+    offered = through.selectExpr("*", f"explode(array_compact({next_ways})) AS next").selectExpr(
+        *user, "next.via", "length + next.length AS length", "next.origin"
     )
+    return union_all([standing, offered])

@@ -1,29 +1,33 @@
 """How buying spreads along friendships. No path is cut off at any length."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.model.people import friend_links
 from shopweave.operators.joins import both_ways, friends_within_groups, skew_join
 from shopweave.operators.lineage import materialize, materialize_counting
 from shopweave.operators.stacking import union_all
-from shopweave.social.paths import best_paths
+from shopweave.social.paths import longest_paths, shortest_paths
+
+# A frontier of one in so many reached users is worth another step. It never changes the result.
+_FRONTIER_SHARE = 50
 
 
 def distance_to_buyers(buyers: DataFrame, friends: DataFrame) -> DataFrame:
     """Each buyer and friend with ``hops`` to the nearest buyer and the smallest such buyer's id.
 
     Both are null where no buyer can be reached. A breadth-first search from all buyers at once
-    covers the bulk of a social graph in the few steps during which its frontier grows. The fringe
-    that remains is small but holds the long chains, and is left to ``best_paths``.
+    covers the bulk of a social graph in a few steps. It goes on while its frontier grows or is
+    still a fair share of all that it has reached. The fringe that remains holds the long chains,
+    and is left to ``shortest_paths``.
     """
     links = materialize(friend_links(friends).toDF("user_id", "via"))
     frontier, size = materialize_counting(
         buyers.selectExpr("user_id", "0 AS length", "user_id AS origin").distinct()
     )
     passed: list[DataFrame] = []
-    earlier_size = 0
-    while size > earlier_size:
+    earlier_size = reached = 0
+    while size > min(earlier_size, reached // _FRONTIER_SHARE):
         passed.append(frontier)
         around = (
             skew_join(links, frontier.withColumnRenamed("user_id", "via"), "via")
@@ -32,11 +36,11 @@ def distance_to_buyers(buyers: DataFrame, friends: DataFrame) -> DataFrame:
         )
         # Friendship is mutual, so a friend who was reached before is in the last two frontiers.
         unseen = around.join(union_all(passed[-2:]), "user_id", "left_anti")
-        earlier_size = size
+        earlier_size, reached = size, reached + size
         frontier, size = materialize_counting(unseen)
 
     fringe = skew_join(links, union_all([*passed, frontier]), "user_id", "left_anti")
-    paths = union_all([*passed, best_paths(frontier, fringe.where("user_id <> via"), [], F.min)])
+    paths = union_all([*passed, shortest_paths(frontier, fringe.where("user_id <> via"))])
     everyone = links.select("user_id").distinct().join(paths, "user_id", "full")
     return everyone.selectExpr("user_id", "length AS hops", "origin AS nearest_buyer_id")
 
@@ -58,11 +62,5 @@ def purchase_cascades(sends: DataFrame, friends: DataFrame) -> DataFrame:
     )
     origins = buyers.join(steps.select(*buyer).distinct(), buyer, "left_anti")
     starts = origins.selectExpr(*buyer, "0 AS length", "user_id AS origin")
-
-    def longest_from_smallest(chain: Column) -> Column:
-        return F.struct(
-            F.max(chain["length"]).alias("length"), F.min(chain["origin"]).alias("origin")
-        )
-
-    chains = buyers.join(best_paths(starts, steps, campaign, longest_from_smallest), buyer)
+    chains = buyers.join(longest_paths(starts, steps, campaign), buyer)
     return chains.withColumnsRenamed({"length": "depth", "origin": "origin_user_id"})

@@ -34,19 +34,26 @@ class Files:
     def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         pending = self._path(f"{path}.{uuid4().hex}.pending")
-        stream = self._system.create(pending, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        self._write(pending, content, overwrite=False)
         if self.exists(path) or not self._system.rename(pending, self._path(path)):
             raise FileExistsError(path)
 
+    def rewrite_text(self, path: str, text: str) -> None:
+        """Write a small file under a name that readers know, in place of its earlier content."""
+        self._write(self._path(path), text.encode(), overwrite=True)
+
     def new_folder(self, parent: str, label: str) -> "OwnFolder":
         """Reserve a uniquely named folder below ``parent``, which its holder may remove again."""
         path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
         return OwnFolder(path, self._system, self._path(path))
 
+    def _write(self, handle, content: bytes, overwrite: bool) -> None:
+        stream = self._system.create(handle, overwrite)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
 
 class OwnFolder:
     """A folder made by this process. It is the only kind of path that the library removes."""
@@ -56,8 +63,9 @@ class OwnFolder:
         self._system = system
         self._handle = handle
 
-    def remove(self) -> None:
-        self._system.delete(self._handle, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or only one of its children."""
+        self._system.delete(self._handle.suffix(f"/{child}") if child else self._handle, True)
 
     def remove_on_exit(self) -> None:
         self._system.mkdirs(self._handle)

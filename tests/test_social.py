@@ -5,7 +5,9 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopweave.plans import social
@@ -75,6 +77,29 @@ def test_long_chains_between_tangles_take_few_passes(spark, inputs, monkeypatch,
     assert passes.call_count < 25
 
 
+def test_a_long_ladder_beside_a_cycle_without_buyers(spark, inputs, monkeypatch):
+    rungs = 66
+    rails = [range(rungs), range(100, 100 + rungs)]
+    ladder = [*pairwise(rails[0]), *pairwise(rails[1]), *zip(*rails, strict=True)]
+    source = inputs(
+        friends=friendships(*ladder, (201, 202), (202, 203), (203, 201)),
+        messages=[message(1, 0, purchased=None)],
+    )
+    extended, sizes = paths._extended, []
+
+    def measured(ways, *others):
+        files = (urlparse(name).path for name in ways.inputFiles())
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return extended(ways, *others)
+
+    monkeypatch.setattr(paths, "_extended", measured)
+    assert rows(social.buyer_friend_distance(spark, source)) == [
+        *((user, user % 100 + user // 100, 0) for rail in rails for user in rail),
+        *((user, None, None) for user in (201, 202, 203)),
+    ]
+    assert sizes[-1] < sizes[0] / 10
+
+
 def test_one_page_rank_iteration_on_a_star(spark, inputs):
     source = inputs(friends=friendships((1, 2), (3, 1), (1, 3), (4, 4)))
     users, friends, scores = zip(
