@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shopweave.functions.ids import user_of_client
 from shopweave.functions.measures import days, moment, percent
 from shopweave.model.messages import ENGAGEMENT
-from shopweave.operators.joins import both_ways, friends_within_groups, mark_matches
+from shopweave.model.people import friend_links
+from shopweave.operators.joins import friends_within_groups, mark_matches, skew_join
 from shopweave.operators.lineage import materialize
 
 CAMPAIGN = ["campaign_id", "campaign_type"]
@@ -25,10 +26,10 @@ class AttributionWindow:
     """When a behaviour is credited to the campaign of its message. All ends are included.
 
     It must happen within ``days`` of the send and, for a bulk campaign, while the campaign runs.
-    One that has not finished runs until ``as_of``.
+    One that has not finished runs until ``as_of``, by default now.
     """
 
-    as_of: datetime | str
+    as_of: datetime | str | None = None
     days: int = 30
 
     def covers(self) -> Column:
@@ -147,13 +148,29 @@ def friend_buyer_lift(
         .agg(F.bool_or((F.col("type") == "purchased") & window.covers()).alias("bought"))
         .where("user_id IS NOT NULL")
     )
-    pairs = both_ways(
-        friends_within_groups(friends.where("friend1 <> friend2"), recipients, CAMPAIGN)
-    )
-    exposed = pairs.where("other.bought").select(*CAMPAIGN, "one.user_id").distinct()
+    exposed = _with_buying_friend(recipients, friends)
     groups = (
         mark_matches(recipients, exposed, "has_buying_friend")
         .groupBy(*CAMPAIGN, "has_buying_friend")
         .agg(F.count("*").alias("recipients"), F.count_if("bought").alias("buyers"))
     )
     return groups.withColumn("conversion_rate", percent(F.col("buyers"), F.col("recipients")))
+
+
+def _with_buying_friend(recipients: DataFrame, friends: DataFrame) -> DataFrame:
+    """Distinct campaigns and users that include every recipient with a friend among the buyers.
+
+    Only the friendships of buyers are looked at. Each is expanded by the campaigns under which the
+    buyer bought, or by those that reached the friend if they are fewer.
+    """
+    purchases = recipients.where("bought").selectExpr(*CAMPAIGN, "user_id AS friend_id")
+    received = recipients.select(*CAMPAIGN, "user_id")
+    bought = purchases.groupBy("friend_id").agg(F.count("*").alias("bought"))
+    reached = received.groupBy("user_id").agg(F.count("*").alias("reached"))
+    links = skew_join(friend_links(friends, self_pairs=False), bought, "friend_id")
+    links = materialize(skew_join(links, reached, "user_id"))
+
+    by_purchases = skew_join(links.where("bought <= reached"), purchases, "friend_id")
+    by_messages = skew_join(links.where("bought > reached"), received, "user_id")
+    by_messages = skew_join(by_messages, purchases, purchases.columns, "left_semi")
+    return by_purchases.unionByName(by_messages).select(*received.columns).distinct()

@@ -76,11 +76,17 @@ def last_message_attribution(
     carries the latest send along each user's timeline instead of pairing sends with purchases.
     """
     touch = F.struct("sent_at", F.bitwise_not("line_no").alias("precedence"), *CAMPAIGN)
-    touches = sends.select(
-        "user_id", F.col("sent_at").alias("time"), "line_no", touch.alias("touch")
+    purchases = materialize(
+        events.where(_IS_PURCHASE).selectExpr("user_id", "event_time AS time", "line_no", "price")
     )
-    purchases = events.where(_IS_PURCHASE).selectExpr(
-        "user_id", "event_time AS time", "line_no", "price"
+    # Only a send to a buyer, between a window before their first purchase and their last, counts.
+    spans = purchases.groupBy("user_id").agg(
+        (F.min("time") - days(window_days)).alias("since"), F.max("time").alias("until")
+    )
+    touches = (
+        skew_join(sends, spans, "user_id")
+        .where("sent_at >= since AND sent_at < until")
+        .select("user_id", F.col("sent_at").alias("time"), "line_no", touch.alias("touch"))
     )
     purchases_first = ["time", F.isnotnull("touch"), "line_no"]
     timeline = running_max(

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,29 +48,30 @@ _PARAMETER_HELP = {
     "export_folder": "folder of exported files",
     "model": "location of a stored model",
     "location": "where to store the tables that the job writes",
-    "as_of": "the time that counts as now",
+    "as_of": "the UTC time to report for (default: now)",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "k": "length of the ranking",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``shopweave.plans`` that return one result, by command name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the modules that take a session and return one result, by name."""
     return {
         name.replace("_", "-"): job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
         and not name.startswith("_")
+        and "spark" in inspect.signature(job).parameters
         and inspect.signature(job).return_annotation is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopweave", description="Run a Shopweave job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -85,9 +87,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+) -> None:
     """Run one job. A failure ends the process with an error, never with an empty result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, output, file_format, shown = (
         arguments.pop(key) for key in ("job", "output", "format", "show")
     )
@@ -102,12 +108,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A parameter without a default is positional; a boolean one is a switch."""
+    """A parameter without a default is positional; a boolean one is a switch.
+
+    A location must be given, since scratch space would be gone when the command ends.
+    """
     kind, *_ = get_args(parameter.annotation) or (parameter.annotation,)
     explanation = _PARAMETER_HELP.get(parameter.name, "")
     option = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=kind, help=explanation)
+    elif parameter.name == "location":
+        command.add_argument(option, required=True, help=explanation)
     elif kind is bool:
         command.add_argument(option, action="store_true", help=explanation)
     else:

@@ -16,11 +16,23 @@ def days(count: int) -> Column:
     return F.make_dt_interval(F.lit(count))
 
 
-def moment(value: datetime | date | str) -> Column:
-    """A zoneless timestamp literal."""
+def moment(value: datetime | date | str | None) -> Column:
+    """A zoneless timestamp. Without a value it is the time in UTC at which the query runs."""
+    if value is None:
+        return in_utc(F.current_timestamp())
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as the zoneless time that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment("1970-01-01"))
+
+
+def period_of(time: str, length_in_days: int) -> Column:
+    """The number of the period that holds a time, when all time is cut into equal periods."""
+    return F.floor(F.unix_date(F.col(time).cast("date")) / length_in_days)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The whole seconds from one time to another, rounded towards zero."""
     return (end - start).cast("bigint")

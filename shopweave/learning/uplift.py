@@ -6,8 +6,8 @@ within two. Trigger and transactional messages are not treatments, because the u
 causes them. One regression with separate slopes for messaged and unmessaged users then gives both
 chances for every user as they stand today.
 
-The sends were not randomised. The difference is a causal effect only as far as the features explain
-who was messaged, so confirm it with a holdout group before relying on it.
+Ordinary sends are not randomised, so the difference is a causal effect only as far as the features
+explain who was messaged. ``trial_decisions`` have no such doubt: there the lot decided.
 """
 
 from datetime import datetime
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.measures import moment, seconds_between
 from shopweave.learning.classifier import Classifier
 from shopweave.model.people import friend_links
-from shopweave.operators.joins import skew_join
+from shopweave.operators.joins import mark_matches, skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.stacking import union_all
 from shopweave.sources.store import Snapshot, TableStore
@@ -29,6 +29,7 @@ _OUTCOME_WEEKS = 2
 
 _ACTIVITY = ["views", "carts", "purchases", "messages", "opens", "buying_friends"]
 _TRAITS = [*_ACTIVITY, "friends"]
+_SHOP_ACTIONS = {f"{kind}s": f"event_type = '{kind}'" for kind in ("view", "cart", "purchase")}
 
 
 def decisions(
@@ -65,6 +66,26 @@ def decisions(
     )
 
 
+def lasting_traits(sends: DataFrame, events: DataFrame, friends: DataFrame) -> DataFrame:
+    """Each known user's traits as in ``decisions``, but over their whole history."""
+    shopping = materialize(events.groupBy("user_id").agg(*_counts(_SHOP_ACTIONS)))
+    buyers = shopping.where("purchases > 0").selectExpr("user_id AS friend_id")
+    links = mark_matches(friend_links(friends, self_pairs=False), buyers, "buys")
+    facts = [
+        shopping,
+        sends.groupBy("user_id").agg(*_counts({"messages": "true", "opens": "is_opened"})),
+        links.groupBy("user_id").agg(*_counts({"friends": "true", "buying_friends": "buys"})),
+    ]
+    totals = (F.expr(f"log1p(nvl(sum({name}), 0)) AS {name}") for name in _TRAITS)
+    return union_all(facts).groupBy("user_id").agg(*totals)
+
+
+def trial_decisions(outcomes: DataFrame, traits: DataFrame) -> DataFrame:
+    """Randomised assignments as decisions. A user without a history has all traits at zero."""
+    drawn = outcomes.selectExpr("user_id", "NOT held_out AS messaged", "bought")
+    return skew_join(drawn, traits, "user_id", "left").fillna(0.0, _TRAITS)
+
+
 def train(past_decisions: DataFrame, store: TableStore) -> Snapshot:
     """Fit the model to decisions whose outcome is known, and save it."""
     features = [*_TRAITS, "messaged", *(f"messaged_{name}" for name in _TRAITS)]
@@ -107,12 +128,10 @@ def _weekly_facts(
 
     def weekly(rows: DataFrame, time: str, **conditions: str) -> DataFrame:
         age = F.floor(seconds_between(F.col(time), moment(as_of)) / _WEEK_SECONDS).cast("int")
-        counts = (F.count_if(F.expr(test)).alias(name) for name, test in conditions.items())
         past = rows.where(F.col(time) < moment(as_of))
-        return past.groupBy("user_id", age.alias("age")).agg(*counts)
+        return past.groupBy("user_id", age.alias("age")).agg(*_counts(conditions))
 
-    actions = {f"{kind}s": f"event_type = '{kind}'" for kind in ("view", "cart", "purchase")}
-    shopping = materialize(weekly(events, "event_time", **actions))
+    shopping = materialize(weekly(events, "event_time", **_SHOP_ACTIONS))
     sends = materialize(
         sends.select("user_id", "campaign_type", "sent_at", "is_opened", "opened_first_time_at")
     )
@@ -130,6 +149,10 @@ def _weekly_facts(
     )
 
 
+def _counts(conditions: dict[str, str]) -> list[Column]:
+    return [F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()]
+
+
 def _with_interactions(decisions: DataFrame) -> DataFrame:
     return decisions.withColumns(
         {f"messaged_{name}": F.expr(f"IF(messaged, {name}, 0)") for name in _TRAITS}

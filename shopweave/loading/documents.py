@@ -1,64 +1,56 @@
 """Importing JSON documents into six nested tables.
 
-Only a collection's unique key is enforced. Any other field that cannot be read as its declared type
-is stored as null, and ``shopweave.quality.documents`` reports it.
+Only a collection's unique key is enforced. A document with a value that its declared shape cannot
+hold is loaded without that value, and its text is kept in ``partly_stored``, so nothing is lost.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.concurrency import for_each
 from shopweave.functions.json_values import as_integer, as_string, json_type, parse_object
+from shopweave.loading.document_values import is_stored_whole, stored_fields
 from shopweave.loading.export import find_datasets
-from shopweave.model.shapes import SHAPES, UNIQUE_KEYS
+from shopweave.model.shapes import CONTINUATION, MORE_DEVICES, SHAPES, UNIQUE_KEYS
 from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
-from shopweave.operators.ordered import number_rows
-from shopweave.operators.stacking import stack
+from shopweave.operators.stacking import stack, union_all
+from shopweave.sources.json_arrays import array_elements
 from shopweave.sources.store import Snapshot, TableStore
 from shopweave.sources.text_files import numbered_lines
 
 OUTCOMES = "import_outcomes"
 QUARANTINE = "quarantine"
+PARTLY_STORED = "partly_stored"
 
 
 def load_documents(
     spark: SparkSession, export_folder: str, location: str | None = None, json_array: bool = False
 ) -> Snapshot:
-    """Replace the stored collections with a folder of JSON files named after them."""
-    return import_documents(read_document_files(spark, export_folder, json_array), location)
-
+    """Replace the stored collections with a folder of JSON files named after them.
 
-def read_document_files(spark: SparkSession, folder: str, json_array: bool = False) -> DataFrame:
-    """The documents of a folder as (collection_name, line_no, doc_text), numbered per collection.
-
-    Files are JSON Lines unless ``json_array`` says that each holds one array. An array cannot be
-    split between tasks, so large exports should be JSON Lines or many arrays.
+    Files are JSON Lines unless ``json_array`` says that each holds one array. Either may be of any
+    size. Documents are numbered per collection.
     """
+    datasets = find_datasets(spark, export_folder)
+    if not datasets.keys() - {MORE_DEVICES}:
+        raise FileNotFoundError(f"{export_folder} holds no documents")
+    read = array_elements if json_array else _filled_lines
+    texts = for_each(spark, datasets, lambda name: read(spark, datasets[name]))
+    continuations = texts.pop(MORE_DEVICES, None)
+    return import_documents(stack(texts, "collection_name"), location, continuations)
 
-    def lines(paths: list[str]) -> DataFrame:
-        filled = numbered_lines(spark, paths).where(F.col("line_text").rlike(r"\S"))
-        return filled.select("line_no", F.col("line_text").alias("doc_text"))
-
-    def elements(paths: list[str]) -> DataFrame:
-        documents = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
-        placed = spark.read.text(paths, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.posexplode(documents).alias("place", "doc_text"),
-        )
-        return number_rows(placed, ["file", "place"], "line_no").select("line_no", "doc_text")
 
-    read = elements if json_array else lines
-    datasets = find_datasets(spark, folder)
-    if not datasets:
-        raise FileNotFoundError(f"{folder} holds no documents")
-    return stack({name: read(paths) for name, paths in datasets.items()}, "collection_name")
-
-
-def import_documents(documents: DataFrame, location: str | None = None) -> Snapshot:
+def import_documents(
+    documents: DataFrame, location: str | None = None, continuations: DataFrame | None = None
+) -> Snapshot:
     """Store the six collections, every line's outcome, and the refused lines with their text.
 
     An outcome is 'malformed' (not one object, or of no known collection), 'bad_key', 'duplicate'
-    (an earlier line has the same key) or 'loaded'.
+    (an earlier line has the same key) or 'loaded'. The ``continuations`` of very long device lists
+    are stored beside the users.
     """
     keyed = materialize(_with_keys(documents))
     identity = ["collection_name", "key"]
@@ -73,16 +65,37 @@ def import_documents(documents: DataFrame, location: str | None = None) -> Snaps
                 WHEN line_no > first_line_no THEN 'duplicate' ELSE 'loaded' END"""
     )
     judged = skew_join(keyed, repeated, identity, "left").withColumn("outcome", outcome)
+    outcomes = judged.select("line_no", "collection_name", "outcome", "doc_text")
+    document = F.col("document")
+
+    def loaded(name: str) -> DataFrame:
+        return _parsed(outcomes.where(f"collection_name = '{name}' AND outcome = 'loaded'"))
 
     def collection(name: str) -> DataFrame:
-        loaded = judged.where(f"collection_name = '{name}' AND outcome = 'loaded'")
-        return loaded.select(F.inline(F.array(F.from_json("doc_text", SHAPES[name].sql_type))))
+        return loaded(name).select(*stored_fields(document, SHAPES[name]))
 
-    outcomes = judged.select("line_no", "collection_name", "outcome", "doc_text")
-    return TableStore(documents.sparkSession, location).publish(
-        {name: collection(name) for name in SHAPES}
-        | {OUTCOMES: outcomes.drop("doc_text"), QUARANTINE: outcomes.where("outcome <> 'loaded'")}
-    )
+    def partly_stored() -> DataFrame:
+        parts = (loaded(name).where(~is_stored_whole(document, SHAPES[name])) for name in SHAPES)
+        return union_all(parts).select("line_no", "collection_name", "doc_text")
+
+    tables = {name: partial(collection, name) for name in SHAPES} | {
+        OUTCOMES: outcomes.drop("doc_text"),
+        QUARANTINE: outcomes.where("outcome <> 'loaded'"),
+        PARTLY_STORED: partly_stored,
+    }
+    if continuations is not None:
+        tables[MORE_DEVICES] = _parsed(continuations).select(*stored_fields(document, CONTINUATION))
+    return TableStore(documents.sparkSession, location).publish(tables)
+
+
+def _filled_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    filled = numbered_lines(spark, paths).where(F.col("line_text").rlike(r"\S"))
+    return filled.select("line_no", F.col("line_text").alias("doc_text"))
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Add ``document``. The generator keeps Spark from parsing it again for each use."""
+    return texts.withColumn("document", F.explode(F.array(F.try_parse_json("doc_text"))))
 
 
 def _with_keys(documents: DataFrame) -> DataFrame:

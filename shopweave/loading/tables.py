@@ -96,9 +96,12 @@ def _check_own_rules(rows: DataFrame, table: Table) -> DataFrame:
         return rows
 
     # The files are parsed once. The key checks then read only their own columns, and in the usual
-    # case that no key repeats, the rows themselves are not shuffled for them.
+    # case that no key repeats, the rows themselves are not shuffled for them. Of rows that clash,
+    # the one with the lowest primary key stays, and then the first in the files.
     position = F.struct(
-        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row")
+        *table.primary_key,
+        F.input_file_name().alias("file"),
+        F.monotonically_increasing_id().alias("row"),
     )
     rows = materialize(rows.withColumn("_position", position))
     if not union_all(_repeated(rows, key).select("copies") for key in table.keys).isEmpty():

@@ -15,6 +15,9 @@ class CleanData:
     jobs that write many tables, so that messages and events are deduplicated only once.
     """
 
+    # About 9 MB of JSON, which keeps a user's document within what document stores accept.
+    devices_per_document = 100_000
+
     def __init__(self, raw: RawInputs, shared: bool = False):
         self.raw = raw
         self._shared = shared
@@ -59,6 +62,11 @@ class CleanData:
         """The events without repeats, for jobs that need no surrogate key."""
         return products.distinct_events(self.raw.events)
 
+    @computed_once
+    def purchases(self) -> DataFrame:
+        """The purchases among the distinct events, written once for jobs that read them twice."""
+        return materialize(self.distinct_events.where("event_type = 'purchase'"))
+
     @computed_once
     def card_events(self) -> DataFrame:
         """The distinct events with ``product_card_pk``, for jobs that need no ``event_id``."""
@@ -77,6 +85,11 @@ class CleanData:
     def clients(self) -> DataFrame:
         return self._keep(people.clients(self.raw.messages, self.raw.first_purchases))
 
+    @computed_once
+    def surplus_clients(self) -> DataFrame | None:
+        """The clients for which their owner's document has no room, if there are any."""
+        return people.clients_beyond(self.clients, self.devices_per_document)
+
     @computed_once
     def users(self) -> DataFrame:
         raw = self.raw

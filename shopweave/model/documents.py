@@ -1,6 +1,6 @@
 """The document model: six collections in which children are embedded in their parents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from shopweave.model.campaigns import BASE_COLUMNS, DETAILS
 from shopweave.model.clean import CleanData
 from shopweave.model.messages import behavior_times, behavior_types
 from shopweave.model.products import EVENT_DETAILS
+from shopweave.model.shapes import MORE_DEVICES
 
+_DEVICE_FIELDS = ("client_id", "user_device_id", "first_purchase_date")
 _MESSAGE_FIELDS = (
     "message_id",
     "campaign_id",
@@ -51,16 +53,38 @@ def campaign_documents(kept: DataFrame) -> DataFrame:
     return kept.select(*BASE_COLUMNS, *details)
 
 
-def user_documents(users: DataFrame, clients: DataFrame) -> DataFrame:
+def user_documents(
+    users: DataFrame, clients: DataFrame, surplus: DataFrame | None = None
+) -> DataFrame:
     """Each user with their ``devices`` by client id; an empty list if they have none.
 
-    A list holds one entry per distinct client, however many messages those clients received.
+    A list holds one entry per distinct client, however many messages those clients received. The
+    ``surplus`` clients, for which a document has no room, are left to ``continuation_documents``.
     """
-    device = F.struct("client_id", "user_device_id", "first_purchase_date").alias("device")
+    if surplus is not None:
+        clients = clients.join(surplus, "client_id", "left_anti")
+    device = F.struct(*_DEVICE_FIELDS).alias("device")
     rows = clients.select("user_id", device).unionByName(users, allowMissingColumns=True)
     return rows.groupBy("user_id").agg(F.sort_array(F.collect_list("device")).alias("devices"))
 
 
+def continuation_documents(surplus: DataFrame, per_document: int) -> DataFrame:
+    """Further ``devices`` of a user, which follow the first ``devices_before`` of their list."""
+    before = F.expr(f"int((slot - 1) DIV {per_document} * {per_document}) AS devices_before")
+    devices = F.sort_array(F.collect_list(F.struct(*_DEVICE_FIELDS))).alias("devices")
+    return surplus.groupBy("user_id", before).agg(devices)
+
+
+def user_devices(collections: Mapping[str, DataFrame]) -> DataFrame:
+    """The user documents flat, as by ``list_entries``, together with their continuations."""
+    entries = list_entries(collections["users"], "devices")
+    if MORE_DEVICES not in collections:
+        return entries
+    more = list_entries(collections[MORE_DEVICES], "devices")
+    more = more.withColumn("slot", F.expr("int(slot + devices_before)"))
+    return entries.unionByName(more.select(*entries.columns))
+
+
 def product_documents(cards: DataFrame) -> DataFrame:
     """Each card as a product of its own, keyed ``product_pk``."""
     return as_products(cards).select(
@@ -78,10 +102,17 @@ def as_products(frame: DataFrame) -> DataFrame:
     return frame.drop("product_pk").withColumnRenamed("product_card_pk", "product_pk")
 
 
-def document_collections(data: CleanData) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each collection."""
+def document_collections(data: CleanData) -> dict[str, Callable[[], DataFrame | None]]:
+    """A builder for each collection, and for the continuations if any user needs them."""
+
+    def continuations() -> DataFrame | None:
+        if data.surplus_clients is None:
+            return None
+        return continuation_documents(data.surplus_clients, data.devices_per_document)
+
     return {
-        "users": lambda: user_documents(data.users, data.clients),
+        "users": lambda: user_documents(data.users, data.clients, data.surplus_clients),
+        MORE_DEVICES: continuations,
         "friends": lambda: data.friends,
         "campaigns": lambda: campaign_documents(data.campaigns),
         "messages": lambda: message_documents(data.sends),

@@ -67,9 +67,9 @@ def sent_to_edges(sends: DataFrame) -> DataFrame:
 
 
 def belongs_to_edges(sends: DataFrame, keyed: DataFrame) -> DataFrame:
-    """From each message to its campaign, if that was kept, with the message's own times."""
+    """From each message to every kept row of its campaign, with the message's own times."""
     on = ["campaign_id", "message_type"]
-    keys = campaigns.campaign_lookup(keyed, "campaign_pk").select(*on, "campaign_pk")
+    keys = keyed.select("id", "campaign_type", "campaign_pk").toDF(*on, "campaign_pk")
     return skew_join(sends, keys, on).select(
         "message_id", "campaign_pk", "created_at", "updated_at"
     )

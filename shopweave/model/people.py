@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.operators.joins import skew_join
+from shopweave.operators.lineage import materialize
+from shopweave.operators.ordered import number_within
 from shopweave.operators.stacking import union_all
 
 
@@ -46,6 +49,19 @@ def clients(messages: DataFrame, first_purchases: DataFrame) -> DataFrame:
     return merge_first_purchases(messaged_clients(messages), first_purchases)
 
 
+def clients_beyond(clients: DataFrame, limit: int) -> DataFrame | None:
+    """The clients after the first ``limit`` of their owner, with their ``slot`` by client id.
+
+    Nothing is returned in the usual case that no user owns so many.
+    """
+    crowded = clients.groupBy("user_id").count().where(F.col("count") > limit)
+    if crowded.isEmpty():
+        return None
+    owned = materialize(skew_join(clients, crowded, "user_id", "left_semi"))
+    numbered = number_within(owned, ["user_id"], ["client_id"], "slot")
+    return materialize(numbered.where(F.col("slot") > limit))
+
+
 def users(
     messages: DataFrame, events: DataFrame, first_purchases: DataFrame, friends: DataFrame
 ) -> DataFrame:

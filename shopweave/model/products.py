@@ -7,7 +7,8 @@ is a brand of its own. The document and graph models call a card a product.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.operators.joins import join_null_safe, skew_join
+from shopweave.operators.joins import join_null_safe
+from shopweave.operators.lineage import materialize
 from shopweave.operators.ordered import first_seen_keys, number_rows, position_keys
 from shopweave.operators.ranking import keep_first
 
@@ -52,7 +53,7 @@ def products(listings: DataFrame) -> DataFrame:
 def product_cards(cards: DataFrame, products: DataFrame) -> DataFrame:
     """The card table, which refers to its product by key."""
     keys = products.select("product_pk", *PRODUCT_KEY)
-    return skew_join(cards, keys, PRODUCT_KEY).select("product_card_pk", "product_pk", "brand")
+    return cards.join(keys, PRODUCT_KEY).select("product_card_pk", "product_pk", "brand")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -67,5 +68,6 @@ def with_card_key(events: DataFrame, cards: DataFrame) -> DataFrame:
 
 def event_facts(events: DataFrame, first_id: int = 1) -> DataFrame:
     """The event table from distinct events with card keys, numbered in source order."""
-    facts = events.select("line_no", "product_card_pk", "user_id", *EVENT_DETAILS)
+    # A range sort samples its input first, which would deduplicate and join the events twice.
+    facts = materialize(events.select("line_no", "product_card_pk", "user_id", *EVENT_DETAILS))
     return position_keys(facts, "event_id", first_id).drop("line_no")

@@ -5,17 +5,8 @@ from dataclasses import dataclass
 
 from shopweave.sources.schemas import SUBJECT_FEATURES
 
-# The Spark type in which each kind of field is stored. Times and dates are strings in JSON, and
-# integers are stored wide so that one that overflows its declaration is not lost.
-_STORED_TYPES = {
-    "int": "bigint",
-    "long": "bigint",
-    "double": "double",
-    "bool": "boolean",
-    "string": "string",
-    "time": "timestamp_ntz",
-    "date": "date",
-}
+# Not a collection of its own: the rest of the device lists that are too long for one document.
+MORE_DEVICES = "more_devices"
 
 
 @dataclass(frozen=True)
@@ -38,14 +29,13 @@ class Shape:
         }
         return {**self.fields, **containers}
 
-    @property
-    def sql_type(self) -> str:
-        types = (
-            f"{name}: {kind.sql_type if isinstance(kind, Shape) else _STORED_TYPES[kind]}"
+    def scalar_paths(self) -> list[str]:
+        """The dotted path of every field that is no object or list."""
+        return [
+            f"{name}.{inner}" if inner else name
             for name, kind in self.fields.items()
-        )
-        struct = f"struct<{', '.join(types)}>"
-        return f"array<{struct}>" if self.listed else struct
+            for inner in (kind.scalar_paths() if isinstance(kind, Shape) else [""])
+        ]
 
 
 _DEVICES = Shape(
@@ -133,6 +123,8 @@ SHAPES = {
     ),
 }
 
+CONTINUATION = Shape({"user_id": "int", "devices_before": "int", "devices": _DEVICES})
+
 UNIQUE_KEYS = {
     "users": ("user_id",),
     "friends": ("friend1", "friend2"),

@@ -13,11 +13,13 @@ def skew_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Neither holds in the common cases of joining a
-    per-key aggregate, or of grouping by the key afterwards. Comparing the keys through an identity
-    that the planner cannot see through restores both, and costs nothing if a side is broadcast.
+    per-key aggregate, or of grouping by the key afterwards. Also comparing the keys through an
+    identity that the planner cannot see through restores both. The plain comparison stays, so a
+    filter on the key still reaches both sides. Where no key can be hot, a plain join is cheaper.
     """
     keys = [on] if isinstance(on, str) else on
-    return _join_by(left, right, keys, "greatest({0}, {0}) = greatest({1}, {1})", how)
+    comparison = "{0} = {1} AND greatest({0}, {0}) = greatest({1}, {1})"
+    return _join_by(left, right, keys, comparison, how)
 
 
 def join_null_safe(

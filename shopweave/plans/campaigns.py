@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopweave.analytics import attribution, cohorts, mailing, shop_impact, sketches
+from shopweave.analytics import attribution, cohorts, mailing, shop_impact, sketches, trials
 from shopweave.analytics.attribution import AttributionWindow
 from shopweave.concurrency import for_each
 from shopweave.model import documents, people
 from shopweave.model.campaigns import filter_campaigns
 from shopweave.model.clean import CleanData
 from shopweave.model.messages import RESPONSES, with_behaviors
-from shopweave.model.products import CARD_KEY
+from shopweave.model.products import CARD_KEY, with_card_key
 from shopweave.operators.stacking import stack
-from shopweave.plans.defaults import AS_OF, CAMPAIGN_ID, TOP_K, WINDOW_DAYS
+from shopweave.plans.defaults import CAMPAIGN_ID, TOP_K, WINDOW_DAYS
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.store import TableStore
 
@@ -20,7 +20,7 @@ def campaign_effectiveness(
     spark: SparkSession,
     source: str,
     window_days: int = WINDOW_DAYS,
-    as_of: str = AS_OF,
+    as_of: str | None = None,
     k: int = TOP_K,
 ) -> DataFrame:
     """The campaigns that convert best, with reach, engagement, buyers and buying friends.
@@ -35,7 +35,7 @@ def campaign_effectiveness(
 
 
 def campaign_scorecard(
-    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str | None = None
 ) -> DataFrame:
     """Reach, engagement, buyers and conversion of every campaign, judged by its own sends only."""
     data = CleanData.read(spark, source)
@@ -44,7 +44,7 @@ def campaign_scorecard(
 
 
 def campaign_interactions(
-    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str | None = None
 ) -> DataFrame:
     """The behaviours that fall within the window after a send and the campaign's running time."""
     responses = with_behaviors(CleanData.read(spark, source).campaign_sends)
@@ -52,14 +52,14 @@ def campaign_interactions(
 
 
 def purchasing_users(
-    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str | None = None
 ) -> DataFrame:
     """The users who bought under each campaign, across their devices."""
     return _buyers(CleanData.read(spark, source), AttributionWindow(as_of, window_days))
 
 
 def friend_purchases(
-    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str | None = None
 ) -> DataFrame:
     """The buyers whose lower-numbered friend also bought under the same campaign id."""
     data = CleanData.read(spark, source)
@@ -69,7 +69,7 @@ def friend_purchases(
 
 
 def friend_buyer_lift(
-    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str = AS_OF
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS, as_of: str | None = None
 ) -> DataFrame:
     """Per campaign, whether recipients with a buying friend convert better than the others."""
     data = CleanData.read(spark, source)
@@ -100,11 +100,12 @@ def post_message_purchases(
     spark: SparkSession, source: str, campaign_id: int | None = None
 ) -> DataFrame:
     """Per campaign id and recipient, the distinct products bought after being messaged."""
-    return _post_message(CleanData.read(spark, source), campaign_id)
+    data = CleanData.read(spark, source)
+    return _post_message(data, data.distinct_events, campaign_id)
 
 
 def analyze_campaigns(
-    spark: SparkSession, source: str, campaign_id: int = CAMPAIGN_ID, as_of: str = AS_OF
+    spark: SparkSession, source: str, campaign_id: int = CAMPAIGN_ID, as_of: str | None = None
 ) -> dict[str, DataFrame]:
     """The three results of ``campaign_analysis_report``, each with its own columns."""
     data = CleanData.read(spark, source)
@@ -114,15 +115,15 @@ def analyze_campaigns(
             attribution.campaign_scores(_responses(data), data.friends, window), TOP_K
         ),
         "product_purchases": lambda: shop_impact.product_purchase_counts(
-            documents.as_products(data.events)
+            documents.as_products(with_card_key(data.purchases, data.cards))
         ),
-        "post_message": lambda: _post_message(data, campaign_id),
+        "post_message": lambda: _post_message(data, data.purchases, campaign_id),
     }
     return for_each(spark, sections, lambda name: sections[name]())
 
 
 def campaign_analysis_report(
-    spark: SparkSession, source: str, campaign_id: int = CAMPAIGN_ID, as_of: str = AS_OF
+    spark: SparkSession, source: str, campaign_id: int = CAMPAIGN_ID, as_of: str | None = None
 ) -> DataFrame:
     """The best campaigns, purchases per product, and what one campaign's recipients then bought."""
     results = analyze_campaigns(spark, source, campaign_id, as_of)
@@ -158,6 +159,15 @@ def first_purchase_conversion(
     return shop_impact.first_purchase_conversion(data.campaign_sends, dates, window_days)
 
 
+def campaign_holdout_lift(
+    spark: SparkSession, source: str, window_days: int = WINDOW_DAYS
+) -> DataFrame:
+    """How many buyers each campaign adds, by comparing its audience with its holdout group."""
+    raw = RawInputs(spark, source)
+    outcomes = trials.trial_outcomes(raw.trial_audiences, raw.trial_orders, window_days)
+    return trials.holdout_lift(outcomes)
+
+
 def subject_line_response(spark: SparkSession, source: str) -> DataFrame:
     """Open, click and purchase rates with and without each subject-line feature, per channel."""
     data = CleanData.read(spark, source)
@@ -194,8 +204,8 @@ def _buyers(data: CleanData, window: AttributionWindow) -> DataFrame:
     return attribution.purchasing_users(attribution.campaign_interactions(purchases, window))
 
 
-def _post_message(data: CleanData, campaign_id: int | None) -> DataFrame:
+def _post_message(data: CleanData, events: DataFrame, campaign_id: int | None) -> DataFrame:
     owners = people.messaged_clients(data.raw.messages)
     return shop_impact.post_message_purchases(
-        data.campaign_sends, owners, data.distinct_events, CARD_KEY, campaign_id
+        data.campaign_sends, owners, events, CARD_KEY, campaign_id
     )

@@ -9,6 +9,7 @@ from shopweave.model.clean import CleanData
 from shopweave.model.products import EVENT_KEY
 from shopweave.operators.stacking import row_counts, stack
 from shopweave.sources.raw import RawInputs
+from shopweave.sources.scratch import frees_scratch
 from shopweave.sources.store import TableStore
 
 
@@ -35,6 +36,7 @@ def filter_campaigns(spark: SparkSession, source: str) -> DataFrame:
     return CleanData.read(spark, source).campaigns
 
 
+@frees_scratch
 def split_campaign_tables(
     spark: SparkSession, source: str, location: str | None = None
 ) -> DataFrame:
@@ -44,36 +46,43 @@ def split_campaign_tables(
     return stack({name: stored[name] for name in names}, "table_name")
 
 
+@frees_scratch
 def message_templates(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store one keyed template per campaign and channel, as the table ``messages``."""
     return _table(spark, source, location, "messages")
 
 
+@frees_scratch
 def message_sent(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store the send fact table: one row per message, linked to its template and client."""
     return _table(spark, source, location, "message_sent")
 
 
+@frees_scratch
 def message_behaviors(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store one row per message and behaviour, in place of the wide flag columns."""
     return _table(spark, source, location, "message_behaviors")
 
 
+@frees_scratch
 def product_catalog(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store the products found in the events, each with its most frequent category code."""
     return _table(spark, source, location, "products")
 
 
+@frees_scratch
 def product_cards(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store one keyed card per product and brand."""
     return _table(spark, source, location, "product_cards", shared=True)
 
 
+@frees_scratch
 def event_facts(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store the event fact table: no repeats, a card key for the product, and a gapless id."""
     return _table(spark, source, location, "events")
 
 
+@frees_scratch
 def client_registry(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store the clients of messages and first purchases, with owner, first purchase and origin."""
     with TableStore(spark, location).update() as draft:
@@ -81,11 +90,13 @@ def client_registry(spark: SparkSession, source: str, location: str | None = Non
     return draft["clients"]
 
 
+@frees_scratch
 def user_registry(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store every user id of the messages, events, first purchases and friendships."""
     return _table(spark, source, location, "users")
 
 
+@frees_scratch
 def canonical_friends(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store each friendship once, smaller id first."""
     return _table(spark, source, location, "friends")

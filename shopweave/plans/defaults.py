@@ -1,8 +1,5 @@
 """What the jobs answer for when they are given no parameters."""
 
-# The close of the reporting period. A campaign without a finish counts as running until then.
-AS_OF = "2024-03-01 00:00:00"
-
 # How long after a send a behaviour or purchase is still credited to it.
 WINDOW_DAYS = 30
 

@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.loading.export import write_documents
 from shopweave.model.clean import CleanData
-from shopweave.model.documents import flat_campaigns, list_entries
+from shopweave.model.documents import flat_campaigns, list_entries, user_devices
+from shopweave.model.shapes import MORE_DEVICES
+from shopweave.sources.scratch import frees_scratch
 
 
+@frees_scratch
 def message_documents(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export one document per message, with its behaviours embedded in time order."""
     return list_entries(_collection(spark, source, location, "messages"), "behaviors")
 
 
+@frees_scratch
 def campaign_documents(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export one document per kept campaign, with the sub-documents that apply to it."""
     return flat_campaigns(_collection(spark, source, location, "campaigns"))
 
 
+@frees_scratch
 def user_documents(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
-    """Export one document per user, listing their devices."""
-    return list_entries(_collection(spark, source, location, "users"), "devices")
+    """Export one document per user, listing their devices. Very long lists are continued."""
+    data = CleanData.read(spark, source, shared=True)
+    return user_devices(write_documents(data, location, only=["users", MORE_DEVICES]))
 
 
+@frees_scratch
 def product_documents(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export one keyed document per product, brand and category."""
     return _collection(spark, source, location, "products")

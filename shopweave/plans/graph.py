@@ -11,8 +11,10 @@ from shopweave.model.clean import CleanData
 from shopweave.model.graph import NODE_KEYS, without_import_headers
 from shopweave.model.people import friend_links
 from shopweave.operators.stacking import union_all
+from shopweave.sources.scratch import frees_scratch
 
 
+@frees_scratch
 def graph_nodes(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export the user, client, campaign, message and product nodes, and return them stacked."""
 
@@ -36,16 +38,19 @@ def graph_nodes(spark: SparkSession, source: str, location: str | None = None) -
     )
 
 
+@frees_scratch
 def sent_to_edges(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export the edges from each message to its client."""
     return union_all(_exported(spark, source, location, ["SENT_TO"]))
 
 
+@frees_scratch
 def belongs_to_edges(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export the edges from each message to its kept campaign."""
     return union_all(_exported(spark, source, location, ["BELONGS_TO"]))
 
 
+@frees_scratch
 def behavior_edges(
     spark: SparkSession, source: str, location: str | None = None, keep_silent: bool = False
 ) -> DataFrame:
@@ -53,16 +58,19 @@ def behavior_edges(
     return union_all(_exported(spark, source, location, ["DO_BEHAVIOR"], keep_silent))
 
 
+@frees_scratch
 def interaction_edges(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export the edges from users to products, one per shop event."""
     return union_all(_exported(spark, source, location, ["INTERACTED_WITH"]))
 
 
+@frees_scratch
 def ownership_edges(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export the edges from users to their clients."""
     return union_all(_exported(spark, source, location, ["OWNS"]))
 
 
+@frees_scratch
 def campaign_detail_edges(
     spark: SparkSession, source: str, location: str | None = None
 ) -> DataFrame:
@@ -70,6 +78,7 @@ def campaign_detail_edges(
     return union_all(_exported(spark, source, location, [part.edge_type for part in DETAILS]))
 
 
+@frees_scratch
 def friendship_edges(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Export each friendship once and list it in both directions, marking the stored one."""
     links = friend_links(union_all(_exported(spark, source, location, ["FRIENDSHIP"])))

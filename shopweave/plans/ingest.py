@@ -11,24 +11,29 @@ from shopweave.operators.stacking import stack
 from shopweave.sources.csv_feeds import typed_rows
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.schemas import FEEDS
+from shopweave.sources.scratch import frees_scratch
 from shopweave.sources.store import REASON, Snapshot, TableStore, quarantine_of
 
 
+@frees_scratch
 def read_messages_csv(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Type the message export, with its 13 timestamps and its t/f flags."""
     return _ingest(spark, source, location, "messages")["messages"]
 
 
+@frees_scratch
 def read_campaigns_csv(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Type the campaign export, with its optional integers and flags and its quoted topics."""
     return _ingest(spark, source, location, "campaigns")["campaigns"]
 
 
+@frees_scratch
 def read_events_csv(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Type the shop event export, with its UTC-suffixed times and 19-digit category ids."""
     return _ingest(spark, source, location, "events")["events"]
 
 
+@frees_scratch
 def read_first_purchases_csv(
     spark: SparkSession, source: str, location: str | None = None
 ) -> DataFrame:
@@ -36,11 +41,13 @@ def read_first_purchases_csv(
     return _ingest(spark, source, location, "first_purchases")["first_purchases"]
 
 
+@frees_scratch
 def read_friends_csv(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Type the friendship list. Pairs keep their order."""
     return _ingest(spark, source, location, "friends")["friends"]
 
 
+@frees_scratch
 def refused_csv_lines(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Type all five feeds and list the refused lines with their reasons, for the sender to fix."""
     typed = _ingest(spark, source, location, *FEEDS)

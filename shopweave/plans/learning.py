@@ -1,15 +1,17 @@
 """Jobs that train a model, save it, predict from the saved copy and store an evaluation with it."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.analytics.trials import trial_outcomes
 from shopweave.functions.measures import moment
 from shopweave.learning import opens, tastes, uplift
 from shopweave.model.clean import CleanData
 from shopweave.operators.lineage import materialize, materialize_split
-from shopweave.plans.defaults import AS_OF, HOLDOUT_FROM, TOP_K
+from shopweave.plans.defaults import HOLDOUT_FROM, TOP_K
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.store import TableStore
 
@@ -58,7 +60,7 @@ def campaign_uplift_model(
     spark: SparkSession,
     source: str,
     location: str | None = None,
-    as_of: str = AS_OF,
+    as_of: str | None = None,
     min_uplift: float = 0.01,
 ) -> DataFrame:
     """Estimate how much a bulk message would raise each user's chance of buying.
@@ -66,20 +68,38 @@ def campaign_uplift_model(
     The latest finished decision is held out, along with the one whose outcome overlaps it. The
     evaluation compares its predicted and observed uplift.
     """
-    data = CleanData.read(spark, source)
+    data, as_of = CleanData.read(spark, source), as_of or f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}"
     decisions = materialize(
         uplift.decisions(data.campaign_sends, data.distinct_events, data.friends, as_of)
     )
     model = uplift.train(decisions.where("weeks_ago > 3"), TableStore(spark, location))
     estimates = uplift.estimate(decisions, model)
     _report(model.store, uplift.observed_uplift(estimates.where("weeks_ago = 2"), min_uplift))
-    return estimates.where("weeks_ago = 0").select(
-        "user_id",
-        "chance_if_messaged",
-        "chance_if_not",
-        "uplift",
-        (F.col("uplift") >= min_uplift).alias("worth_messaging"),
+    return _advice(estimates.where("weeks_ago = 0"), min_uplift)
+
+
+def trial_uplift_model(
+    spark: SparkSession, source: str, location: str | None = None, min_uplift: float = 0.03
+) -> DataFrame:
+    """Learn from the randomised reruns whom a message persuades, and advise on every known user.
+
+    A user's traits come from the messages and events before the trials. A quarter of the users is
+    kept out of training, and the evaluation compares their predicted and measured uplift.
+    """
+    data = CleanData.read(spark, source)
+    traits = materialize(uplift.lasting_traits(data.sends, data.distinct_events, data.friends))
+    outcomes = trial_outcomes(data.raw.trial_audiences, data.raw.trial_orders)
+    judging, learning = materialize_split(
+        uplift.trial_decisions(outcomes, traits), F.pmod(F.xxhash64("user_id"), 4) == 0
     )
+    model = uplift.train(learning, TableStore(spark, location))
+    _report(model.store, uplift.observed_uplift(uplift.estimate(judging, model), min_uplift))
+    return _advice(uplift.estimate(traits.withColumn("messaged", F.lit(False)), model), min_uplift)
+
+
+def _advice(estimates: DataFrame, min_uplift: float) -> DataFrame:
+    worth = (F.col("uplift") >= min_uplift).alias("worth_messaging")
+    return estimates.select("user_id", "chance_if_messaged", "chance_if_not", "uplift", worth)
 
 
 def _report(store: TableStore, evaluation: DataFrame) -> None:

@@ -3,31 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.concurrency import for_each
 from shopweave.loading import deletion, documents, export, graph, increments, tables
 from shopweave.model.clean import CleanData
 from shopweave.model.relational import TABLES
+from shopweave.model.shapes import MORE_DEVICES
 from shopweave.operators.stacking import row_counts, stack
+from shopweave.plans.defaults import TOP_K, WINDOW_DAYS
+from shopweave.plans.stored import relational_campaign_effectiveness
+from shopweave.quality import reconciliation
 from shopweave.sources.raw import RawInputs
-from shopweave.sources.scratch import scratch_path
+from shopweave.sources.schemas import FEEDS
+from shopweave.sources.scratch import frees_scratch, scratch_path
 from shopweave.sources.store import Snapshot, TableStore
 
 
+@frees_scratch
 def clean_and_export_all(
     spark: SparkSession, source: str, location: str | None = None
 ) -> DataFrame:
     """Clean the five inputs into relational, document and graph exports, and count their rows."""
-    folder = location or scratch_path(spark, "export")
-    exports = export.export_all(CleanData.read(spark, source, shared=True), folder)
-    counts = {model: row_counts(datasets, "dataset") for model, datasets in exports.items()}
-    return stack(counts, "model")
+    return _export_report(export.export_all(CleanData.read(spark, source, shared=True), location))
+
+
+@frees_scratch
+def clean_csv_delivery(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+    """Clean five raw CSV files into the three exports, and count what came in and what went out.
+
+    Refused records are kept with their reasons in the subfolder ``refused``.
+    """
+    raw = RawInputs(spark, source, from_csv=True)
+    exports = export.export_all(CleanData(raw, shared=True), location)
+    accepted = row_counts({feed: getattr(raw, feed) for feed in FEEDS}, "dataset")
+    intake = TableStore(spark, f"{location}/intake").publish({"accepted": accepted})["accepted"]
+    return _export_report(exports).unionByName(stack({"input": intake}, "model"))
 
 
+@frees_scratch
 def publish_model(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Clean the five inputs straight into the 13 stored tables, enforcing no rule."""
     published = export.publish_model(CleanData.read(spark, source, shared=True), location)
     return row_counts(published, "table_name")
 
 
+@frees_scratch
 def load_relational_export(
     spark: SparkSession, export_folder: str, location: str | None = None
 ) -> DataFrame:
@@ -35,6 +54,7 @@ def load_relational_export(
     return tables.load_report(tables.load_relational(spark, export_folder, location), list(TABLES))
 
 
+@frees_scratch
 def load_document_export(
     spark: SparkSession, export_folder: str, location: str | None = None, json_array: bool = False
 ) -> DataFrame:
@@ -42,6 +62,16 @@ def load_document_export(
     return documents.load_documents(spark, export_folder, location, json_array)[documents.OUTCOMES]
 
 
+@frees_scratch
+def import_document_arrays(
+    spark: SparkSession, export_folder: str, location: str | None = None
+) -> DataFrame:
+    """Import JSON array files of any size, and count the stored values of every declared field."""
+    stored = documents.load_documents(spark, export_folder, location, json_array=True)
+    return reconciliation.field_census(stored)
+
+
+@frees_scratch
 def load_graph_export(
     spark: SparkSession, export_folder: str, location: str | None = None
 ) -> DataFrame:
@@ -49,6 +79,7 @@ def load_graph_export(
     return graph.link_report(graph.load_graph(spark, export_folder, location))
 
 
+@frees_scratch
 def load_relational_model(
     spark: SparkSession, source: str, location: str | None = None
 ) -> DataFrame:
@@ -57,18 +88,56 @@ def load_relational_model(
     return load_relational_export(spark, exported.store.location, location)
 
 
+@frees_scratch
 def load_document_store(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Import the delivered JSON documents, refusing unreadable ones and repeated keys."""
     stored = documents.import_documents(RawInputs(spark, source).json_docs, location)
     return stored[documents.OUTCOMES]
 
 
+@frees_scratch
 def load_property_graph(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Clean the inputs, export nodes and edges as CSV and import them into a stored graph."""
     exported = export.write_graph(CleanData.read(spark, source, shared=True), None)
     return load_graph_export(spark, exported.store.location, location)
 
 
+def checked_campaign_effectiveness(
+    spark: SparkSession,
+    source: str,
+    location: str | None = None,
+    window_days: int = WINDOW_DAYS,
+    as_of: str | None = None,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Load the 13 tables under their constraints, and report the best campaigns of what loaded."""
+    location = location or scratch_path(spark, "tables")
+    load_relational_model(spark, source, location)
+    return relational_campaign_effectiveness(spark, location, window_days, as_of, k)
+
+
+@frees_scratch
+def rebuild_and_reconcile_stores(
+    spark: SparkSession, source: str, location: str | None = None
+) -> DataFrame:
+    """Rebuild the three stores from one export, and count the entities on which they agree.
+
+    The export goes to the subfolder ``export``, and each store to the subfolder of its model.
+    """
+    export.export_all(CleanData.read(spark, source, shared=True), f"{location}/export")
+    loaders = {
+        "relational": tables.load_relational,
+        "document": documents.load_documents,
+        "graph": graph.load_graph,
+    }
+
+    def load(model: str) -> Snapshot:
+        return loaders[model](spark, f"{location}/export/{model}", f"{location}/{model}")
+
+    return reconciliation.reconcile_stores(*for_each(spark, loaders, load).values())
+
+
+@frees_scratch
 def merge_event_delivery(spark: SparkSession, source: str, location: str) -> DataFrame:
     """Add a delivery of shop events to stored cards and events, and count both tables."""
     merged = increments.merge_events(TableStore(spark, location), RawInputs(spark, source).events)
@@ -81,6 +150,7 @@ def delete_rows(spark: SparkSession, model: str, table: str, condition: str) ->
     return _deletion_report(store.snapshot(), deletion.cascade_delete(store, {table: condition}))
 
 
+@frees_scratch
 def cascade_delete(
     spark: SparkSession, source: str, location: str | None = None, retired_channel: str = "sms"
 ) -> DataFrame:
@@ -100,6 +170,11 @@ def cascade_delete(
     return _deletion_report(before, deletion.cascade_delete(before.store, choices))
 
 
+def _export_report(exports: dict[str, Snapshot]) -> DataFrame:
+    counts = {model: row_counts(datasets, "dataset") for model, datasets in exports.items()}
+    return stack(counts, "model").where(F.col("dataset") != MORE_DEVICES)
+
+
 def _deletion_report(before: Snapshot, after: Snapshot) -> DataFrame:
     sizes_before, sizes_after = (
         row_counts({name: version[name] for name in TABLES}, "table_name", column)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.analytics import recommendations, sketches
+from shopweave.analytics import baskets, recommendations, sketches
 from shopweave.model.clean import CleanData
 from shopweave.model.documents import as_products
 from shopweave.model.people import friend_links
@@ -91,6 +91,11 @@ def user_recommendation_report(
     return stack({name: results[name].selectExpr(*columns[name]) for name in results}, "section")
 
 
+def products_bought_together(spark: SparkSession, source: str, k: int = TOP_K) -> DataFrame:
+    """For every product, the other products that its buyers most often bought too."""
+    return baskets.bought_together(CleanData.read(spark, source).distinct_events, k)
+
+
 def approx_popular_products(spark: SparkSession, source: str) -> DataFrame:
     """The products that dominate views, carts and purchases, for users without friends."""
     return sketches.popular_products(RawInputs(spark, source).events)

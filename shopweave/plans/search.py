@@ -18,9 +18,11 @@ from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
 from shopweave.operators.stacking import stack
 from shopweave.plans.defaults import KEYWORDS, TOP_K
+from shopweave.sources.scratch import frees_scratch
 from shopweave.sources.store import TableStore
 
 
+@frees_scratch
 def term_postings(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Store the text index over the category codes for ``index_search``, replacing the last one."""
     postings = search.term_postings(as_products(CleanData.read(spark, source).cards))
@@ -108,7 +110,6 @@ def _search_results(spark: SparkSession, source: str, keywords: str) -> dict[str
 
 
 def _with_all_terms(data: CleanData, queries: DataFrame) -> DataFrame:
-    cards = skew_join(
-        as_products(data.cards).drop("category_code"), usual_codes(data.listings), PRODUCT_KEY
-    )
+    codes = usual_codes(data.listings)
+    cards = as_products(data.cards).drop("category_code").join(codes, PRODUCT_KEY)
     return search.match_all_terms(search.term_postings(cards), queries).join(cards, "product_pk")

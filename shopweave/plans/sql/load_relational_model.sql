@@ -1,28 +1,20 @@
 -- The rows of each table that pass its constraints and have a loaded parent.
--- uses: table_sizes
-WITH valid_campaigns AS (
-    SELECT * FROM filter_campaigns
-    WHERE campaign_type IN ('bulk', 'trigger', 'transactional') AND length(channel) <= 48
-),
-details AS (SELECT * FROM split_campaign_tables SEMI JOIN valid_campaigns USING (campaign_pk)),
+-- uses: table_sizes, loaded_campaigns, loaded_sends
+WITH details AS (SELECT * FROM split_campaign_tables SEMI JOIN loaded_campaigns USING (campaign_pk)),
 valid_templates AS (
     SELECT * FROM message_templates t
-    SEMI JOIN valid_campaigns c ON (c.id, c.campaign_type) = (t.campaign_id, t.message_type)
+    SEMI JOIN loaded_campaigns c ON (c.id, c.campaign_type) = (t.campaign_id, t.message_type)
     WHERE length(channel) <= 48
 ),
-valid_sends AS (
-    SELECT * FROM message_sent SEMI JOIN valid_templates USING (id)
-    WHERE regexp_full_match(message_id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
-),
 valid(table_name, valid_rows) AS (
-    SELECT 'campaigns', count(*) FROM valid_campaigns
+    SELECT 'campaigns', count(*) FROM loaded_campaigns
     UNION ALL SELECT 'campaign_bulks', count(total_count) FROM details
     UNION ALL SELECT 'campaign_subjects', count(*) FROM details WHERE COLUMNS('^subject_') IS NOT NULL
     UNION ALL SELECT 'campaign_triggers', count(position) FROM details
     UNION ALL SELECT 'messages', count(*) FROM valid_templates
-    UNION ALL SELECT 'message_sent', count(*) FROM valid_sends
+    UNION ALL SELECT 'message_sent', count(*) FROM loaded_sends
     UNION ALL SELECT 'message_behaviors', count(happened_first_time)
-              FROM message_behaviors SEMI JOIN valid_sends USING (message_id)
+              FROM message_behaviors SEMI JOIN loaded_sends USING (message_id)
     UNION ALL SELECT 'events', count(price) FROM event_facts
               WHERE regexp_full_match(user_session, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
 )

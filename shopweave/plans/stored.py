@@ -12,7 +12,7 @@ from shopweave.model.campaigns import campaign_lookup
 from shopweave.model.messages import RESPONSES
 from shopweave.model.people import canonical_friends, friend_links
 from shopweave.operators.joins import skew_join
-from shopweave.plans.defaults import AS_OF, CAMPAIGN_ID, KEYWORDS, TOP_K, WINDOW_DAYS
+from shopweave.plans.defaults import CAMPAIGN_ID, KEYWORDS, TOP_K, WINDOW_DAYS
 from shopweave.sources.store import Snapshot, TableStore
 
 
@@ -20,7 +20,7 @@ def relational_campaign_effectiveness(
     spark: SparkSession,
     model: str,
     window_days: int = WINDOW_DAYS,
-    as_of: str = AS_OF,
+    as_of: str | None = None,
     k: int = TOP_K,
     strict_type: bool = False,
 ) -> DataFrame:
@@ -65,9 +65,7 @@ def relational_search(spark: SparkSession, model: str, keywords: str = KEYWORDS)
     hits = search.match_all_terms(
         search.term_postings(tables["products"]), search.single_query(spark, keywords)
     )
-    cards = skew_join(
-        tables["product_cards"], hits.join(tables["products"], "product_pk"), "product_pk"
-    )
+    cards = tables["product_cards"].join(hits.join(tables["products"], "product_pk"), "product_pk")
     return cards.select("product_card_pk", "product_id", "brand", "category_code")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.analytics.attribution import AttributionWindow
 from shopweave.operators.stacking import row_counts
-from shopweave.plans.defaults import AS_OF, WINDOW_DAYS
+from shopweave.plans.defaults import WINDOW_DAYS
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.schemas import EVENTS, MESSAGES
 from shopweave.sources.store import TableStore
@@ -32,7 +32,7 @@ def follow_events(
     """Ingest shop events into a table without repeats."""
     store = TableStore(spark, location)
     upserts.ingest_events(read_arrivals(spark, inbox, EVENTS), store, every).awaitTermination()
-    return upserts.EVENTS.read(store.snapshot())
+    return store.snapshot()[upserts.EVENTS.name]
 
 
 def follow_message_states(
@@ -41,7 +41,7 @@ def follow_message_states(
     """Keep the latest state of every message as it is exported again."""
     store = TableStore(spark, location)
     upserts.upsert_messages(read_arrivals(spark, inbox, MESSAGES), store, every).awaitTermination()
-    return upserts.MESSAGE_STATES.read(store.snapshot())
+    return store.snapshot()[upserts.MESSAGE_STATES.name]
 
 
 def follow_engagement(
@@ -50,7 +50,7 @@ def follow_engagement(
     source: str,
     location: str,
     window_days: int = WINDOW_DAYS,
-    as_of: str = AS_OF,
+    as_of: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep daily counts of the clients who open, click and buy. ``source`` holds the campaigns."""
@@ -58,7 +58,7 @@ def follow_engagement(
     messages, campaigns = read_arrivals(spark, inbox, MESSAGES), RawInputs(spark, source).campaigns
     window = AttributionWindow(as_of, window_days)
     summaries.count_engagement(messages, campaigns, window, store, every).awaitTermination()
-    return summaries.DAILY_ENGAGEMENT.read(store.snapshot())
+    return store.snapshot()[summaries.DAILY_ENGAGEMENT.name]
 
 
 def follow_sessions(
@@ -69,7 +69,7 @@ def follow_sessions(
     summaries.summarize_sessions(
         read_arrivals(spark, inbox, EVENTS), store, every
     ).awaitTermination()
-    return summaries.SESSIONS.read(store.snapshot())
+    return store.snapshot()[summaries.SESSIONS.name]
 
 
 def follow_purchases_after_messages(
@@ -90,7 +90,7 @@ def follow_purchases_after_messages(
 
 
 def compact_followed_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Between two runs of a job above, rewrite its tables so that they read without a shuffle."""
+    """Between two runs of a job above, rewrite its tables as plain files for any reader."""
     with TableStore(spark, location).update() as draft:
         present = [table for table in _FOLLOWED_TABLES if table.name in draft]
         if not present:

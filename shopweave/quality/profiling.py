@@ -14,14 +14,14 @@ from shopweave.sources.schemas import FEEDS
 SEND_ATTRIBUTES = ("email_provider", "stream", "platform")
 
 
-def value_counts(
-    rows: DataFrame, column: str, where: str = "true", keep_null: bool = False
-) -> DataFrame:
-    """How often each value occurs among the rows meeting a condition, as (label, total)."""
-    values = rows.where(where).select(F.col(column).alias("label"))
-    return (
-        (values if keep_null else values.dropna()).groupBy("label").agg(F.count("*").alias("total"))
-    )
+def value_counts(rows: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """How often each value occurs, null included, as (check_name, label, total), from one pass.
+
+    Each named check gives a column, and a condition on the rows that it counts.
+    """
+    cases = ", ".join(f"'{name}', {column}, {where}" for name, (column, where) in checks.items())
+    values = rows.selectExpr(f"stack({len(checks)}, {cases}) AS (check_name, label, counts)")
+    return values.where("counts").groupBy("check_name", "label").agg(F.count("*").alias("total"))
 
 
 def populated_counts(rows: DataFrame, checks: Mapping[str, Column | str]) -> DataFrame:
@@ -66,14 +66,13 @@ def inconsistent_attributes(rows: DataFrame, key: str, columns: Sequence[str]) -
 
 def raw_profile(campaigns: DataFrame, messages: DataFrame) -> DataFrame:
     """All modelling assumptions about campaigns and messages, as (check_name, label, total)."""
+    # The column that each check counts by value, and the campaigns that it looks at.
     frequencies = {
-        "channel": value_counts(campaigns, "channel"),
-        "campaign_type": value_counts(campaigns, "campaign_type"),
-        "channel_with_topic": value_counts(campaigns, "channel", "topic IS NOT NULL"),
-        "campaign_type_with_topic": value_counts(campaigns, "campaign_type", "topic IS NOT NULL"),
-        "channel_with_subject": value_counts(
-            campaigns, "channel", "subject_length IS NOT NULL", keep_null=True
-        ),
+        "channel": ("channel", "channel IS NOT NULL"),
+        "campaign_type": ("campaign_type", "true"),
+        "channel_with_topic": ("channel", "topic IS NOT NULL AND channel IS NOT NULL"),
+        "campaign_type_with_topic": ("campaign_type", "topic IS NOT NULL"),
+        "channel_with_subject": ("channel", "subject_length IS NOT NULL"),
     }
     misplaced_details = {
         "finished_at_not_bulk": "finished_at IS NOT NULL AND campaign_type <> 'bulk'",
@@ -82,21 +81,30 @@ def raw_profile(campaigns: DataFrame, messages: DataFrame) -> DataFrame:
         "position_not_trigger": "position IS NOT NULL AND campaign_type <> 'trigger'",
         "subject_length_multichannel": "subject_length IS NOT NULL AND channel = 'multichannel'",
     }
-    message_checks = {
-        "category_filled": "category IS NOT NULL",
+    totals = populated_counts(campaigns, misplaced_details).union(_message_profile(messages))
+    by_value = value_counts(campaigns, frequencies)
+    return by_value.unionByName(totals.withColumn("label", F.lit("all")))
+
+
+def _message_profile(messages: DataFrame) -> DataFrame:
+    """The checks on message rows and those on clients, as (check_name, total), from one scan."""
+    of_rows = {
+        "category_filled": F.isnotnull("category"),
         "multi_behavior": behavior_count(messages) > 1,
     }
-    mixed = inconsistent_attributes(messages, "client_id", SEND_ATTRIBUTES)
-    totals = (
-        populated_counts(campaigns, misplaced_details)
-        .union(populated_counts(messages, message_checks))
-        .union(
-            populated_counts(
-                mixed, {f"mixed_{name}": f"attribute = '{name}'" for name in SEND_ATTRIBUTES}
-            )
+    of_clients = {f"mixed_{name}": F.min(name) != F.max(name) for name in SEND_ATTRIBUTES}
+    clients = (
+        messages.groupBy("client_id", *SEND_ATTRIBUTES)
+        .agg(*(F.count_if(check).alias(name) for name, check in of_rows.items()))
+        .groupBy("client_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in of_rows),
+            *(check.cast("bigint").alias(name) for name, check in of_clients.items()),
         )
     )
-    return stack(frequencies, "check_name").unionByName(totals.withColumn("label", F.lit("all")))
+    names = [*of_rows, *of_clients]
+    totals = clients.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
+    return totals.unpivot([], names, "check_name", "total")
 
 
 def column_kinds(fields_by_feed: Mapping[str, DataFrame]) -> DataFrame:

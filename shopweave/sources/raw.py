@@ -19,15 +19,18 @@ log = logging.getLogger(__name__)
 class RawInputs:
     """The raw exports in a folder, each read on first use with its declared schema.
 
-    A feed is taken from ``raw_<feed>.parquet`` if that exists and from its CSV file otherwise.
-    Keyword arguments, named after feeds, supply DataFrames to use instead of the files. Lines
-    refused while typing a CSV file are collected in ``refused``, by feed.
+    A feed is taken from ``raw_<feed>.parquet`` if that exists and from its CSV file otherwise, or
+    always with ``from_csv``. Keyword arguments, named after feeds, supply DataFrames to use instead
+    of the files. Lines refused while typing a CSV file are collected in ``refused``, by feed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, from_csv: bool = False, **given: DataFrame
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.refused: dict[str, DataFrame] = {}
+        self._from_csv = from_csv
         self._given = given
         self._files = Files(spark, self.folder)
 
@@ -63,6 +66,14 @@ class RawInputs:
     def search_queries(self) -> DataFrame:
         return self._table("search_queries.parquet", schemas.SEARCH_QUERIES)
 
+    @computed_once
+    def trial_audiences(self) -> DataFrame:
+        return self._table("trial_audiences.parquet", schemas.TRIAL_AUDIENCES)
+
+    @computed_once
+    def trial_orders(self) -> DataFrame:
+        return self._table("trial_orders.parquet", schemas.TRIAL_ORDERS)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(f"{self.folder}/{name}")
 
@@ -75,12 +86,10 @@ class RawInputs:
     def _feed(self, feed: Feed) -> DataFrame:
         if feed.name in self._given:
             return self._given[feed.name]
-        if self.holds(feed.table_file):
+        if not self._from_csv and self.holds(feed.table_file):
             return self._table(feed.table_file, feed.schema)
         if not self.holds(feed.csv_file):
-            raise FileNotFoundError(
-                f"{self.folder} holds neither {feed.table_file} nor {feed.csv_file}"
-            )
+            raise FileNotFoundError(f"{self.folder} holds no {feed.csv_file}")
         rows = csv_feeds.typed_rows(self.csv_fields(feed), feed)
         accepted, refused = materialize_split(rows, F.isnull(REASON))
         self.refused[feed.name] = refused.select("line_no", REASON, "line_text")

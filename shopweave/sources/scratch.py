@@ -3,14 +3,16 @@
 Each process makes one folder of its own there, which is removed when the process ends.
 """
 
+import inspect
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.session import is_local
 from shopweave.sources.files import Files
@@ -61,6 +63,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give its own scope to a job whose result reads only what it has stored at ``location``.
+
+    Without a location, the job stores its tables in the scratch folder of its caller.
+    """
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *values, **named) -> DataFrame:
+        given = inspect.signature(job).bind(spark, *values, **named).arguments
+        given["location"] = given.get("location") or scratch_path(spark, "tables")
+        with scratch_scope(spark):
+            return job(**given)
+
+    return scoped
+
+
 def _run_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     with _lock:

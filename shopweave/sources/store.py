@@ -2,8 +2,10 @@
 
 Every change writes its tables into a new folder and then adds one small commit file that lists
 them. Readers follow the newest commit, so they never see half of a load, a stopped load needs no
-clean-up before its restart, and nothing is ever overwritten::
+clean-up before its restart, and no table is ever overwritten. For other programs, a manifest under
+a fixed name repeats which files are current::
 
+    location/manifest.json
     location/_commits/00000002.json
     location/v00000002-3f9c01ab/users/part-*.parquet
 """
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopweave.concurrency import for_each
+from shopweave.operators.merging import MergeRule
 from shopweave.sources.files import Files
 from shopweave.sources.formats import FORMATS, PARQUET, FileFormat
 from shopweave.sources.scratch import scratch_path
@@ -29,6 +32,7 @@ from shopweave.sources.scratch import scratch_path
 log = logging.getLogger(__name__)
 
 REASON = "reason"
+MANIFEST = "manifest.json"
 
 _VERSION_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
@@ -40,11 +44,19 @@ def quarantine_of(name: str) -> str:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files are: row counts by folder below the store, oldest folder first."""
+    """Where a table's files are: row counts by folder below the store, oldest folder first.
+
+    A table that takes upserts also has the fields of the ``MergeRule`` that joins its segments.
+    """
 
     file_format: str
     schema: dict
     segments: dict[str, int]
+    merge: dict | None = None
+
+    @property
+    def needs_merging(self) -> bool:
+        return self.merge is not None and len(self.segments) > 1
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -57,7 +69,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self.notes = notes
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read_segments(name, list(self._table(name).segments))
+        table, rows = self._table(name), self.read_segments(name)
+        return MergeRule(**table.merge).apply(rows) if table.needs_merging else rows
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -70,19 +83,23 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table, for tools that read the files themselves."""
+        if self._table(name).needs_merging:
+            raise ValueError(f"the files of {name!r} hold several rows per key; compact it first")
         return [self.store.path(segment) for segment in self._table(name).segments]
 
     def row_count(self, name: str) -> int:
-        """A table's size as counted while it was written."""
-        return sum(self._table(name).segments.values())
+        """A table's size. Unless its segments need merging, it was counted while being written."""
+        table = self._table(name)
+        return self[name].count() if table.needs_merging else sum(table.segments.values())
 
     def artifact(self, name: str) -> str:
         """The path of something that was saved with ``Draft.new_artifact``."""
         return self.store.path(self.notes["artifacts"][name])
 
-    def read_segments(self, name: str, segments: list[str]) -> DataFrame:
+    def read_segments(self, name: str, segments: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some or all segments as they are stored, without merging them."""
         table = self._table(name)
-        paths = [self.store.path(segment) for segment in segments]
+        paths = [self.store.path(segment) for segment in segments or table.segments]
         schema = StructType.fromJson(table.schema)
         return FORMATS[table.file_format].read(self.store.spark, paths, schema)
 
@@ -109,15 +126,24 @@ class Draft(Snapshot):
         replaced = list(self.tables[name].segments) if name in self else []
         self.append(name, frame, replacing=replaced)
 
-    def append(self, name: str, frame: DataFrame, replacing: Sequence[str] = ()) -> None:
-        """Add rows as a new segment of a table, which may stand in for older ones."""
+    def append(
+        self,
+        name: str,
+        frame: DataFrame,
+        replacing: Sequence[str] = (),
+        merge: MergeRule | None = None,
+    ) -> None:
+        """Add rows as a new segment of a table, which may stand in for older ones.
+
+        Every reader applies ``merge`` across the segments. The rows must already obey it.
+        """
         segment = f"{self._folder}/{name}"
         counted = Observation()
         rows = frame.observe(counted, F.count("*").alias("rows"))
         self.store.file_format.writer(rows).save(self.store.path(segment))
         earlier = self.tables[name].segments if name in self else {}
         kept = {old: size for old, size in earlier.items() if size and old not in replacing}
-        self._record(name, frame.schema, kept | {segment: counted.get["rows"]})
+        self._record(name, frame.schema, kept | {segment: counted.get["rows"]}, merge)
 
     def write_checked(
         self, name: str, frame: DataFrame, columns: list[str], order: Sequence[str] = ()
@@ -144,9 +170,12 @@ class Draft(Snapshot):
         self.notes["artifacts"] = self.notes.get("artifacts", {}) | {name: f"{self._folder}/{name}"}
         return self.artifact(name)
 
-    def _record(self, name: str, schema: StructType, segments: dict[str, int]) -> None:
-        self.tables[name] = StoredTable(self.store.file_format.name, schema.jsonValue(), segments)
-        log.info("%s: %s holds %d rows", self.store.location, name, self.row_count(name))
+    def _record(
+        self, name: str, schema: StructType, sizes: dict[str, int], merge: MergeRule | None = None
+    ) -> None:
+        file_format, rule = self.store.file_format.name, merge and asdict(merge)
+        self.tables[name] = StoredTable(file_format, schema.jsonValue(), sizes, rule)
+        log.info("%s: %s holds %d rows", self.store.location, name, sum(sizes.values()))
 
 
 class TableStore:
@@ -194,18 +223,22 @@ class TableStore:
 
     def publish(
         self,
-        tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+        tables: Mapping[str, DataFrame | Callable[[], DataFrame | None]],
         only: Iterable[str] | None = None,
     ) -> Snapshot:
         """Replace all tables with the given ones, which are built and written side by side.
 
-        With ``only``, just the named ones are written and the other stored tables stay.
+        With ``only``, just the named ones are written and the other stored tables stay. A builder
+        that returns nothing leaves its table out.
         """
         with self.replace() if only is None else self.update() as draft:
 
             def write(name: str) -> None:
-                table = tables[name]
-                draft.write(name, table if isinstance(table, DataFrame) else table())
+                rows = tables[name] if isinstance(tables[name], DataFrame) else tables[name]()
+                if rows is None:
+                    draft.tables.pop(name, None)
+                else:
+                    draft.write(name, rows)
 
             for_each(self.spark, tables if only is None else only, write)
         return Snapshot(self, draft.version, draft.tables, draft.notes)
@@ -234,6 +267,12 @@ class TableStore:
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         commit = json.dumps({"tables": tables, "notes": draft.notes})
         self._files.create_text(self._commit_path(draft.version), commit)
+        current = {
+            name: [f"{segment}/part-*" for segment in table.segments]
+            for name, table in sorted(draft.tables.items())
+            if not table.needs_merging
+        }
+        self._files.rewrite_text(self.path(MANIFEST), json.dumps(current, indent=2))
 
     def _commit_path(self, version: int) -> str:
         return self.path(f"_commits/{version:08d}.json")

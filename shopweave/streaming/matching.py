@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopweave.concurrency import for_each
-from shopweave.functions.measures import days
+from shopweave.functions.measures import days, period_of
 from shopweave.operators.joins import skew_join
 from shopweave.operators.lineage import materialize
+from shopweave.operators.merging import MergeRule
 from shopweave.operators.ordered import running_sum
 from shopweave.operators.stacking import union_all
 from shopweave.sources.store import Draft, Snapshot, TableStore
@@ -23,33 +24,15 @@ from shopweave.streaming.merged_table import MergedTable
 
 _CAMPAIGN = ["campaign_id", "message_type"]
 _SLOT = ["period", "user_id"]
+_WIDEST = {"matched_until": "max", "matched_after": "min"}
 
-
-def _widest_limits(contacts: DataFrame) -> DataFrame:
-    keys = contacts.drop("matched_until", "matched_after").columns
-    limits = contacts.groupBy(*keys).agg(
-        F.max("matched_until").alias("matched_until"), F.min("matched_after").alias("matched_after")
-    )
-    return limits.sortWithinPartitions("period")
-
-
-def _distinct_purchases(purchases: DataFrame) -> DataFrame:
-    return purchases.distinct().sortWithinPartitions("period")
-
-
-def _latest_matches(matches: DataFrame) -> DataFrame:
-    """Limits only widen and counts only grow, so the extremes are the current values."""
-    return matches.groupBy(*_SLOT, *_CAMPAIGN).agg(
-        F.max("matched_until").alias("matched_until"),
-        F.min("matched_after").alias("matched_after"),
-        F.max("purchases").alias("purchases"),
-    )
-
-
-# Both inputs are stored in order of period, so that a batch skips the periods it leaves alone.
-CONTACTS = MergedTable("contacts", _widest_limits)
-PURCHASES = MergedTable("purchases", _distinct_purchases)
-MATCHES = MergedTable("matches", _latest_matches)
+# Both inputs are stored in order of period and user, so that a batch skips most of what is there.
+CONTACTS = MergedTable("contacts", MergeRule([*_SLOT, *_CAMPAIGN], combined=_WIDEST), tuple(_SLOT))
+PURCHASES = MergedTable("purchases", MergeRule([*_SLOT, "product_id", "event_time"]), tuple(_SLOT))
+# Limits only widen and counts only grow, so the extremes are the current values.
+MATCHES = MergedTable(
+    "matches", MergeRule([*_SLOT, *_CAMPAIGN], combined=_WIDEST | {"purchases": "max"})
+)
 
 
 def match_purchases(
@@ -68,7 +51,7 @@ def match_purchases(
         raise ValueError(f"{store.location} was started with another window")
 
     def period(time: str) -> Column:
-        return F.floor(F.unix_date(F.col(time).cast("date")) / window_days)
+        return period_of(time, window_days)
 
     # A message sets one limit in its own period and one in the next.
     expiry = F.col("sent_at") + days(window_days)
@@ -79,20 +62,20 @@ def match_purchases(
     purchases = events.where("event_type = 'purchase'").select(
         period("event_time").alias("period"), "user_id", "product_id", "event_time"
     )
+    sides = {
+        CONTACTS.name: (CONTACTS, contacts, "campaign_id"),
+        PURCHASES.name: (PURCHASES, purchases, "event_time"),
+    }
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = {
-            CONTACTS: batch.where("campaign_id IS NOT NULL").select(*contacts.columns),
-            PURCHASES: batch.where("event_time IS NOT NULL").select(*purchases.columns),
-        }
-        for_each(batch.sparkSession, arrived, lambda table: table.upsert(draft, arrived[table]))
-
-        # Count again for the users and periods that the batch touched.
-        in_span = F.col("period").between(*batch.selectExpr("min(period)", "max(period)").first())
-        touched = batch.select(*_SLOT).distinct()
-        bought = skew_join(draft[PURCHASES.name].where(in_span), touched, _SLOT, "left_semi")
-        contacted = draft[CONTACTS.name].where(in_span)
-        MATCHES.upsert(draft, _count_matches(contacted, materialize(bought.distinct())))
+        batch = materialize(batch)
+
+        def store_side(table_name: str) -> None:
+            table, rows, required = sides[table_name]
+            table.upsert(draft, batch.where(F.isnotnull(required)).select(*rows.columns))
+
+        for_each(batch.sparkSession, sides, store_side)
+        _recount(draft, materialize(batch.select(*_SLOT).distinct()))
         draft.notes["window_days"] = window_days
 
     return apply_batches(union_all([contacts, purchases]), store, apply, every)
@@ -100,15 +83,29 @@ def match_purchases(
 
 def campaign_totals(version: Snapshot) -> DataFrame:
     """The matched purchases and distinct buyers of each campaign so far."""
-    return MATCHES.read(version).groupBy(*_CAMPAIGN).agg(
+    return version[MATCHES.name].groupBy(*_CAMPAIGN).agg(
         F.sum("purchases").alias("purchases"), F.count_distinct("user_id").alias("buyers")
     )
 
 
+def _recount(draft: Draft, touched: DataFrame) -> None:
+    """Count again for the users and periods that a batch touched, reading only those periods."""
+    periods = [row.period for row in touched.select("period").distinct().collect()]
+    contacted, bought = (
+        draft.read_segments(table.name).where(F.col("period").isin(periods))
+        for table in (CONTACTS, PURCHASES)
+    )
+    bought = materialize(skew_join(bought, touched, _SLOT, "left_semi").distinct())
+    MATCHES.upsert(draft, _count_matches(contacted, bought))
+
+
 def _count_matches(contacts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Count along each user's timeline: only the purchases between the two limits do not match."""
-    totals = purchases.groupBy(*_SLOT).agg(F.count("*").alias("total"))
-    limits = _widest_limits(contacts.join(totals, _SLOT))
+    # Once the buyers are written, Spark knows whether they are few enough to be sent to the scan
+    # of the contacts, so that no other user's contacts are shuffled.
+    totals = materialize(purchases.groupBy(*_SLOT).agg(F.count("*").alias("total")))
+    widest = MergeRule([*_SLOT, *_CAMPAIGN, "total"], combined=_WIDEST)
+    limits = widest.apply(contacts.join(totals, _SLOT))
     marks = limits.selectExpr(
         "*", "stack(2, 'until', matched_until, 'after', matched_after) AS (mark, time)"
     )

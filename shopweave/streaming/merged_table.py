@@ -1,11 +1,11 @@
 """Upserts whose cost follows the size of the batch, not of the table."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shopweave.sources.store import Draft, Snapshot
+from shopweave.operators.merging import MergeRule
+from shopweave.sources.store import Draft
 
 _SEGMENTS_PER_COMPACTION = 4
 
@@ -14,28 +14,30 @@ _SEGMENTS_PER_COMPACTION = 4
 class MergedTable:
     """A stored table with one row per key, to which each batch appends only its own rows.
 
-    ``merge`` reduces rows to one per key, and must give the same result however they are grouped
-    beforehand. Readers apply it across the segments. Small segments are folded into the next
-    write, so their number grows only with the logarithm of the number of batches.
+    The ``rule`` is committed with the table, so whoever reads it by name gets its current rows.
+    Small segments are folded into the next write, so their number grows only with the logarithm of
+    the number of batches. Each file is in the order of ``sorted_by``.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    def read(self, version: Snapshot) -> DataFrame:
-        """The table's current rows."""
-        rows = version[self.name]
-        return self.merge(rows) if len(version.paths(self.name)) > 1 else rows
+    rule: MergeRule
+    sorted_by: tuple[str, ...] = ()
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         folded = self._small_segments(draft)
         if folded:
             rows = rows.unionByName(draft.read_segments(self.name, folded))
-        draft.append(self.name, self.merge(rows), replacing=folded)
+        self._write(draft, rows, folded)
 
     def compact(self, draft: Draft) -> None:
-        """Fold all segments into one, which can then be read without a shuffle."""
-        draft.write(self.name, self.read(draft))
+        """Fold all segments into one, which any program can then read without merging."""
+        self._write(draft, draft.read_segments(self.name), list(draft.tables[self.name].segments))
+
+    def _write(self, draft: Draft, rows: DataFrame, replacing: list[str]) -> None:
+        merged = self.rule.apply(rows)
+        if self.sorted_by:
+            merged = merged.sortWithinPartitions(*self.sorted_by)
+        draft.append(self.name, merged, replacing, self.rule)
 
     def _small_segments(self, draft: Draft) -> list[str]:
         """The newest segments, back to the oldest that is no larger than all after it together."""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopweave.analytics.attribution import CAMPAIGN, AttributionWindow
 from shopweave.model.campaigns import of_kept_campaigns
 from shopweave.model.messages import RESPONSES, with_behaviors
+from shopweave.operators.merging import MergeRule
 from shopweave.sources.store import TableStore
 from shopweave.streaming.batches import apply_batches
 from shopweave.streaming.merged_table import MergedTable
@@ -24,22 +25,14 @@ _PRODUCT_COUNTS = {
     "products_carted": "cart",
     "products_purchased": "purchase",
 }
-
-
-def _add_engagement(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_CAMPAIGN_DAY).agg(F.sum("active_clients").alias("active_clients"))
-
-
-def _add_sessions(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_SESSION).agg(
-        F.min("first_event_at").alias("first_event_at"),
-        F.max("last_event_at").alias("last_event_at"),
-        *(F.sum(name).alias(name) for name in _PRODUCT_COUNTS),
-    )
-
-
-DAILY_ENGAGEMENT = MergedTable("daily_engagement", _add_engagement)
-SESSIONS = MergedTable("sessions", _add_sessions)
+_SESSION_SPAN = {"first_event_at": "min", "last_event_at": "max"}
+
+DAILY_ENGAGEMENT = MergedTable(
+    "daily_engagement", MergeRule(_CAMPAIGN_DAY, combined={"active_clients": "sum"})
+)
+SESSIONS = MergedTable(
+    "sessions", MergeRule(_SESSION, combined=_SESSION_SPAN | dict.fromkeys(_PRODUCT_COUNTS, "sum"))
+)
 
 
 def count_engagement(

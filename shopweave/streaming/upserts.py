@@ -1,24 +1,19 @@
 """Keeping repeat-free tables of shop events and of message states."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopweave.model.messages import repair_message_ids
-from shopweave.model.products import distinct_events
-from shopweave.operators.ranking import keep_first
+from shopweave.model.products import EVENT_KEY
+from shopweave.operators.merging import MergeRule
 from shopweave.sources.store import TableStore
 from shopweave.streaming.batches import apply_batches
 from shopweave.streaming.merged_table import MergedTable
 
-
-def latest_states(messages: DataFrame) -> DataFrame:
-    """The whole most recently updated row of each message; the later line on a tie."""
-    return keep_first(messages, ["message_id"], [F.desc("updated_at"), F.desc("line_no")])
-
-
-EVENTS = MergedTable("events", distinct_events)
-MESSAGE_STATES = MergedTable("message_states", latest_states)
+EVENTS = MergedTable("events", MergeRule(EVENT_KEY, first_by={"line_no": "asc"}))
+MESSAGE_STATES = MergedTable(
+    "message_states", MergeRule(["message_id"], first_by={"updated_at": "desc", "line_no": "desc"})
+)
 
 
 def ingest_events(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

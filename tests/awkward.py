@@ -228,4 +228,13 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "search_queries": [
             {"query_id": place, "keywords": text} for place, text in enumerate(KEYWORDS)
         ],
+        "trial_audiences": [
+            {"campaign_id": hot(list(range(40))), "user_id": hot(users)}
+            | {"assigned_at": time(), "held_out": pick([True, False])}
+            for _ in range(200)
+        ],
+        "trial_orders": [
+            {"user_id": hot(users), "ordered_at": time() + timedelta(seconds=pick([-1, 0, 0, 1]))}
+            for _ in range(40)
+        ],
     }

@@ -1,10 +1,12 @@
 """Building small inputs and comparing results. All ids and names here are made up for the tests."""
 
+import inspect
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from uuid import UUID
 
@@ -13,7 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shopweave.sources.schemas import FEEDS
+from shopweave.plans import season
+from shopweave.sources.schemas import FEEDS, TRIAL_AUDIENCES, TRIAL_ORDERS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -34,6 +37,8 @@ _TABLES = (
             {"line_no": "bigint", "collection_name": "string", "doc_text": "string"},
         ),
         "search_queries": ("search_queries", {"query_id": "bigint", "keywords": "string"}),
+        "trial_audiences": ("trial_audiences", dict(map(str.split, TRIAL_AUDIENCES.split(",")))),
+        "trial_orders": ("trial_orders", dict(map(str.split, TRIAL_ORDERS.split(",")))),
     }
 )
 
@@ -140,6 +145,11 @@ def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def at_season_close(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The job for the time that the SQL statements assume, if it depends on the time at all."""
+    return partial(job, as_of=season.CLOSE) if "as_of" in inspect.signature(job).parameters else job
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
     expected = database(folder).sql(sql)
     assert result.columns == expected.columns

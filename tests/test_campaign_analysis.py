@@ -1,9 +1,11 @@
 """Campaign analysis on cases worked out by hand."""
 
+from datetime import UTC, date, datetime, timedelta
+
 import pytest
 
 from shopweave.plans import campaigns
-from tests.support import at, campaign, event, friendships, message, rows, write_inputs
+from tests.support import at, campaign, client_of, event, friendships, message, rows, write_inputs
 
 A, B, C, D = range(500_000_001, 500_000_005)
 BULK = {"campaign_id": 1, "message_type": "bulk"}
@@ -73,6 +75,18 @@ def test_an_unfinished_campaign_runs_until_the_as_of_time(spark, inputs):
     ]
 
 
+def test_by_default_an_unfinished_campaign_runs_until_now(spark, inputs):
+    now, hour = datetime.now(UTC).replace(tzinfo=None), timedelta(hours=1)
+    running = inputs(
+        campaigns=[campaign(1, "bulk", started_at=at("01-01"))],
+        messages=[
+            message(1, A, **BULK, sent_at=now - 2 * hour, purchased=now - hour),
+            message(2, B, **BULK, sent_at=now - 2 * hour, purchased=now + hour),
+        ],
+    )
+    assert rows(campaigns.purchasing_users(spark, running)) == [(A, 1, "bulk")]
+
+
 def test_cohorts_ignore_the_window_and_count_the_unengaged_once(spark, source):
     assert rows(campaigns.social_purchase_cohorts(spark, source)) == [
         (1, "bulk", 3, 3, 2, 3, 1, 100.0)
@@ -95,3 +109,89 @@ def test_the_bundle_gives_its_results_separately(spark, source):
     assert list(results) == ["effectiveness", "product_purchases", "post_message"]
     assert rows(results["product_purchases"]) == [(1, 3), (2, 1)]
     assert rows(results["post_message"]) == [(2, C, 2)]
+
+
+def test_the_larger_id_of_two_buying_friends_is_reported(spark, source):
+    assert rows(campaigns.friend_purchases(spark, source)) == [(B, 1, "bulk")]
+
+
+def test_recipients_with_and_without_a_buying_friend(spark, inputs):
+    """A buys under three campaigns, more than reach their friend B. C is only their own friend."""
+    bought = {"purchased": at("01-03")}
+    source = inputs(
+        campaigns=[campaign(number) for number in (1, 2, 3)],
+        messages=[
+            *(message(number, A, campaign_id=number, **bought) for number in (1, 2, 3)),
+            message(4, B),
+            message(5, C, **bought),
+            message(6, D, campaign_id=2, **bought),
+        ],
+        friends=friendships((A, B), (C, C), (D, A)),
+    )
+    assert rows(campaigns.friend_buyer_lift(spark, source).drop("campaign_type")) == [
+        (1, False, 2, 2, 100.0),
+        (1, True, 1, 0, 0.0),
+        (2, True, 2, 2, 100.0),
+        (3, False, 1, 1, 100.0),
+    ]
+
+
+def test_a_send_counts_under_each_known_subject_feature(spark, inputs):
+    source = inputs(
+        campaigns=[
+            campaign(1, channel=None, subject_with_emoji=True, subject_with_discount=False),
+            campaign(2, channel="sms", subject_with_emoji=True),
+        ],
+        messages=[
+            message(1, opened=None, purchased=at("12-31")),
+            message(1, clicked=at("01-03")),
+            message(2, opened=at("01-03")),
+            message(3, campaign_id=2),
+        ],
+    )
+    assert rows(campaigns.subject_line_response(spark, source)) == [
+        ("email", "discount", False, 2, 100.0, 0.0, 50.0),
+        ("email", "emoji", True, 2, 100.0, 0.0, 50.0),
+    ]
+
+
+def test_weeks_start_on_monday_and_a_troubled_send_counts_once(spark, inputs):
+    sends = [
+        message(1, sent_at=at("01-07 23:59:59"), blocked=None, complained=None),
+        message(2, sent_at=at("01-01")),
+        message(3, sent_at=at("01-08"), email_provider="post", hard_bounced=None),
+    ]
+    assert rows(campaigns.delivery_health(spark, inputs(messages=sends))) == [
+        (date(2024, 1, 1), "email", None, 2, 1, 0, 0, 1, 1, 0, 50.0),
+        (date(2024, 1, 8), "email", "post", 1, 1, 1, 0, 0, 0, 0, 100.0),
+    ]
+
+
+def test_a_prospect_is_won_from_the_contact_day_to_thirty_days_later(spark, inputs):
+    """All are messaged on 2 January. Only a client's first row of purchase dates counts."""
+    days = [(1, "01-01"), (2, "01-02"), (3, "02-01"), (4, "02-02"), (4, "01-03")]
+    dates = [
+        {"client_id": client_of(user), "user_id": user, "first_purchase_date": at(day).date()}
+        for user, day in days
+    ]
+    sends = [message(user, user, sent_at=at("01-02 18:00:00")) for user in range(1, 6)]
+    source = inputs(campaigns=[campaign()], messages=sends, first_purchases=dates)
+    found = campaigns.first_purchase_conversion(spark, source)
+    assert rows(found) == [(1, "transactional", 5, 4, 2, 50.0)]
+
+
+def test_lift_against_a_holdout_group(spark, inputs):
+    """Users 1 to 3 order on the window's ends or inside it, and 4 a second outside each end."""
+    drawn = [(1, 1, False), (1, 2, False), (1, 3, True), (1, 4, True), (1, 1, True), (2, 4, False)]
+    orders = {"04-01": 1, "05-01": 2, "04-20": 3, "03-31 23:59:59": 4, "05-01 00:00:01": 4}
+    source = inputs(
+        trial_audiences=[
+            {"campaign_id": number, "user_id": user, "assigned_at": at("04-01"), "held_out": out}
+            for number, user, out in drawn
+        ],
+        trial_orders=[{"user_id": user, "ordered_at": at(time)} for time, user in orders.items()],
+    )
+    assert rows(campaigns.campaign_holdout_lift(spark, source)) == [
+        (1, 2, 2, 2, 1, 50.0, pytest.approx(196 * 0.125**0.5), 1.0),
+        (2, 1, 0, 0, 0, None, None, None),
+    ]

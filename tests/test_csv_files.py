@@ -1,13 +1,16 @@
 """Reading the raw feeds from CSV files. The broken lines are made up for the tests."""
 
 import csv
+import json
+import random
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from shopweave.plans import ingest
+from shopweave.plans import ingest, loads
 from shopweave.session import settings
 from shopweave.sources.csv_feeds import read_inferred
 from shopweave.sources.raw import RawInputs
@@ -76,6 +79,59 @@ def test_quoted_line_breaks_join_lines_but_stray_quotes_do_not(spark, tmp_path,
     assert "1 lines of events.csv were refused" in caplog.text
 
 
+def test_records_of_any_length_load_after_stray_quotes_and_across_splits(
+    spark, tmp_path, spread_out
+):
+    def line(code: str, brand: str = "b") -> str:
+        return f"2024-01-01 00:00:00 UTC,view,1,2,{code},{brand},,3,"
+
+    def quoted(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"'
+
+    chance = random.Random(2)
+    looks_like_records = "\n".join([line("invented")] * 5000)
+    expected, lines = [(looks_like_records, "b")], [line(quoted(looks_like_records))]
+    for _ in range(400):
+        texts = ["x" + "".join(chance.choices('a,"\n\r', k=chance.randrange(7))) for _ in "cb"]
+        bare = chance.choice(['5" disk', 'a""b', 'end"', "plain"])
+        expected += [(bare, "b"), tuple(texts), (",\n,", bare)]
+        lines += [line(bare), line(*map(quoted, texts)), line(quoted(",\n,"), bare)]
+    lines[2:2] = ['"cut short']
+    content = "\r\n".join([",".join(FEEDS["events"].columns), *lines])
+    (tmp_path / "events.csv").write_bytes(content.encode())
+
+    raw = RawInputs(spark, tmp_path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        found = rows(raw.events, "line_no", "category_code", "brand")
+    assert [row[1:] for row in found] == expected
+    assert rows(raw.refused["events"], "line_text") == [('"cut short',)]
+
+
+def test_csv_files_clean_to_the_same_export_and_a_rerun_lists_each_row_once(
+    spark, data_dir, tmp_path
+):
+    def exported_lines() -> dict:
+        """What a program without Spark finds by following the manifests."""
+        found = defaultdict(list)
+        for model in ("relational", "document", "graph"):
+            folder = tmp_path / "export" / model
+            for name, patterns in json.loads((folder / "manifest.json").read_text()).items():
+                for file in (file for pattern in patterns for file in folder.glob(pattern)):
+                    found[model, name] += file.read_bytes().splitlines()[model != "document" :]
+        return {dataset: sorted(lines) for dataset, lines in found.items()}
+
+    sample, export, accepted = data_dir / "sf0.001", str(tmp_path / "export"), []
+    for name, feed in FEEDS.items():
+        records = pq.read_table(sample / feed.table_file).sort_by("line_no").to_pylist()
+        write_feed(tmp_path, name, records)
+        accepted.append(("input", name, len(records)))
+    sizes = rows(loads.clean_and_export_all(spark, str(sample), export))
+    from_tables = exported_lines()
+    assert rows(loads.clean_csv_delivery(spark, str(tmp_path), export)) == sorted(sizes + accepted)
+    assert exported_lines() == from_tables
+    assert sorted((*dataset, len(lines)) for dataset, lines in from_tables.items()) == sizes
+
+
 def test_a_header_without_a_needed_column_is_an_error(spark, tmp_path):
     (tmp_path / "friends.csv").write_text("friend1,pal\n1,2\n")
     with pytest.raises(ValueError, match="lacks friend2"):

@@ -2,12 +2,14 @@
 
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from shopweave import cli
 from shopweave.plans import sql
-from tests.support import assert_matches_sql, plan_of, run_ahead
+from shopweave.sources.formats import FileFormat
+from tests.support import assert_matches_sql, at_season_close, plan_of, run_ahead
 
 STATED = {path.stem for path in Path(sql.__file__).parent.glob("*.sql")}
 JOBS = {job.__name__: job for job in cli.jobs().values() if job.__name__ in STATED}
@@ -18,13 +20,19 @@ UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InP
 @pytest.fixture(scope="module")
 def sql_comparisons(request, spark, data_dir, awkward_dir):
     folders = {"sample": str(data_dir / "sf0.001"), "awkward": awkward_dir}
+    writer = FileFormat.writer
+
+    def checked_writer(file_format: FileFormat, frame):
+        """A job's result may be a plain scan, so the plan of all that it writes is checked too."""
+        assert not UNSCALABLE.search(plan_of(frame))
+        return writer(file_format, frame)
 
     def compare(name: str, dataset: str) -> None:
-        result = JOBS[name](spark, folders[dataset])
+        result = at_season_close(JOBS[name])(spark, folders[dataset])
         assert not UNSCALABLE.search(plan_of(result))
         assert_matches_sql(result, sql.statement(name), folders[dataset])
 
-    with run_ahead(request, compare) as started:
+    with patch.object(FileFormat, "writer", checked_writer), run_ahead(request, compare) as started:
         yield started
 
 

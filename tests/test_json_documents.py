@@ -1,8 +1,9 @@
 """Document import and audits against a plain Python reading. The faulty texts are made up."""
 
 import json
+import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,8 @@ import pytest
 from shopweave.loading.documents import load_documents
 from shopweave.model.shapes import SHAPES, UNIQUE_KEYS, Shape
 from shopweave.plans import loads, quality
+from shopweave.session import settings
+from shopweave.sources.json_arrays import array_elements
 from shopweave.sources.store import TableStore
 from tests.support import rows, write_inputs
 
@@ -152,8 +155,7 @@ def test_import_outcomes_and_stored_collections(spark, source, documents, tmp_pa
     assert rows(stored["quarantine"].drop("doc_text")) == [
         row for row in expected if row[2] != "loaded"
     ]
-    assert stored["events"].count() == len(seen["events"])
-    for name in SHAPES.keys() - {"events"}:
+    for name in SHAPES:
         keys = rows(stored[name], *UNIQUE_KEYS[name])
         assert {tuple(zip(UNIQUE_KEYS[name], key, strict=True)) for key in keys} == seen[name]
 
@@ -174,4 +176,69 @@ def test_import_from_files(spark, tmp_path, json_array):
     stored = load_documents(spark, str(tmp_path), json_array=json_array)
     outcomes = [outcome for *_, outcome in rows(stored["import_outcomes"])]
     assert outcomes == ["loaded", "duplicate", "bad_key", "malformed", "loaded"]
-    assert rows(stored["users"]) == [(1, [(2**63 - 1, 1, date(2024, 2, 29))]), (3, None)]
+    assert rows(stored["users"]) == [(1, [(*device.values(), date(2024, 2, 29))]), (3, None)]
+
+
+def test_zoned_times_and_the_valid_entries_of_a_list_survive(spark, inputs, tmp_path):
+    times = {
+        "2024-01-02T00:00:00Z": datetime(2024, 1, 2),
+        "2024-01-03T00:00:00.000001Z": datetime(2024, 1, 3, microsecond=1),
+        "2024-01-04T00:00:00+02:00": datetime(2024, 1, 3, 22),
+        "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
+        "soon": None,
+    }
+    given = [("events", {"product_pk": 1, "user_id": 1, "event_time": time}) for time in times] + [
+        ("users", {"user_id": 1, "devices": [{"client_id": 5}, 7, {"client_id": 6}]}),
+        ("messages", {"message_id": "m", "behaviors": [{"type": "purchased"}, 3]}),
+        ("friends", {"friend1": 1, "friend2": 2, "since": 2020}),
+    ]
+    lines = [{"collection_name": name, "doc_text": json.dumps(value)} for name, value in given]
+    loads.load_document_store(spark, inputs(json_docs=lines), str(tmp_path))
+    stored = TableStore(spark, tmp_path).snapshot()
+    assert dict(rows(stored["events"], "event_time", "event_time_parsed")) == times
+    assert rows(stored["users"], "devices.client_id") == [([5, 6],)]
+    assert rows(stored["messages"], "behaviors.type") == [(["purchased"],)]
+    kept_texts = rows(stored["partly_stored"])
+    assert [(name, json.loads(text)) for _, name, text in kept_texts] == given[5:]
+
+
+def test_an_array_on_one_line_is_read_in_splits(spark, tmp_path, spread_out):
+    chance = random.Random(1)
+
+    def value(depth: int):
+        text = "".join(chance.choices('{}[]",\\é\n', k=chance.randrange(6)))
+        items = [value(depth - 1) for _ in range(chance.randrange(3) if depth else 0)]
+        fields = {f"{text}{place}": item for place, item in enumerate(items)}
+        return chance.choice([text, 7, items, fields, fields, fields])
+
+    arrays = {"1.json": [value(3) for _ in range(300)], "2.json": [], "3.json": [{"a": []}]}
+    for name, elements in arrays.items():
+        (tmp_path / name).write_text(json.dumps(elements, ensure_ascii=False), encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = rows(array_elements(spark, [str(tmp_path)]))
+    expected = [element for elements in arrays.values() for element in elements]
+    for (_, text), element in zip(found, expected, strict=True):
+        assert text == element if isinstance(element, str) else json.loads(text) == element
+
+
+def test_a_cut_off_array_is_an_error(spark, tmp_path):
+    (tmp_path / "users.json").write_text('[{"user_id": 1}, {"user_id": 23')
+    with pytest.raises(ValueError, match="not one complete JSON array"):
+        load_documents(spark, str(tmp_path), json_array=True)
+
+
+def test_the_census_counts_every_declared_field(spark, tmp_path):
+    users = [
+        {"user_id": 1, "devices": [{"client_id": 5, "user_device_id": 1}, {"client_id": 5}]},
+        {"user_id": 2, "devices": []},
+        {"user_id": 1, "devices": [{"client_id": 9}]},
+    ]
+    (tmp_path / "users.json").write_text(json.dumps(users))
+    census = rows(loads.import_document_arrays(spark, str(tmp_path)))
+    assert len(census) == 48
+    assert [row[1:] for row in census if any(row[2:])] == [
+        ("devices.client_id", 2, 2, 1),
+        ("devices.first_purchase_date", 2, 0, 0),
+        ("devices.user_device_id", 2, 1, 1),
+        ("user_id", 2, 2, 2),
+    ]

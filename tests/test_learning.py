@@ -8,7 +8,7 @@ from statistics import mean
 import pytest
 
 from shopweave.learning import tastes
-from shopweave.plans import learning
+from shopweave.plans import learning, season
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.store import TableStore
 from tests import awkward
@@ -162,9 +162,17 @@ def test_uplift_finds_the_users_whom_messages_persuade(spark, inputs, tmp_path):
     )
 
     estimates = learning.campaign_uplift_model(
-        spark, source, str(tmp_path), min_uplift=0.25
+        spark, source, str(tmp_path), season.CLOSE, min_uplift=0.25
     ).collect()
     assert len(estimates) == 400
     assert {row.user_id for row in estimates if row.worth_messaging} == set(persuadable)
     observed = {row.worth_messaging: row.observed_uplift for row in evaluation(spark, tmp_path)}
     assert observed[True] > 0.4 > 0.2 > abs(observed[False])
+
+
+def test_uplift_learned_from_trials_holds_for_unseen_users(spark, data_dir, tmp_path):
+    advice = learning.trial_uplift_model(spark, str(data_dir / "sf0.1"), str(tmp_path))
+    assert advice.count() == advice.select("user_id").distinct().count()
+    groups = {row.worth_messaging: row for row in evaluation(spark, tmp_path)}
+    assert groups[True].observed_uplift > 0.03 > groups[False].observed_uplift, groups
+    assert groups[True].predicted_uplift == pytest.approx(groups[True].observed_uplift, abs=0.02)

@@ -182,3 +182,11 @@ def test_row_counts_include_empty_frames(spark):
         ("none", 0),
         ("some", 3),
     ]
+
+
+def test_a_filter_on_the_key_of_a_skew_join_reaches_both_scans(spark, tmp_path):
+    for side in "ab":
+        table = spark.range(9).selectExpr("id AS user_id", f"id AS {side}")
+        table.write.parquet(f"{tmp_path}/{side}")
+    joined = skew_join(*(spark.read.parquet(f"{tmp_path}/{side}") for side in "ab"), "user_id")
+    assert plan_of(joined.where("user_id = 3")).count("EqualTo(user_id,3)") == 2

@@ -48,3 +48,19 @@ def test_one_session_comes_most_viewed_first(spark, inputs):
 
 def test_an_unknown_user_gets_nothing(spark, awkward_dir):
     assert rows(recommendations.user_recommendation_report(spark, awkward_dir, user_id=-1)) == []
+
+
+def test_a_reseller_who_buys_everything_counts_in_full(spark, inputs):
+    baskets = {1: range(400), 2: [7, 390, 390], 3: [7, 390, 395]}
+    purchases = [
+        event(user, product, f"01-{place % 9 + 1:02}", "purchase")
+        for user, products in baskets.items()
+        for place, product in enumerate(products)
+    ]
+    found = recommendations.products_bought_together(spark, inputs(events=purchases), k=3)
+    assert found.count() == 400 * 3
+    assert rows(found.where("product_id = 7")) == [
+        (7, 1, 390, 3, 3, 3),
+        (7, 2, 395, 2, 3, 2),
+        (7, 3, 0, 1, 3, 1),
+    ]

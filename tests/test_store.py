@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shopweave.concurrency import for_each
 from shopweave.operators.lineage import IterationState, materialize
+from shopweave.plans import cleaning
 from shopweave.sources.formats import FORMATS
-from shopweave.sources.scratch import scratch_scope, shared_folder
+from shopweave.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from shopweave.sources.store import TableStore
 from tests.awkward import TEXTS
 from tests.support import frame, in_order, rows
@@ -120,6 +121,13 @@ def test_scratch_tables_go_to_the_checkpoint_folder_and_leave_with_their_scope(s
     assert not any(path.exists() for path in passing)
 
 
+def test_a_job_that_stores_its_result_frees_its_scratch_tables(spark, awkward_dir, tmp_path):
+    scratch = Path(scratch_folder(spark))
+    before = set(scratch.iterdir())
+    events = cleaning.event_facts(spark, awkward_dir, str(tmp_path))
+    assert set(scratch.iterdir()) == before and events.count() > 0
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     state = IterationState(spark)
     first, _ = state.save(spark.range(4))

@@ -5,7 +5,7 @@ import pytest
 from shopweave import cli
 from shopweave.plans import stored
 from shopweave.plans.sql import statement
-from tests.support import assert_matches_sql, rows, run_ahead
+from tests.support import assert_matches_sql, at_season_close, rows, run_ahead
 
 
 def section(name: str, columns: str) -> str:
@@ -50,7 +50,7 @@ def models(spark, awkward_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def stored_comparisons(request, spark, models, awkward_dir):
     def compare(name: str) -> None:
-        result = getattr(stored, name)(spark, f"{models}/{name.split('_')[0]}")
+        result = at_season_close(getattr(stored, name))(spark, f"{models}/{name.split('_')[0]}")
         assert_matches_sql(result, ANSWERS[name], awkward_dir)
 
     with run_ahead(request, compare) as started:
@@ -93,6 +93,12 @@ def test_a_missing_model_is_an_error(spark, tmp_path):
         cli.main(["relational-campaign-effectiveness", str(tmp_path)], spark)
 
 
+def test_a_job_that_writes_needs_a_location(spark, awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["clean-and-export-all", awkward_dir], spark)
+    assert "--location" in capsys.readouterr().err
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in cli.jobs():

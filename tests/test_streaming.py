@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shopweave.plans import streams
+from shopweave.operators.merging import MergeRule
+from shopweave.plans import season, streams
 from shopweave.plans.sql import statement
+from shopweave.plans.stored import run_sql
 from shopweave.sources.store import TableStore
 from shopweave.streaming.merged_table import MergedTable
 from tests import awkward
@@ -35,11 +37,21 @@ def location(tmp_path):
     return str(tmp_path / "stored")
 
 
+def assert_reads_by_name(result, location: str, name: str) -> None:
+    """Although it is not compacted, every reader gets the table's current rows, or an error."""
+    version = TableStore(result.sparkSession, location).snapshot()
+    assert rows(run_sql(result.sparkSession, location, f"SELECT * FROM {name}")) == rows(result)
+    assert version.row_count(name) == result.count()
+    with pytest.raises(ValueError, match="compact"):
+        version.paths(name)
+
+
 def test_the_lowest_line_of_an_event_wins_whenever_it_arrives(
     spark, deliver, location, awkward_dir
 ):
     for half in (0, 1):
         stored = streams.follow_events(spark, deliver("events", half), location)
+    assert_reads_by_name(stored, location, "events")
     assert_matches_sql(
         stored, f"SELECT * EXCLUDE (product_pk) FROM ({statement('shop_events')})", awkward_dir
     )
@@ -49,6 +61,7 @@ def test_the_lowest_line_of_an_event_wins_whenever_it_arrives(
 def test_an_older_message_state_never_replaces_a_newer(spark, deliver, location, awkward_dir):
     for half in (0, 1):
         stored = streams.follow_message_states(spark, deliver("messages", half), location)
+    assert_reads_by_name(stored, location, "message_states")
     latest = f"""SELECT DISTINCT ON (message_id) * FROM ({statement("repaired_messages")})
                  ORDER BY updated_at DESC, line_no DESC"""
     assert_matches_sql(stored, latest, awkward_dir)
@@ -56,7 +69,9 @@ def test_an_older_message_state_never_replaces_a_newer(spark, deliver, location,
 
 def test_engagement_counts_a_client_once_across_batches(spark, deliver, location, awkward_dir):
     for half in (0, 1):
-        stored = streams.follow_engagement(spark, deliver("messages", half), awkward_dir, location)
+        inbox = deliver("messages", half)
+        stored = streams.follow_engagement(spark, inbox, awkward_dir, location, as_of=season.CLOSE)
+    assert_reads_by_name(stored, location, "daily_engagement")
     daily = f"""
         SELECT campaign_id, campaign_type, interaction_time::DATE AS activity_date,
                interaction_type, count(DISTINCT client_id) AS active_clients
@@ -82,6 +97,7 @@ def test_sessions_survive_a_crash_around_the_commit(
         patch.setattr(TableStore, "_commit", crash)
         streams.follow_sessions(spark, deliver("events", 0), location)
     stored = streams.follow_sessions(spark, deliver("events", 1), location)
+    assert_reads_by_name(stored, location, "sessions")
     sessions = """
         SELECT user_id, user_session,
                min(event_time) AS first_event_at, max(event_time) AS last_event_at,
@@ -135,22 +151,23 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, location):
         for key, found in matched.items()
     ]
     assert rows(totals) == sorted(expected)
+    by_name = """SELECT campaign_id, message_type, sum(purchases), count(DISTINCT user_id)
+                 FROM matches GROUP BY ALL"""
+    assert rows(run_sql(spark, location, by_name)) == sorted(expected)
     with pytest.raises(ValueError, match="another window"):
         streams.follow_purchases_after_messages(spark, *inboxes, location, window_days=6)
 
 
 def test_a_merged_table_folds_its_segments_without_changing_its_rows(spark):
-    table = MergedTable(
-        "totals", lambda changes: changes.groupBy("id").agg(F.sum("total").alias("total"))
-    )
+    table = MergedTable("totals", MergeRule(["id"], combined={"total": "sum"}))
     store = TableStore(spark)
     for batch in range(6):
         with store.update() as draft:
             table.upsert(draft, spark.range(batch, batch + 2).withColumn("total", F.lit(1)))
     expected = [(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 2), (6, 1)]
-    assert len(store.snapshot().paths("totals")) == 2
-    assert rows(table.read(store.snapshot())) == expected
+    assert len(store.snapshot().tables["totals"].segments) == 2
+    assert rows(store.snapshot()["totals"]) == expected
 
     with store.update() as draft:
         table.compact(draft)
-    assert rows(store.snapshot()["totals"]) == expected
+    assert rows(spark.read.parquet(*store.snapshot().paths("totals"))) == expected
