@@ -16,6 +16,7 @@ from shopweave.llm.arrays import run_starts
 from shopweave.llm.sharding import shard_count, visit_shards
 from shopweave.llm.vectors import (
     Hits,
+    all_finite,
     count_and_width,
     hits_table,
     lowest,
@@ -31,6 +32,8 @@ _LEVELS = 32
 _WAVES = 8
 # It stops when at most one in so many vectors can still be a member.
 _RESCORE_ONE_IN = 32
+_LARGEST_COMPONENT = 2**62
+_LARGEST_SCORE = 2**63 - 1
 
 
 class ImpactIndex:
@@ -40,7 +43,8 @@ class ImpactIndex:
         self._ids, self._vectors = ids, vectors
         rows, dimensions = np.nonzero(vectors)
         values = vectors[rows, dimensions]
-        steps = np.abs(vectors).max(axis=0, initial=0) // _LEVELS + 1
+        self._reach = np.abs(vectors).max(axis=0, initial=0)
+        steps = self._reach // _LEVELS + 1
         segments = dimensions * (2 * _LEVELS) + values // steps[dimensions]
         order = np.argsort(segments, kind="stable")
         starts = np.flatnonzero(run_starts(segments[order]))
@@ -48,13 +52,18 @@ class ImpactIndex:
         self._postings = np.split(rows[order], starts[1:])
         self._sizes = np.diff(starts, append=len(order))
         self._dimensions = dimensions[order[starts]]
-        self._least = np.minimum.reduceat(values[order], starts)
-        self._most = np.maximum.reduceat(values[order], starts)
+        self._least = np.minimum.reduceat(values[order], starts).astype(float)
+        self._most = np.maximum.reduceat(values[order], starts).astype(float)
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> Hits:
         """The ``k`` best ids other than ``own_id``, with their exact scores."""
         rows, _ = self.possible_members(query, own_id, k)
-        ids, costs = lowest(self._ids[rows], -(self._vectors[rows] @ query), k)
+        if np.abs(query.astype(float)) @ self._reach < _LARGEST_SCORE / 2:
+            scores = self._vectors[rows] @ query
+        else:
+            unbounded = self._vectors[rows].astype(object) @ query.astype(object)
+            scores = unbounded.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+        ids, costs = lowest(self._ids[rows], -scores, k)
         return ids, -costs
 
     def possible_members(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, int]:
@@ -94,11 +103,12 @@ class ImpactIndex:
 
 
 def quantise(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component. It is null where that is no finite 64-bit number."""
+    """``floor(scale * x)`` for each component, held within ±2 ** 62. Null if it is not finite."""
 
     def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        limit = F.lit(float(_LARGEST_COMPONENT))
+        scaled = F.greatest(-limit, F.least(component.cast("double") * scale, limit))
+        return F.when(F.abs(component) < float("inf"), F.floor(scaled))
 
     return F.transform(vector, whole)
 
@@ -115,13 +125,12 @@ def top_inner_products(
     Both frames have ``vec_id`` and an integer ``embedding``. A query never finds its own id, gets
     all candidates if there are fewer than ``k``, and ties go to the smaller id.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length
-    reaches 2 ** 63, beyond which a score could overflow. Of rows that share an id, the smallest
-    vector counts. Shorter vectors are padded with zeros. Other columns are ignored.
+    A row takes no part if its id, its vector or a component is null. A score beyond 64 bits is
+    reported and ranked as the nearest that fits. Of rows that share an id, the smallest vector
+    counts. Shorter vectors are padded with zeros. Other columns are ignored.
     """
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    fits = square < 2.0**63
-    vectors, queries = (materialize(one_per_id(side, fits)) for side in (vectors, queries))
+    whole = all_finite("embedding")
+    vectors, queries = (materialize(one_per_id(side, whole)) for side in (vectors, queries))
     count, width = count_and_width(vectors)
     shards = shard_count(count * width, postings_per_shard)
 

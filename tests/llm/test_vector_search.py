@@ -59,7 +59,8 @@ def test_inner_products_of_odd_rows_over_many_shards(spark):
     chance = np.random.default_rng(1)
     table = dict(enumerate(chance.normal(size=(150, 5)).round(1).tolist(), start=-20))
     table |= dict.fromkeys(range(200, 260), table[0]) | {300: [], 310: [0.0], 320: [-0.0001] * 7}
-    given = [*table.items(), (0, table[0]), (1, [9.0]), (905, [1e30]), (906, [1e9]), *UNUSABLE]
+    table |= {330: [1e9, -1e9]}
+    given = [*table.items(), (0, table[0]), (1, [9.0]), *UNUSABLE]
     frame = with_clashes(vectors(spark, given, pa.float64()))
     frame = frame.withColumn("embedding", quantise("embedding", 1024))
     queries = frame.where("vec_id % 10 = 0 OR vec_id > 900")
@@ -70,6 +71,13 @@ def test_inner_products_of_odd_rows_over_many_shards(spark):
     assert rows(found) == [(*hit, -cost) for *hit, cost in expected]
 
 
+def test_scores_are_exact_up_to_64_bits_and_saturate_beyond(spark):
+    given = [(0, [2.0**21, 1 / 1024]), (1, [2.0**21, 3 / 1024]), (2, [1e30]), (3, [-1e30])]
+    frame = vectors(spark, given, pa.float32()).withColumn("embedding", quantise("embedding", 1024))
+    found = top_inner_products(frame, frame.where("vec_id = 0"))
+    assert rows(found) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**62 + 3), (0, 3, 3, 1 - 2**63)]
+
+
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_rows_give_all_candidates(spark, search, size):
