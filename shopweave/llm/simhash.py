@@ -58,7 +58,8 @@ def drop_near_duplicates(
     firsts = _first_of_groups(marks, "key", radius, cell_rows)
     keepers = materialize(firsts.where("first = own_first").select(F.col("first").alias("key")))
     kept = keyed.join(keepers, "key", "left_semi")
-    return keep_first(kept, ["key"], [F.xxhash64(F.to_json("row"))]).select("row.*")
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    return keep_first(kept, ["key"], [other_columns]).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
