@@ -6,7 +6,7 @@ temperature, fitted on texts that training did not see, then calibrates the prob
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopweave.llm.documents import whole_text, with_fields
 from shopweave.llm.ngrams import Ngrams
-from shopweave.llm.runtime import with_model
+from shopweave.llm.runtime import prepare, with_model
 from shopweave.llm.sampling import Example, bounded_sample, draw_columns
 from shopweave.llm.softmax import log_softmax, softmax
 
@@ -67,11 +67,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on at most ``max_rows`` texts of together at most ``max_bytes``, by their ``lang``.
 
-    Rows with a null ``lang`` or an empty text are ignored, and repeated rows count once. Without
-    any example the model knows no language.
+    The document frequencies of the n-grams are counted over all labelled rows. Rows with a null
+    ``lang`` are ignored. Empty texts are no examples, and repeated rows are one. Without any
+    example the model knows no language.
     """
+    labelled = labelled.where(F.col("lang").isNotNull())
     draws = labelled.select(F.col("lang").cast("string").alias("label"), *draw_columns())
-    return train(bounded_sample(draws, labelled, max_rows, max_bytes), l1, l2, epochs)
+    examples = bounded_sample(draws, labelled, max_rows, max_bytes)
+    return train(examples, inverse_document_frequencies(labelled), l1, l2, epochs)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -102,7 +105,29 @@ def keep_identified(
     return judged.where((score > 0) & (score >= min_score)).select("row.*")
 
 
-def train(examples: Sequence[Example], l1: float, l2: float, epochs: int) -> LanguageModel:
+def inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
+    """The smoothed IDF of every bucket. A task sends on one count per bucket at most."""
+    prepare(documents.sparkSession)
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more bucket at the end counts all texts.
+        texts_with = np.zeros((1 << NGRAMS.bits) + 1, np.int64)
+        for batch in batches:
+            texts_with[-1] += len(batch)
+            for text in batch[0].to_pylist():
+                texts_with[NGRAMS.count(text)[0]] += 1
+        found = np.flatnonzero(texts_with)
+        yield pa.record_batch({"bucket": found, "texts": texts_with[found]})
+
+    counted = documents.select(whole_text()).mapInArrow(count_texts, "bucket bigint, texts bigint")
+    buckets, texts = counted.groupBy("bucket").sum("texts").toArrow().columns
+    totals = np.bincount(buckets, texts, (1 << NGRAMS.bits) + 1)
+    return (np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1).astype(np.float32)
+
+
+def train(
+    examples: Sequence[Example], idf: np.ndarray, l1: float, l2: float, epochs: int
+) -> LanguageModel:
     """Fit the weights on four fifths of each language's examples, the temperature on the rest."""
     languages = sorted({example.label for example in examples})
     fitting, calibrating, seen = [], [], Counter()
@@ -111,16 +136,12 @@ def train(examples: Sequence[Example], l1: float, l2: float, epochs: int) -> Lan
         part = fitting if seen[label] % _CALIBRATE_ON_EVERY else calibrating
         part.append((text, languages.index(label)))
 
-    texts_with = np.zeros(1 << NGRAMS.bits, np.int32)
-    for text, _ in fitting:
-        texts_with[NGRAMS.count(text)[0]] += 1
-    idf = (np.log((1 + len(fitting)) / (1 + texts_with)) + 1).astype(np.float32)
-
-    used = np.flatnonzero(texts_with)
-    features = []
-    for text, _ in fitting:
-        buckets, values = _tf_idf(text, idf)
-        features.append((np.searchsorted(used, buckets).astype(np.int32), values))
+    # Training keeps state only for the buckets that occur in it.
+    features, occurs = [_tf_idf(text, idf) for text, _ in fitting], np.zeros(len(idf), bool)
+    for buckets, _ in features:
+        occurs[buckets] = True
+    used, places = np.flatnonzero(occurs), np.cumsum(occurs, dtype=np.int32) - 1
+    features = [(places[buckets], values) for buckets, values in features]
     shape = (len(used), len(languages))
     weights = _follow_the_leader(features, [label for _, label in fitting], shape, l1, l2, epochs)
 
@@ -175,7 +196,7 @@ def _follow_the_leader(
 
 
 def _tf_idf(text: str, idf: np.ndarray) -> Features:
-    """N-grams unseen in training count towards the length, so foreign text gets small logits."""
+    """N-grams without a weight count towards the length, so foreign text gets small logits."""
     buckets, counts = NGRAMS.count(text)
     values = (1 + np.log(counts, dtype=np.float32)) * idf.take(buckets)
     return buckets, values / max(np.sqrt(values @ values), 1)
