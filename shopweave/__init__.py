@@ -1,3 +1,3 @@
 """Spark jobs that clean, model, audit and analyse the exports of a web shop and its mailer."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -11,6 +11,8 @@ There are no brackets and no text is a syntax error. An alternative that only ex
 matches nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ _NOT = r"(?i)(?<![^\s&])(?:not\s+|!\s*)"
 _PHRASE = r'-?"[^"]*"?|[^\s&"]+'
 
 
-def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
+def keyword_search(
+    products: DataFrame, queries: DataFrame, stop_words: Sequence[str] | None = None
+) -> DataFrame:
     """The products that match each query, with all their columns and a ``score``.
 
     The score is the share of the code's stems that the best matching alternative asks for. Each
@@ -32,11 +36,11 @@ def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
     and its phrases and exclusions are then checked on those candidates alone.
     """
     distinct = products.select("category_code").dropna().distinct()
-    stemmed = distinct.withColumn("stems", english_terms("category_code"))
+    stemmed = distinct.withColumn("stems", english_terms("category_code", stop_words))
     codes = materialize(stemmed.withColumn("code_id", F.monotonically_increasing_id()))
     index = codes.select("code_id", F.explode(F.array_distinct("stems")).alias("stem"))
 
-    alternatives = materialize(_alternatives(queries))
+    alternatives = materialize(_alternatives(queries, stop_words))
     alternative = ["query_id", "alternative"]
     needed = alternatives.select(*alternative, F.explode(F.flatten("wanted")).alias("stem"))
     counted = skew_join(needed, index.groupBy("stem").count(), "stem")
@@ -57,7 +61,7 @@ def keyword_search(products: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
-def _alternatives(queries: DataFrame) -> DataFrame:
+def _alternatives(queries: DataFrame, stop_words: Sequence[str] | None) -> DataFrame:
     """Each side of a query's ``or``, with its wanted and unwanted phrases as lists of stems."""
     sides = queries.select(
         "query_id",
@@ -66,7 +70,7 @@ def _alternatives(queries: DataFrame) -> DataFrame:
     phrases = F.transform(
         F.regexp_extract_all(F.regexp_replace("text", _NOT, "-"), F.lit(_PHRASE), 0),
         lambda text: F.struct(
-            text.startswith("-").alias("negated"), english_terms(text).alias("stems")
+            text.startswith("-").alias("negated"), english_terms(text, stop_words).alias("stems")
         ),
     )
     return sides.withColumn("phrases", phrases).selectExpr(

@@ -1,6 +1,6 @@
 """Turning text into search terms."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
@@ -74,10 +74,12 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
-def english_terms(text: Column | str) -> Column:
-    """The stems of a text's terms in order, without English stop words."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    meaningful = F.filter(terms(text), lambda term: ~F.array_contains(stop_words, term))
+def english_terms(text: Column | str, stop_words: Sequence[str] | None = None) -> Column:
+    """The stems of a text's terms in order, without stop words, by default Spark's English ones."""
+    if stop_words is None:
+        stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    skipped = F.split(F.lit(" ".join(stop_words)), " ")
+    meaningful = F.filter(terms(text), lambda term: ~F.array_contains(skipped, term))
     return F.transform(meaningful, english_stem)
 
 

@@ -67,6 +67,13 @@ def search_stemmed_keywords(
     return keyword_search(product_documents(data.cards), queries)
 
 
+def search_box_expressions(spark: SparkSession, source: str) -> DataFrame:
+    """Answer what was typed into the shop's search box, under the shop's own stop words."""
+    data = CleanData.read(spark, source)
+    products = product_documents(data.cards)
+    return keyword_search(products, data.raw.search_expressions, data.raw.stop_words)
+
+
 def search_from_recommendations(spark: SparkSession, source: str, k: int = TOP_K) -> DataFrame:
     """For every user, products whose category resembles that of their friends' favourite."""
     data = CleanData.read(spark, source)

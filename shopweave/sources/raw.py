@@ -15,6 +15,8 @@ from shopweave.sources.store import REASON
 
 log = logging.getLogger(__name__)
 
+_MAX_STOP_WORDS = 100_000
+
 
 class RawInputs:
     """The raw exports in a folder, each read on first use with its declared schema.
@@ -66,6 +68,19 @@ class RawInputs:
     def search_queries(self) -> DataFrame:
         return self._table("search_queries.parquet", schemas.SEARCH_QUERIES)
 
+    @computed_once
+    def search_expressions(self) -> DataFrame:
+        return self._table("search_expressions.parquet", schemas.SEARCH_QUERIES)
+
+    @computed_once
+    def stop_words(self) -> list[str]:
+        """The shop's own stop words. They become a literal, so a huge list is an error."""
+        table = self._table("stop_words.parquet", schemas.STOP_WORDS)
+        words = [row.word for row in table.select("word").take(_MAX_STOP_WORDS + 1)]
+        if len(words) > _MAX_STOP_WORDS:
+            raise ValueError(f"{self.folder} lists over {_MAX_STOP_WORDS} stop words")
+        return words
+
     @computed_once
     def trial_audiences(self) -> DataFrame:
         return self._table("trial_audiences.parquet", schemas.TRIAL_AUDIENCES)

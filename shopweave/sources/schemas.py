@@ -162,6 +162,7 @@ FEEDS = {feed.name: feed for feed in (MESSAGES, CAMPAIGNS, EVENTS, FIRST_PURCHAS
 CSV_LINES = "line_no bigint, feed string, line_text string"
 JSON_DOCS = "line_no bigint, collection_name string, doc_text string"
 SEARCH_QUERIES = "query_id bigint, keywords string"
+STOP_WORDS = "word_id bigint, word string"
 
 # Reruns of bulk campaigns with a holdout group, and the shop's orders during them.
 TRIAL_AUDIENCES = (

@@ -37,6 +37,8 @@ _TABLES = (
             {"line_no": "bigint", "collection_name": "string", "doc_text": "string"},
         ),
         "search_queries": ("search_queries", {"query_id": "bigint", "keywords": "string"}),
+        "search_expressions": ("search_expressions", {"query_id": "bigint", "keywords": "string"}),
+        "stop_words": ("stop_words", {"word_id": "bigint", "word": "string"}),
         "trial_audiences": ("trial_audiences", dict(map(str.split, TRIAL_AUDIENCES.split(",")))),
         "trial_orders": ("trial_orders", dict(map(str.split, TRIAL_ORDERS.split(",")))),
     }
@@ -140,8 +142,9 @@ def in_order(values) -> list[tuple]:
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of an input folder as views."""
     connection = duckdb.connect()
-    for file, _ in _TABLES.values():
-        connection.read_parquet(f"{folder}/{file}.parquet").create_view(file)
+    for table in Path(folder).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(table.stem)
     return connection
 
 

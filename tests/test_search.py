@@ -114,3 +114,15 @@ def test_similar_products_when_distinct_codes_share_two_hot_terms(spark):
     ]
     found = similar_products(products.selectExpr("product_pk AS source_pk"), products, k=4)
     assert rows(found) == sorted(expected)
+
+
+def test_the_search_box_skips_the_shops_own_stop_words_only(spark, inputs):
+    codes = ["garden.lights", "the.lamps", "garden.tools"]
+    typed = ["cheap lighting", "the", '"garden tool" or lamp -the', "cheap"]
+    source = inputs(
+        events=[event(1, number, category_code=code) for number, code in enumerate(codes)],
+        search_expressions=[{"query_id": n, "keywords": text} for n, text in enumerate(typed)],
+        stop_words=[{"word": "cheap"}],
+    )
+    hits = search.search_box_expressions(spark, source)
+    assert rows(hits, "query_id", "category_code") == list(enumerate(codes))
