@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, whatever
+their names, with ``n_chars`` kept up to date. Texts of any length are read whole, and no documents
+give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +20,46 @@ from shopweave.sources.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are not likely in any labelled language."""
+    """Drop the documents that have no letter, or are not likely in any labelled language.
+
+    Null and empty texts go. A document whose ``lang`` is null is judged like any other. Repeated
+    rows stay or go together.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line that several documents share only in the first of them."""
+    """Keep a line that several documents share only in the first of them.
+
+    Every row stays, even if nothing is left of it. A null text becomes empty, a null id counts as
+    the last, and rows that share an id take nothing from each other.
+    """
     return _with_new_text(drop_repeated_lines(_texts(docs)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null, empty and blank texts are one group. A repeated row stays once at most, and a null id
+    counts as the last.
+    """
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a run of 13 or more words that several documents share only in the first of them."""
+    """Keep a run of 13 or more words that several documents share only in the first of them.
+
+    Odd rows are treated as in ``remove_repeated_lines``.
+    """
     return _with_new_text(drop_repeated_passages(_texts(docs), window=13))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and place every token in a sequence that holds the corpus's mix of sources."""
+    """Tokenise, and place every token in a sequence that holds the corpus's mix of sources.
+
+    A null or empty text is the end-of-document id alone. Every row is packed, also a repeated one
+    or one with a null id or source.
+    """
     return training_pieces(docs)
 
 

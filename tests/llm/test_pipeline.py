@@ -13,6 +13,7 @@ from tests.llm.corpora import documents, prose, with_clashes
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(0)
     clean = {number: f"{prose(chance, 400)}\n{prose(chance, 400)}" for number in range(20)}
+    clean |= {30: prose(chance, 30_000), None: prose(chance, 50)}
     own, passage = prose(chance, 100), " ".join(clean[2].split()[10:70])
     planted = {
         100: None,
@@ -22,7 +23,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         104: f"{passage} {own}",
     }
     rows = [*(clean | planted).items(), (5, clean[5])]
-    labels = {"lang": [None] + ["aa"] * 25, "source": ["web", None] * 13}
+    labels = {"lang": [None] + ["aa"] * 27, "source": ["web", None] * 14}
     docs = with_clashes(documents(spark, rows, **labels))
     docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -39,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert identified == clean | {number: planted[number] for number in (102, 103, 104)}
     assert without_lines == identified | {102: planted[102].splitlines()[0]}
     assert without_lines.items() - without_copies.items() == {(103, planted[103])}
-    assert without_passages == without_copies | {104: own} and len(found) == 22
+    assert without_passages == without_copies | {104: own} and len(found) == 24
 
     packed = corpus_pipeline.run(spark, str(tmp_path)), training_pieces(kept)
     sizes = [dict(pieces.groupBy("doc_id").sum("length").collect()) for pieces in packed]
