@@ -27,15 +27,17 @@ from shopweave.llm.arrays import (
 )
 from shopweave.llm.runtime import prepare
 from shopweave.llm.sharding import shard_count
-from shopweave.operators.lineage import IterationState
+from shopweave.operators.lineage import IterationState, materialize
 
 PASSAGES = "shard bigint, doc_id bigint, text_hash bigint, start int, salted boolean, words string"
 
 # Every stretch of so many windows of a document is a home. No span or passage crosses its end.
 _STRETCH = 128
-# Consecutive windows with the same anchor, and where they go if that anchor is shared.
-_ANCHORED = np.dtype([("anchor", "<u4"), ("start", "<i4"), ("windows", "u1"), ("doc_id", "<i8")])
-_ROUTED = np.dtype([("home", "<u4"), ("start", "<i4"), ("windows", "u1"), ("salted", "?")])
+# Consecutive windows of a document: with their anchor, and with where they go if it is shared.
+_SPAN = [("start", "<i4"), ("windows", "u1"), ("doc_id", "<i8")]
+_ANCHORED = np.dtype([("anchor", "<u4"), *_SPAN])
+_ROUTED = np.dtype([("home", "<u4"), ("salted", "?"), *_SPAN])
+_PACKETS = "bucket bigint, size bigint, spans binary"
 
 
 def deal_passages(
@@ -47,29 +49,34 @@ def deal_passages(
     so frequent that they would overfill it. Then they are spread out and marked ``salted``.
     """
     prepare(texts.sparkSession)
-    bucket_bytes = 8 * shard_words
+    bucket_bytes, anchor_words = 32 * shard_words, max(1, shard_words // 128)
     buckets = shard_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, bucket_bytes)
     pack = partial(_anchor_packets, window=window, buckets=buckets)
-    packets, _ = steps.save(
-        texts.select("doc_id", "text").mapInArrow(pack, "bucket bigint, size bigint, spans binary")
-    )
+    packets, _ = steps.save(texts.select("doc_id", "text").mapInArrow(pack, _PACKETS))
 
     # A bucket that a hot anchor overfills is cut into parts. No part can tell what is shared, so
     # all of its spans are sent on, salted.
     parts = F.ceil(F.sum("size") / (4 * bucket_bytes)).alias("parts")
-    parted = packets.join(packets.groupBy("bucket").agg(parts), "bucket")
+    parted = packets.join(materialize(packets.groupBy("bucket").agg(parts)), "bucket")
     parted = parted.withColumn("part", F.pmod(F.xxhash64("spans"), "parts"))
 
     def route_part(part: pa.Table) -> pa.Table:
-        spans = np.frombuffer(b"".join(byte_strings(part["spans"])), _ANCHORED)
-        return _route(spans, part["parts"][0].as_py() == 1, window, max(1, shard_words // 512))
+        spans = _unpacked(part, _ANCHORED)
+        if part["parts"][0].as_py() == 1:
+            routed = _route_shared(spans, window, anchor_words)
+        else:
+            routed = _routed(spans, _own_homes(spans), salted=True)
+        return pa.table(_packets(scramble(routed["doc_id"]) % buckets, routed))
+
+    def join_spans(of_documents: pa.Table) -> pa.Table:
+        return _joined_by_document(_unpacked(of_documents, _ROUTED), window)
 
+    returned, _ = steps.save(parted.groupBy("bucket", "part").applyInArrow(route_part, _PACKETS))
     schema = "doc_id bigint, words bigint, spans binary"
-    routed, _ = steps.save(parted.groupBy("bucket", "part").applyInArrow(route_part, schema))
-    shards = shard_count(routed.agg(F.sum("words")).first()[0] or 0, shard_words)
-    wanted = routed.groupBy("doc_id").agg(F.collect_set("spans").alias("spans"))
+    wanted, _ = steps.save(returned.groupBy("bucket").applyInArrow(join_spans, schema))
+    shards = shard_count(wanted.agg(F.sum("words")).first()[0] or 0, shard_words)
     cut = partial(_cut_passages, window=window, shards=shards)
-    return texts.join(wanted, "doc_id").mapInArrow(cut, PASSAGES), shards
+    return texts.join(wanted.drop("words"), "doc_id").mapInArrow(cut, PASSAGES), shards
 
 
 def anchored_spans(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
@@ -97,66 +104,63 @@ def anchored_spans(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
 def _anchor_packets(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """The spans of a batch, packed into one row for each bucket of anchors."""
     for batch in batches:
         owners, starts, windows, anchors = anchored_spans(byte_strings(batch["text"]), window)
-        doc_ids = np.asarray(batch["doc_id"])[owners]
-        spans = _records(_ANCHORED, anchors, starts, windows, doc_ids)
-        numbers, _, offsets, packed = _packed_by((anchors >> 32).view(np.int64) % buckets, spans)
-        sizes = np.diff(offsets) * spans.itemsize
-        yield pa.record_batch({"bucket": numbers, "size": sizes, "spans": packed})
+        spans = _records(_ANCHORED, anchors, starts, windows, np.asarray(batch["doc_id"])[owners])
+        yield _packets((anchors >> 32) % buckets, spans)
 
 
-def _route(spans: np.ndarray, whole: bool, window: int, anchor_words: int) -> pa.Table:
-    """Each document's spans that may repeat, with their homes and a bound on their words.
+def _route_shared(spans: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
+    """The spans of shared anchors. One anchor sends about ``anchor_words`` to a home at most."""
+    spans = spans.take(np.argsort(spans["anchor"]))
+    firsts, groups = _groups(spans["anchor"])
+    shared = np.logical_or.reduceat(spans["doc_id"] != spans["doc_id"][firsts][groups], firsts)
+    spans = spans[shared[groups]]
+
+    firsts, groups = _groups(spans["anchor"])
+    # Powers of two, so that neighbouring anchors mostly agree on their number of salts.
+    crowding = np.maximum(np.add.reduceat(_words(spans, window), firsts) / anchor_words, 1)
+    salts = (2 ** np.ceil(np.log2(crowding))).astype(np.uint64)[groups]
+    own = _own_homes(spans)
+    homes = scramble(np.minimum.reduceat(own, firsts)[groups] + own % salts)
+    return _routed(spans, homes, salted=salts > 1)
+
+
+def _own_homes(spans: np.ndarray) -> np.ndarray:
+    return scramble(scramble(spans["doc_id"]) + (spans["start"] // _STRETCH).astype(np.uint64))
+
+
+def _routed(spans: np.ndarray, homes: np.ndarray, salted: np.ndarray | bool) -> np.ndarray:
+    return _records(_ROUTED, homes, salted, spans["start"], spans["windows"], spans["doc_id"])
 
-    One anchor sends about ``anchor_words`` to a home at most.
-    """
-    if whole:
-        spans = spans.take(np.argsort(spans["anchor"]))
-        firsts, groups = _groups(spans["anchor"])
-        shared = np.logical_or.reduceat(spans["doc_id"] != spans["doc_id"][firsts][groups], firsts)
-        spans = spans[shared[groups]]
-
-    words = spans["windows"].astype(np.int64) + window - 1
-    homes = scramble(scramble(spans["doc_id"]) + (spans["start"] // _STRETCH).astype(np.uint64))
-    salted = np.ones(len(spans), bool)
-    if whole:
-        firsts, groups = _groups(spans["anchor"])
-        # Powers of two, so that neighbouring anchors mostly agree on their number of salts.
-        crowding = np.maximum(np.add.reduceat(words, firsts) / anchor_words, 1)
-        salts = (2 ** np.ceil(np.log2(crowding))).astype(np.uint64)[groups]
-        homes = scramble(np.minimum.reduceat(homes, firsts)[groups] + homes % salts)
-        salted = salts > 1
-
-    routed = _records(_ROUTED, homes, spans["start"], spans["windows"], salted)
-    doc_ids, order, offsets, packed = _packed_by(spans["doc_id"], routed)
-    totals = np.diff(offsets_of(words[order])[offsets])
-    return pa.table({"doc_id": doc_ids, "words": totals, "spans": packed})
+
+def _joined_by_document(spans: np.ndarray, window: int) -> pa.Table:
+    """One row for each document, in which neighbouring spans of the same home have become one."""
+    spans = spans.take(np.lexsort((spans["start"], spans["doc_id"])))
+    stops = spans["start"] + spans["windows"]
+    opens = run_starts(spans["doc_id"], spans["home"], spans["salted"], spans["start"] // _STRETCH)
+    opens[1:] |= spans["start"][1:] > stops[:-1]
+    spans = spans[opens]
+    spans["windows"] = np.maximum.reduceat(stops, np.flatnonzero(opens)) - spans["start"]
+
+    firsts, _ = _groups(spans["doc_id"])
+    words = np.add.reduceat(_words(spans, window), firsts)
+    packed = binary_array(spans, np.append(firsts, len(spans)))
+    return pa.table({"doc_id": spans["doc_id"][firsts], "words": words, "spans": packed})
 
 
 def _cut_passages(
     batches: Iterator[pa.RecordBatch], window: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Join neighbouring spans of the same home, and cut their words out of the text."""
     for batch in batches:
-        packed = [b"".join(parts) for parts in batch["spans"].to_pylist()]
-        spans = np.frombuffer(b"".join(packed), _ROUTED)
-        rows = np.repeat(np.arange(len(packed)), [len(own) // spans.itemsize for own in packed])
-        spans = spans.take(np.lexsort((spans["start"], rows)))
-        stops = spans["start"] + spans["windows"]
-
-        opens = run_starts(rows, spans["home"], spans["salted"], spans["start"] // _STRETCH)
-        opens[1:] |= spans["start"][1:] > stops[:-1]
-        firsts = np.flatnonzero(opens)
-        rows, spans = rows[firsts], spans[firsts]
-        stops = np.maximum.reduceat(stops, firsts) + window - 1
-
-        passages, bounds = [], np.searchsorted(rows, np.arange(len(packed) + 1))
-        for row, text in enumerate(byte_strings(batch["text"])):
-            words, own = text.split(), slice(bounds[row], bounds[row + 1])
-            limits = zip(spans["start"][own].tolist(), stops[own].tolist(), strict=True)
-            passages += [b" ".join(words[start:stop]) for start, stop in limits]
+        rows, passages = [], []
+        given = zip(byte_strings(batch["text"]), byte_strings(batch["spans"]), strict=True)
+        for row, (text, packed) in enumerate(given):
+            words = text.split()
+            for start, windows in np.frombuffer(packed, _ROUTED)[["start", "windows"]].tolist():
+                rows.append(row)
+                passages.append(b" ".join(words[start : start + windows + window - 1]))
+        spans = _unpacked(batch, _ROUTED)
         cut = pa.record_batch(
             {
                 "shard": spans["home"].astype(np.int64) % shards,
@@ -184,9 +188,23 @@ def _groups(sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(opens), np.cumsum(opens) - 1
 
 
-def _packed_by(keys: np.ndarray, records: np.ndarray) -> tuple:
-    """The distinct keys, the sorting order, its offsets by key, and each key's records as bytes."""
-    order = np.argsort(keys, kind="stable")
-    firsts, _ = _groups(keys[order])
-    offsets = np.append(firsts, len(keys))
-    return keys[order[firsts]], order, offsets, binary_array(records.take(order), offsets)
+def _words(spans: np.ndarray, window: int) -> np.ndarray:
+    return spans["windows"].astype(np.int64) + window - 1
+
+
+def _packets(buckets: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+    """One row of ``_PACKETS`` for each bucket. Spans are too small to be shuffled one by one."""
+    order = np.argsort(buckets, kind="stable")
+    firsts, _ = _groups(buckets[order])
+    offsets = np.append(firsts, len(spans))
+    return pa.record_batch(
+        {
+            "bucket": buckets[order[firsts]].astype(np.int64),
+            "size": np.diff(offsets) * spans.itemsize,
+            "spans": binary_array(spans.take(order), offsets),
+        }
+    )
+
+
+def _unpacked(rows: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(byte_strings(rows["spans"])), layout)

@@ -37,7 +37,7 @@ _FINDINGS = "doc_id bigint, text_hash bigint, start int, stop int, origin bigint
 
 
 def drop_repeated_passages(
-    documents: DataFrame, window: int = 13, shard_words: int = 1 << 21, fan_in: int = 1024
+    documents: DataFrame, window: int = 13, shard_words: int = 1 << 19, fan_in: int = 1024
 ) -> DataFrame:
     """Remove from ``text`` every word in a run of ``window`` words that a smaller doc_id has too.
 

@@ -78,7 +78,7 @@ def test_matching_statistics_count_only_earlier_documents(seed, depth):
 
 
 @pytest.mark.parametrize(
-    "window, shard_words, fan_in", [(13, 1 << 21, 1024), (13, 1000, 4), (3, 300, 16), (50, 4000, 2)]
+    "window, shard_words, fan_in", [(13, 1 << 19, 1024), (13, 250, 4), (3, 75, 16), (50, 1000, 2)]
 )
 def test_odd_and_hot_rows_match_brute_force(spark, window, shard_words, fan_in):
     rows = overlapping_corpus(window)
@@ -91,10 +91,10 @@ def test_a_hot_passage_overfills_neither_its_bucket_nor_a_shard(spark):
     passage = prose(random.Random(0), 13)
     rows = [(number, passage) for number in range(3000)]
     texts = keyed_rows(documents(spark, rows)).select("doc_id", "text_hash", "row.text")
-    passages, shards = deal_passages(texts, 13, 1000, IterationState(spark))
+    passages, shards = deal_passages(texts, 13, 250, IterationState(spark))
     sizes = Counter(row.shard for row in passages.select("shard").collect())
     assert sum(sizes.values()) == 3000 and max(sizes.values()) < 2 * 3000 / shards
-    result = drop_repeated_passages(documents(spark, rows), shard_words=1000, fan_in=8)
+    result = drop_repeated_passages(documents(spark, rows), shard_words=250, fan_in=16)
     assert outcome(result) == brute_force(rows, 13)
 
 
