@@ -5,6 +5,7 @@ is cut into sequences, so all but the last are full. Texts are tokenised once an
 then needs only its documents' places in their queues to work out where their tokens go.
 """
 
+import re
 from array import array
 from collections.abc import Iterator, Mapping
 from functools import cached_property, partial
@@ -16,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from shopweave.llm.arrays import binary_array, byte_strings, expand_ranges, offsets_of
 from shopweave.llm.documents import whole_text
@@ -31,12 +33,17 @@ _PIECES = (
     " sequence_id bigint, offset bigint"
 )
 
+# Letters that no normaliser combines with each other, and a word of them with any stops after it.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?]*)")
+
 
 class DocumentTokenizer:
     """A ``tokenizers`` file that adds no special tokens, but ends each document with ``end_id``.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded only once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space, never looks across it, and takes each
+    run of letters as one pre-token. Each distinct word is then encoded only once, and plain ones go
+    straight to the model. That gives the same ids several times faster.
     """
 
     def __init__(self, path: str | Path, end_id: int, by_word: bool = False):
@@ -56,6 +63,34 @@ class DocumentTokenizer:
         encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
         return array(self.id_type, encoding.ids).tobytes()
 
+    def _word_ids(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            return self._ids(word)
+        letters, stops = plain.groups()
+        if stops:
+            return self._memo[letters.encode()] + self._memo[stops.encode()]
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return array(self.id_type, [token.id for token in tokens]).tobytes()
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How each Latin letter reaches the model, by the tokenizer's own rules."""
+        normaliser, cut = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> list[str]:
+            text = normaliser.normalize_str(text) if normaliser else text
+            return [pre_token for pre_token, _ in cut.pre_tokenize_str(text)]
+
+        table = {ord(letter): "".join(spelled(letter)) for letter in _LATIN_LETTERS}
+        if spelled(f" {_LATIN_LETTERS}.") != [_LATIN_LETTERS.translate(table), "."]:
+            raise ValueError("This tokenizer cannot be applied word by word.")
+        return table
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -65,10 +100,10 @@ class DocumentTokenizer:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._ids)
+        return WordMemo(self._word_ids)
 
     def __getstate__(self) -> dict:
-        return {key: vars(self)[key] for key in vars(self).keys() - {"_tokenizer", "_memo"}}
+        return {key: vars(self)[key] for key in ("_definition", "_by_word", "id_type", "_end")}
 
 
 def pack_documents(

@@ -66,6 +66,22 @@ def test_any_run_of_a_queue_resumes_the_schedule_with_its_deficits():
         assert stream == step_by_step(sizes, weights, cycle)
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, library_ids):
+    chance = random.Random(0)
+    signs = [*map(chr, range(0x180)), *"aJs  .,'!\u030c" * 20, "<|endoftext|>", "Σ"]
+    for _ in range(3000):
+        text = "".join(chance.choices(signs, k=chance.randrange(12)))
+        assert np.frombuffer(tokenizer.encode(text.encode()), "H").tolist() == library_ids(text)
+
+
+def test_a_tokenizer_that_keeps_white_space_needs_whole_texts(tokenizer_dir):
+    path, text = tokenizer_dir / "byte_bpe_50k.json", "Two  words.\n"
+    found = np.frombuffer(DocumentTokenizer(path, 70_000).encode(text.encode()), "I")
+    assert found.tolist() == [*Tokenizer.from_file(str(path)).encode(text).ids, 70_000]
+    with pytest.raises(ValueError, match="word by word"):
+        DocumentTokenizer(path, 1, by_word=True).encode(text.encode())
+
+
 def test_every_sequence_has_the_target_mix(spark, spread_out, tokenizer):
     chance, sources = random.Random(0), ["web", "web", "code", "books", "other"] * 40
     given = documents(spark, [(n, prose(chance, 50)) for n in range(len(sources))], source=sources)
