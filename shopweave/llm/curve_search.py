@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 
 _HITS = "query_id bigint, vec_id bigint, score double"
 _QUERIES_PER_TASK = 8192
+_ROUNDING = 8 * np.finfo(float).eps
 # What is sorted along the curves. Of equal keys the rows come last, so that a query among many
 # copies starts at those with the smallest ids.
 _PROBE, _QUERY, _ROW = _ROLES = range(3)
@@ -170,12 +171,17 @@ def _brute_force(
 def _nearest_in_page(page: pa.Table, visits: pa.Table, width: int, k: int) -> pa.Table:
     page = page.sort_by("place")
     ids, rows = np.asarray(page["vec_id"]), matrix(page["embedding"], width, float)
+    squares = np.square(rows).sum(axis=1)
 
     def nearest(own_id: int, query: np.ndarray, first: int, stop: int) -> Hits:
-        gaps = rows[first:stop] - query
-        distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-        others = ids[first:stop] != own_id
-        return lowest(ids[first:stop][others], distances[others], k)
+        close = first + np.flatnonzero(ids[first:stop] != own_id)
+        if len(close) > k:
+            # Inner products order the window quickly, but only up to rounding. The rows that may
+            # be among the nearest within that error are then measured directly.
+            rough = (squares[first:stop] - 2 * (rows[first:stop] @ query))[close - first]
+            error = _ROUNDING * width * (squares[close] + query @ query)
+            close = close[rough - error <= np.partition(rough + error, k - 1)[k - 1]]
+        return lowest(ids[close], np.sqrt(np.square(rows[close] - query).sum(axis=1)), k)
 
     asking, queries = np.asarray(visits["vec_id"]), matrix(visits["embedding"], width, float)
     firsts, stops = (np.searchsorted(page["place"], visits[end]) for end in ("first", "stop"))
