@@ -6,8 +6,6 @@ earlier documents reaches the window length, the interval is reported and later
 compared as they are, not by their hashes.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +31,7 @@ _RESULT_TYPE = (
     " removed: array<struct<start: int, stop: int>>>"
 )
 # A row without words is a repeated interval. One with words is a window that is still in doubt.
+# Its origin numbers the group of shards in which it is known to be the first.
 _FINDINGS = "doc_id bigint, text_hash bigint, start int, stop int, origin bigint, words string"
 
 
@@ -59,6 +58,7 @@ def drop_repeated_passages(
     with freeing_shuffles(spark), scratch_scope(spark):
         texts = keyed.select(*_KEY, whole_text("row.text").alias("text"))
         passages, shards = deal_passages(texts, window, shard_words, steps)
+        passages = passages.withColumn("origin", F.col("shard"))
         intervals = _repeated_intervals(passages, shards, window, shard_words, fan_in)
         bounds = F.flatten(F.collect_set(F.array("start", "stop"))).alias("bounds")
         repeated, _ = steps.save(intervals.groupBy(*_KEY).agg(bounds))
@@ -67,34 +67,36 @@ def drop_repeated_passages(
 
 
 def _repeated_intervals(
-    passages: DataFrame, shards: int, window: int, shard_words: int, fan_in: int
+    passages: DataFrame, origins: int, window: int, shard_words: int, fan_in: int
 ) -> DataFrame:
     """Search all shards, and then again the salted windows that were the first in theirs.
 
     Each later pass brings together what is left of a window from ``fan_in`` origins, so a window in
-    a third of all documents never gathers in one task.
+    a third of all documents never gathers in one task. Where one document repeats a window, its
+    first place stands for all.
     """
 
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
 
-    found, origins = [], shards
-    passages = passages.withColumn("origin", F.col("shard"))
-    while True:
-        passages = passages.withColumn("salted", F.col("salted") & F.lit(origins > 1))
-        in_doubt = F.col("words").isNotNull()
-        findings, doubtful = materialize_counting(
-            passages.groupBy("shard").applyInArrow(search, _FINDINGS), in_doubt
-        )
-        found.append(findings.where(~in_doubt))
-        if not doubtful:
-            return reduce(DataFrame.union, found)
-        origins, shards = shard_count(origins, fan_in), shard_count(doubtful * window, shard_words)
-        passages = (
-            findings.where(in_doubt)
-            .withColumns({"origin": F.floor(F.col("origin") / fan_in), "salted": F.lit(True)})
-            .withColumn("shard", F.pmod(F.xxhash64("words", "origin"), F.lit(shards)))
-        )
+    shards = passages.withColumn("salted", F.col("salted") & F.lit(origins > 1)).groupBy("shard")
+    in_doubt = F.col("words").isNotNull()
+    findings, doubtful = materialize_counting(shards.applyInArrow(search, _FINDINGS), in_doubt)
+    found = findings.where(~in_doubt).select(*_KEY, "start", "stop")
+    if not doubtful:
+        return found
+
+    windows, count = materialize_counting(
+        findings.where(in_doubt)
+        .groupBy(*_KEY, "words", F.floor(F.col("origin") / fan_in).alias("origin"))
+        .agg(F.min("start").alias("start"), F.collect_set("start").alias("starts"))
+    )
+    home = F.pmod(F.xxhash64("words", "origin"), F.lit(shard_count(count * window, shard_words)))
+    again = windows.drop("starts").withColumns({"shard": home, "salted": F.lit(True)})
+    later = _repeated_intervals(again, shard_count(origins, fan_in), window, shard_words, fan_in)
+    repeats = windows.join(later, [*_KEY, "start"], "left_semi")
+    places = repeats.select(*_KEY, F.explode("starts").alias("start"))
+    return found.union(places.withColumn("stop", F.col("start") + window))
 
 
 def _search_shard(passages: pa.Table, window: int) -> pa.Table:

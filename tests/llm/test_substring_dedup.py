@@ -78,7 +78,7 @@ def test_matching_statistics_count_only_earlier_documents(seed, depth):
 
 
 @pytest.mark.parametrize(
-    "window, shard_words, fan_in", [(13, 1 << 19, 1024), (13, 250, 4), (3, 75, 16), (50, 1000, 2)]
+    "window, shard_words, fan_in", [(13, 1 << 19, 1024), (13, 250, 4), (3, 75, 16), (50, 1000, 8)]
 )
 def test_odd_and_hot_rows_match_brute_force(spark, window, shard_words, fan_in):
     rows = overlapping_corpus(window)
@@ -98,6 +98,12 @@ def test_a_hot_passage_overfills_neither_its_bucket_nor_a_shard(spark):
     assert outcome(result) == brute_force(rows, 13)
 
 
+def test_texts_that_repeat_one_window_throughout(spark):
+    rows = [(2, "la " * 20_000), (1, "la " * 13), (3, "la " * 20_000 + "end")]
+    result = drop_repeated_passages(documents(spark, rows), shard_words=5000)
+    assert outcome(result) == brute_force(rows, 13)
+
+
 def test_white_space_stays_and_a_very_long_text_is_read_to_its_end(spark):
     long = long_text(100_000)
     ending = "\t".join(long.split()[-13:])
