@@ -16,13 +16,14 @@ _STRETCH = 1 << 20
 class Ngrams:
     """The n-grams of ``shortest`` to ``longest`` characters, hashed to ``2 ** bits`` buckets.
 
-    A word is a lower-cased run of letters, marks and digits with a boundary mark at each end.
+    A word is a lower-cased run of ``word_characters`` with a boundary mark at each end.
     N-grams do not cross words.
     """
 
     shortest: int
     longest: int
     bits: int
+    word_characters: str = r"\p{L}\p{M}"
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text's distinct buckets in ascending order, and how many n-grams each has."""
@@ -38,7 +39,7 @@ class Ngrams:
 
     def _buckets(self, stretch: str) -> np.ndarray:
         """The bucket of every n-gram that starts in the first ``_STRETCH`` characters."""
-        symbols = _folding().take(_code_points(stretch))
+        symbols = _folding(self.word_characters).take(_code_points(stretch))
         in_word = symbols != _BOUNDARY
         hashes, valid, found = symbols * _MULTIPLIER, in_word, []
         for size in range(1, self.longest + 1):
@@ -57,9 +58,9 @@ def _code_points(text: str) -> np.ndarray:
 
 
 @cache
-def _folding() -> np.ndarray:
+def _folding(word_characters: str) -> np.ndarray:
     """For every code point its lower case, or the boundary mark if it belongs to no word."""
     every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
     # The dotted capital I is the one letter whose lower case has two code points.
-    in_words = regex.sub(r"[^\p{L}\p{M}\p{Nd}]", " ", every).replace("İ", "i")
+    in_words = regex.sub(f"[^{word_characters}]", " ", every).replace("İ", "i")
     return _code_points(in_words.lower())

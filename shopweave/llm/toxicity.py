@@ -23,7 +23,8 @@ from shopweave.llm.runtime import with_model
 from shopweave.llm.sampling import Example, bounded_sample, draw_columns
 from shopweave.llm.softmax import softmax
 
-SUBWORDS = Ngrams(shortest=3, longest=6, bits=22)
+# Digits belong to words here, because they stand in for letters in disguised insults.
+SUBWORDS = Ngrams(shortest=3, longest=6, bits=22, word_characters=r"\p{L}\p{M}\p{Nd}")
 
 # Zero vectors added to every bag, so that one chance n-gram does not decide a very short text.
 _PADDING = 200

@@ -115,6 +115,10 @@ def test_the_language_model_is_sparse_and_right(language_model):
     assert np.count_nonzero(language_model.weights) < 0.9 * seen * len(SYLLABLES)
 
 
+def test_numbers_do_not_weaken_a_prediction(language_model):
+    assert language_model.predict("kalo 2024-01-31 mine") == language_model.predict("kalo mine")
+
+
 def test_the_temperature_undoes_overconfidence():
     chance = np.random.default_rng(0)
     logits = chance.normal(0, 2, (4000, 3))
