@@ -53,13 +53,14 @@ def drop_near_duplicates(
 
     It has the group's least id. Among rows with that id, their content decides.
     """
-    keyed = keyed_rows(documents).select(F.struct("doc_id", "text_hash").alias("key"), "row")
-    marks = materialize(keyed.select("key", _fingerprints(keyed, "row.text", shingle_words)))
+    keyed, key = keyed_rows(documents), ["doc_id", "text_hash"]
+    fingerprints = _fingerprints(keyed, "row.text", shingle_words)
+    marks = materialize(keyed.select(F.struct(*key).alias("key"), fingerprints))
     firsts = _first_of_groups(marks, "key", radius, cell_rows)
-    keepers = materialize(firsts.where("first = own_first").select(F.col("first").alias("key")))
-    kept = keyed.join(keepers, "key", "left_semi")
+    keepers = materialize(firsts.where("first = own_first").select("first.*"))
+    # The join and the choice among repeated rows have the same key, and so share one shuffle.
     other_columns = F.to_json(F.col("row").dropFields("text"))
-    return keep_first(kept, ["key"], [other_columns]).select("row.*")
+    return keep_first(keyed.join(keepers, key, "left_semi"), key, [other_columns]).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

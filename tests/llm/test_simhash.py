@@ -26,7 +26,7 @@ from tests.llm.corpora import (
     sample,
     with_clashes,
 )
-from tests.support import frame
+from tests.support import frame, plan_of
 
 UNSIGNED = 2**64
 
@@ -99,13 +99,14 @@ def test_a_very_long_text_votes_whole():
     assert fingerprint(text.encode(), 4) % UNSIGNED == plain_fingerprint(text)
 
 
-def test_odd_rows_match_brute_force(spark):
+def test_odd_rows_match_brute_force(spark, spread_out):
     rows = overlapping_corpus(3)
     given, expected = with_clashes(documents(spark, rows)), brute_force(rows)
     found = near_duplicate_groups(given).collect()
     assert Counter((i, mark % UNSIGNED, first) for i, mark, first in found) == Counter(expected)
 
     kept = drop_near_duplicates(given)
+    assert plan_of(kept).count("Exchange") == len(["documents", "keepers"])
     assert kept.columns == given.columns and bag(kept) <= bag(given)
     groups = plain_groups(mark for _, mark, _ in expected)
     survivors = Counter((groups[plain_fingerprint(row.text)], row.doc_id) for row in kept.collect())
