@@ -114,3 +114,22 @@ def test_white_space_stays_and_a_very_long_text_is_read_to_its_end(spark):
 
 def test_no_documents(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
+
+
+def words_dealt(spark, rows) -> int:
+    texts = keyed_rows(documents(spark, rows)).select("doc_id", "text_hash", "row.text")
+    passages, _ = deal_passages(texts, 13, 1 << 19, IterationState(spark))
+    return passages.selectExpr("sum(size(split(words, ' ')))").first()[0]
+
+
+@pytest.mark.parametrize("hot_id", [None, 7000])
+def test_rows_that_share_an_id_send_only_their_own_passages(spark, hot_id):
+    chance = random.Random(5)
+    texts = [prose(chance, 40) for _ in range(200)]
+    rows = [*enumerate(texts), *((hot_id, text) for text in texts)]
+    assert words_dealt(spark, rows) < 2 * 40 * len(rows)
+
+
+def test_a_repeated_row_sends_its_passages_once_from_each_task(spark):
+    text = prose(random.Random(6), 40)
+    assert words_dealt(spark, [(1, text), *[(2, text)] * 3000]) < 10 * 40

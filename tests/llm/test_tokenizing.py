@@ -2,8 +2,10 @@
 
 import base64
 import random
+import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -56,6 +58,16 @@ def test_bpe_equals_the_library_on_every_token(encoders):
         assert bpe.encode(text).tolist() == library.encode_ordinary(text)
 
 
+def test_bpe_equals_the_library_beside_every_code_point(tokenizer_dir):
+    path = tokenizer_dir / "byte_bpe_50k.tiktoken"
+    characters = (chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    # The contraction is one token after a letter or a number, and two after a symbol.
+    text = "'s".join(characters)
+    assert np.array_equal(
+        ByteBpe.from_file(path).encode(text), library_encoding(path).encode_ordinary(text)
+    )
+
+
 def test_odd_rows_encode_and_decode(spark, encoders):
     bpe, library = encoders
     encoded = encode_documents(with_clashes(documents(spark, ROWS)), bpe)
