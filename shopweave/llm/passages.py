@@ -5,7 +5,9 @@ A window's anchor is the lowest hash among its shorter runs of words: a minimise
 repeat and goes nowhere. All windows of a shared anchor go to the home of one of them. Neighbouring
 anchors of a copied text choose the same home, so they travel as long passages.
 
-Hashes decide only where text is sent. A collision sends more than was needed, never less.
+Anchors decide only where text is sent. If two collide, more is sent than was needed, never less.
+A document is known here by its holder, a hash of its id and text, because an id alone may be null
+or the same in a large share of the rows.
 """
 
 from collections.abc import Iterator
@@ -33,8 +35,9 @@ PASSAGES = "shard bigint, doc_id bigint, text_hash bigint, start int, salted boo
 
 # Every stretch of so many windows of a document is a home. No span or passage crosses its end.
 _STRETCH = 128
+_ROWS_REMEMBERED = 1 << 17
 # Consecutive windows of a document: with their anchor, and with where they go if it is shared.
-_SPAN = [("start", "<i4"), ("windows", "u1"), ("doc_id", "<i8")]
+_SPAN = [("start", "<i4"), ("windows", "u1"), ("holder", "<i8")]
 _ANCHORED = np.dtype([("anchor", "<u4"), *_SPAN])
 _ROUTED = np.dtype([("home", "<u4"), ("salted", "?"), *_SPAN])
 _PACKETS = "bucket bigint, size bigint, spans binary"
@@ -49,10 +52,11 @@ def deal_passages(
     so frequent that they would overfill it. Then they are spread out and marked ``salted``.
     """
     prepare(texts.sparkSession)
+    texts = texts.withColumn("holder", F.xxhash64("doc_id", "text_hash"))
     bucket_bytes, anchor_words = 32 * shard_words, max(1, shard_words // 128)
     buckets = shard_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, bucket_bytes)
     pack = partial(_anchor_packets, window=window, buckets=buckets)
-    packets, _ = steps.save(texts.select("doc_id", "text").mapInArrow(pack, _PACKETS))
+    packets, _ = steps.save(texts.select("holder", "text").mapInArrow(pack, _PACKETS))
 
     # A bucket that a hot anchor overfills is cut into parts. No part can tell what is shared, so
     # all of its spans are sent on, salted.
@@ -66,17 +70,17 @@ def deal_passages(
             routed = _route_shared(spans, window, anchor_words)
         else:
             routed = _routed(spans, _own_homes(spans), salted=True)
-        return pa.table(_packets(scramble(routed["doc_id"]) % buckets, routed))
+        return pa.table(_packets(routed["holder"] % buckets, routed))
 
     def join_spans(of_documents: pa.Table) -> pa.Table:
         return _joined_by_document(_unpacked(of_documents, _ROUTED), window)
 
     returned, _ = steps.save(parted.groupBy("bucket", "part").applyInArrow(route_part, _PACKETS))
-    schema = "doc_id bigint, words bigint, spans binary"
+    schema = "holder bigint, words bigint, spans binary"
     wanted, _ = steps.save(returned.groupBy("bucket").applyInArrow(join_spans, schema))
     shards = shard_count(wanted.agg(F.sum("words")).first()[0] or 0, shard_words)
     cut = partial(_cut_passages, window=window, shards=shards)
-    return texts.join(wanted.drop("words"), "doc_id").mapInArrow(cut, PASSAGES), shards
+    return texts.join(wanted.drop("words"), "holder").mapInArrow(cut, PASSAGES), shards
 
 
 def anchored_spans(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
@@ -104,9 +108,9 @@ def anchored_spans(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
 def _anchor_packets(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _unrepeated(batches, "holder"):
         owners, starts, windows, anchors = anchored_spans(byte_strings(batch["text"]), window)
-        spans = _records(_ANCHORED, anchors, starts, windows, np.asarray(batch["doc_id"])[owners])
+        spans = _records(_ANCHORED, anchors, starts, windows, np.asarray(batch["holder"])[owners])
         yield _packets((anchors >> 32) % buckets, spans)
 
 
@@ -114,7 +118,7 @@ def _route_shared(spans: np.ndarray, window: int, anchor_words: int) -> np.ndarr
     """The spans of shared anchors. One anchor sends about ``anchor_words`` to a home at most."""
     spans = spans.take(np.argsort(spans["anchor"]))
     firsts, groups = _groups(spans["anchor"])
-    shared = np.logical_or.reduceat(spans["doc_id"] != spans["doc_id"][firsts][groups], firsts)
+    shared = np.logical_or.reduceat(spans["holder"] != spans["holder"][firsts][groups], firsts)
     spans = spans[shared[groups]]
 
     firsts, groups = _groups(spans["anchor"])
@@ -127,32 +131,32 @@ def _route_shared(spans: np.ndarray, window: int, anchor_words: int) -> np.ndarr
 
 
 def _own_homes(spans: np.ndarray) -> np.ndarray:
-    return scramble(scramble(spans["doc_id"]) + (spans["start"] // _STRETCH).astype(np.uint64))
+    return scramble(spans["holder"] + spans["start"] // _STRETCH)
 
 
 def _routed(spans: np.ndarray, homes: np.ndarray, salted: np.ndarray | bool) -> np.ndarray:
-    return _records(_ROUTED, homes, salted, spans["start"], spans["windows"], spans["doc_id"])
+    return _records(_ROUTED, homes, salted, spans["start"], spans["windows"], spans["holder"])
 
 
 def _joined_by_document(spans: np.ndarray, window: int) -> pa.Table:
     """One row for each document, in which neighbouring spans of the same home have become one."""
-    spans = spans.take(np.lexsort((spans["start"], spans["doc_id"])))
+    spans = spans.take(np.lexsort((spans["start"], spans["holder"])))
     stops = spans["start"] + spans["windows"]
-    opens = run_starts(spans["doc_id"], spans["home"], spans["salted"], spans["start"] // _STRETCH)
+    opens = run_starts(spans["holder"], spans["home"], spans["salted"], spans["start"] // _STRETCH)
     opens[1:] |= spans["start"][1:] > stops[:-1]
     spans = spans[opens]
     spans["windows"] = np.maximum.reduceat(stops, np.flatnonzero(opens)) - spans["start"]
 
-    firsts, _ = _groups(spans["doc_id"])
+    firsts, _ = _groups(spans["holder"])
     words = np.add.reduceat(_words(spans, window), firsts)
     packed = binary_array(spans, np.append(firsts, len(spans)))
-    return pa.table({"doc_id": spans["doc_id"][firsts], "words": words, "spans": packed})
+    return pa.table({"holder": spans["holder"][firsts], "words": words, "spans": packed})
 
 
 def _cut_passages(
     batches: Iterator[pa.RecordBatch], window: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _unrepeated(batches, "doc_id", "text_hash"):
         rows, passages = [], []
         given = zip(byte_strings(batch["text"]), byte_strings(batch["spans"]), strict=True)
         for row, (text, packed) in enumerate(given):
@@ -171,10 +175,23 @@ def _cut_passages(
                 "words": pa.array(passages, pa.string()),
             }
         )
-        # A row also gets the spans of other rows with its id, which may lie beyond its end.
+        # If two holders collide, a row also gets spans that may lie beyond its end.
         yield cut.filter(pa.array([bool(passage) for passage in passages], pa.bool_()))
 
 
+def _unrepeated(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
+    """Leave out rows that the task has lately seen. What is found for one holds for its repeats."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        keys = zip(*(batch[name].to_pylist() for name in key), strict=True)
+        new = {values: row for row, values in enumerate(keys) if values not in seen}
+        if len(seen) > _ROWS_REMEMBERED:
+            seen.clear()
+        seen.update(new)
+        if new:
+            yield batch if len(new) == len(batch) else batch.take(list(new.values()))
+
+
 def _records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     records = np.empty(len(columns[0]), layout)
     for name, column in zip(layout.names, columns, strict=True):
