@@ -64,6 +64,10 @@ def byte_strings(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return column.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 class RankedBits:
     """A bit vector that tells in constant time how many bits are set before a place."""
 

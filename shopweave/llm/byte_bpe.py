@@ -7,9 +7,10 @@ BPE. Nothing is trained: the model is written directly in its serialised form.
 
 import base64
 import struct
+import sys
 from array import array
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, normalizers
 
-from shopweave.llm.arrays import list_array, offsets_of
+from shopweave.llm.arrays import code_points, list_array, offsets_of
 from shopweave.llm.documents import whole_text, with_fields
 from shopweave.llm.memo import WordMemo
 from shopweave.llm.runtime import with_model
@@ -32,13 +34,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
 
+# A code point that no version of Unicode will assign.
+_NONCHARACTER = 0xFFFF
+_PLANE = 1 << 16
+
 # Enumeration values of SentencePiece's model format.
 _NORMAL, _UNKNOWN, _UNUSED = 1, 2, 5
 _BPE = 2
 
 
 class ByteBpe:
-    """A tokenizer whose ids are the ranks. All 256 single bytes must have one."""
+    """A tokenizer whose ids are the ranks. All 256 single bytes must have one.
+
+    The pattern is applied under the Unicode version of the tokenizer libraries. ``regex`` may know
+    newer letters and numbers, which would give other ids than a model was trained on.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -53,7 +63,7 @@ class ByteBpe:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, text: str) -> np.ndarray:
-        pre_tokens = self._pattern.findall(text)
+        pre_tokens = self._pre_tokens(text)
         return np.frombuffer(b"".join(map(self._memo.__getitem__, pre_tokens)), np.int32)
 
     def encode_each(self, texts: pa.Array) -> pa.Array:
@@ -69,6 +79,14 @@ class ByteBpe:
         ids = self.encode_each(texts)
         return pa.StructArray.from_arrays([ids, self.decode_each(ids)], ["ids", "decoded"])
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        points = code_points(text)
+        known = _assigned().take(points)
+        if known.all():
+            return self._pattern.findall(text)
+        masked = np.where(known, points, _NONCHARACTER).tobytes().decode("utf-32-le")
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _encode_pre_token(self, pre_token: str) -> bytes:
         return array("i", self._processor.encode(_piece(pre_token.encode()))).tobytes()
 
@@ -137,6 +155,17 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join([*listed, _field(2, trainer), _field(3, normaliser)])
 
 
+@cache
+def _assigned() -> np.ndarray:
+    """For every code point whether the Unicode tables of ``tokenizers`` assign it."""
+    drop_unassigned = normalizers.Replace(Regex(r"\p{Cn}+"), "").normalize_str
+    assigned = np.zeros(sys.maxunicode + 1, bool)
+    for plane in np.arange(len(assigned), dtype="<u4").reshape(-1, _PLANE):
+        characters = plane.tobytes().decode("utf-32-le", "ignore")
+        assigned[code_points(drop_unassigned(characters))] = True
+    return assigned
+
+
 def _piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_LETTERS)
 

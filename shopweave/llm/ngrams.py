@@ -7,6 +7,8 @@ from functools import cache
 import numpy as np
 import regex
 
+from shopweave.llm.arrays import code_points
+
 _BOUNDARY = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _STRETCH = 1 << 20
@@ -39,7 +41,7 @@ class Ngrams:
 
     def _buckets(self, stretch: str) -> np.ndarray:
         """The bucket of every n-gram that starts in the first ``_STRETCH`` characters."""
-        symbols = _folding(self.word_characters).take(_code_points(stretch))
+        symbols = _folding(self.word_characters).take(code_points(stretch))
         in_word = symbols != _BOUNDARY
         hashes, valid, found = symbols * _MULTIPLIER, in_word, []
         for size in range(1, self.longest + 1):
@@ -53,14 +55,10 @@ class Ngrams:
         return np.concatenate(found) >> (32 - self.bits)
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
 @cache
 def _folding(word_characters: str) -> np.ndarray:
     """For every code point its lower case, or the boundary mark if it belongs to no word."""
     every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
     # The dotted capital I is the one letter whose lower case has two code points.
     in_words = regex.sub(f"[^{word_characters}]", " ", every).replace("İ", "i")
-    return _code_points(in_words.lower())
+    return code_points(in_words.lower())
