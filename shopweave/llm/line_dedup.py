@@ -182,7 +182,9 @@ def _probe_at_shards(documents: DataFrame, index: LineIndex, min_documents: int)
     steps = IterationState(spark)
     with freeing_shuffles(spark):
         lines = keyed.select(*key, F.inline(_keys(keyed, "row.text", index.min_length)))
-        probes, _ = steps.save(lines.withColumn("shard", F.pmod("high", F.lit(index.shards))))
+        # The input partition tells the probes of a repeated row apart, so that they can be spread.
+        places = {"shard": F.pmod("high", F.lit(index.shards)), "part": F.spark_partition_id()}
+        probes, _ = steps.save(lines.withColumns(places))
         schema = "doc_id bigint, text_hash bigint, line int"
         hits = visit_shards(index.table, probes, ["shard"], _PROBES_PER_TASK, probe, schema)
         dropped, _ = steps.save(hits.groupBy(*key).agg(F.collect_set("line").alias("lines")))

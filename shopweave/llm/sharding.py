@@ -28,8 +28,9 @@ def visit_shards(
     """Call ``answer(rows of a shard, some of its visitors)`` until every visitor is answered.
 
     Both frames name a shard by ``keys``, and each shard must have a bounded size. A shard with many
-    visitors is copied, so that a call gets about ``visitors_per_task`` of them at most. One without
-    visitors is not read into Python. ``visitors`` is evaluated twice.
+    visitors is copied, so that a call gets about ``visitors_per_task`` of them at most. Equal rows
+    go to the same call. A shard without visitors is not read into Python. ``visitors`` is evaluated
+    twice.
     """
     spark = shards.sparkSession
     prepare(spark)

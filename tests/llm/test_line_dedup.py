@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shopweave.llm import line_dedup
 from shopweave.llm.line_dedup import drop_repeated_lines, index_lines
 from shopweave.llm.perfect_hash import PerfectHash
+from shopweave.llm.sharding import visit_shards
 from tests.llm.corpora import LAST_ID, bag, documents, long_text, overlapping_corpus, with_clashes
 from tests.support import plan_of
 
@@ -67,6 +69,22 @@ def test_both_ways_of_probing_match_brute_force(spark, min_documents):
     assert "Exchange" not in plan_of(in_place)
 
 
+def test_the_probes_of_a_repeated_row_are_spread_over_tasks(spark, monkeypatch):
+    def visit_in_small_parties(shards, visitors, keys, _, answer, schema):
+        def checked(shard, probes):
+            if len(probes) > 600:
+                raise ValueError(f"{len(probes)} probes met in one call.")
+            return answer(shard, probes)
+
+        return visit_shards(shards, visitors, keys, 100, checked, schema)
+
+    monkeypatch.setattr(line_dedup, "visit_shards", visit_in_small_parties)
+    line = "all rights reserved"
+    frame = spark.range(0, 1201, 1, 8).selectExpr("least(id, 1) AS doc_id", f"'{line}' AS text")
+    found = bag(drop_repeated_lines(frame, broadcast_bytes=0), *RESULT)
+    assert found == {(0, line, 1, 0): 1, (1, "", 1, 1): 1200}
+
+
 def test_an_index_of_earlier_documents_cleans_new_ones(spark):
     index = index_lines(documents(spark, [(n, "all rights reserved") for n in range(300)]))
     new = documents(spark, [(500, "a line of its own\nAll rights reserved")])
