@@ -6,7 +6,9 @@ only the best score and its number of pieces, so it needs no lattice, back point
 
 import math
 import re
+from collections import deque
 from functools import cached_property
+from heapq import merge
 from operator import itemgetter
 from pathlib import Path
 
@@ -21,6 +23,7 @@ from shopweave.llm.runtime import with_model
 
 # An unknown character scores this much below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
+_UNREACHED = (-math.inf, 0, True)
 _WORD = re.compile("▁*[^▁]+|▁+")
 _SPANS_WORDS = re.compile("[^▁]▁")
 
@@ -41,8 +44,10 @@ class ViterbiCounter:
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY, False)
         self._byte_fallback = byte_fallback
-        # Unless a piece reaches from one word into the next, each word is segmented on its own.
-        self._by_word = not any(map(_SPANS_WORDS.search, scores))
+        self._longest = max(map(len, scores))
+        # Each word is segmented on its own, unless a piece or a run of unknowns can reach the next.
+        fuses_words = not byte_fallback and "▁" not in scores
+        self._by_word = not fuses_words and not any(map(_SPANS_WORDS.search, scores))
         self._memo = WordMemo(self._best_count)
 
     def count(self, text: str) -> int:
@@ -52,20 +57,23 @@ class ViterbiCounter:
         # Matches come by their last character, and the longest of those first.
         matches = self._automaton.iter(word)
         if not self._characters.issuperset(word):
-            strangers = [at for at, letter in enumerate(word) if letter not in self._characters]
-            unknowns = [(at, self._unknown) for at in strangers]
-            matches = sorted([*matches, *unknowns], key=itemgetter(0))
+            strangers = (at for at, letter in enumerate(word) if letter not in self._characters)
+            matches = merge(matches, ((at, self._unknown) for at in strangers), key=itemgetter(0))
 
-        # For each prefix: its best score, the pieces of that, and whether the last is known.
-        best = [(0.0, 0, True)] + [(-math.inf, 0, True)] * len(word)
+        # For each prefix that a piece can still extend: its best score, the pieces of that, and
+        # whether the last is known. Every character ends some match, so none is skipped.
+        best, reached = deque([(0.0, 0, True)], self._longest + 1), -1
         for last, (length, score, known) in matches:
-            score_before, count, known_before = best[last + 1 - length]
-            if score_before + score > best[last + 1][0]:
+            if last > reached:
+                best.append(_UNREACHED)
+                reached = last
+            score_before, count, known_before = best[-1 - length]
+            if score_before + score > best[-1][0]:
                 if known:
                     count += 1
                 else:
                     count += len(word[last].encode()) if self._byte_fallback else known_before
-                best[last + 1] = (score_before + score, count, known)
+                best[-1] = (score_before + score, count, known)
         return best[-1][1]
 
 

@@ -3,6 +3,7 @@
 import base64
 import random
 import sys
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -123,6 +124,19 @@ def test_of_equal_scores_the_longest_last_piece_wins():
     assert ViterbiCounter(scores, byte_fallback=False).count("abcd") == len(["a", "b", "cd"])
 
 
+def test_a_run_of_unknowns_may_cross_words():
+    library, text = Unigram([("<unk>", 0.0), ("a", -1.0)], 0, False), "aé▁éa"
+    assert ViterbiCounter({"a": -1.0}, False).count(text) == len(library.tokenize(text)) == 3
+
+
+def test_a_text_without_spaces_is_counted_in_little_memory():
+    counter, text = ViterbiCounter({"▁": -1.0, "a": -1.0, "aa": -1.5}, True), "aaaé" * 25_000
+    tracemalloc.start()
+    count, peak = counter.count(text), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == len(text) and peak < 8 * len(text)
+
+
 def test_odd_rows_are_counted(spark, tokenizer_dir, library_count):
     vocabulary = UnigramVocabulary.from_file(tokenizer_dir / "piece_bpe_32k.model")
     counted = count_tokens(with_clashes(documents(spark, ROWS)), vocabulary)
