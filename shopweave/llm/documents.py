@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.operators.joins import skew_join
+from shopweave.operators.lineage import materialize_counting
+from shopweave.operators.ranking import Order, keep_first
+
+ROW_KEY = ["doc_id", "text_hash"]
+# Up to so many repeats of a row may go to one task together. It never changes a result.
+CROWD = 100
+
 _LAST_ID = 2**63 - 1
 
 
@@ -31,6 +39,19 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     )
 
 
+def without_crowds(keyed: DataFrame, repeats: DataFrame, order: Order) -> DataFrame:
+    """The rows, with just the first in ``order`` standing for each that is repeated very often.
+
+    ``repeats`` has the ``count`` of rows for each ``ROW_KEY``. A task passes on one row of a crowd,
+    so that afterwards no key is hot.
+    """
+    crowded, found = materialize_counting(repeats.where(F.col("count") > CROWD).select(*ROW_KEY))
+    if not found:
+        return keyed
+    crowds, others = (skew_join(keyed, crowded, ROW_KEY, how) for how in ("left_semi", "left_anti"))
+    return others.union(keep_first(crowds, ROW_KEY, order))
+
+
 def with_fields(documents: DataFrame, result: Column, fields: Sequence[str]) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     return documents.withColumns({name: result[name] for name in fields})

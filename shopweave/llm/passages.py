@@ -27,6 +27,7 @@ from shopweave.llm.arrays import (
     run_starts,
     scramble,
 )
+from shopweave.llm.documents import CROWD, ROW_KEY, without_crowds
 from shopweave.llm.runtime import prepare
 from shopweave.llm.sharding import shard_count
 from shopweave.operators.lineage import IterationState, materialize
@@ -35,7 +36,6 @@ PASSAGES = "shard bigint, doc_id bigint, text_hash bigint, start int, salted boo
 
 # Every stretch of so many windows of a document is a home. No span or passage crosses its end.
 _STRETCH = 128
-_ROWS_REMEMBERED = 1 << 17
 # Consecutive windows of a document: with their anchor, and with where they go if it is shared.
 _SPAN = [("start", "<i4"), ("windows", "u1"), ("holder", "<i8")]
 _ANCHORED = np.dtype([("anchor", "<u4"), *_SPAN])
@@ -49,12 +49,15 @@ def deal_passages(
     """The ``PASSAGES`` that cover every window that may repeat, and the number of shards.
 
     ``texts`` has doc_id, text_hash and text. Equal windows are in the same shard, unless they are
-    so frequent that they would overfill it. Then they are spread out and marked ``salted``.
+    so frequent that they would overfill it. Then they are spread out and marked ``salted``. A row
+    that is repeated very often is dealt once, since what is found for it holds for its repeats.
     """
     prepare(texts.sparkSession)
-    texts = texts.withColumn("holder", F.xxhash64("doc_id", "text_hash"))
+    repeats = materialize(texts.groupBy(*ROW_KEY, F.octet_length("text").alias("size")).count())
+    texts = without_crowds(texts, repeats, ["text"]).withColumn("holder", F.xxhash64(*ROW_KEY))
+    dealt_bytes = repeats.selectExpr(f"sum(size * IF(count > {CROWD}, 1, count))").first()[0]
     bucket_bytes, anchor_words = 32 * shard_words, max(1, shard_words // 128)
-    buckets = shard_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, bucket_bytes)
+    buckets = shard_count(dealt_bytes or 0, bucket_bytes)
     pack = partial(_anchor_packets, window=window, buckets=buckets)
     packets, _ = steps.save(texts.select("holder", "text").mapInArrow(pack, _PACKETS))
 
@@ -108,7 +111,7 @@ def anchored_spans(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
 def _anchor_packets(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in _unrepeated(batches, "holder"):
+    for batch in batches:
         owners, starts, windows, anchors = anchored_spans(byte_strings(batch["text"]), window)
         spans = _records(_ANCHORED, anchors, starts, windows, np.asarray(batch["holder"])[owners])
         yield _packets((anchors >> 32) % buckets, spans)
@@ -156,7 +159,7 @@ def _joined_by_document(spans: np.ndarray, window: int) -> pa.Table:
 def _cut_passages(
     batches: Iterator[pa.RecordBatch], window: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in _unrepeated(batches, "doc_id", "text_hash"):
+    for batch in batches:
         rows, passages = [], []
         given = zip(byte_strings(batch["text"]), byte_strings(batch["spans"]), strict=True)
         for row, (text, packed) in enumerate(given):
@@ -179,19 +182,6 @@ def _cut_passages(
         yield cut.filter(pa.array([bool(passage) for passage in passages], pa.bool_()))
 
 
-def _unrepeated(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:
-    """Leave out rows that the task has lately seen. What is found for one holds for its repeats."""
-    seen: set[tuple] = set()
-    for batch in batches:
-        keys = zip(*(batch[name].to_pylist() for name in key), strict=True)
-        new = {values: row for row, values in enumerate(keys) if values not in seen}
-        if len(seen) > _ROWS_REMEMBERED:
-            seen.clear()
-        seen.update(new)
-        if new:
-            yield batch if len(new) == len(batch) else batch.take(list(new.values()))
-
-
 def _records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     records = np.empty(len(columns[0]), layout)
     for name, column in zip(layout.names, columns, strict=True):

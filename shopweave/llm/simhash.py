@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from shopweave.llm.arrays import byte_strings, run_starts
 from shopweave.llm.bit_slices import close_pairs
-from shopweave.llm.documents import keyed_rows, whole_text
+from shopweave.llm.documents import ROW_KEY, keyed_rows, whole_text, without_crowds
 from shopweave.llm.runtime import by_batch, prepare
 from shopweave.llm.sharding import shard_count
 from shopweave.operators.joins import skew_join
@@ -53,14 +53,16 @@ def drop_near_duplicates(
 
     It has the group's least id. Among rows with that id, their content decides.
     """
-    keyed, key = keyed_rows(documents), ["doc_id", "text_hash"]
+    keyed = keyed_rows(documents)
     fingerprints = _fingerprints(keyed, "row.text", shingle_words)
-    marks = materialize(keyed.select(F.struct(*key).alias("key"), fingerprints))
+    marks = materialize(keyed.select(F.struct(*ROW_KEY).alias("key"), fingerprints))
     firsts = _first_of_groups(marks, "key", radius, cell_rows)
     keepers = materialize(firsts.where("first = own_first").select("first.*"))
+    repeats = marks.select("key.*").groupBy(*ROW_KEY).count()
+    by_content = [F.to_json(F.col("row").dropFields("text"))]
+    kept = without_crowds(keyed, repeats, by_content).join(keepers, ROW_KEY, "left_semi")
     # The join and the choice among repeated rows have the same key, and so share one shuffle.
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    return keep_first(keyed.join(keepers, key, "left_semi"), key, [other_columns]).select("row.*")
+    return keep_first(kept, ROW_KEY, by_content).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

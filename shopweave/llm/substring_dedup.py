@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.llm.arrays import byte_strings, expand_ranges, unpack_lists
-from shopweave.llm.documents import keyed_rows, unpacked_rows, whole_text
+from shopweave.llm.documents import ROW_KEY, keyed_rows, unpacked_rows, whole_text
 from shopweave.llm.fm_index import FMIndex
 from shopweave.llm.passages import deal_passages
 from shopweave.llm.runtime import by_batch, freeing_shuffles
@@ -21,7 +21,6 @@ from shopweave.llm.sharding import shard_count
 from shopweave.operators.lineage import IterationState, materialize_counting
 from shopweave.sources.scratch import scratch_scope
 
-_KEY = ["doc_id", "text_hash"]
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 _RESULT = pa.struct(
     {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS}
@@ -56,14 +55,14 @@ def drop_repeated_passages(
     spark, keyed = documents.sparkSession, keyed_rows(documents)
     steps = IterationState(spark)
     with freeing_shuffles(spark), scratch_scope(spark):
-        texts = keyed.select(*_KEY, whole_text("row.text").alias("text"))
+        texts = keyed.select(*ROW_KEY, whole_text("row.text").alias("text"))
         passages, shards = deal_passages(texts, window, shard_words, steps)
         passages = passages.withColumn("origin", F.col("shard"))
         intervals = _repeated_intervals(passages, shards, window, shard_words, fan_in)
         bounds = F.flatten(F.collect_set(F.array("start", "stop"))).alias("bounds")
-        repeated, _ = steps.save(intervals.groupBy(*_KEY).agg(bounds))
+        repeated, _ = steps.save(intervals.groupBy(*ROW_KEY).agg(bounds))
     result = by_batch(spark, _cut_each, _RESULT_TYPE, whole_text("row.text"), F.col("bounds"))
-    return unpacked_rows(keyed.join(repeated, _KEY, "left"), result, _RESULT.names)
+    return unpacked_rows(keyed.join(repeated, ROW_KEY, "left"), result, _RESULT.names)
 
 
 def _repeated_intervals(
@@ -82,20 +81,20 @@ def _repeated_intervals(
     shards = passages.withColumn("salted", F.col("salted") & F.lit(origins > 1)).groupBy("shard")
     in_doubt = F.col("words").isNotNull()
     findings, doubtful = materialize_counting(shards.applyInArrow(search, _FINDINGS), in_doubt)
-    found = findings.where(~in_doubt).select(*_KEY, "start", "stop")
+    found = findings.where(~in_doubt).select(*ROW_KEY, "start", "stop")
     if not doubtful:
         return found
 
     windows, count = materialize_counting(
         findings.where(in_doubt)
-        .groupBy(*_KEY, "words", F.floor(F.col("origin") / fan_in).alias("origin"))
+        .groupBy(*ROW_KEY, "words", F.floor(F.col("origin") / fan_in).alias("origin"))
         .agg(F.min("start").alias("start"), F.collect_set("start").alias("starts"))
     )
     home = F.pmod(F.xxhash64("words", "origin"), F.lit(shard_count(count * window, shard_words)))
     again = windows.drop("starts").withColumns({"shard": home, "salted": F.lit(True)})
     later = _repeated_intervals(again, shard_count(origins, fan_in), window, shard_words, fan_in)
-    repeats = windows.join(later, [*_KEY, "start"], "left_semi")
-    places = repeats.select(*_KEY, F.explode("starts").alias("start"))
+    repeats = windows.join(later, [*ROW_KEY, "start"], "left_semi")
+    places = repeats.select(*ROW_KEY, F.explode("starts").alias("start"))
     return found.union(places.withColumn("stop", F.col("start") + window))
 
 
@@ -124,7 +123,7 @@ def _search_shard(passages: pa.Table, window: int) -> pa.Table:
     first_words = np.asarray(sources["start"]) + starts - offsets[passage_of[starts]]
     texts = pa.concat_arrays([pa.nulls(len(opens), pa.string()), pc.binary_join(windows, " ")])
     bounds = {"start": np.int32(first_words), "stop": np.int32(first_words + lengths)}
-    keys = {name: sources[name] for name in _KEY}
+    keys = {name: sources[name] for name in ROW_KEY}
     return pa.table(keys | bounds | {"origin": sources["origin"], "words": texts})
 
 

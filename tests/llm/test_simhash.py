@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from shopweave.llm import jobs
+from shopweave.llm import jobs, simhash
 from shopweave.llm.bit_slices import close_pairs
 from shopweave.llm.simhash import (
     drop_near_duplicates,
@@ -17,6 +17,7 @@ from shopweave.llm.simhash import (
     near_duplicate_groups,
     spanning_links,
 )
+from shopweave.operators.ranking import keep_first
 from tests.llm.corpora import (
     LAST_ID,
     bag,
@@ -113,6 +114,23 @@ def test_odd_rows_match_brute_force(spark, spread_out):
     assert survivors == {(groups[mark], first): 1 for _, mark, first in expected}
 
 
+def test_the_repeats_of_a_hot_row_do_not_meet_in_the_last_join(spark, spread_out, monkeypatch):
+    arriving = []
+
+    def counted(rows, *choice):
+        arriving.append(rows.count())
+        return keep_first(rows, *choice)
+
+    monkeypatch.setattr(simhash, "keep_first", counted)
+    given = spark.range(1000, 1602, 1, 6).selectExpr(
+        "IF(id < 1002, id, NULL) AS doc_id",
+        "IF(id < 1002, concat('text ', id), NULL) AS text",
+        "id AS arrival",
+    )
+    kept = bag(drop_near_duplicates(given), "doc_id", "arrival")
+    assert kept == {(1000, 1000): 1, (1001, 1001): 1, (None, 1002): 1} and arriving == [3]
+
+
 def test_the_job_matches_brute_force(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample(data_dir, "documents", "sf0.001")]
     expected = Counter((doc_id, f"{mark:016x}", first) for doc_id, mark, first in brute_force(rows))

@@ -11,7 +11,15 @@ from shopweave.llm.fm_index import FMIndex, WaveletTree
 from shopweave.llm.passages import deal_passages
 from shopweave.llm.substring_dedup import drop_repeated_passages
 from shopweave.operators.lineage import IterationState
-from tests.llm.corpora import LAST_ID, documents, long_text, overlapping_corpus, prose, with_clashes
+from tests.llm.corpora import (
+    LAST_ID,
+    bag,
+    documents,
+    long_text,
+    overlapping_corpus,
+    prose,
+    with_clashes,
+)
 
 
 def brute_force(rows, window) -> Counter:
@@ -133,3 +141,13 @@ def test_rows_that_share_an_id_send_only_their_own_passages(spark, hot_id):
 def test_a_repeated_row_sends_its_passages_once_from_each_task(spark):
     text = prose(random.Random(6), 40)
     assert words_dealt(spark, [(1, text), *[(2, text)] * 3000]) < 10 * 40
+
+
+def test_a_row_repeated_in_many_tasks_reaches_its_shard_once(spark):
+    text = prose(random.Random(6), 40)
+    given = spark.range(0, 601, 1, 30).selectExpr("least(id, 1) AS doc_id", f"'{text}' AS text")
+    texts = keyed_rows(given).select("doc_id", "text_hash", "row.text")
+    passages, _ = deal_passages(texts, 13, 1 << 19, IterationState(spark))
+    assert bag(passages, "doc_id", "words") == {(0, text): 1, (1, text): 1}
+    expected = brute_force([(0, text), *[(1, text)] * 600], 13)
+    assert outcome(drop_repeated_passages(given)) == expected
