@@ -1,13 +1,15 @@
 """The five stages together, on planted cases."""
 
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopweave.llm.jobs import training_pieces
 from shopweave.operators.lineage import materialize
-from tests.llm.corpora import documents, prose, with_clashes
+from tests.llm.corpora import bag, documents, prose, with_clashes
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -47,6 +49,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sizes[0] == sizes[1] and sizes[0].keys() == without_passages.keys()
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_a_cleaning_stage_takes_odd_rows_as_its_own_input(spark, tmp_path, name, stage):
+    text = prose(random.Random(1), 60)
+    rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (None, None)]
+    labels = {"lang": ["aa", "aa", None, "aa", None, None], "source": [None] * 6}
+    docs = with_clashes(documents(spark, rows, **labels))
+    emptied = [*rows[:2], (None, ""), (2, ""), (3, ""), (None, "")]
+    expected = {
+        "language_id": rows[:3],
+        "line_dedup": emptied,
+        "simhash_near_dedup": [(1, text), (2, None)],
+        "substring_dedup": emptied,
+    }
+    kept = stage(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(expected[name])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, [], lang=[], source=[]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
