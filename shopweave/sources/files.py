@@ -42,9 +42,9 @@ class Files:
         """Write a small file under a name that readers know, in place of its earlier content."""
         self._write(self._path(path), text.encode(), overwrite=True)
 
-    def new_folder(self, parent: str, label: str) -> "OwnFolder":
+    def new_folder(self, parent: str, label: str, digits: int = 32) -> "OwnFolder":
         """Reserve a uniquely named folder below ``parent``, which its holder may remove again."""
-        path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        path = f"{parent.rstrip('/')}/{label}-{uuid4().hex[:digits]}"
         return OwnFolder(path, self._system, self._path(path))
 
     def _write(self, handle, content: bytes, overwrite: bool) -> None:

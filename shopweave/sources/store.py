@@ -14,10 +14,11 @@ import json
 import logging
 import re
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from uuid import uuid4
+from time import monotonic
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from shopweave.concurrency import for_each
 from shopweave.operators.merging import MergeRule
-from shopweave.sources.files import Files
+from shopweave.sources.files import Files, OwnFolder
 from shopweave.sources.formats import FORMATS, PARQUET, FileFormat
 from shopweave.sources.scratch import scratch_path
 
@@ -119,7 +120,14 @@ class Draft(Snapshot):
 
     def __init__(self, store: "TableStore", version: int, tables: dict, notes: dict):
         super().__init__(store, version, dict(tables), dict(notes))
-        self._folder = f"v{version:08d}-{uuid4().hex[:8]}"
+        files = Files(store.spark, store.location)
+        self.home = files.new_folder(store.location, f"v{version:08d}", digits=8)
+        self._folder = self.home.path.removeprefix(store.path(""))
+
+    def new_segments(self) -> list[str]:
+        """The segments that this version wrote, as opposed to those that it took over."""
+        segments = (segment for table in self.tables.values() for segment in table.segments)
+        return [segment for segment in segments if segment.startswith(f"{self._folder}/")]
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Make ``frame`` the whole content of a table."""
@@ -246,7 +254,7 @@ class TableStore:
     def superseded_folders(self) -> list[str]:
         """The table folders of earlier or abandoned versions that the newest one does not read.
 
-        The library leaves them in place, since a reader may still hold an older snapshot.
+        A load leaves them in place, since a reader may still hold an older snapshot.
         """
         current = self.snapshot()
         used = {
@@ -287,3 +295,27 @@ class TableStore:
         while not missing(ceiling):
             ceiling *= 2
         return bisect_left(range(1, ceiling), True, lo=ceiling // 2, key=missing)
+
+
+class SegmentExpiry:
+    """Frees the segments that one long-running writer has itself written and later replaced.
+
+    They stay for ``keep_seconds`` after that, for the readers of older snapshots. What an earlier
+    run wrote is never removed.
+    """
+
+    def __init__(self, keep_seconds: float):
+        self._keep_seconds = keep_seconds
+        self._current: dict[str, OwnFolder] = {}
+        self._replaced: deque[tuple[float, OwnFolder, str]] = deque()
+
+    def committed(self, draft: Draft) -> None:
+        """Take note of a version that has just been committed, and remove what has expired."""
+        self._current |= dict.fromkeys(draft.new_segments(), draft.home)
+        used = {segment for table in draft.tables.values() for segment in table.segments}
+        for segment in self._current.keys() - used:
+            expiry = monotonic() + self._keep_seconds
+            self._replaced.append((expiry, self._current.pop(segment), segment.partition("/")[2]))
+        while self._replaced and self._replaced[0][0] <= monotonic():
+            _, home, name = self._replaced.popleft()
+            home.remove(name)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopweave.session import is_local
 from shopweave.sources.schemas import Feed
 from shopweave.sources.scratch import scratch_scope
-from shopweave.sources.store import Draft, TableStore
+from shopweave.sources.store import Draft, SegmentExpiry, TableStore
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,13 +39,18 @@ def apply_batches(
     store: TableStore,
     apply: Callable[[Draft, DataFrame], None],
     every: str | None = None,
+    keep_seconds: float = 6 * 3600,
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` with each batch and commits what it writes.
 
     The query looks for new files at the interval ``every``. Without one it takes what has arrived
     and stops. Its progress is saved in the store, and each commit records its batch, so a batch
     that is replayed after a crash is not applied again.
+
+    A segment that this query wrote and then folded into another is removed ``keep_seconds`` later,
+    so a reader must be done with its snapshot by then.
     """
+    expiry = SegmentExpiry(keep_seconds)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark), store.update() as draft:
@@ -55,6 +60,7 @@ def apply_batches(
             else:
                 # The batch must still run, or the query's own state would miss it.
                 batch.write.format("noop").mode("append").save()
+        expiry.committed(draft)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
