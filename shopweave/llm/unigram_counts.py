@@ -6,7 +6,6 @@ only the best score and its number of pieces, so it needs no lattice, back point
 
 import math
 import re
-from collections import deque
 from functools import cached_property
 from heapq import merge
 from operator import itemgetter
@@ -24,6 +23,8 @@ from shopweave.llm.runtime import with_model
 # An unknown character scores this much below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
 _UNREACHED = (-math.inf, 0, True)
+# From this length on, a word trades speed for bounded memory. It never changes a count.
+_LONG_WORD = 4096
 _WORD = re.compile("▁*[^▁]+|▁+")
 _SPANS_WORDS = re.compile("[^▁]▁")
 
@@ -60,21 +61,31 @@ class ViterbiCounter:
             strangers = (at for at, letter in enumerate(word) if letter not in self._characters)
             matches = merge(matches, ((at, self._unknown) for at in strangers), key=itemgetter(0))
 
-        # For each prefix that a piece can still extend: its best score, the pieces of that, and
-        # whether the last is known. Every character ends some match, so none is skipped.
-        best, reached = deque([(0.0, 0, True)], self._longest + 1), -1
+        # For each prefix: its best score, the pieces of that, and whether the last is known.
+        is_short = len(word) < _LONG_WORD
+        best = [_UNREACHED] * (len(word) + 1) if is_short else _RecentPrefixes(self._longest)
+        best[0] = (0.0, 0, True)
         for last, (length, score, known) in matches:
-            if last > reached:
-                best.append(_UNREACHED)
-                reached = last
-            score_before, count, known_before = best[-1 - length]
-            if score_before + score > best[-1][0]:
+            score_before, count, known_before = best[last + 1 - length]
+            if score_before + score > best[last + 1][0]:
                 if known:
                     count += 1
                 else:
                     count += len(word[last].encode()) if self._byte_fallback else known_before
-                best[-1] = (score_before + score, count, known)
-        return best[-1][1]
+                best[last + 1] = (score_before + score, count, known)
+        return best[len(word)][1]
+
+
+class _RecentPrefixes(dict):
+    """The states of only those prefixes that a piece of up to ``reach`` characters can extend."""
+
+    def __init__(self, reach: int):
+        super().__init__()
+        self._reach = reach
+
+    def __missing__(self, end: int) -> tuple[float, int, bool]:
+        self.pop(end - self._reach - 1, None)
+        return _UNREACHED
 
 
 class UnigramVocabulary:
