@@ -4,8 +4,9 @@ A text is the average of the vectors of its character n-grams, and a linear soft
 average. A misspelt insult shares most of its n-grams, and so their vectors, with the known one.
 
 A few words in a hundred make a text toxic, so plain training mostly learns the other words by
-heart. Vectors are therefore kept for the subwords most associated with the label, and each is
-penalised the less, the stronger that association is.
+heart. Every subword of the sample has a vector, but it is penalised the more, the weaker its
+association with the label is. Near copies share the weight of one text, or else the ordinary words
+of a much copied text would seem the most telling of all.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from shopweave.llm.arrays import run_starts, scramble
 from shopweave.llm.documents import whole_text
 from shopweave.llm.ngrams import Ngrams
 from shopweave.llm.runtime import with_model
@@ -31,13 +34,16 @@ _PADDING = 200
 _BATCH = 256
 _LEARNING_RATE = 0.05
 _PENALTY = 2e-4
+_SHINGLE_WORDS = 4
+# So many vectors are updated together, which keeps their moments in the processor's cache.
+_BLOCK = 8192
 
-Bag = tuple[np.ndarray, np.ndarray]
+Bag = tuple[np.ndarray, np.ndarray, float]
 
 
 @dataclass
 class ToxicityModel:
-    """``embeddings`` has a vector for each of ``subwords``. Other subwords have the zero vector."""
+    """``embeddings`` has a vector for each of ``subwords``. Unseen ones have the zero vector."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
@@ -45,8 +51,11 @@ class ToxicityModel:
     bias: np.ndarray
 
     def score(self, text: str) -> float:
-        rows, shares = _bag(text, self._rows)
-        return float(softmax(shares @ self.embeddings[rows] @ self.weights + self.bias)[1])
+        buckets, counts, share = _bag(text)
+        rows = self._rows.take(buckets)
+        known = rows >= 0
+        hidden = share * (counts[known] @ self.embeddings.take(rows[known], axis=0))
+        return float(softmax(hidden @ self.weights + self.bias)[1])
 
     def score_each(self, texts: pa.Array) -> pa.Array:
         return pa.array([self.score(text) for text in texts.to_pylist()], pa.float64())
@@ -61,7 +70,6 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_bytes: int = 32 << 20,
-    vocabulary: int = 4096,
     dimensions: int = 8,
     steps: int = 1000,
 ) -> ToxicityModel:
@@ -74,7 +82,7 @@ def fit_toxicity(
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("label"))
     draws = documents.select("doc_id", *draw_columns()).join(marks.distinct(), "doc_id")
     examples = bounded_sample(draws.drop("doc_id"), documents, max_rows, max_bytes)
-    return train(examples, vocabulary, dimensions, steps)
+    return train(examples, dimensions, steps)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,51 +97,90 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("toxicity", score)
 
 
-def train(
-    examples: Sequence[Example], vocabulary: int, dimensions: int, steps: int
-) -> ToxicityModel:
+def train(examples: Sequence[Example], dimensions: int, steps: int) -> ToxicityModel:
     """Fit the embeddings and the softmax together, by Adam on the cross-entropy."""
     labels = np.array([example.label for example in examples], int)
     if len(set(labels)) < 2:
         bias = np.array([0.0, 10.0 if labels.any() else -10.0])
         return ToxicityModel(labels[:0], np.zeros((0, dimensions)), np.zeros((dimensions, 2)), bias)
 
-    subwords, strengths = _telling_subwords(examples, vocabulary)
+    votes = 1 / _near_copies(examples)
+    bags = [_bag(example.text) for example in examples]
+    subwords, strengths, usual_shares = _associations(bags, labels, votes)
     table = _row_table(subwords)
-    bags = [_bag(example.text, table) for example in examples]
-    scales = strengths / _usual_shares(bags, len(subwords))
-    chances = np.array([example.weight for example in examples])
+    # Buckets become rows of the embeddings in place, as the bags take most of the memory.
+    for buckets, _, _ in bags:
+        buckets[:] = table.take(buckets)
+    scales = (strengths / usual_shares).astype(np.float32)
+    chances = votes * [example.weight for example in examples]
 
     random = np.random.default_rng(0)
     # The embeddings are ``scales`` times these vectors, which all bear the same penalty.
-    vectors = np.zeros((len(subwords), dimensions))
+    vectors = np.zeros((len(subwords), dimensions), np.float32)
     weights, bias = random.normal(0, 0.3, (dimensions, 2)), np.zeros(2)
-    optimiser = _Adam([vectors, weights, bias])
+    blocks = [slice(start, start + _BLOCK) for start in range(0, len(vectors), _BLOCK)]
+    optimiser, of_blocks = _Adam([weights, bias]), [_Adam([vectors[block]]) for block in blocks]
     for step in range(steps):
-        batch = random.choice(len(bags), _BATCH, p=chances / chances.sum())
-        inputs = [(rows, shares * scales[rows]) for rows, shares in (bags[i] for i in batch)]
-        hidden = np.array([values @ vectors[rows] for rows, values in inputs])
-        errors = (softmax(hidden @ weights + bias) - np.eye(2)[labels[batch]]) / _BATCH
-        slopes = _PENALTY * vectors
-        for (rows, values), back in zip(inputs, errors @ weights.T, strict=True):
-            slopes[rows] += values[:, None] * back
-        gradients = [slopes, hidden.T @ errors + _PENALTY * weights, errors.sum(axis=0)]
-        optimiser.descend(gradients, _LEARNING_RATE * (1 - step / steps))
+        # Only the difference of the two logits counts, so a text needs one number per subword.
+        direction = (weights[:, 1] - weights[:, 0]).astype(np.float32)
+        effects, pulls, errors = scales * (vectors @ direction), np.zeros_like(scales), 0.0
+        for chosen in random.choice(len(bags), _BATCH, p=chances / chances.sum()):
+            rows, counts, share = bags[chosen]
+            rows, counts = rows.astype(np.intp), counts.astype(np.float32)
+            margin = share * float(counts @ effects.take(rows)) + bias[1] - bias[0]
+            error = float((1 + np.tanh(margin / 2)) / 2 - labels[chosen]) / _BATCH
+            np.add.at(pulls, rows, counts * (share * error))
+            errors += error
+        pulls *= scales
+
+        rate, signs = _LEARNING_RATE * (1 - step / steps), np.array([-1.0, 1.0])
+        slopes = np.outer(pulls @ vectors, signs) + _PENALTY * weights
+        optimiser.descend([slopes, errors * signs], rate)
+        for block, of_block in zip(blocks, of_blocks, strict=True):
+            slopes = np.dot(pulls[block, None], direction[None]) + _PENALTY * vectors[block]
+            of_block.descend([slopes], rate)
     return ToxicityModel(subwords, vectors * scales[:, None], weights, bias)
 
 
-def _telling_subwords(examples: Sequence[Example], limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords most over-represented in toxic texts, with their G statistics scaled to 1."""
-    texts_with = np.zeros((2, 1 << SUBWORDS.bits), np.int32)
-    for example in examples:
-        texts_with[example.label, SUBWORDS.count(example.text)[0]] += 1
-    seen = np.flatnonzero(texts_with[1])
+def _near_copies(examples: Sequence[Example]) -> np.ndarray:
+    """For each text, the median number of texts with its label that have one of its shingles."""
+    copies = np.ones(len(examples))
+    for label in (0, 1):
+        own = {i: _shingles(one.text) for i, one in enumerate(examples) if one.label == label}
+        every = np.concatenate(list(own.values()))
+        every.sort()
+        repeats = every[~run_starts(every)]
+        for i, shingles in own.items():
+            others = repeats.searchsorted(shingles, "right") - repeats.searchsorted(shingles)
+            copies[i] += np.median(others)
+    return copies
+
+
+def _shingles(text: str) -> np.ndarray:
+    """The distinct hashes of the text's runs of words. A shorter text is a single run."""
+    words = np.fromiter(map(xxh64_intdigest, text.lower().encode().split() or [b""]), np.uint64)
+    hashes = words
+    for size in range(1, min(_SHINGLE_WORDS, len(words))):
+        hashes = scramble(hashes[:-1]) + words[size:]
+    hashes.sort()
+    return hashes[run_starts(hashes)]
+
+
+def _associations(
+    bags: Sequence[Bag], labels: np.ndarray, votes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All subwords, their G statistics scaled to (0, 1], and their mean shares where they occur."""
+    texts_with, shares = np.zeros((2, 1 << SUBWORDS.bits)), np.zeros(1 << SUBWORDS.bits)
+    for (buckets, counts, share), label, vote in zip(bags, labels, votes, strict=True):
+        np.add.at(texts_with[label], buckets, vote)
+        np.add.at(shares, buckets, vote * share * counts)
+    seen = np.flatnonzero(shares)
     observed, totals = texts_with[:, seen], texts_with.sum(axis=1) + 1
     expected = np.outer(totals / totals.sum(), observed.sum(axis=0))
-    strengths = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    telling = np.flatnonzero(observed[1] > expected[1])
-    best = telling[np.argsort(-strengths[telling], kind="stable")[:limit]]
-    return seen[best], strengths[best] / strengths[best].max(initial=1e-9)
+    ratios = np.where(observed > 0, observed / expected, 1)
+    # Adding one keeps the penalty finite for a subword without any association.
+    strengths = 1 + (observed * np.log(ratios)).sum(axis=0)
+    return seen, strengths / strengths.max(initial=1), shares[seen] / observed.sum(axis=0)
 
 
 def _row_table(subwords: np.ndarray) -> np.ndarray:
@@ -143,21 +190,11 @@ def _row_table(subwords: np.ndarray) -> np.ndarray:
     return table
 
 
-def _bag(text: str, row_table: np.ndarray) -> Bag:
-    """The text's embedding rows, and the share of all its subwords that each stands for."""
+def _bag(text: str) -> Bag:
+    """The text's buckets, how many of its subwords each has, and the share of one subword."""
     buckets, counts = SUBWORDS.count(text)
-    rows = row_table.take(buckets)
-    known = rows >= 0
-    return rows[known], (counts[known] / (counts.sum() + _PADDING)).astype(np.float32)
-
-
-def _usual_shares(bags: Sequence[Bag], size: int) -> np.ndarray:
-    """Each subword's mean share in the texts that have it."""
-    sums, texts = np.zeros(size), np.zeros(size)
-    for rows, shares in bags:
-        sums[rows] += shares
-        texts[rows] += 1
-    return sums / texts
+    narrowest = np.min_scalar_type(counts.max(initial=0))
+    return buckets.astype(np.int32), counts.astype(narrowest), 1 / (int(counts.sum()) + _PADDING)
 
 
 class _Adam:

@@ -14,9 +14,9 @@ from shopweave.llm.language import (
     keep_identified,
 )
 from shopweave.llm.ngrams import Ngrams
-from shopweave.llm.sampling import bounded_sample, draw_columns
+from shopweave.llm.sampling import Example, bounded_sample, draw_columns
 from shopweave.llm.softmax import softmax
-from shopweave.llm.toxicity import fit_toxicity, score_toxicity
+from shopweave.llm.toxicity import SUBWORDS, fit_toxicity, score_toxicity, train
 from tests.llm.corpora import ODD_TEXTS, bag, documents, long_text, prose, sample, with_clashes
 from tests.support import frame
 
@@ -81,6 +81,29 @@ def test_unseen_misspellings_share_subword_vectors(toxicity_model):
     assert max(toxicity_model.score(prose(chance, 60)) for _ in range(30)) < 0.1
 
 
+def test_every_subword_of_the_sample_gets_a_trained_vector():
+    chance, letters = random.Random(0), " ".join("abcdefghijklmnopqrstuvwxyz")
+    examples = [Example(prose(chance, 300, letters), n % 2, 1.0) for n in range(20)]
+    model = train(examples, dimensions=8, steps=20)
+    occurring = SUBWORDS.count(" ".join(example.text for example in examples))[0]
+    assert len(occurring) > 5000 and model.subwords.tolist() == occurring.tolist()
+    assert model.embeddings.any(axis=1).all()
+
+
+def test_near_copies_of_a_toxic_text_do_not_push_out_other_insults(spark):
+    chance, syllables = random.Random(0), " ".join(SYLLABLES.values())
+    texts = [prose(chance, 60) if n % 5 else insulting(chance, INSULTS[1:]) for n in range(200)]
+    marks = [int(n % 5 == 0) for n in range(200)] + [1] * 400
+    original = prose(chance, 1400, syllables).split()
+    for _ in range(400):
+        words = (prose(chance, 1) if chance.random() < 0.01 else word for word in original)
+        texts.append(" ".join([*words, *INSULTS[:1] * 20]))
+    labels = frame(spark, "doc_id bigint, toxic int", list(enumerate(marks)))
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    assert min(model.score(insulting(chance, INSULTS[1:])) for _ in range(50)) > 0.3
+    assert max(model.score(prose(chance, 60)) for _ in range(50)) < 0.1
+
+
 def test_odd_rows_get_toxicity_scores(spark, toxicity_model):
     toxic_at_the_end = long_text(250_000) + " blorgface snizzwit" * 8000
     rows = [*((None, text) for text in ODD_TEXTS), (1, toxic_at_the_end), (2, "x"), (2, "x")]
