@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 
-from shopweave.llm.arrays import expand_ranges
+from shopweave.llm.arrays import expand_ranges, run_starts
 
 # Credits are whole multiples of 1 / _UNIT of a token.
 _UNIT = 1 << 24
@@ -20,7 +20,7 @@ _UNIT = 1 << 24
 class DeficitSchedule:
     """The single stream in which queues of the given ``sizes`` take turns until all are empty.
 
-    A cycle shares ``cycle_tokens`` by ``weights``, with at least a token for each weighted queue.
+    A cycle shares ``cycle_tokens`` by ``weights``, so a quantum may be a fraction of one token.
     When a queue runs dry a new phase begins, in which the others share its part and keep their
     deficits. Queues without weight wait until the others are empty, and then share by their sizes.
     """
@@ -34,7 +34,7 @@ class DeficitSchedule:
             shares = {queue: Fraction(basis[queue]) for queue in waiting if basis[queue]}
             scale, quanta = cycle_tokens * _UNIT / sum(shares.values()), [0] * len(sizes)
             for queue, share in shares.items():
-                quanta[queue] = max(_UNIT, ceil(share * scale))
+                quanta[queue] = ceil(share * scale)
 
             firsts.append(self._cycles)
             pairs = list(zip(credits, quanta, strict=True))
@@ -53,9 +53,7 @@ class DeficitSchedule:
 
         Returns for each part, in order: the number of its run, its place in the stream, its length.
         """
-        runs, cycles = expand_ranges(
-            self._cycle_of(queues, starts), self._cycle_of(queues, stops - 1) + 1
-        )
+        runs, cycles = self._sending_cycles(queues, starts, stops)
         queues = queues[runs]
         before = self._sent(queues, cycles)
         firsts = np.maximum(before, starts[runs])
@@ -63,7 +61,20 @@ class DeficitSchedule:
         places = firsts - before
         for other in range(len(self._sizes)):
             places += self._sent(other, cycles + (other < queues))
-        return runs, places, lengths
+        sent = lengths > 0
+        return runs[sent], places[sent], lengths[sent]
+
+    def _sending_cycles(
+        self, queues: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cycles in which a run may send, as (its number, cycle). At most one per token."""
+        firsts = self._cycle_of(queues, starts)
+        spans, sizes = self._cycle_of(queues, stops - 1) + 1 - firsts, stops - starts
+        runs, steps = expand_ranges(np.zeros_like(spans), np.minimum(spans, sizes))
+        cycles, sparse = firsts[runs] + steps, (sizes < spans)[runs]
+        cycles[sparse] = self._cycle_of(queues[runs[sparse]], starts[runs[sparse]] + steps[sparse])
+        distinct = run_starts(runs, cycles)
+        return runs[distinct], cycles[distinct]
 
     def _sent(self, queues: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
         """How many tokens a queue has sent before a cycle."""

@@ -3,10 +3,14 @@
 Every source is a queue of tokens. Deficit round-robin interleaves the queues into one stream, which
 is cut into sequences, so all but the last are full. Texts are tokenised once and stored. A task
 then needs only its documents' places in their queues to work out where their tokens go.
+
+A task can hold the schedule of only so many queues. The other sources are first interleaved by a
+sort, each with its own quantum and deficit, and their joint stream is queue 0 of that schedule.
 """
 
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import cached_property, partial
 from pathlib import Path
@@ -19,15 +23,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Model
 
-from shopweave.llm.arrays import binary_array, byte_strings, expand_ranges, offsets_of
+from shopweave.llm.arrays import binary_array, byte_strings, expand_ranges, offsets_of, run_starts
 from shopweave.llm.documents import whole_text
 from shopweave.llm.memo import WordMemo
 from shopweave.llm.mixture import DeficitSchedule
 from shopweave.llm.runtime import prepare
+from shopweave.operators.joins import join_null_safe
 from shopweave.operators.lineage import materialize
 from shopweave.operators.ordered import running_sum
 
-_QUEUED = "doc_id bigint, source string, queue int, tokens binary, size bigint, ahead bigint"
+_TOKENISED = "doc_id bigint, source string, tokens binary, size bigint, ahead bigint"
+# A run is ``size`` tokens that begin at ``start`` in their document and ``first`` in their queue.
+_RUN = ["doc_id", "source", "doc_tokens", "queue", "start", "first", "size", "tokens"]
+_TURNS = (
+    "doc_id bigint, source string, doc_tokens bigint, queue int, start bigint, first bigint,"
+    " size bigint, tokens binary, cycle bigint"
+)
 _PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, ids binary, doc_tokens bigint,"
     " sequence_id bigint, offset bigint"
@@ -122,12 +133,13 @@ def pack_documents(
     ``weights`` are the target proportions of the named sources. They hold until a source runs out,
     and sources without weight come last, so no token is dropped or repeated. By default each source
     has its share of all tokens, and so the mix is the same from the first sequence to the last.
-    Then the ``max_sources`` with the most documents get queues of their own, and the others share
-    one. The mix holds over every ``cycle_tokens``, by default one sequence. A longer cycle cuts
-    documents less often.
+    Every source has its own quantum of each ``cycle_tokens``, by default one sequence, and carries
+    its own deficit, also if that quantum is less than a token. A longer cycle cuts documents less
+    often. The tokens of the named sources, or else of the ``max_sources`` with the most tokens, are
+    placed without a shuffle. Those of the others are sorted.
 
     Documents leave a queue in the order of the input, so sort or shuffle that first if it matters.
-    A null or empty text is the end id alone. A null source goes to the shared queue. Repeated rows
+    A null or empty text is the end id alone. Rows with a null source are one source. Repeated rows
     and rows with a null id are packed like any other.
     """
     if length < 1 or min((weights or {}).values(), default=0) < 0:
@@ -137,26 +149,43 @@ def pack_documents(
     rows = documents.select(
         F.col("doc_id").cast("bigint"), F.col("source").cast("string"), whole_text().alias("text")
     )
-    sources = sorted(weights or _largest_sources(rows, max_sources))
-    tokenise = partial(_tokenise, spark.sparkContext.broadcast(tokenizer), len(sources) + 1)
-    queued = materialize(
-        rows.withColumn("queue", _queue_of(sources))
-        .mapInArrow(tokenise, _QUEUED)
-        .withColumn("part", F.spark_partition_id())
+    tokenise = partial(_tokenise, spark.sparkContext.broadcast(tokenizer))
+    tokenised = materialize(
+        rows.mapInArrow(tokenise, _TOKENISED).withColumn("part", F.spark_partition_id())
     )
 
-    # One row for each queue and input partition says how much of the queue lies before it.
-    parts = materialize(queued.groupBy("queue", "part").agg(F.sum("size").alias("size")))
-    through = running_sum(parts, ["queue"], ["part"], F.col("size"), "through")
-    earlier = materialize(through.selectExpr("queue", "part", "through - size AS earlier"))
-
-    totals = dict(parts.groupBy("queue").sum("size").collect())
-    sizes = [totals.get(queue, 0) for queue in range(len(sources) + 1)]
+    # One row for each source and input partition says how much of the source lies before it.
+    parts = materialize(tokenised.groupBy("source", "part").agg(F.sum("size").alias("size")))
+    totals = materialize(parts.groupBy("source").agg(F.sum("size").alias("total")))
+    through = running_sum(parts, ["source"], ["part"], F.col("size"), "through")
+    earlier = through.selectExpr("source", "part", "through - size AS earlier")
+    earlier = materialize(join_null_safe(earlier, totals, ["source"]))
+
+    sources = sorted(weights or _largest_sources(totals, max_sources))
+    by_queue = totals.groupBy(_queue_of(sources)).agg(F.sum("total"), F.count("*"))
+    sizes, members = [0] * (len(sources) + 1), Counter()
+    for queue, size, count in by_queue.collect():
+        sizes[queue], members[queue] = size, count
     targets = [0, *(weights[source] for source in sources)] if weights else sizes
-    schedule = DeficitSchedule(sizes, targets, cycle_tokens or length)
-    return queued.join(earlier, ["queue", "part"]).mapInArrow(
-        partial(_place_pieces, schedule, length, tokenizer.id_type), _PIECES
+    cycle_tokens = cycle_tokens or length
+
+    runs = join_null_safe(tokenised, earlier, ["source", "part"]).withColumns(
+        {
+            "doc_tokens": F.col("size"),
+            "queue": _queue_of(sources),
+            "start": F.lit(0).cast("bigint"),
+            "first": F.col("earlier") + F.col("ahead"),
+        }
     )
+    if members[0] > 1:
+        # Queues without weight share their cycles only with each other.
+        beside = (size for size, goal in zip(sizes, targets, strict=True) if targets[0] or not goal)
+        cycles = sum(beside) / cycle_tokens
+        shared = _interleaved(runs.where("queue = 0"), cycles, tokenizer.id_type)
+        runs = runs.where("queue > 0").select(_RUN).union(shared)
+    schedule = DeficitSchedule(sizes, targets, cycle_tokens)
+    place = partial(_place_pieces, schedule, length, tokenizer.id_type)
+    return runs.select(_RUN).mapInArrow(place, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -174,9 +203,9 @@ def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -
     return sequences.withColumn("ids", F.when(unpadded, F.col("ids")).otherwise(padded))
 
 
-def _largest_sources(rows: DataFrame, limit: int) -> list[str]:
-    counts = rows.where("source IS NOT NULL").groupBy("source").count()
-    return [row.source for row in counts.orderBy(F.desc("count"), "source").limit(limit).collect()]
+def _largest_sources(totals: DataFrame, limit: int) -> list[str]:
+    ranked = totals.where("source IS NOT NULL").orderBy(F.desc("total"), "source")
+    return [row.source for row in ranked.limit(limit).collect()]
 
 
 def _queue_of(sources: list[str]) -> Column:
@@ -185,32 +214,67 @@ def _queue_of(sources: list[str]) -> Column:
     return F.coalesce(place, F.lit(0)).cast("int")
 
 
-def _tokenise(
-    tokenizer: Broadcast, queues: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Tokenise one partition, noting how many of its tokens are ``ahead`` in each row's queue."""
-    filled, id_bytes = [0] * queues, array(tokenizer.value.id_type).itemsize
+def _tokenise(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokenise one partition, noting how many of its tokens are ``ahead`` in each row's source."""
+    filled, id_bytes = Counter(), array(tokenizer.value.id_type).itemsize
     for batch in batches:
         tokens = list(map(tokenizer.value.encode, byte_strings(batch["text"])))
         sizes, ahead = [len(ids) // id_bytes for ids in tokens], []
-        for queue, size in zip(batch["queue"].to_pylist(), sizes, strict=True):
-            ahead.append(filled[queue])
-            filled[queue] += size
+        for source, size in zip(batch["source"].to_pylist(), sizes, strict=True):
+            ahead.append(filled[source])
+            filled[source] += size
         yield (
-            batch.select(["doc_id", "source", "queue"])
+            batch.select(["doc_id", "source"])
             .append_column("tokens", pa.array(tokens, pa.binary()))
             .append_column("size", pa.array(sizes, pa.int64()))
             .append_column("ahead", pa.array(ahead, pa.int64()))
         )
 
 
+def _interleaved(documents: DataFrame, cycles: float, id_type: str) -> DataFrame:
+    """The turns of any number of sources, each spread over ``cycles``, as the runs of one queue."""
+    # Deficits start at different fractions, or sources of less than a token a cycle would all wait
+    # together and then all send together.
+    deficit = (F.xxhash64("source") / 2.0**64 + 0.5).alias("deficit")
+    turns = documents.select(*_RUN, "total", deficit).mapInArrow(
+        partial(_cut_turns, cycles, id_type), _TURNS
+    )
+    in_order = ["cycle", "source", "first"]
+    through = running_sum(materialize(turns), [], in_order, F.col("size"), "through")
+    return through.withColumn("first", F.col("through") - F.col("size")).select(_RUN)
+
+
+def _cut_turns(
+    cycles: float, id_type: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut documents into runs by the ``cycle`` in which their source's credit covers a token."""
+    for batch in batches:
+        sizes = np.asarray(batch["size"])
+        rows, starts = expand_ranges(np.zeros_like(sizes), sizes)
+        firsts = np.asarray(batch["first"])[rows] + starts
+        quanta, deficits = np.asarray(batch["total"]) / cycles, np.asarray(batch["deficit"])
+        due = ((firsts + 1 - deficits[rows]) / quanta[rows]).astype(np.int64)
+
+        heads = np.flatnonzero(run_starts(rows, due))
+        cuts = np.append(heads, len(rows))
+        ids = np.frombuffer(b"".join(byte_strings(batch["tokens"])), id_type)
+        yield (
+            batch.select(["doc_id", "source", "doc_tokens", "queue"])
+            .take(rows[heads])
+            .append_column("start", pa.array(starts[heads]))
+            .append_column("first", pa.array(firsts[heads]))
+            .append_column("size", pa.array(np.diff(cuts)))
+            .append_column("tokens", binary_array(ids, cuts))
+            .append_column("cycle", pa.array(due[heads]))
+        )
+
+
 def _place_pieces(
     schedule: DeficitSchedule, length: int, id_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut documents at the ends of their turns, and the turns at the ends of sequences."""
+    """Cut runs at the ends of their turns, and the turns at the ends of sequences."""
     for batch in batches:
-        sizes = np.asarray(batch["size"])
-        starts = np.asarray(batch["earlier"]) + np.asarray(batch["ahead"])
+        sizes, starts = np.asarray(batch["size"]), np.asarray(batch["first"])
         rows, places, lengths = schedule.turns(np.asarray(batch["queue"]), starts, starts + sizes)
 
         turns, sequences = expand_ranges(places // length, (places + lengths - 1) // length + 1)
@@ -225,10 +289,10 @@ def _place_pieces(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "source": batch["source"].take(rows),
-                "start": cuts[:-1] - offsets_of(sizes)[rows],
+                "start": np.asarray(batch["start"])[rows] + cuts[:-1] - offsets_of(sizes)[rows],
                 "length": lengths,
                 "ids": binary_array(ids, cuts),
-                "doc_tokens": sizes[rows],
+                "doc_tokens": batch["doc_tokens"].take(rows),
                 "sequence_id": sequences,
                 "offset": offsets,
             }

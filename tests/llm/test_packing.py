@@ -32,7 +32,7 @@ def step_by_step(sizes, weights, cycle_tokens) -> list[int]:
         basis = weights if any(weights[queue] for queue in waiting) else sizes
         for queue in (queue for queue in waiting if basis[queue]):
             share = Fraction(basis[queue], sum(basis[other] for other in waiting))
-            deficits[queue] += max(1, cycle_tokens * share)
+            deficits[queue] += cycle_tokens * share
             sent = min(int(deficits[queue]), left[queue])
             deficits[queue] -= sent
             left[queue] -= sent
@@ -51,6 +51,20 @@ def sequences_of(pieces, length: int) -> list[list]:
     return list(sequences.values())
 
 
+def worst_drift(sequences: list[list], length: int) -> float:
+    """How far any source gets from its share of all tokens, in units of its quantum plus one."""
+    totals, so_far, worst = Counter(), Counter(), 0
+    for piece in (piece for sequence in sequences for piece in sequence):
+        totals[piece.source] += piece.length
+    quanta = {source: length * total / totals.total() for source, total in totals.items()}
+    for number, sequence in enumerate(sequences[:-1], start=1):
+        for piece in sequence:
+            so_far[piece.source] += piece.length
+        for source, quantum in quanta.items():
+            worst = max(worst, abs(so_far[source] - number * quantum) / (quantum + 1))
+    return worst
+
+
 def test_any_run_of_a_queue_resumes_the_schedule_with_its_deficits():
     for seed in range(40):
         chance = random.Random(seed)
@@ -95,6 +109,38 @@ def test_every_sequence_has_the_target_mix(spark, spread_out, tokenizer):
     assert "other" not in so_far and {piece.source for piece in sequences[-1]} == {"other"}
 
 
+@pytest.mark.parametrize("length", [128, 2048])
+def test_hundreds_of_sources_in_stored_order_each_keep_their_share(
+    spark, spread_out, tokenizer, library_ids, length
+):
+    chance = random.Random(0)
+    sources = [*(f"site{n // 2:03}" for n in range(600)), None, None, "books"]
+    rows = [(n, prose(chance, 6000 if name == "books" else 20)) for n, name in enumerate(sources)]
+    pieces = pack_documents(documents(spark, rows, source=sources), tokenizer, length).collect()
+    sequences, found = sequences_of(pieces, length), defaultdict(list)
+    assert worst_drift(sequences, length) <= 1.25
+    for piece in (piece for sequence in sequences for piece in sequence):
+        assert (piece.start, piece.source) == (len(found[piece.doc_id]), sources[piece.doc_id])
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert found == {doc_id: library_ids(text) for doc_id, text in rows}
+
+
+def test_a_source_of_less_than_a_token_a_sequence_lasts_to_the_end(spark, tokenizer):
+    chance = random.Random(0)
+    rows = [(0, prose(chance, 5000)), (1, prose(chance, 10))]
+    pieces = pack_documents(documents(spark, rows, source=["web", "rare"]), tokenizer, 64).collect()
+    assert worst_drift(sequences_of(pieces, 64), 64) <= 1.25
+
+
+def test_sources_without_weight_are_mixed_by_their_sizes(spark, tokenizer):
+    chance, sources = random.Random(0), ["web", "code", "books", None]
+    given = documents(spark, [(n, prose(chance, 300 * (n + 1))) for n in range(4)], source=sources)
+    sequences = sequences_of(pack_documents(given, tokenizer, 64, {"web": 1}).collect(), 64)
+    mixes = [{piece.source for piece in sequence} for sequence in sequences[:-1]]
+    assert mixes[0] == {"web"} and "web" not in mixes[-1]
+    assert all(mix == set(sources[1:]) for mix in mixes if "web" not in mix)
+
+
 def test_odd_rows_are_packed_whole(spark, tokenizer, library_ids):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (3, "two"), (None, "x"), (99, long_text(30_000))]
     sources = [(None, "a", "b", "c", "c")[number % 5] for number in range(len(rows))]
