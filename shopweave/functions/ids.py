@@ -8,6 +8,7 @@ _MISGROUPED_ID = r"(\w{8})(\w{4})(\w{4})(\w{3})-(\w)(\w{12})"
 _REGROUPED_ID = "$1-$2-$3-$4$5-$6"
 
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+_LOWER_CASE_UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
 # Where a client id, written in decimal, holds the id of its user.
 _USER_DIGITS_START = 10
@@ -24,6 +25,13 @@ def is_uuid(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(_UUID))
 
 
+def packed(text: Column) -> Column:
+    """Bytes that are equal exactly if the texts are, and half as many for a lower-case UUID."""
+    digits = F.concat(F.lit(b"u"), F.unhex(F.replace(text, F.lit("-"))))
+    verbatim = F.concat(F.lit(b"t"), text.cast("binary"))
+    return F.when(text.rlike(_LOWER_CASE_UUID), digits).otherwise(verbatim)
+
+
 def user_of_client(client_id: str = "client_id") -> Column:
     """The user id embedded in a client id, or null if the id is too short to hold one."""
     digits = F.substring(F.col(client_id).cast("string"), _USER_DIGITS_START, _USER_DIGITS_LENGTH)

@@ -15,7 +15,8 @@ from shopweave.loading.document_values import is_stored_whole, stored_fields
 from shopweave.loading.export import find_datasets
 from shopweave.model.shapes import CONTINUATION, MORE_DEVICES, SHAPES, UNIQUE_KEYS
 from shopweave.operators.joins import skew_join
-from shopweave.operators.lineage import materialize
+from shopweave.operators.lineage import materialize, materialize_dense
+from shopweave.operators.sieve import repeated_hashes, sieve
 from shopweave.operators.stacking import stack, union_all
 from shopweave.sources.json_arrays import array_elements
 from shopweave.sources.store import Snapshot, TableStore
@@ -50,22 +51,10 @@ def import_documents(
 
     An outcome is 'malformed' (not one object, or of no known collection), 'bad_key', 'duplicate'
     (an earlier line has the same key) or 'loaded'. The ``continuations`` of very long device lists
-    are stored beside the users.
+    are stored beside the users. The documents are read several times, so they should be a table.
     """
-    keyed = materialize(_with_keys(documents))
-    identity = ["collection_name", "key"]
-    repeated = materialize(
-        keyed.where("key IS NOT NULL")
-        .groupBy(*identity)
-        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    outcome = F.expr(
-        """CASE WHEN NOT readable THEN 'malformed' WHEN key IS NULL THEN 'bad_key'
-                WHEN line_no > first_line_no THEN 'duplicate' ELSE 'loaded' END"""
-    )
-    judged = skew_join(keyed, repeated, identity, "left").withColumn("outcome", outcome)
-    outcomes = judged.select("line_no", "collection_name", "outcome", "doc_text")
+    doubtful, sound = _doubtful_apart(documents.select("line_no", "collection_name", "doc_text"))
+    outcomes = _with_outcomes(doubtful).unionByName(sound.withColumn("outcome", F.lit("loaded")))
     document = F.col("document")
 
     def loaded(name: str) -> DataFrame:
@@ -88,6 +77,38 @@ def import_documents(
     return TableStore(documents.sparkSession, location).publish(tables)
 
 
+def _doubtful_apart(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be faulty or share their key, and those that certainly load.
+
+    Only a hash of each key is written and shuffled to tell them apart.
+    """
+    line, hashed = ["collection_name", "line_no"], F.col("hash")
+    key_hash = F.when(F.col("readable") & F.isnotnull("key"), F.xxhash64("collection_name", "key"))
+    hashes = materialize_dense(_with_keys(documents).select(*line, key_hash.alias("hash")))
+    valid = hashes.where(hashed.isNotNull())
+    clashing, _ = sieve(valid, hashed, repeated_hashes(valid, hashed))
+    doubtful = hashes.where(hashed.isNull()).unionByName(clashing)
+    return sieve(documents, F.xxhash64(*line), doubtful.select(F.xxhash64(*line)))
+
+
+def _with_outcomes(documents: DataFrame) -> DataFrame:
+    """Add ``outcome`` to documents that include all the holders of any key that they repeat."""
+    keyed = materialize_dense(_with_keys(documents))
+    identity = ["collection_name", "key"]
+    repeated = materialize(
+        keyed.where("key IS NOT NULL")
+        .groupBy(*identity)
+        .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    outcome = F.expr(
+        """CASE WHEN NOT readable THEN 'malformed' WHEN key IS NULL THEN 'bad_key'
+                WHEN line_no > first_line_no THEN 'duplicate' ELSE 'loaded' END"""
+    )
+    judged = skew_join(keyed, repeated, identity, "left").withColumn("outcome", outcome)
+    return judged.select("line_no", "collection_name", "outcome", "doc_text")
+
+
 def _filled_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     filled = numbered_lines(spark, paths).where(F.col("line_text").rlike(r"\S"))
     return filled.select("line_no", F.col("line_text").alias("doc_text"))

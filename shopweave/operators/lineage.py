@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.sources.files import Files, OwnFolder
-from shopweave.sources.formats import PARQUET
+from shopweave.sources.formats import DENSE_PARQUET, PARQUET, FileFormat
 from shopweave.sources.scratch import scratch_folder, scratch_path
 
 
@@ -17,6 +17,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _written(frame, scratch_path(frame.sparkSession, "frame"))
 
 
+def materialize_dense(frame: DataFrame) -> DataFrame:
+    """Materialize a large frame in less space, for a little more processor time."""
+    return _written(frame, scratch_path(frame.sparkSession, "frame"), DENSE_PARQUET)
+
+
 def materialize_counting(
     frame: DataFrame, condition: Column | None = None
 ) -> tuple[DataFrame, int]:
@@ -79,9 +84,9 @@ class SettlingState:
         return rows.union(PARQUET.read(rows.sparkSession, self._settled, rows.schema))
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    PARQUET.writer(frame).save(path)
-    return PARQUET.read(frame.sparkSession, [path], frame.schema)
+def _written(frame: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
+    file_format.writer(frame).save(path)
+    return file_format.read(frame.sparkSession, [path], frame.schema)
 
 
 def _written_counting(

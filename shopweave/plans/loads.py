@@ -14,7 +14,7 @@ from shopweave.plans.stored import relational_campaign_effectiveness
 from shopweave.quality import reconciliation
 from shopweave.sources.raw import RawInputs
 from shopweave.sources.schemas import FEEDS
-from shopweave.sources.scratch import frees_scratch, scratch_path
+from shopweave.sources.scratch import frees_scratch, scratch_path, scratch_scope
 from shopweave.sources.store import Snapshot, TableStore
 
 
@@ -123,8 +123,10 @@ def rebuild_and_reconcile_stores(
     """Rebuild the three stores from one export, and count the entities on which they agree.
 
     The export goes to the subfolder ``export``, and each store to the subfolder of its model.
+    Each of these steps frees its scratch tables as soon as it ends.
     """
-    export.export_all(CleanData.read(spark, source, shared=True), f"{location}/export")
+    with scratch_scope(spark):
+        export.export_all(CleanData.read(spark, source, shared=True), f"{location}/export")
     loaders = {
         "relational": tables.load_relational,
         "document": documents.load_documents,
@@ -132,7 +134,8 @@ def rebuild_and_reconcile_stores(
     }
 
     def load(model: str) -> Snapshot:
-        return loaders[model](spark, f"{location}/export/{model}", f"{location}/{model}")
+        with scratch_scope(spark):
+            return loaders[model](spark, f"{location}/export/{model}", f"{location}/{model}")
 
     return reconciliation.reconcile_stores(*for_each(spark, loaders, load).values())
 

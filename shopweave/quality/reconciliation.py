@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.functions.ids import packed
 from shopweave.loading.document_values import PARSED
 from shopweave.model.documents import as_products, user_devices
 from shopweave.model.people import ordered_pairs
@@ -31,7 +32,7 @@ IDENTITIES = {
 def reconcile_stores(tables: Store, collections: Store, graph: Store) -> DataFrame:
     """Per entity, the distinct identities in each store, in all three and in any of them.
 
-    Each entity is grouped once across the stores, so they are never joined with each other.
+    Each entity is grouped across the stores, so they are never joined with each other.
     """
     stores = {
         "in_relational": _relational_entities(tables),
@@ -41,9 +42,8 @@ def reconcile_stores(tables: Store, collections: Store, graph: Store) -> DataFra
 
     def compared(entity: str) -> DataFrame:
         identity = IDENTITIES[entity]
-        rows = stack({name: stores[name][entity].select(*identity) for name in stores}, "store")
-        holders = (F.bool_or(F.col("store") == name).alias(name) for name in stores)
-        return rows.groupBy(*identity).agg(*holders).agg(
+        held = _held_events(stores) if entity == "event" else _held(stores, entity, identity)
+        return held.agg(
             *(F.count_if(name).alias(name) for name in stores),
             F.count_if(F.least(*stores)).alias("in_all"),
             F.count("*").alias("in_any"),
@@ -68,6 +68,30 @@ def field_census(collections: Store) -> DataFrame:
     )
 
 
+def _held(stores: Mapping[str, Store], entity: str, key: list[str]) -> DataFrame:
+    """One row per key of an entity, with a flag for each store that says whether it holds it."""
+    columns = [packed(F.col(name)).alias(name) if name == "message_id" else name for name in key]
+    rows = stack({name: stores[name][entity].select(*columns) for name in stores}, "store")
+    holders = (F.bool_or(F.col("store") == name).alias(name) for name in stores)
+    return rows.groupBy(*key).agg(*holders)
+
+
+def _held_events(stores: Mapping[str, Store]) -> DataFrame:
+    """``_held`` for events, which name their product by a key that each store may choose freely.
+
+    Rows that several stores have in common become one before their product is looked up.
+    """
+    events = _held(stores, "event", ["event_time", "user_id", "product_pk"])
+    products = _held(stores, "product", ["product_pk", *CARD_KEY]).withColumnsRenamed(
+        {name: f"product_{name}" for name in stores}
+    )
+    resolved = skew_join(events, products, "product_pk").withColumns(
+        {name: F.col(name) & F.col(f"product_{name}") for name in stores}
+    )
+    holders = (F.bool_or(name).alias(name) for name in stores)
+    return resolved.where(F.greatest(*stores)).groupBy(*EVENT_KEY).agg(*holders)
+
+
 def _field_values(collections: Store, name: str) -> DataFrame:
     """Every scalar of a collection, as (path, value as text)."""
     shape, documents = SHAPES[name], collections[name]
@@ -93,7 +117,7 @@ def _relational_entities(tables: Store) -> Store:
         "message": tables["message_sent"],
         "behavior": tables["message_behaviors"],
         "product": cards,
-        "event": skew_join(as_products(tables["events"]), cards, "product_pk"),
+        "event": as_products(tables["events"]),
     }
 
 
@@ -107,7 +131,7 @@ def _document_entities(collections: Store) -> Store:
         "message": collections["messages"],
         "behavior": collections["messages"].select("message_id", F.inline("behaviors")),
         "product": collections["products"],
-        "event": skew_join(events, collections["products"], "product_pk"),
+        "event": events,
     }
 
 
@@ -120,5 +144,5 @@ def _graph_entities(graph: Store) -> Store:
         "message": graph["message"],
         "behavior": graph["DO_BEHAVIOR"],
         "product": graph["product"],
-        "event": skew_join(graph["INTERACTED_WITH"], graph["product"], "product_pk"),
+        "event": graph["INTERACTED_WITH"],
     }

@@ -52,6 +52,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# Snappy, the default, cannot shrink the hex digits of ids, which are most of a shop's data.
+DENSE_PARQUET = FileFormat("parquet", {"compression": "zstd"})
+
 # JSON Lines: unlike one large array, it can be written and read in parallel.
 JSON = FileFormat("json", {"timestampNTZFormat": ISO_MICROSECONDS, "ignoreNullFields": True})
 

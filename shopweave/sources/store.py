@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from shopweave.concurrency import for_each
 from shopweave.operators.merging import MergeRule
 from shopweave.sources.files import Files, OwnFolder
-from shopweave.sources.formats import FORMATS, PARQUET, FileFormat
+from shopweave.sources.formats import DENSE_PARQUET, FORMATS, FileFormat
 from shopweave.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -194,7 +194,10 @@ class TableStore:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        file_format: FileFormat = DENSE_PARQUET,
     ):
         self.spark = spark
         self.location = str(location or scratch_path(spark, "tables")).rstrip("/")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.operators.lineage import materialize, materialize_counting
+from shopweave.operators.lineage import materialize, materialize_counting, materialize_dense
 from shopweave.operators.ordered import running_sum
 
 
@@ -17,7 +17,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str], separator: str = "
     text itself is never sorted.
     """
     split = ["file", "split_start"]
-    lines = materialize(
+    lines = materialize_dense(
         spark.read.text(list(paths), lineSep=separator).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -27,7 +27,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str], separator: str = "
     )
     splits = lines.groupBy(*split).agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     splits = materialize(running_sum(splits, [], split, F.col("size"), "last_line"))
-    return lines.join(splits, split).selectExpr(
+    return lines.join(F.broadcast(splits), split).selectExpr(
         "last_line - size + serial - first + 1 AS line_no",
         "file",
         "split_start = 0 AND serial = first AS opens_file",
