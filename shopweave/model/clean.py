@@ -12,19 +12,23 @@ class CleanData:
     """Cleaned frames, each built on first use, so that a job reads only the inputs it needs.
 
     With ``shared`` each frame is also written to scratch space when it is first used. Set it for
-    jobs that write many tables, so that messages and events are deduplicated only once.
+    jobs that write many tables, so that messages and events are deduplicated only once. Such a job
+    turns off ``event_ids`` if it writes no relational event table, which spares it a sort.
     """
 
     # About 9 MB of JSON, which keeps a user's document within what document stores accept.
     devices_per_document = 100_000
 
-    def __init__(self, raw: RawInputs, shared: bool = False):
+    def __init__(self, raw: RawInputs, shared: bool = False, event_ids: bool = True):
         self.raw = raw
         self._shared = shared
+        self._event_ids = event_ids
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, shared: bool = False) -> "CleanData":
-        return cls(RawInputs(spark, folder), shared)
+    def read(
+        cls, spark: SparkSession, folder: str, shared: bool = False, event_ids: bool = True
+    ) -> "CleanData":
+        return cls(RawInputs(spark, folder), shared, event_ids)
 
     @computed_once
     def sends(self) -> DataFrame:
@@ -79,7 +83,7 @@ class CleanData:
     @property
     def events(self) -> DataFrame:
         """Whichever of ``card_events`` and ``event_facts`` is cheaper for this job."""
-        return self.event_facts if self._shared else self.card_events
+        return self.event_facts if self._shared and self._event_ids else self.card_events
 
     @computed_once
     def clients(self) -> DataFrame:

@@ -56,11 +56,13 @@ def field_census(collections: Store) -> DataFrame:
     """For each collection and declared scalar field: the documents, filled and distinct values."""
     values = stack({name: _field_values(collections, name) for name in SHAPES}, "collection_name")
     field = ["collection_name", "path"]
-    counted = values.where("value IS NOT NULL").groupBy(*field, "value").count()
+    paths = F.coalesce(
+        *(F.when(F.col(field[0]) == name, F.lit(SHAPES[name].scalar_paths())) for name in SHAPES)
+    )
+    counted = values.select(field[0], paths[F.col("place")].alias("path"), "count")
 
-    paths = (F.when(F.col(field[0]) == name, F.lit(SHAPES[name].scalar_paths())) for name in SHAPES)
     sizes = row_counts({name: collections[name] for name in SHAPES}, field[0], "documents")
-    declared = sizes.withColumn("path", F.explode(F.coalesce(*paths)))
+    declared = sizes.withColumn("path", F.explode(paths))
     return union_all([declared, counted]).groupBy(*field).agg(
         F.max("documents").alias("documents"),
         F.expr("nvl(sum(count), 0) AS filled_values"),
@@ -93,18 +95,19 @@ def _held_events(stores: Mapping[str, Store]) -> DataFrame:
 
 
 def _field_values(collections: Store, name: str) -> DataFrame:
-    """Every scalar of a collection, as (path, value as text)."""
+    """A row per distinct value of each scalar field: the field's ``place``, and its ``count``."""
     shape, documents = SHAPES[name], collections[name]
     if name == "users" and MORE_DEVICES in collections:
         documents = union_all([documents, collections[MORE_DEVICES].select("devices")])
 
-    def listed(path: str) -> str:
+    def listed(place: int, path: str) -> str:
         in_list = shape.kinds[path.split(".")[0]] == "list"
-        return f"'{path}', CAST({path if in_list else f'array({path})'} AS array<string>)"
+        return f"{place}, CAST({path if in_list else f'array({path})'} AS array<string>)"
 
-    paths = shape.scalar_paths()
-    lists = f"stack({len(paths)}, {', '.join(map(listed, paths))}) AS (path, values)"
-    return documents.selectExpr(lists).selectExpr("path", "explode(values) AS value")
+    cells = [listed(place, path) for place, path in enumerate(shape.scalar_paths())]
+    lists = documents.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, values)")
+    values = lists.selectExpr("place", "explode(values) AS value").where("value IS NOT NULL")
+    return values.groupBy("place", packed(F.col("value"))).count().select("place", "count")
 
 
 def _relational_entities(tables: Store) -> Store:

@@ -1,20 +1,26 @@
 """Reading the elements of JSON array files of any size, in parallel.
 
 A file is read in pieces that end at a closing brace, so it splits like any text file even if it is
-a single line. Running sums of the quotes and then of the brackets tell which of those braces end an
-element, and only the pieces of nested elements are brought together again.
+a single line. A first pass counts the quotes and brackets of each split, which tells the state in
+which the next one starts. A second pass cuts the splits into elements where they lie. Only the
+elements at the border of two splits are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.operators.lineage import materialize
-from shopweave.operators.ordered import number_rows, number_within, running_sum
-from shopweave.sources.text_files import join_spans, numbered_lines
+from shopweave.operators.lineage import materialize, materialize_dense
+from shopweave.operators.ordered import running_sum
+from shopweave.sources import json_pieces
 
-_ALONG_FILE = (["file"], ["line_no"])
+# The helpers travel with their tasks, so executors need not have this library installed.
+cloudpickle.register_pickle_by_value(json_pieces)
 
 
 def array_elements(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -22,46 +28,63 @@ def array_elements(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A file that is not one complete array is an error.
     """
-    pieces = numbered_lines(spark, paths, "}")
-    chunks = join_spans(pieces, _nested_spans(pieces), "}")
+    text, is_whole = F.col("text"), F.col("is_whole")
+    contents = F.when(is_whole, _elements(text)).otherwise(F.array(text))
+    cut = _listed(_chunks(spark, paths), contents)
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "doc_text")))["doc_text"]
+    borders = cut.where(~is_whole).groupBy("run").agg(F.array_join(in_order, "}").alias("text"))
+    mended = _listed(borders, _elements(text))
+    elements = mended.unionByName(cut.where(is_whole).select(*mended.columns))
 
-    # A chunk ends with an object, or with the end of the array. Other elements may come before.
-    body = F.regexp_replace("line_text", r"\A\s*+[\[,]", "")
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("}]")), "array<string>")
-    elements = F.coalesce(listed, F.array(F.concat(body, F.lit("}"))))
-    placed = chunks.select(
-        F.col("line_no").alias("chunk"), F.posexplode(elements).alias("place", "doc_text")
+    # There are two runs per split, and the rows of a run have consecutive serials.
+    runs = elements.groupBy("run").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    runs = materialize(running_sum(runs, [], ["run"], F.col("size"), "last_line"))
+    return elements.join(F.broadcast(runs), "run").selectExpr(
+        "last_line - size + serial - first + 1 AS line_no", "doc_text"
+    )
+
+
+def _chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` between the braces that end elements; in parts where it meets a split's end."""
+    # A DataFrame is split anew for every action, whereas both passes need the same splits.
+    pieces = (
+        spark.read.text(list(paths), lineSep="}")
+        .selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
+        .rdd
     )
-    numbered = number_rows(materialize(placed), ["chunk", "place"], "line_no")
-    return numbered.select("line_no", "doc_text")
-
-
-def _nested_spans(pieces: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` piece of each element that has several."""
-    signs = F.regexp_replace("line_text", r'(?s)\\.|[^\\"\[\]{]++', "")
-    effects = pieces.select(
-        "file",
-        "line_no",
-        F.regexp_count(signs, F.lit('"')).alias("quotes"),
-        _depth_change(signs).alias("if_outside"),
-        _depth_change(F.concat(F.lit('"'), signs)).alias("if_in_string"),
+    starts = _split_starts(pieces.mapPartitions(json_pieces.split_effects).collectAsMap())
+    batches = spark.createDataFrame(
+        pieces.mapPartitions(partial(json_pieces.cut_chunks, starts=starts)),
+        "run bigint, split_start bigint, is_whole boolean, text array<binary>",
+        verifySchema=False,
     )
-    quoted = running_sum(materialize(effects), *_ALONG_FILE, F.col("quotes"), "all_quotes")
-    change = F.expr("IF((all_quotes - quotes) % 2 = 0, if_outside, if_in_string)")
-    depths = materialize(running_sum(quoted, *_ALONG_FILE, change, "depth"))
+    return batches.withColumn("text", F.explode(F.col("text").cast("array<string>")))
 
-    # The last piece closes the array, and is counted with a brace that it does not have.
-    ends = depths.groupBy("file").agg(F.max_by("depth", "line_no").alias("depth"))
-    if broken := ends.where("depth <> -1").first():
-        raise ValueError(f"{broken.file} is not one complete JSON array")
 
-    unfinished = depths.where("depth > 1 OR all_quotes % 2 = 1").select("file", "line_no")
-    placed = number_within(unfinished, *_ALONG_FILE, "place")
-    runs = placed.groupBy("file", F.expr("line_no - place"))
-    return runs.agg(F.expr("min(line_no) AS first"), F.expr("max(line_no) + 1 AS last"))
+def _split_starts(effects: Mapping[tuple, list]) -> dict[tuple, tuple]:
+    """The run, the quoting state and the depth in which each split starts."""
+    starts, run = {}, 0
+    for file, splits in groupby(sorted(effects), itemgetter(0)):
+        run, in_string, depth = run + 1, 0, 0
+        for split in splits:
+            starts[split] = run, in_string, depth
+            in_string, added, lowest = effects[split][in_string]
+            run += 2 * (depth + lowest <= 1)
+            depth += added
+        # The last piece closes the array, and is counted with a brace that it does not have.
+        if depth != -1:
+            raise ValueError(f"{file} is not one complete JSON array")
+    return starts
+
+
+def _elements(chunk: Column) -> Column:
+    """A chunk ends with an object, or with the end of the array. Other elements may come before."""
+    body = F.regexp_replace(chunk, r"\A\s*+[\[,]", "")
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("}]")), "array<string>")
+    return F.coalesce(listed, F.array(F.concat(body, F.lit("}"))))
 
 
-def _depth_change(signs: Column) -> Column:
-    """What a piece and its closing brace add to the depth, given its quotes and brackets."""
-    brackets = F.regexp_replace(F.concat(signs, F.lit("}")), r'"[^"]*+"?', "")
-    return 2 * F.regexp_count(brackets, F.lit(r"[\[{]")) - F.length(brackets)
+def _listed(chunks: DataFrame, contents: Column) -> DataFrame:
+    """Write a row for each of a chunk's contents, with a ``serial`` that fixes their order."""
+    rows = chunks.withColumn("doc_text", F.explode(contents)).drop("text")
+    return materialize_dense(rows.withColumn("serial", F.monotonically_increasing_id()))

@@ -14,7 +14,9 @@ from shopweave.loading.documents import import_documents
 from shopweave.operators import sieve
 from shopweave.plans import loads
 from shopweave.quality.reconciliation import reconcile_stores
+from shopweave.session import settings
 from shopweave.sources.formats import FileFormat
+from shopweave.sources.json_arrays import array_elements
 from shopweave.sources.store import TableStore
 from tests.support import at, campaign, event, frame, message, rows
 
@@ -91,3 +93,20 @@ def test_stores_may_key_their_products_differently(spark, inputs, tmp_path):
         store[name] = store[name].withColumn("product_pk", 3 - F.col("product_pk"))
     compared = reconcile_stores(tables, collections, graph)
     assert rows(compared.where("entity = 'event'")) == [("event", 2, 2, 2, 0, 4)]
+
+
+@pytest.mark.parametrize("split_bytes", ["100k", "2m"])
+def test_the_text_of_an_array_is_written_only_once(spark, tmp_path, written, split_bytes):
+    elements = [{"n": n, "list": [{"text": '}"\\' * 40}] * (n % 4)} for n in range(9000)]
+    elements[5000]["list"] = [{"text": "x" * 1000}] * 1200
+    text = json.dumps(elements)
+    (tmp_path / "a.json").write_text(text)
+    splits = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
+    }
+    with settings(spark, splits):
+        found = rows(array_elements(spark, [str(tmp_path)]))
+    assert [(line, json.loads(one)) for line, one in found] == list(enumerate(elements, 1))
+    copies = (one.select(name) for one in written for name in one.columns if "text" in name)
+    assert sum(len(value) for copy in copies for (value,) in copy.collect()) < 1.5 * len(text)
