@@ -48,6 +48,7 @@ _PARAMETER_HELP = {
     "export_folder": "folder of exported files",
     "model": "location of a stored model",
     "location": "where to store the tables that the job writes",
+    "plain_text": "do not gzip the exported files",
     "as_of": "the UTC time to report for (default: now)",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "k": "length of the ranking",

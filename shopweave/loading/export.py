@@ -33,16 +33,18 @@ def publish_model(
     return store.publish({name: partial(laid_out, name) for name in builders}, only)
 
 
-def write_relational(data: CleanData, location: str | None) -> Snapshot:
+def write_relational(data: CleanData, location: str | None, compress: bool = False) -> Snapshot:
     """Export the 13 tables as CSV with headers."""
-    return TableStore(data.raw.spark, location, CSV).publish(relational_tables(data))
+    store = TableStore(data.raw.spark, location, CSV.gzipped() if compress else CSV)
+    return store.publish(relational_tables(data))
 
 
 def write_documents(
-    data: CleanData, location: str | None, only: Iterable[str] | None = None
+    data: CleanData, location: str | None, only: Iterable[str] | None = None, compress: bool = False
 ) -> Snapshot:
     """Export the collections as JSON Lines with ISO times. Null fields are left out."""
-    return TableStore(data.raw.spark, location, JSON).publish(document_collections(data), only)
+    store = TableStore(data.raw.spark, location, JSON.gzipped() if compress else JSON)
+    return store.publish(document_collections(data), only)
 
 
 def write_graph(
@@ -50,6 +52,7 @@ def write_graph(
     location: str | None,
     only: Iterable[str] | None = None,
     keep_silent: bool = False,
+    compress: bool = False,
 ) -> Snapshot:
     """Export the nodes and edges as CSV with bulk-import headers."""
     datasets = graph_datasets(data, keep_silent)
@@ -57,19 +60,22 @@ def write_graph(
     def headed(name: str) -> DataFrame:
         return with_import_headers(name, datasets[name]())
 
-    store = TableStore(data.raw.spark, location, CSV)
+    store = TableStore(data.raw.spark, location, CSV.gzipped() if compress else CSV)
     return store.publish({name: partial(headed, name) for name in datasets}, only)
 
 
-def export_all(data: CleanData, folder: str) -> dict[str, Snapshot]:
+def export_all(data: CleanData, folder: str, compress: bool = True) -> dict[str, Snapshot]:
     """Export all three models side by side, each into the subfolder of its name.
 
     Lines that were refused while reading CSV inputs are kept in the subfolder ``refused``. The
-    row count of every input and dataset is logged.
+    row count of every input and dataset is logged. The files are gzipped unless ``compress`` is
+    off, since as plain text they take many times the space of the inputs.
     """
     spark = data.raw.spark
     writers = {"relational": write_relational, "document": write_documents, "graph": write_graph}
-    exports = for_each(spark, writers, lambda model: writers[model](data, f"{folder}/{model}"))
+    exports = for_each(
+        spark, writers, lambda model: writers[model](data, f"{folder}/{model}", compress=compress)
+    )
     if log.isEnabledFor(logging.INFO):
         read = row_counts({feed: getattr(data.raw, feed) for feed in FEEDS}, "feed")
         log.info("raw rows taken in: %s", dict(sorted(read.collect())))

@@ -20,20 +20,23 @@ from shopweave.sources.store import Snapshot, TableStore
 
 @frees_scratch
 def clean_and_export_all(
-    spark: SparkSession, source: str, location: str | None = None
+    spark: SparkSession, source: str, location: str | None = None, plain_text: bool = False
 ) -> DataFrame:
     """Clean the five inputs into relational, document and graph exports, and count their rows."""
-    return _export_report(export.export_all(CleanData.read(spark, source, shared=True), location))
+    data = CleanData.read(spark, source, shared=True)
+    return _export_report(export.export_all(data, location, compress=not plain_text))
 
 
 @frees_scratch
-def clean_csv_delivery(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
+def clean_csv_delivery(
+    spark: SparkSession, source: str, location: str | None = None, plain_text: bool = False
+) -> DataFrame:
     """Clean five raw CSV files into the three exports, and count what came in and what went out.
 
     Refused records are kept with their reasons in the subfolder ``refused``.
     """
     raw = RawInputs(spark, source, from_csv=True)
-    exports = export.export_all(CleanData(raw, shared=True), location)
+    exports = export.export_all(CleanData(raw, shared=True), location, compress=not plain_text)
     accepted = row_counts({feed: getattr(raw, feed) for feed in FEEDS}, "dataset")
     intake = TableStore(spark, f"{location}/intake").publish({"accepted": accepted})["accepted"]
     return _export_report(exports).unionByName(stack({"input": intake}, "model"))
@@ -84,7 +87,8 @@ def load_relational_model(
     spark: SparkSession, source: str, location: str | None = None
 ) -> DataFrame:
     """Clean the inputs, export the 13 tables as CSV and load them under their constraints."""
-    exported = export.write_relational(CleanData.read(spark, source, shared=True), None)
+    data = CleanData.read(spark, source, shared=True)
+    exported = export.write_relational(data, None, compress=True)
     return load_relational_export(spark, exported.store.location, location)
 
 
@@ -98,7 +102,8 @@ def load_document_store(spark: SparkSession, source: str, location: str | None =
 @frees_scratch
 def load_property_graph(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Clean the inputs, export nodes and edges as CSV and import them into a stored graph."""
-    exported = export.write_graph(CleanData.read(spark, source, shared=True), None)
+    data = CleanData.read(spark, source, shared=True)
+    exported = export.write_graph(data, None, compress=True)
     return load_graph_export(spark, exported.store.location, location)
 
 

@@ -1,7 +1,7 @@
 """File formats, with options chosen so that every value reads back as it was written."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ class FileFormat:
     write_options: Mapping[str, object] = field(default_factory=dict)
     read_options: Mapping[str, object] = field(default_factory=dict)
 
+    def gzipped(self) -> "FileFormat":
+        """This text format in gzip files. A reader cannot split those, so they are kept small."""
+        packing = {"compression": "gzip", "maxRecordsPerFile": 250_000}
+        return replace(self, write_options={**self.write_options, **packing})
+
     def writer(self, frame: DataFrame) -> DataFrameWriter:
         return frame.write.format(self.name).options(**self.write_options)
 

@@ -1,6 +1,7 @@
 """Reading the raw feeds from CSV files. The broken lines are made up for the tests."""
 
 import csv
+import gzip
 import json
 import random
 from collections import defaultdict
@@ -117,7 +118,8 @@ def test_csv_files_clean_to_the_same_export_and_a_rerun_lists_each_row_once(
             folder = tmp_path / "export" / model
             for name, patterns in json.loads((folder / "manifest.json").read_text()).items():
                 for file in (file for pattern in patterns for file in folder.glob(pattern)):
-                    found[model, name] += file.read_bytes().splitlines()[model != "document" :]
+                    content = gzip.decompress(file.read_bytes())
+                    found[model, name] += content.splitlines()[model != "document" :]
         return {dataset: sorted(lines) for dataset, lines in found.items()}
 
     sample, export, accepted = data_dir / "sf0.001", str(tmp_path / "export"), []

@@ -1,5 +1,6 @@
 """What the whole-model jobs write and shuffle. All rows and ids are made up for the tests."""
 
+import gzip
 import json
 import re
 from contextlib import redirect_stdout
@@ -110,3 +111,15 @@ def test_the_text_of_an_array_is_written_only_once(spark, tmp_path, written, spl
     assert [(line, json.loads(one)) for line, one in found] == list(enumerate(elements, 1))
     copies = (one.select(name) for one in written for name in one.columns if "text" in name)
     assert sum(len(value) for copy in copies for (value,) in copy.collect()) < 1.5 * len(text)
+
+
+def test_a_whole_export_is_gzipped_unless_plain_text_is_asked_for(spark, inputs, tmp_path):
+    source = inputs(campaigns=[campaign()], messages=[message(n, n) for n in range(300)])
+    loads.clean_and_export_all(spark, source, str(tmp_path / "small"))
+    loads.clean_and_export_all(spark, source, str(tmp_path / "plain"), plain_text=True)
+    small, plain = (
+        b"".join(file.read_bytes() for file in (tmp_path / name).rglob("part-*"))
+        for name in ("small", "plain")
+    )
+    assert sorted(gzip.decompress(small).splitlines()) == sorted(plain.splitlines())
+    assert len(small) < len(plain) / 3
