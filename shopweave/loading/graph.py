@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.concurrency import for_each
+from shopweave.functions.ids import packed
 from shopweave.loading.export import find_datasets
 from shopweave.loading.tables import UNREADABLE, load_tables, read_csv
 from shopweave.model.constraints import ForeignKey, OneOf, Table
@@ -69,7 +70,9 @@ def link_report(graph: Snapshot) -> DataFrame:
     for edge_type, ((start, start_label), (end, end_label)) in graph.notes["edge_ends"].items():
         names = {"edge_type": edge_type, "start_label": start_label, "end_label": end_label}
         sizes = {"starts": graph.row_count(start_label), "ends": graph.row_count(end_label)}
-        ends = graph[edge_type].selectExpr(
+        edges = graph[edge_type].select(start, end)
+        texts = {name: packed(F.col(name)) for name, kind in edges.dtypes if kind == "string"}
+        ends = edges.withColumns(texts).selectExpr(
             f"stack(2, true, `{start}`, NULL, false, NULL, `{end}`) AS (is_start, start_id, end_id)"
         )
         touched = ends.groupBy(*ends.columns).count().select("is_start", "count")

@@ -5,17 +5,19 @@ order: unreadable, a missing value, a failed check, a repeated key, a missing pa
 before their children, so the children of a refused row are refused too.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.concurrency import for_each
+from shopweave.functions.ids import packed
 from shopweave.loading.export import find_datasets
 from shopweave.model.constraints import Table, parents_of
 from shopweave.model.relational import TABLES
-from shopweave.operators.joins import mark_matches, skew_join
-from shopweave.operators.lineage import materialize
+from shopweave.operators.joins import join_null_safe, skew_join
+from shopweave.operators.lineage import materialize, materialize_counting
 from shopweave.operators.stacking import row_counts, union_all
 from shopweave.sources.formats import CSV
 from shopweave.sources.schemas import ddl
@@ -52,17 +54,35 @@ def read_csv(spark: SparkSession, paths: Sequence[str], columns: Mapping[str, st
 def load_tables(
     draft: Draft, tables: Mapping[str, Table], offered: Mapping[str, DataFrame]
 ) -> None:
-    """Write each table and its quarantine from rows given by ``read_csv``."""
+    """Write each table and its quarantine from rows given by ``read_csv``.
+
+    Once a table is written, its keys are compared with those that its children refer to. The
+    children's rows are joined only with the keys that turn out to be absent, if there are any.
+    """
     spark = draft.store.spark
     checked = for_each(spark, tables, lambda name: _check_own_rules(offered[name], tables[name]))
+    referred = {name: defaultdict(list) for name in tables}
+    for name, table in tables.items():
+        for key in table.foreign_keys:
+            values = _key_values(tables[key.parent], key.columns)
+            keys = offered[name].withColumns(values).select(*values)
+            referred[key.parent][tuple(key.columns.values())].append(keys)
+    absent: dict[tuple[str, ...], tuple[DataFrame, int]] = {}
 
     def write(name: str) -> None:
         rows = checked[name]
         for key in tables[name].foreign_keys:
-            parents = draft[key.parent].select(*key.as_child_columns())
-            marked = mark_matches(rows, parents, "_found")
-            rows = _refuse(marked, ~F.col("_found"), f"no parent in {key.parent}").drop("_found")
+            keys, count = absent[key.parent, *key.columns.values()]
+            if count:
+                values = _key_values(tables[key.parent], key.columns)
+                marked = join_null_safe(rows.withColumns(values), keys, list(values), "left")
+                refused = _refuse(marked, F.col("_absent"), f"no parent in {key.parent}")
+                rows = refused.drop("_absent", *values)
         draft.write_checked(name, rows, list(tables[name].columns), tables[name].sorted_by)
+        for columns, wanted in referred[name].items():
+            values = _key_values(tables[name], {column: column for column in columns})
+            held = draft[name].withColumns(values).select(*values)
+            absent[name, *columns] = materialize_counting(_absent_keys(union_all(wanted), held))
 
     for_each(spark, tables, write, after=parents_of(tables))
 
@@ -81,6 +101,26 @@ def load_report(loaded: Snapshot, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _key_values(parent: Table, columns: Mapping[str, str]) -> dict[str, Column]:
+    """Columns that hold a key of ``parent``, in the form and under the names used to compare it."""
+    return {
+        f"_key{place}": packed(F.col(ours)) if parent.columns[theirs] == "string" else F.col(ours)
+        for place, (ours, theirs) in enumerate(columns.items())
+    }
+
+
+def _absent_keys(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct wanted keys that are not held, flagged ``_absent``. No key with a null is."""
+    keys = wanted.withColumn("_absent", F.lit(True)).unionByName(
+        held.where(_filled(held.columns)).withColumn("_absent", F.lit(False))
+    )
+    return keys.groupBy(*held.columns).agg(F.bool_and("_absent").alias("_absent")).where("_absent")
+
+
+def _filled(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def _check_own_rules(rows: DataFrame, table: Table) -> DataFrame:
     """Add the ``reason`` that follows from the table alone, without looking at its parents."""
     faults = [

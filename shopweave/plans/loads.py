@@ -102,7 +102,7 @@ def load_document_store(spark: SparkSession, source: str, location: str | None =
 @frees_scratch
 def load_property_graph(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Clean the inputs, export nodes and edges as CSV and import them into a stored graph."""
-    data = CleanData.read(spark, source, shared=True)
+    data = CleanData.read(spark, source, shared=True, event_ids=False)
     exported = export.write_graph(data, None, compress=True)
     return load_graph_export(spark, exported.store.location, location)
 

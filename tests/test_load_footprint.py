@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.ids import packed
 from shopweave.loading.documents import import_documents
+from shopweave.loading.graph import link_report, load_graph
+from shopweave.loading.tables import load_tables, read_csv
+from shopweave.model.constraints import ForeignKey, Table
 from shopweave.operators import sieve
 from shopweave.plans import loads
 from shopweave.quality.reconciliation import reconcile_stores
@@ -19,7 +22,7 @@ from shopweave.session import settings
 from shopweave.sources.formats import FileFormat
 from shopweave.sources.json_arrays import array_elements
 from shopweave.sources.store import TableStore
-from tests.support import at, campaign, event, frame, message, rows
+from tests.support import at, campaign, event, frame, message, rows, uuid
 
 
 @pytest.fixture
@@ -123,3 +126,39 @@ def test_a_whole_export_is_gzipped_unless_plain_text_is_asked_for(spark, inputs,
     )
     assert sorted(gzip.decompress(small).splitlines()) == sorted(plain.splitlines())
     assert len(small) < len(plain) / 3
+
+
+def test_edges_are_not_shuffled_to_check_their_ends(spark, tmp_path, written, spread_out):
+    (tmp_path / "note.csv").write_text(f"code:ID(note)\n{uuid(1)}\n{uuid(2)}\nplain\n")
+    (tmp_path / "CITES.csv").write_text(
+        f"a:START_ID(note),b:END_ID(note),remark\n{uuid(1)},plain,x\n{uuid(1)},{uuid(2)},y\n"
+    )
+    graph = load_graph(spark, str(tmp_path))
+    assert rows(link_report(graph)) == [("CITES", "note", "note", 2, 1, 2, 2, 1)]
+    shuffled = shuffled_columns(*written)
+    assert shuffled and "remark" not in shuffled
+
+
+def load_texts(spark, folder, tables: dict[str, Table], **texts: str):
+    for name, text in texts.items():
+        (folder / name).write_text(text)
+    offered = {name: read_csv(spark, [f"{folder}/{name}"], tables[name].columns) for name in texts}
+    with TableStore(spark).replace() as loaded:
+        load_tables(loaded, tables, offered)
+    return loaded
+
+
+def test_a_parent_is_found_only_by_its_exact_key(spark, tmp_path, spread_out):
+    one, columns = "6a6b6c6d-6162-6364-6566-676869707172", {"id": "int", "code": "string"}
+    of_parent = (ForeignKey("parents", {"code": "code"}),)
+    tables = {
+        "parents": Table(columns, optional=("code",), unique=("code",)),
+        "children": Table(columns, optional=("code",), foreign_keys=of_parent),
+    }
+    parents = f"id,code\n1,{one}\n2,\n"
+    children = f'{parents}3,{one.upper()}\n4,""\n5,\n'
+    loaded = load_texts(spark, tmp_path, tables, parents=parents, children=children)
+    assert rows(loaded["children"]) == [(1, one)]
+    assert rows(loaded["children_quarantine"], "id", "reason") == [
+        (number, "no parent in parents") for number in (2, 3, 4, 5)
+    ]
