@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.analytics import attribution, cohorts, recommendations, search, shop_impact
+from shopweave.functions.ids import packed
 from shopweave.model.campaigns import campaign_lookup
 from shopweave.model.messages import RESPONSES
 from shopweave.model.people import canonical_friends, friend_links
@@ -34,10 +35,12 @@ def relational_campaign_effectiveness(
             "id", "campaign_id", "message_type AS campaign_type", "started_at", "finished_at"
         )
     )
-    behaviors = tables["message_behaviors"].where(F.col("type").isin(*RESPONSES))
-    responses = skew_join(
-        tables["message_sent"].join(behaviors, "message_id", "left"), templates, "id"
+    sends, behaviors = (
+        tables[name].withColumn("message", packed(F.col("message_id"))).drop("message_id")
+        for name in ("message_sent", "message_behaviors")
     )
+    behaviors = behaviors.where(F.col("type").isin(*RESPONSES))
+    responses = skew_join(sends.join(behaviors, "message", "left"), templates, "id")
     window = attribution.AttributionWindow(as_of, window_days)
     return attribution.best_campaigns(
         attribution.campaign_scores(responses, tables["friends"], window, strict_type), k

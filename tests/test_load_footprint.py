@@ -17,6 +17,7 @@ from shopweave.loading.tables import load_tables, read_csv
 from shopweave.model.constraints import ForeignKey, Table
 from shopweave.operators import sieve
 from shopweave.plans import loads
+from shopweave.plans.stored import relational_campaign_effectiveness
 from shopweave.quality.reconciliation import reconcile_stores
 from shopweave.session import settings
 from shopweave.sources.formats import FileFormat
@@ -162,3 +163,13 @@ def test_a_parent_is_found_only_by_its_exact_key(spark, tmp_path, spread_out):
     assert rows(loaded["children_quarantine"], "id", "reason") == [
         (number, "no parent in parents") for number in (2, 3, 4, 5)
     ]
+
+
+def test_the_stored_report_shuffles_no_id_as_text(spark, inputs, tmp_path, written, spread_out):
+    sent = [message(1, 1, purchased=at("01-03")), message(2, 2, opened=at("01-03"))]
+    loads.load_relational_model(spark, inputs(campaigns=[campaign()], messages=sent), str(tmp_path))
+    written.clear()
+    report = relational_campaign_effectiveness(spark, str(tmp_path))
+    assert rows(report) == [(1, "transactional", 2, 1, 1, 0, 50.0)]
+    shuffled = shuffled_columns(*written)
+    assert "client_id" in shuffled and "message_id" not in shuffled
