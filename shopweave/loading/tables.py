@@ -17,7 +17,8 @@ from shopweave.loading.export import find_datasets
 from shopweave.model.constraints import Table, parents_of
 from shopweave.model.relational import TABLES
 from shopweave.operators.joins import join_null_safe, skew_join
-from shopweave.operators.lineage import materialize, materialize_counting
+from shopweave.operators.lineage import materialize_counting, materialize_dense
+from shopweave.operators.sieve import repeated_hashes
 from shopweave.operators.stacking import row_counts, union_all
 from shopweave.sources.formats import CSV
 from shopweave.sources.schemas import ddl
@@ -132,18 +133,14 @@ def _check_own_rules(rows: DataFrame, table: Table) -> DataFrame:
         ),
     ]
     rows = rows.withColumn(REASON, F.coalesce(*faults))
-    if not table.keys:
+    if not table.keys or not _may_repeat(rows, table.keys):
         return rows
 
-    # The files are parsed once. The key checks then read only their own columns, and in the usual
-    # case that no key repeats, the rows themselves are not shuffled for them. Of rows that clash,
-    # the one with the lowest primary key stays, and then the first in the files.
-    position = F.struct(
-        *table.primary_key,
-        F.input_file_name().alias("file"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    rows = materialize(rows.withColumn("_position", position))
+    # Of rows that clash, the one with the lowest primary key stays, and then the first in the
+    # files. The rows are written once, so that their places are fixed.
+    place = {"_file": F.input_file_name(), "_row": F.monotonically_increasing_id()}
+    rows = materialize_dense(rows.withColumns(place))
+    rows = rows.withColumn("_position", F.struct(*table.primary_key, *place)).drop(*place)
     if not union_all(_repeated(rows, key).select("copies") for key in table.keys).isEmpty():
         for key in table.keys:
             firsts = _repeated(rows, key, F.min("_position").alias("_first")).drop("copies")
@@ -153,6 +150,13 @@ def _check_own_rules(rows: DataFrame, table: Table) -> DataFrame:
     return rows.drop("_position")
 
 
+def _may_repeat(rows: DataFrame, keys: Sequence[Sequence[str]]) -> bool:
+    """Whether two rows share the hash of a key. If none do, no key is repeated."""
+    hashes = (F.when(_filled(key), F.xxhash64(F.lit(at), *key)) for at, key in enumerate(keys))
+    hashed = rows.select(F.explode(F.array(*hashes)).alias("hash")).where("hash IS NOT NULL")
+    return not repeated_hashes(hashed, F.col("hash")).isEmpty()
+
+
 def _repeated(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """The keys that several acceptable rows hold. As in SQL, a key with a null never clashes."""
     candidates = rows.where(F.isnull(REASON)).dropna(subset=list(key))

@@ -173,3 +173,11 @@ def test_the_stored_report_shuffles_no_id_as_text(spark, inputs, tmp_path, writt
     assert rows(report) == [(1, "transactional", 2, 1, 1, 0, 50.0)]
     shuffled = shuffled_columns(*written)
     assert "client_id" in shuffled and "message_id" not in shuffled
+
+
+def test_a_table_without_repeated_keys_is_written_only_once(spark, tmp_path, written):
+    columns = {"id": "int", "seat": "int"}
+    tables = {"guests": Table(columns, ("id",), optional=("seat",), unique=("seat",))}
+    loaded = load_texts(spark, tmp_path, tables, guests="id,seat\n1,2\n2,1\n3,\n4,\n")
+    assert rows(loaded["guests"]) == [(1, 2), (2, 1), (3, None), (4, None)]
+    assert len(written) == 1
