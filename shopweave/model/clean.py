@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopweave.concurrency import computed_once
 from shopweave.model import campaigns, messages, people, products
-from shopweave.operators.lineage import materialize
+from shopweave.operators.lineage import materialize, materialize_dense
 from shopweave.sources.raw import RawInputs
 
 
 class CleanData:
     """Cleaned frames, each built on first use, so that a job reads only the inputs it needs.
 
-    With ``shared`` each frame is also written to scratch space when it is first used. Set it for
-    jobs that write many tables, so that messages and events are deduplicated only once. Such a job
-    turns off ``event_ids`` if it writes no relational event table, which spares it a sort.
+    With ``shared`` the costly part of each frame is written to scratch space when it is first used.
+    Set it for jobs that write many tables, so that messages and events are deduplicated only once.
+    Such a job turns off ``event_ids`` if it writes no relational event table, which spares a sort.
     """
 
     # About 9 MB of JSON, which keeps a user's document within what document stores accept.
@@ -32,9 +32,8 @@ class CleanData:
 
     @computed_once
     def sends(self) -> DataFrame:
-        return self._keep(
-            messages.sends(self.raw.messages.drop("id", "category", "stream", "date"))
-        )
+        exported = self.raw.messages.drop("id", "category", "stream", "date")
+        return messages.sends(exported, sieved=self._shared)
 
     @computed_once
     def templates(self) -> DataFrame:
@@ -64,7 +63,7 @@ class CleanData:
     @computed_once
     def distinct_events(self) -> DataFrame:
         """The events without repeats, for jobs that need no surrogate key."""
-        return products.distinct_events(self.raw.events)
+        return products.distinct_events(self.raw.events, sieved=self._shared)
 
     @computed_once
     def purchases(self) -> DataFrame:
@@ -104,4 +103,4 @@ class CleanData:
         return self._keep(people.canonical_friends(self.raw.friends))
 
     def _keep(self, frame: DataFrame) -> DataFrame:
-        return materialize(frame) if self._shared else frame
+        return materialize_dense(frame) if self._shared else frame

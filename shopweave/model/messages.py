@@ -14,6 +14,7 @@ from shopweave.functions.ids import repaired_id
 from shopweave.operators.joins import skew_join
 from shopweave.operators.ordered import position_keys
 from shopweave.operators.ranking import keep_first
+from shopweave.operators.sieve import keep_first_sieved
 
 TEMPLATE_KEY = ["campaign_id", "message_type", "channel"]
 
@@ -29,9 +30,10 @@ def repair_message_ids(messages: DataFrame) -> DataFrame:
     return messages.withColumn("message_id", repaired_id("message_id"))
 
 
-def sends(messages: DataFrame) -> DataFrame:
+def sends(messages: DataFrame, sieved: bool = False) -> DataFrame:
     """The first raw row of every message. Later exports never add to it."""
-    return keep_first(repair_message_ids(messages), ["message_id"])
+    firsts = keep_first_sieved if sieved else keep_first
+    return firsts(repair_message_ids(messages), ["message_id"])
 
 
 def sends_with_copies(messages: DataFrame) -> DataFrame:

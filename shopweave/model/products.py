@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.joins import join_null_safe
-from shopweave.operators.lineage import materialize
+from shopweave.operators.lineage import materialize_dense
 from shopweave.operators.ordered import first_seen_keys, number_rows, position_keys
 from shopweave.operators.ranking import keep_first
+from shopweave.operators.sieve import keep_first_sieved
 
 PRODUCT_KEY = ["product_id", "category_id"]
 CARD_KEY = [*PRODUCT_KEY, "brand"]
@@ -56,9 +57,10 @@ def product_cards(cards: DataFrame, products: DataFrame) -> DataFrame:
     return cards.join(keys, PRODUCT_KEY).select("product_card_pk", "product_pk", "brand")
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+def distinct_events(events: DataFrame, sieved: bool = False) -> DataFrame:
     """The first raw row of each user, card and time."""
-    return keep_first(events, EVENT_KEY)
+    firsts = keep_first_sieved if sieved else keep_first
+    return firsts(events, EVENT_KEY)
 
 
 def with_card_key(events: DataFrame, cards: DataFrame) -> DataFrame:
@@ -69,5 +71,5 @@ def with_card_key(events: DataFrame, cards: DataFrame) -> DataFrame:
 def event_facts(events: DataFrame, first_id: int = 1) -> DataFrame:
     """The event table from distinct events with card keys, numbered in source order."""
     # A range sort samples its input first, which would deduplicate and join the events twice.
-    facts = materialize(events.select("line_no", "product_card_pk", "user_id", *EVENT_DETAILS))
-    return position_keys(facts, "event_id", first_id).drop("line_no")
+    facts = events.select("line_no", "product_card_pk", "user_id", *EVENT_DETAILS)
+    return position_keys(materialize_dense(facts), "event_id", first_id).drop("line_no")

@@ -3,10 +3,13 @@
 Hashes only decide which rows get a closer look. A collision costs time and never changes a result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.operators.lineage import materialize_counting
+from shopweave.operators.lineage import materialize_counting, materialize_dense
+from shopweave.operators.ranking import keep_first
 
 # The most 64-bit words in a filter, and so the most rows that are ever broadcast.
 _WORDS = 1 << 18
@@ -35,3 +38,14 @@ def sieve(frame: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFram
     )
     caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
     return probed.where(caught).select(*frame.columns), probed.where(~caught).select(*frame.columns)
+
+
+def keep_first_sieved(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keep_first`` for the wide rows of a table, for a caller that reads them several times.
+
+    The rows whose key may be repeated are settled at once and written. All others are read from
+    the table again on each use, so they are neither shuffled nor copied.
+    """
+    hashed = F.xxhash64(*keys)
+    contested, single = sieve(frame, hashed, repeated_hashes(frame, hashed))
+    return single.unionByName(materialize_dense(keep_first(contested, keys)))

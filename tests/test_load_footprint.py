@@ -14,6 +14,7 @@ from shopweave.functions.ids import packed
 from shopweave.loading.documents import import_documents
 from shopweave.loading.graph import link_report, load_graph
 from shopweave.loading.tables import load_tables, read_csv
+from shopweave.model.clean import CleanData
 from shopweave.model.constraints import ForeignKey, Table
 from shopweave.operators import sieve
 from shopweave.plans import loads
@@ -181,3 +182,19 @@ def test_a_table_without_repeated_keys_is_written_only_once(spark, tmp_path, wri
     loaded = load_texts(spark, tmp_path, tables, guests="id,seat\n1,2\n2,1\n3,\n4,\n")
     assert rows(loaded["guests"]) == [(1, 2), (2, 1), (3, None), (4, None)]
     assert len(written) == 1
+
+
+def test_publishing_copies_only_the_repeated_messages(spark, inputs, tmp_path, written):
+    sent = [message(number, platform="first") for number in range(200)]
+    again = [message(7, platform="later"), message(7, opened=at("01-03"))]
+    events = [event(1, 1), event(1, 1, kind="cart"), event(1, 1, kind="purchase", brand="b")]
+    loads.publish_model(spark, inputs(messages=sent + again, events=events), str(tmp_path))
+    model = TableStore(spark, tmp_path).snapshot()
+    assert rows(model["message_sent"], "platform") == [("first",)] * 200
+    assert model["message_behaviors"].isEmpty()
+    assert rows(model["events"], "event_id", "event_type") == [(1, "view"), (2, "purchase")]
+
+    written.clear()
+    assert CleanData.read(spark, inputs(messages=sent + again), shared=True).sends.count() == 200
+    copies = [rows(one, "message_id") for one in written if "platform" in one.columns]
+    assert copies == [[(uuid(7),)]]
